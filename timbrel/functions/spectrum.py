@@ -15,7 +15,8 @@ TUNING_BINS = 100
 CONCERT_PITCH_HZ = 440.0
 LOWEST_A_HZ = 27.5
 
-FRAMES_PER_FFT = 32
+FRAMES_PER_FFT = 64
+BANDS_PER_GROUP = 16
 LONGEST_KEPT_SPECTRUM = 8192
 
 
@@ -24,6 +25,11 @@ def hann(length: int) -> np.ndarray:
     return 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(length) / length)
 
 
+def ratio(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Divide by a measure of size that is 0 only where the values are, so that silence stays 0."""
+    return values / np.where(sizes > 0, sizes, 1)
+
+
 class Filters:
     """Windows and filter banks, built once per task."""
 
@@ -35,14 +41,25 @@ class Filters:
         self._pitch_classes = {}
 
     @cached_property
-    def mel(self) -> np.ndarray:
-        """Triangles of equal area on a scale that is linear up to 1 kHz and logarithmic above."""
+    def _mel_groups(self) -> list[tuple[slice, np.ndarray]]:
+        """Triangles of equal area on a scale that is linear up to 1 kHz and logarithmic above.
+
+        Most weights are zero, so neighbouring bands are grouped with just the bins they cover.
+        """
         top = self.hz[-1]
         top_mel = top * 3 / 200 if top < 1000 else 15 + 27 * np.log(top / 1000) / np.log(6.4)
         mels = np.linspace(0, top_mel, self.settings.mel_bands + 2)
         edges = np.where(mels < 15, mels * 200 / 3, 1000 * 6.4 ** ((mels - 15) / 27))
         triangles = [np.interp(self.hz, at, [0, 2 / (at[2] - at[0]), 0]) for at in sliding_window_view(edges, 3)]
-        return np.column_stack(triangles)
+        groups = []
+        for first in range(0, len(triangles), BANDS_PER_GROUP):
+            group = triangles[first : first + BANDS_PER_GROUP]
+            bins = slice(*self.hz.searchsorted(edges[[first, first + len(group) + 1]]))
+            groups.append((bins, np.column_stack(group)[bins]))
+        return groups
+
+    def mel_energy(self, power: np.ndarray) -> np.ndarray:
+        return np.hstack([power[:, bins] @ weights for bins, weights in self._mel_groups])
 
     @cached_property
     def cosines(self) -> np.ndarray:
@@ -89,7 +106,7 @@ class Frames:
 
     @cached_property
     def rms(self) -> np.ndarray:
-        return np.sqrt(np.einsum("ij,ij->i", self._windows, self._windows) / self.settings.frame_length)
+        return np.sqrt(np.vecdot(self._windows, self._windows) / self.settings.frame_length)
 
     @cached_property
     def zero_crossing_rate(self) -> np.ndarray:
@@ -101,7 +118,7 @@ class Frames:
     @cached_property
     def _frequency_moments(self) -> np.ndarray:
         sums = np.vstack([spectrum @ self.filters.hz_powers for spectrum in self._spectra()])
-        return sums / np.where(sums[:, :1] > 0, sums[:, :1], 1)
+        return ratio(sums, sums[:, :1])
 
     @cached_property
     def spectral_centroid(self) -> np.ndarray:
@@ -113,7 +130,7 @@ class Frames:
 
     @cached_property
     def log_mel(self) -> np.ndarray:
-        energy = np.vstack([spectrum**2 @ self.filters.mel for spectrum in self._spectra()])
+        energy = np.vstack([self.filters.mel_energy(spectrum**2) for spectrum in self._spectra()])
         levels = 10 * np.log10(np.maximum(energy, SILENCE))
         return np.maximum(levels, levels.max() - self.settings.dynamic_range_db)
 
@@ -127,22 +144,22 @@ class Frames:
         delay = 1 + self.settings.frame_length // (2 * self.settings.hop_length)
         return np.concatenate([np.zeros(delay), rises])[: self.count]
 
-    def _peaks(self, power: np.ndarray) -> np.ndarray:
-        """Frequencies and strengths of the prominent peaks, refined by a parabola through three bins."""
+    def _peaks(self, spectrum: np.ndarray) -> np.ndarray:
+        """The bins of the prominent peaks, and the power just below, at and just above each."""
         low, high = self.filters.hz[:-1].searchsorted(TUNING_RANGE_HZ)
-        band = power[:, low:high]
-        prominent = band > 0.1 * power.max(axis=1, keepdims=True)
-        frame, k = np.nonzero(prominent & (band > power[:, low - 1 : high - 1]) & (band >= power[:, low + 1 : high + 1]))
-        k += low
-        below, peak, above = power[frame, k - 1], power[frame, k], power[frame, k + 1]
-        slope, bend = (above - below) / 2, 2 * peak - below - above
-        shift = slope / np.where(bend > 0, bend, np.inf)
-        return np.array([(k + shift) * self.filters.hz[1], peak + slope * shift / 2])
+        power = spectrum[:, low - 1 : high + 1] ** 2
+        below, peak, above = power[:, :-2], power[:, 1:-1], power[:, 2:]
+        prominent = peak > 0.1 * spectrum.max(axis=1, keepdims=True) ** 2
+        at = np.divmod(np.flatnonzero(prominent & (peak > below) & (peak >= above)), high - low)
+        return np.array([at[1] + low, below[at], peak[at], above[at]])
 
     @cached_property
     def tuning(self) -> float:
         """The commonest distance of the stronger peaks from equal temperament, in semitones."""
-        hz, strength = np.hstack([self._peaks(spectrum**2) for spectrum in self._spectra()])
+        k, below, peak, above = np.hstack([self._peaks(spectrum) for spectrum in self._spectra()])
+        slope = (above - below) / 2
+        shift = ratio(slope, 2 * peak - below - above)
+        hz, strength = (k + shift) * self.filters.hz[1], peak + slope * shift / 2
         if not len(hz):
             return 0.0
         semitones = 12 * np.log2(hz[strength >= np.median(strength)] / CONCERT_PITCH_HZ)
@@ -153,5 +170,4 @@ class Frames:
     def chroma(self) -> np.ndarray:
         weights = self.filters.pitch_classes(self.tuning)
         strengths = np.vstack([spectrum**2 @ weights for spectrum in self._spectra()])
-        strongest = strengths.max(axis=1, keepdims=True)
-        return strengths / np.where(strongest > 0, strongest, 1)
+        return ratio(strengths, strengths.max(axis=1, keepdims=True))

@@ -1,5 +1,8 @@
 """Tempo and rhythmic variation from sums over a tempogram, which add up across blocks of a recording."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -7,39 +10,46 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from timbrel.functions.spectrum import hann
+from timbrel.functions.spectrum import hann, ratio
 from timbrel.settings import AudioSettings
 
 PERIODICITY_GAIN = 1e6
+WINDOWS_PER_FFT = 128
+# Transform sizes are rounded up to a multiple of this, which leaves only small prime factors.
 FFT_STEP = 48
 
 
-def _unit_power(envelope: np.ndarray, start: int, count: int, window: int) -> np.ndarray:
-    """Power spectra of the windows around ``count`` frames, scaled so that lag 0 correlates to 1.
+def _unit_powers(envelope: np.ndarray, start: int, count: int, window: int) -> Iterator[np.ndarray]:
+    """Power spectra of the windows around ``count`` frames, a few at a time, scaled so that lag 0 correlates to 1.
 
     The envelope must reach half a window beyond those frames, except where the recording ends.
     """
-    ramp = np.arange(window // 2) / (window // 2)
-    extended = np.concatenate([envelope[0] * ramp, envelope, envelope[-1] * ramp[::-1]])
-    windows = sliding_window_view(extended, window)[start : start + count] * hann(window)
-    peaks = windows.max(axis=1, keepdims=True)
-    windows /= np.where(peaks > 0, peaks, 1)
-    energy = np.maximum(np.einsum("ij,ij->i", windows, windows), 1)
-    size = -(-2 * window // FFT_STEP) * FFT_STEP
-    return np.abs(np.fft.rfft(windows, size)) ** 2 / energy[:, None]
+    half = window // 2
+    nearby, ramp = envelope[max(0, start - half) : start + count + half], np.arange(half) / half
+    extended = np.concatenate([nearby[0] * ramp, nearby, nearby[-1] * ramp[::-1]])
+    windows, taper = sliding_window_view(extended, window)[min(start, half) :][:count], hann(window)
+    padded = np.zeros((WINDOWS_PER_FFT, math.ceil(2 * window / FFT_STEP) * FFT_STEP))
+    for first in range(0, count, WINDOWS_PER_FFT):
+        tapered = windows[first : first + WINDOWS_PER_FFT] * taper
+        # Scaling by the peak first keeps the squares of very large or very small envelopes in range.
+        tapered = ratio(tapered, tapered.max(axis=1, keepdims=True))
+        rows = padded[: len(tapered)]
+        np.multiply(tapered, np.maximum(np.vecdot(tapered, tapered), 1)[:, None] ** -0.5, out=rows[:, :window])
+        yield np.abs(np.fft.rfft(rows)) ** 2
 
 
 def mean_by_lag(envelope: np.ndarray, start: int, count: int, window: int) -> np.ndarray:
     """The tempogram averaged over frames. The transform is linear, so one inverse serves them all."""
-    return np.fft.irfft(_unit_power(envelope, start, count, window).mean(axis=0))[:window]
+    total = sum(power.sum(axis=0) for power in _unit_powers(envelope, start, count, window))
+    return np.fft.irfft(total)[:window] / count
 
 
 def cell_sums(envelope: np.ndarray, start: int, count: int, window: int) -> list[float]:
-    """The sum of all tempogram cells and the sum of their squares, by Parseval's theorem."""
-    power = _unit_power(envelope, start, count, window)
-    by_lag = np.fft.irfft(power.sum(axis=0))[:window]
-    squares_over_both_signs = np.fft.irfft(np.einsum("ij,ij->j", power, power))[0]
-    return [by_lag.sum(), (squares_over_both_signs + by_lag[0]) / 2]
+    """The sum of all tempogram cells and, by Parseval's theorem, the sum of their squares."""
+    powers = _unit_powers(envelope, start, count, window)
+    totals = sum(np.array([power.sum(axis=0), np.einsum("ij,ij->j", power, power)]) for power in powers)
+    by_lag, squares_over_both_signs = np.fft.irfft(totals)
+    return [by_lag[:window].sum(), (squares_over_both_signs[0] + by_lag[0]) / 2]
 
 
 def tempo(settings: AudioSettings) -> Column:

@@ -6,12 +6,12 @@ from functools import partial
 from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from timbrel.models.classifier import fit_classifier, members_of, scaler_of
-from timbrel.models.tuning import Tuned, best_setting, mean_score
+from timbrel.models.ensembles import BoostedClassifier
+from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
 from timbrel.operators.labels import detector_classes, one_vs_rest
 from timbrel.operators.metrics import detection_aggregates
 from timbrel.runtime import run_together, small_table
@@ -37,7 +37,7 @@ DEFAULT_BOOSTING = BoostingSetting()
 
 def fit_detector(rows: DataFrame, target: str, setting: BoostingSetting = DEFAULT_BOOSTING, seed: int = SEED) -> PipelineModel:
     """Fit a detector on rows with ``inputs`` and ``genre``; class 1 is the target."""
-    estimator = GBTClassifier(maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed)
+    estimator = BoostedClassifier(maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed)
     return fit_classifier(one_vs_rest(rows, target), detector_classes(target), [estimator])
 
 
@@ -55,7 +55,8 @@ def validate_detector(
         return detector.transform(one_vs_rest(rows.where(f"fold = {fold}"), target)).agg(*detection_aggregates()).first()
 
     trials = list(product(grid, range(folds)))
-    outcomes = dict(zip(trials, run_together(rows.sparkSession, (partial(trial, *which) for which in trials))))
+    actions = (partial(trial, setting, fold) for setting, fold in trials)
+    outcomes = dict(zip(trials, run_together(rows.sparkSession, actions, concurrent_fits(rows))))
     means = {setting: mean_score(outcomes[setting, fold].weighted_f1 for fold in range(folds)) for setting in grid}
     best = best_setting(means)
     report = (

@@ -12,13 +12,14 @@ from pyspark.ml.classification import ClassificationModel, ProbabilisticClassifi
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbrel.functions.expressions import index_of_max
+from timbrel.functions.expressions import array_sum, bind, index_of_max
 from timbrel.operators.inputs import assemble, fit_scaler
-from timbrel.runtime import run_together
+from timbrel.runtime import on_all_cores, run_together
 from timbrel.sources.storage import checkpoint_folder, current, publishing
 
 # Ratios of finite descriptors can overflow; MLlib accepts only inputs whose squares stay finite.
@@ -33,49 +34,54 @@ class ModelInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class Vote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Averages the members' probabilities and names the winner.
+    """Adds up the votes of the first ``members`` models and names the winner.
 
     Adds ``probability``, ``prediction``, ``confidence`` and ``predicted_genre``; all are null without members.
     """
 
-    weights = Param(Params._dummy(), "weights", "weight of each voting member", TypeConverters.toListFloat)
+    members = Param(Params._dummy(), "members", "number of voting models", TypeConverters.toInt)
     classes = Param(Params._dummy(), "classes", "class names in index order", TypeConverters.toListString)
 
-    def __init__(self, weights: Sequence[float] = (), classes: Sequence[str] = ()):
+    def __init__(self, members: int = 0, classes: Sequence[str] = ()):
         super().__init__()
-        self._set(weights=list(weights), classes=list(classes))
+        self._set(members=members, classes=list(classes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weights = {f"vote{member}": weight for member, weight in enumerate(self.getOrDefault(self.weights))}
-        total = " + ".join(f"{weight}D * votes.{name}" for name, weight in weights.items())
-        mean = f"transform(arrays_zip({', '.join(weights)}), votes -> ({total}) / {sum(weights.values())}D)"
+        votes = [f"vote{member}" for member in range(self.getOrDefault(self.members))]
+        shares = "CAST(NULL AS array<double>)"
+        if votes:
+            dataset = dataset.withColumn("votes", F.arrays_zip(*(vector_to_array(name).alias(name) for name in votes)))
+            sums = f"transform(votes, by -> {' + '.join(f'by.{name}' for name in votes)})"
+            share = "IF(total > 0, part / total, 1 / size(parts))"
+            shares = bind("parts", sums, bind("total", array_sum("parts"), f"transform(parts, part -> {share})"))
         names = F.lit(self.getOrDefault(self.classes)).cast("array<string>")
         return (
-            dataset.withColumns({name: vector_to_array(name) for name, kind in dataset.dtypes if name in weights and kind == "vector"})
-            .withColumn("probability", F.expr(mean if weights else "CAST(NULL AS array<double>)"))
+            dataset.withColumn("probability", F.expr(shares))
             .withColumns({"prediction": F.expr(index_of_max("probability")), "confidence": F.array_max("probability")})
             .withColumn("predicted_genre", F.get(names, F.expr("int(prediction)")))
+            .drop("votes")
         )
 
 
 def fit_classifier(
-    rows: DataFrame, classes: Sequence[str], estimators: Sequence[ProbabilisticClassifier], weights: Sequence[float] = (1,)
+    rows: DataFrame, classes: Sequence[str], estimators: Sequence[ProbabilisticClassifier], vote: str = "probabilityCol"
 ) -> PipelineModel:
     """Standardize rows that have ``inputs`` and ``label`` by their own moments, and fit the members side by side.
 
-    Without rows the classifier has no members and predicts null.
+    ``vote`` is the output that members vote with. Without rows the classifier has no members and predicts null.
     """
     scaler = fit_scaler(rows)
     if rows.isEmpty():
-        return PipelineModel([ModelInputs(), scaler, Vote((), classes)])
+        return PipelineModel([ModelInputs(), scaler, Vote(0, classes)])
     checkpoint_folder(rows.sparkSession)
-    # Declaring the classes keeps the width of the probabilities when a rare one has no row here.
+    # Declaring the classes keeps the width of the votes when a rare one has no row here.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
     scaled = scaler.transform(rows).select("features", F.expr("double(label)").alias("label", metadata=nominal))
     for member, estimator in enumerate(estimators):
-        estimator.setProbabilityCol(f"vote{member}").setRawPredictionCol("").setPredictionCol("")
+        estimator.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
+        estimator.set(estimator.getParam(vote), f"vote{member}")
     members = run_together(rows.sparkSession, (partial(estimator.fit, scaled) for estimator in estimators))
-    return PipelineModel([ModelInputs(), scaler, *members, Vote(weights, classes)])
+    return PipelineModel([ModelInputs(), scaler, *members, Vote(len(members), classes)])
 
 
 def scaler_of(classifier: PipelineModel) -> StandardScalerModel:
@@ -86,12 +92,31 @@ def members_of(classifier: PipelineModel) -> list[ClassificationModel]:
     return [stage for stage in classifier.stages if isinstance(stage, ClassificationModel)]
 
 
+def score(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Apply a classifier on all cores. Many trees make even a table of one file split worth spreading."""
+    return classifier.transform(on_all_cores(rows))
+
+
+def _stage_paths(path: str, uids: list[str]) -> list[str]:
+    return [PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)]
+
+
+def save_classifier(spark: SparkSession, classifier: PipelineModel, folder: str) -> None:
+    """Save to ``<folder>/model`` in the format of ``PipelineModel.save``, but all stages at once."""
+    path, uids = f"{folder}/model", [stage.uid for stage in classifier.stages]
+    DefaultParamsWriter.saveMetadata(classifier, path, spark, paramMap={"stageUids": uids, "language": "Python"})
+    run_together(spark, (partial(stage.save, at) for stage, at in zip(classifier.stages, _stage_paths(path, uids))))
+
+
 def publish_classifier(spark: SparkSession, classifier: PipelineModel, path: str) -> None:
     """Save a classifier as the next version at a path."""
     with publishing(spark, path) as folder:
-        classifier.save(f"{folder}/model")
+        save_classifier(spark, classifier, folder)
 
 
 def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
     """Load the classifier that was last published at a path, alone or as part of a training job's output."""
-    return PipelineModel.load(f"{current(spark, path)}/model")
+    path = f"{current(spark, path)}/model"
+    uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
+    loads = (partial(DefaultParamsReader.loadParamsInstance, at, spark) for at in _stage_paths(path, uids))
+    return PipelineModel(run_together(spark, loads))

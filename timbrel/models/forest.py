@@ -1,7 +1,7 @@
 """The random forest that names a clip's genre, and its grid search.
 
-Trees are independent, so a forest is grown as several groves that MLlib fits side by side and that
-vote by their size. A smaller forest of the same shape is then just the first groves of a larger one.
+Trees are independent, so a forest is grown as several groves that MLlib fits side by side and whose
+votes add up. A smaller forest of the same shape is then just the first groves of a larger one.
 """
 
 import math
@@ -12,18 +12,17 @@ from itertools import accumulate, pairwise, product
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.models.classifier import Vote, fit_classifier, members_of
-from timbrel.models.tuning import Tuned, best_setting, mean_score
+from timbrel.models.ensembles import GroveClassifier
+from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
 from timbrel.runtime import run_together, small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
 from timbrel.settings import FOLDS, SEED
 
 GROVES = 8
 TRIAL_GROVE_TREES = 50
-CONCURRENT_TRIALS = 5
 VALIDATION_SCHEMA = (
     "num_trees int, max_depth int, max_bins int, feature_subset string, "
     "fold int, n_rows bigint, accuracy double, mean_accuracy double, is_best boolean"
@@ -66,7 +65,7 @@ def _divide(trees: int, groves: int) -> list[int]:
 def _fit_groves(rows: DataFrame, classes: Sequence[str], shape: ForestSetting, sizes: list[int], seed: int) -> PipelineModel:
     seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
     estimators = [
-        RandomForestClassifier(
+        GroveClassifier(
             numTrees=size,
             maxDepth=shape.max_depth,
             maxBins=shape.max_bins,
@@ -76,7 +75,7 @@ def _fit_groves(rows: DataFrame, classes: Sequence[str], shape: ForestSetting, s
         )
         for size, grove_seed in zip(sizes, seeds)
     ]
-    return fit_classifier(rows, classes, estimators, sizes)
+    return fit_classifier(rows, classes, estimators, vote="rawPredictionCol")
 
 
 def fit_forest(rows: DataFrame, classes: Sequence[str], setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED) -> PipelineModel:
@@ -91,7 +90,7 @@ def _try_shape(rows: DataFrame, classes: Sequence[str], shape: ForestSetting, tr
     scored = _fit_groves(rows.where(f"fold != {fold}"), classes, shape, sizes, seed).transform(rows.where(f"fold = {fold}"))
     for groves, trees in enumerate(accumulate(sizes), 1):
         if trees in tree_counts:
-            scored = Vote(sizes[:groves]).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
+            scored = Vote(groves).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
     return dict(zip(tree_counts, scored.selectExpr(*(f"avg(hit{trees})" for trees in tree_counts)).first()))
 
 
@@ -111,7 +110,7 @@ def tune_forest(
     counts = {setting.shape: sorted({other.num_trees for other in grid if other.shape == setting.shape}) for setting in grid}
     trials = list(product(sorted(counts, reverse=True), fold_rows if len(fold_rows) > 1 else []))
     actions = (partial(_try_shape, rows, classes, shape, counts[shape], fold, seed) for shape, fold in trials)
-    results = dict(zip(trials, run_together(rows.sparkSession, actions, CONCURRENT_TRIALS)))
+    results = dict(zip(trials, run_together(rows.sparkSession, actions, concurrent_fits(rows))))
 
     scores = {
         setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)] for setting in grid

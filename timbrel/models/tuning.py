@@ -7,6 +7,8 @@ from statistics import fmean
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from timbrel.runtime import CONCURRENT_JOBS
+
 
 @dataclass(frozen=True)
 class Tuned[Setting]:
@@ -17,6 +19,12 @@ class Tuned[Setting]:
     validation: DataFrame
 
 
+def concurrent_fits(rows: DataFrame) -> int:
+    """How many models to fit on these rows at once: many while the rows leave cores idle, few once they fill memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return CONCURRENT_JOBS if rows.rdd.getNumPartitions() <= cores else 2
+
+
 def mean_score(scores: Iterable[float | None]) -> float | None:
     """The unweighted mean over the folds that have a score."""
     known = [score for score in scores if score is not None]

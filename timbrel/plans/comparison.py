@@ -17,7 +17,7 @@ from timbrel.models.network_training import DEFAULT_NETWORK
 from timbrel.operators.metrics import compare_models, count_confusions
 from timbrel.operators.profile import preview, profile_genres
 from timbrel.plans.extraction import FeatureStore
-from timbrel.plans.neural import train_on_export
+from timbrel.plans.neural import load_export, train_and_test
 from timbrel.plans.training import BOOSTING, FOREST, export_training_set, train_detector, train_forest, with_headline_score
 from timbrel.runtime import log_table, run_together, small_table
 from timbrel.settings import TARGET_GENRE
@@ -90,7 +90,8 @@ def compare_from_audio(
         log_table(log, "Largest genres", preview(publish_table(profile_genres(dataset.features), path)))
 
     def train_network(path: str) -> None:
-        train_on_export(spark, stage("export", partial(export_training_set, dataset)), path, network_settings)
+        export = stage("export", partial(export_training_set, dataset))
+        train_and_test(load_export(spark, export), path, network_settings)
 
     stages = {
         "profile": report_profile,

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.models.boosting import DEFAULT_BOOSTING, BoostingSetting, fit_detector
+from timbrel.models.classifier import score
 from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
+from timbrel.models.tuning import concurrent_fits
 from timbrel.operators.metrics import detection_aggregates, roc_auc
 from timbrel.runtime import run_together
 from timbrel.settings import MAIN_GENRES
@@ -20,7 +22,7 @@ def detect_weakest_genre(
     """Find the main genre with the forest's lowest test recall, and score every row with a detector for it."""
     with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_ROWS_PER_TASK) as rows:
         forest = fit_forest(rows, dataset.classes, forest_setting, dataset.seed)
-    verdicts = forest.transform(dataset.labelled).selectExpr(
+    verdicts = score(forest, dataset.labelled).selectExpr(
         "filename", "genre", "split", "predicted_genre AS forest_genre", "label", "inputs"
     )
     verdicts = materialize(verdicts, "verdicts")
@@ -47,7 +49,8 @@ def compare_detectors(dataset: Dataset, setting: BoostingSetting = DEFAULT_BOOST
     """Fit a detector for each main genre on one shared split, and report how each does on the test rows."""
     targets = dataset.main_genres
     with held_for_fitting(dataset.rows.where("split = 'train'")) as rows:
-        detectors = run_together(dataset.spark, (partial(fit_detector, rows, target, setting, dataset.seed) for target in targets))
+        fits = (partial(fit_detector, rows, target, setting, dataset.seed) for target in targets)
+        detectors = run_together(dataset.spark, fits, concurrent_fits(rows))
 
     scored = dataset.rows.where("split = 'test'").selectExpr("genre", "inputs", "CAST(array() AS array<double>) AS scores")
     for detector in detectors:

@@ -47,6 +47,12 @@ def load_training_set(features: DataFrame, labels: DataFrame, width: int = INPUT
     return training_set
 
 
+def load_export(spark: SparkSession, path: str) -> TrainingSet:
+    """The training set in the two CSV data sets of an export, with all classes of its dictionary."""
+    export = TrainingExport(spark, path)
+    return load_training_set(export.features(), export.labels(), export.width, export.dictionary().count())
+
+
 def fit_network(pairs: DataFrame, settings: NetworkSettings = DEFAULT_NETWORK) -> tuple[TrainedNetwork, DataFrame]:
     """Split pairs exactly and train on the fitting rows; returns the network and the split rows."""
     rows = materialize(split_exactly(pairs, seed=settings.seed), "splits")
@@ -70,13 +76,6 @@ def train_and_test(training_set: TrainingSet, output: str, settings: NetworkSett
     return NetworkRun(network, tables["predictions"], tables["history"], test_scores)
 
 
-def train_on_export(spark: SparkSession, export_path: str, output: str, settings: NetworkSettings = DEFAULT_NETWORK) -> NetworkRun:
-    """`train_and_test` on the two CSV data sets of an export, with all classes of its dictionary."""
-    export = TrainingExport(spark, export_path)
-    classes = export.dictionary().count()
-    return train_and_test(load_training_set(export.features(), export.labels(), export.width, classes), output, settings)
-
-
 def continue_training(
     network: NetworkModel, pairs: DataFrame, output: str, epochs: int = EXTRA_EPOCHS, settings: NetworkSettings = DEFAULT_NETWORK
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from timbrel.models.classifier import load_classifier, publish_classifier
+from timbrel.models.classifier import load_classifier, publish_classifier, score
 from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
@@ -23,7 +23,7 @@ def publish_forest(features: DataFrame, model_path: str, setting: ForestSetting
 def classify_features(features: DataFrame, model_path: str) -> DataFrame:
     """Add a saved model's ``predicted_genre`` and ``confidence`` to the rows whose descriptors are all finite."""
     classifier = load_classifier(features.sparkSession, model_path)
-    return classifier.transform(features.where(IS_SCORABLE)).selectExpr(*features.columns, "predicted_genre", "confidence")
+    return score(classifier, features.where(IS_SCORABLE)).selectExpr(*features.columns, "predicted_genre", "confidence")
 
 
 def classify_uploads(uploads: DataFrame, model_path: str, output: str, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.models.boosting import DEFAULT_BOOSTING, BoostingSetting, tune_detector
-from timbrel.models.classifier import scaler_of
+from timbrel.models.classifier import save_classifier, scaler_of, score
 from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_GRID, ForestSetting, tune_forest
 from timbrel.models.tuning import Tuned
@@ -48,8 +48,8 @@ def _publish_run(name: str, task: str, classes: Sequence[str], tuned: Tuned, row
     columns = ["filename", "genre", "label", "split", "prediction", "predicted_genre", "confidence", "probability"]
     label_names = small_table(spark, ((task, *entry) for entry in enumerate(classes)), TABLE_SCHEMAS["label_names"])
     with publishing(spark, output) as folder:
-        score = partial(write_table, tuned.model.transform(rows).select(*columns), f"{folder}/predictions")
-        predictions, _ = run_together(spark, [score, partial(tuned.model.save, f"{folder}/model")])
+        predict = partial(write_table, score(tuned.model, rows).select(*columns), f"{folder}/predictions")
+        predictions, _ = run_together(spark, [predict, partial(save_classifier, spark, tuned.model, folder)])
         tested = predictions.where("split = 'test'").withColumns({"model": F.lit(name), "task": F.lit(task)})
         reports = write_tables(
             folder,

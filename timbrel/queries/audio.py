@@ -16,9 +16,9 @@ from timbrel.operators.waveforms import waveform_levels, waveform_segments
 from timbrel.plans.extraction import FeatureStore, extract_corpus, refresh_features
 from timbrel.schema import MFCC_COLUMNS
 from timbrel.settings import DEFAULT_AUDIO
-from timbrel.sources.corpus import TableCorpus
+from timbrel.sources.corpus import load_corpus
 from timbrel.sources.storage import WIDE_ROWS, publish_table, scratch_folder
-from timbrel.sources.tables import load, table_path
+from timbrel.sources.tables import load
 
 
 def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +29,6 @@ def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_clips(load(spark, data_dir, "audio_files"))
 
 
-def corpus_in(spark: SparkSession, data_dir: str) -> TableCorpus:
-    """The corpus table of a data folder."""
-    return TableCorpus(spark, table_path(data_dir, "audio_files"))
-
-
 def scan_audio_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's WAV clips, each labelled by its folder. No audio is read."""
     return _clips(spark, data_dir).select("clip_id", "genre", "filename", "length", "modification_time")
@@ -137,13 +132,13 @@ def audio_onset_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-column feature table of the corpus, as written to CSV by the restartable extraction job."""
-    return extract_corpus(spark, corpus_in(spark, data_dir), scratch_folder(spark, "extraction"))
+    return extract_corpus(spark, load_corpus(spark, data_dir), scratch_folder(spark, "extraction"))
 
 
 def audio_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre profile straight from audio; unreadable clips go to quarantine."""
     store = FeatureStore(spark, scratch_folder(spark, "audio-profile"))
-    store.sync_corpus(corpus_in(spark, data_dir))
+    store.sync_corpus(load_corpus(spark, data_dir))
     store.publish_quarantine()
     return profile_genres(store.features())
 
@@ -151,5 +146,5 @@ def audio_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's stored feature table after merging the uploads into it."""
     output = scratch_folder(spark, "refresh")
-    FeatureStore(spark, output).sync_corpus(corpus_in(spark, data_dir))
+    FeatureStore(spark, output).sync_corpus(load_corpus(spark, data_dir))
     return refresh_features(spark, load(spark, data_dir, "audio_uploads"), output)

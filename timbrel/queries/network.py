@@ -8,9 +8,8 @@ from timbrel.functions.expressions import numbered, spread
 from timbrel.models.network import NetworkModel, evaluate, with_predicted_genre
 from timbrel.operators.pairs import audit_pairs, sound_pairs, valid_vectors
 from timbrel.plans.neural import continue_training, fit_network, load_training_set, train_and_test
-from timbrel.queries.preparation import matrix_and_labels
 from timbrel.sources.storage import publish_table, scratch_folder
-from timbrel.sources.tables import load
+from timbrel.sources.tables import load, load_training_tables
 
 
 def _stored_network(spark: SparkSession, data_dir: str) -> NetworkModel:
@@ -18,7 +17,7 @@ def _stored_network(spark: SparkSession, data_dir: str) -> NetworkModel:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sound_pairs(audit_pairs(*matrix_and_labels(spark, data_dir)))
+    return sound_pairs(audit_pairs(*load_training_tables(spark, data_dir)))
 
 
 def network_input_norm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def network_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new network on the fitting rows and score every pair with it."""
-    training_set = load_training_set(*matrix_and_labels(spark, data_dir))
+    training_set = load_training_set(*load_training_tables(spark, data_dir))
     return train_and_test(training_set, scratch_folder(spark, "network")).predictions
 
 

@@ -14,12 +14,7 @@ from timbrel.plans.neural import load_training_set
 from timbrel.schema import INPUT_WIDTH
 from timbrel.settings import MAIN_GENRES, TARGET_GENRE
 from timbrel.sources.storage import scratch_folder
-from timbrel.sources.tables import load
-
-
-def matrix_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two training tables of a data folder."""
-    return load(spark, data_dir, "training_features"), load(spark, data_dir, "training_labels")
+from timbrel.sources.tables import load, load_training_tables
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +62,20 @@ def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_features_labels(spark: SparkSession, data_dir: str, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES) -> DataFrame:
     """The matrix and its labels as one validated training set; the ids that form no pair are counted in the log."""
-    pairs = load_training_set(*matrix_and_labels(spark, data_dir), width, classes).pairs
+    pairs = load_training_set(*load_training_tables(spark, data_dir), width, classes).pairs
     return pairs.selectExpr("row_id", "label", *spread("features", numbered("f", width)))
 
 
 def training_pair_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids at which the matrix and its labels do not line up or cannot be trained on."""
-    return pair_faults(audit_pairs(*matrix_and_labels(spark, data_dir)))
+    return pair_faults(audit_pairs(*load_training_tables(spark, data_dir)))
 
 
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0/1 targets of every pair, one row per class."""
-    return one_hot(sound_pairs(audit_pairs(*matrix_and_labels(spark, data_dir))))
+    return one_hot(sound_pairs(audit_pairs(*load_training_tables(spark, data_dir))))
 
 
 def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs, shuffled and cut into fitting, validation and test rows of exact sizes."""
-    return split_exactly(sound_pairs(audit_pairs(*matrix_and_labels(spark, data_dir))).drop("features"))
+    return split_exactly(sound_pairs(audit_pairs(*load_training_tables(spark, data_dir))).drop("features"))

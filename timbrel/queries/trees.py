@@ -13,8 +13,8 @@ from timbrel.plans.detection import compare_detectors, detect_weakest_genre
 from timbrel.plans.extraction import FeatureStore
 from timbrel.plans.scoring import classify_features, classify_uploads, publish_forest
 from timbrel.plans.training import analyse_feature_files, train_detector, train_forest
-from timbrel.queries.audio import corpus_in
 from timbrel.settings import TARGET_GENRE
+from timbrel.sources.corpus import load_corpus
 from timbrel.sources.feature_csv import parse_lines
 from timbrel.sources.storage import scratch_folder
 from timbrel.sources.tables import load
@@ -61,7 +61,7 @@ def classify_uploaded_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres for uploaded audio, from a forest that was trained on the corpus and reloaded."""
     output = scratch_folder(spark, "classification")
     store = FeatureStore(spark, output)
-    store.sync_corpus(corpus_in(spark, data_dir))
+    store.sync_corpus(load_corpus(spark, data_dir))
     publish_forest(store.features(), f"{output}/forest")
     return classify_uploads(load(spark, data_dir, "audio_uploads"), f"{output}/forest", f"{output}/uploads")
 
@@ -113,4 +113,4 @@ def train_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audio_to_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of the forest, the detector and the network, all trained from the raw corpus."""
-    return compare_from_audio(spark, corpus_in(spark, data_dir), scratch_folder(spark, "comparison"))
+    return compare_from_audio(spark, load_corpus(spark, data_dir), scratch_folder(spark, "comparison"))

@@ -48,6 +48,12 @@ def cpu_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that have fewer partitions than the cluster has cores. Large tables are left as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def log_table(log: logging.Logger, title: str, report: DataFrame) -> None:
     """Log the first rows of a report, if anyone is listening."""
     if log.isEnabledFor(logging.INFO):

@@ -15,7 +15,7 @@ from timbrel.operators.clips import select_clips
 from timbrel.operators.joins import keep_listed
 from timbrel.runtime import arrow_schema, cpu_partitions
 from timbrel.sources.storage import materialize, qualified
-from timbrel.sources.tables import read_table
+from timbrel.sources.tables import read_table, table_path
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
 FILES_PER_LISTING_BATCH = 10_000
@@ -36,6 +36,11 @@ class TableCorpus:
         return clips if wanted is None else keep_listed(clips, wanted, "clip_id")
 
 
+def load_corpus(spark: SparkSession, data_dir: str) -> TableCorpus:
+    """The corpus in ``<data_dir>/audio_files.parquet``."""
+    return TableCorpus(spark, table_path(data_dir, "audio_files"))
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

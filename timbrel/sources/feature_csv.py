@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["source_file", "split_start"]
     lines = spark.read.text(current(spark, path)).selectExpr(
-        "_metadata.file_path AS source_file",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
         "value AS line",

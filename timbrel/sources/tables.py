@@ -56,6 +56,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), table)
 
 
+def load_training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the feature matrix of a data folder and its labels."""
+    return load(spark, data_dir, "training_features"), load(spark, data_dir, "training_labels")
+
+
 def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """Stream a folder to which Parquet files are added, or one file, in batches of bounded size."""
     batch_bytes = batch_bytes or STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -20,6 +20,7 @@ from timbrel.schema import FRAME_MEANS, FRAME_MEASURES, doubles
 BLOCK_FRAMES = 8192
 BLOCK_KEYS = ["clip_id", "block"]
 MOMENT_COLUMNS = [f"{moment}_{measure}" for moment in ("count", "mean", "squares") for measure in FRAME_MEASURES]
+BLOCK_COLUMNS = [*BLOCK_KEYS, "n_frames", "last_place", *MOMENT_COLUMNS]
 BLOCK_SCHEMA = f"clip_id string, block bigint, n_frames bigint, last_place int, {doubles(MOMENT_COLUMNS)}"
 
 
@@ -50,7 +51,7 @@ def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         seen[places] = True
     last = np.flatnonzero(seen)[-1]
     state.update((np.packbits(seen[: last + 1]).tobytes(), moments.tobytes()))
-    yield pd.DataFrame([(*key, seen.sum(), last, *moments.ravel())])
+    yield pd.DataFrame([(*key, seen.sum(), last, *moments.ravel())], columns=BLOCK_COLUMNS)
 
 
 def block_summaries(frames: DataFrame) -> DataFrame:
