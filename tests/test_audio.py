@@ -26,7 +26,7 @@ from tests.helpers import (
 )
 from timbrel.operators.clips import inspect_clips, readable_clips, select_clips
 from timbrel.operators.descriptors import PITCH_COLUMNS, clip_onsets, describe_clips, frame_series
-from timbrel.operators.waveforms import waveform_segments
+from timbrel.operators.waveforms import waveform_segments, with_sample_arrays
 from timbrel.queries import audio
 from timbrel.schema import DESCRIPTORS, MFCC_COLUMNS
 from timbrel.settings import DEFAULT_AUDIO
@@ -159,7 +159,8 @@ def test_unusual_but_readable_headers(spark):
 
 def test_waveform_table_holds_every_sample(spark):
     files = {path: READABLE[path] for path in ("rock/plain.wav", "jazz/48000_hz.wav")}
-    segments = rows_of(waveform_segments(clips_of(spark, files), segment_samples=1000).orderBy("first_sample"))
+    table = waveform_segments(clips_of(spark, files), segment_samples=1000)
+    segments = rows_of(with_sample_arrays(table).orderBy("first_sample"))
     for path, content in files.items():
         stored = np.concatenate([row["samples"] for row in segments if row["clip_id"] == path])
         np.testing.assert_allclose(stored, brute_force.describe(content)["samples"], atol=1e-7)

@@ -9,13 +9,19 @@ from tests.helpers import frame_of, rows_of
 from timbrel.operators import metrics
 from timbrel.queries import evaluation
 
-GENRES = ["rock", "blues", "jazz", "never heard"]
-# Rows are actual genres and columns predicted ones.
+GENRES = ["blues", "classical", "country", "disco", "hiphop", "metal", "pop", "reggae", "rock", "jazz"]
+# A forest's recorded result on 161 test clips. Rows are actual genres and columns predicted ones.
 MATRIX = [
-    [8, 1, 2, 0],
-    [0, 16, 1, 0],
-    [3, 0, 5, 0],
-    [0, 0, 0, 0],
+    [16, 0, 0, 0, 0, 0, 0, 0, 1, 0],
+    [0, 12, 1, 0, 0, 0, 0, 0, 1, 0],
+    [2, 0, 12, 0, 0, 0, 0, 1, 0, 1],
+    [0, 0, 1, 6, 2, 0, 1, 0, 1, 0],
+    [0, 0, 0, 0, 14, 0, 2, 0, 0, 0],
+    [0, 0, 0, 0, 0, 17, 0, 0, 0, 0],
+    [0, 1, 1, 0, 0, 0, 12, 1, 0, 2],
+    [1, 1, 1, 2, 1, 0, 0, 10, 0, 1],
+    [1, 0, 2, 1, 1, 2, 0, 0, 8, 0],
+    [0, 1, 2, 0, 0, 0, 0, 0, 1, 17],
 ]
 
 
@@ -28,23 +34,25 @@ def predictions(spark):
 
 def test_scores_agree_with_the_mllib_evaluator(predictions):
     scores = metrics.compare_models(metrics.count_confusions(predictions)).first()
-    assert scores.accuracy == pytest.approx(29 / 36)
+    assert (scores.n_rows, scores.n_correct) == (161, 124)
+    assert (scores.accuracy, scores.weighted_f1) == pytest.approx((0.770186, 0.764911), abs=1e-6)
     assert scores.weighted_f1 == pytest.approx(MulticlassClassificationEvaluator(metricName="f1").evaluate(predictions))
 
 
 def test_detector_cells_and_f1(predictions):
-    binary = predictions.selectExpr("double(label = 0) AS label", "double(prediction = 0) AS prediction")
+    binary = predictions.selectExpr("double(label = 3) AS label", "double(prediction = 3) AS prediction")
     *cells, f1 = binary.agg(*metrics.detection_aggregates()).first()
-    assert cells == [8, 3, 3, 22]
+    assert cells == [6, 3, 5, 147]
     assert f1 == pytest.approx(MulticlassClassificationEvaluator(metricName="f1").evaluate(binary))
     assert tuple(binary.limit(0).agg(*metrics.detection_aggregates()).first()) == (0, 0, 0, 0, None)
 
 
 def test_square_matrix_is_in_index_order_with_empty_classes(spark, predictions):
-    names = frame_of(spark, "label_names", [("genre", *entry) for entry in enumerate(GENRES)])
+    names = frame_of(spark, "label_names", [("genre", *entry) for entry in enumerate([*GENRES, "unheard"])])
     square = metrics.square_confusion_matrix(metrics.full_confusion_matrix(predictions, names), "genre")
-    assert square.columns == ["model", "label", "actual_name", *GENRES]
-    assert [list(row[2:]) for row in square.collect()] == [[genre, *row] for genre, row in zip(GENRES, MATRIX)]
+    assert square.columns == ["model", "label", "actual_name", *GENRES, "unheard"]
+    expected = [[genre, *row, 0] for genre, row in zip(GENRES, MATRIX)] + [["unheard"] + [0] * 11]
+    assert [list(row[2:]) for row in square.collect()] == expected
 
 
 def test_square_tables_hold_the_cells_of_every_genre_model(spark, odd_data):

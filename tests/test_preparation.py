@@ -106,6 +106,11 @@ def test_export_is_scaled_by_the_training_rows_only(spark, request, tables):
     np.testing.assert_allclose(learned, np.column_stack([means, deviations]))
 
 
+def test_the_network_receives_every_exported_row(spark, odd_data):
+    exported = preparation.export_training_set(spark, odd_data).select("label", *INPUT_COLUMNS)
+    assert_rows_equal(preparation.load_training_set(spark, odd_data).drop("row_id"), exported)
+
+
 def test_a_new_export_replaces_the_old_one_and_loads_as_a_training_set(spark, tmp_path):
     export_training_set(Dataset(frame_of(spark, "clip_features", [feature_row(1)])), str(tmp_path))
     rows = [feature_row(number, f"genre {number % 12}") for number in range(30)]

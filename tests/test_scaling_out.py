@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows_equal, plan_of
 from timbrel.operators.joins import keep_listed, with_group_aggregates
 from timbrel.operators.ordering import with_preceding_sum
+from timbrel.runtime import on_all_cores
 from timbrel.sources.tables import load
 
 
@@ -33,13 +34,20 @@ def test_group_aggregates_spread_a_hot_key_over_tasks(skewed):
 
 def test_a_key_list_is_broadcast_only_within_its_budget(skewed):
     listed = skewed.where("value = 3")
-    small, large = keep_listed(skewed, listed, "id"), keep_listed(skewed, listed, "id", broadcast_bytes=100)
+    small, large = keep_listed(skewed, listed, "id"), keep_listed(skewed, listed, "id", budget=100)
     assert "Broadcast" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert_rows_equal(small, listed)
     assert_rows_equal(large, listed)
 
 
+def test_rows_are_spread_only_when_cores_would_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(0, 100 * cores, 1, cores)
+    assert on_all_cores(even) is even
+    assert on_all_cores(even.where("id < 100")).select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_audio_scans_are_split_without_changing_the_session(spark, small_data):
     before = spark.conf.getAll
     files = load(spark, small_data, "audio_files")

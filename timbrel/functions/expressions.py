@@ -57,6 +57,16 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def pack(columns: Iterable[str]) -> str:
+    """An array of the named columns, in order. `spread` undoes it."""
+    return f"array({', '.join(f'`{column}`' for column in columns)})"
+
+
+def text_array(names: Iterable[str]) -> str:
+    """An array of column names as text."""
+    return f"array({', '.join(map(repr, names))})"
+
+
 def spread(values: str, names: Iterable[str]) -> list[str]:
     """Select items that give the elements of an array one column each."""
     return [f"get({values}, {index}) AS `{name}`" for index, name in enumerate(names)]

@@ -16,11 +16,13 @@ from timbrel.settings import AudioSettings
 PERIODICITY_GAIN = 1e6
 WINDOWS_PER_FFT = 128
 # Transform sizes are rounded up to a multiple of this, which leaves only small prime factors.
-FFT_STEP = 48
+FFT_STEP = 128
+# Beyond this power of two the fourth power of an envelope may not fit a double, so windows are scaled first.
+SAFE_EXPONENT = 100
 
 
-def _unit_powers(envelope: np.ndarray, start: int, count: int, window: int) -> Iterator[np.ndarray]:
-    """Power spectra of the windows around ``count`` frames, a few at a time, scaled so that lag 0 correlates to 1.
+def _window_powers(envelope: np.ndarray, start: int, count: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Power spectra of the windows around ``count`` frames, a few at a time, with the weights that make lag 0 equal 1.
 
     The envelope must reach half a window beyond those frames, except where the recording ends.
     """
@@ -28,26 +30,27 @@ def _unit_powers(envelope: np.ndarray, start: int, count: int, window: int) -> I
     nearby, ramp = envelope[max(0, start - half) : start + count + half], np.arange(half) / half
     extended = np.concatenate([nearby[0] * ramp, nearby, nearby[-1] * ramp[::-1]])
     windows, taper = sliding_window_view(extended, window)[min(start, half) :][:count], hann(window)
-    padded = np.zeros((WINDOWS_PER_FFT, math.ceil(2 * window / FFT_STEP) * FFT_STEP))
+    is_extreme = np.abs(np.frexp(nearby)[1]).max() > SAFE_EXPONENT
+    padded = np.zeros((min(count, WINDOWS_PER_FFT), math.ceil(2 * window / FFT_STEP) * FFT_STEP))
     for first in range(0, count, WINDOWS_PER_FFT):
-        tapered = windows[first : first + WINDOWS_PER_FFT] * taper
-        # Scaling by the peak first keeps the squares of very large or very small envelopes in range.
-        tapered = ratio(tapered, tapered.max(axis=1, keepdims=True))
-        rows = padded[: len(tapered)]
-        np.multiply(tapered, np.maximum(np.vecdot(tapered, tapered), 1)[:, None] ** -0.5, out=rows[:, :window])
-        yield np.abs(np.fft.rfft(rows)) ** 2
+        rows = padded[: count - first]
+        tapered = np.multiply(windows[first : first + WINDOWS_PER_FFT], taper, out=rows[:, :window])
+        if is_extreme:
+            tapered[:] = ratio(tapered, tapered.max(axis=1, keepdims=True))
+        power = np.abs(np.fft.rfft(rows))
+        yield np.square(power, out=power), ratio(1, np.vecdot(tapered, tapered))
 
 
 def mean_by_lag(envelope: np.ndarray, start: int, count: int, window: int) -> np.ndarray:
     """The tempogram averaged over frames. The transform is linear, so one inverse serves them all."""
-    total = sum(power.sum(axis=0) for power in _unit_powers(envelope, start, count, window))
+    total = sum(weights @ power for power, weights in _window_powers(envelope, start, count, window))
     return np.fft.irfft(total)[:window] / count
 
 
 def cell_sums(envelope: np.ndarray, start: int, count: int, window: int) -> list[float]:
     """The sum of all tempogram cells and, by Parseval's theorem, the sum of their squares."""
-    powers = _unit_powers(envelope, start, count, window)
-    totals = sum(np.array([power.sum(axis=0), np.einsum("ij,ij->j", power, power)]) for power in powers)
+    powers = _window_powers(envelope, start, count, window)
+    totals = sum(np.array([weights @ power, weights**2 @ np.square(power, out=power)]) for power, weights in powers)
     by_lag, squares_over_both_signs = np.fft.irfft(totals)
     return [by_lag[:window].sum(), (squares_over_both_signs[0] + by_lag[0]) / 2]
 

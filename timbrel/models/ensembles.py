@@ -23,6 +23,11 @@ class GroveClassifier(RandomForestClassifier):
         return GroveModel(java_model)
 
 
+def count_split_trees(grove: RandomForestClassificationModel) -> int:
+    """How many trees of a grove are more than a single leaf."""
+    return sum(tree.depth() > 0 for tree in grove._call_java("trees"))
+
+
 class BoostedModel(GBTClassificationModel):
     @property
     def trees(self) -> list:

@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.models.classifier import Vote, fit_classifier, members_of
-from timbrel.models.ensembles import GroveClassifier
+from timbrel.models.ensembles import GroveClassifier, count_split_trees
 from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
 from timbrel.runtime import run_together, small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
@@ -129,7 +129,7 @@ def feature_importance(spark: SparkSession, forest: PipelineModel) -> DataFrame:
     """Each input's share of the impurity decrease, averaged over the trees, and its rank."""
     shares = np.zeros(INPUT_WIDTH)
     for grove in members_of(forest):
-        shares += grove.featureImportances.toArray() * sum(tree.depth > 0 for tree in grove.trees)
+        shares += grove.featureImportances.toArray() * count_split_trees(grove)
     shares /= shares.sum() or 1
     ranking = enumerate(np.argsort(-shares, kind="stable"), 1)
     rows = ((slot, MODEL_INPUTS[slot], shares[slot], position) for position, slot in ranking)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.dense import NORM_EPSILON, predict, tensor_shapes, tensors
 from timbrel.functions.expressions import index_of_max
+from timbrel.operators.joins import broadcast_if_small
 from timbrel.operators.metrics import cross_entropy
 from timbrel.operators.pairs import valid_vectors
 from timbrel.runtime import small_table
@@ -124,4 +125,4 @@ def evaluate(scored: DataFrame) -> DataFrame:
 def with_predicted_genre(scored: DataFrame, label_names: DataFrame) -> DataFrame:
     """Add the name of each ``prediction`` under the 'genre' task, null if it has none."""
     names = label_names.where("task = 'genre'").selectExpr("label AS prediction", "class_name AS predicted_genre")
-    return scored.join(names, "prediction", "left")
+    return scored.join(broadcast_if_small(names), "prediction", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timbrel.functions.expressions import all_finite, is_number, ratio_or_zero
+from timbrel.functions.expressions import all_finite, is_number, ratio_or_zero, text_array
 from timbrel.schema import DESCRIPTORS, FEATURE_COLUMNS, MFCC_COLUMNS, NAME_COLUMNS
 
 FEATURE_VIEW = "audio_raw"
@@ -58,7 +58,6 @@ def completeness(features: DataFrame) -> DataFrame:
 
     clean = "." * len(FEATURE_COLUMNS)
     pattern = f"IF({IS_TRAINABLE}, '{clean}', concat({', '.join(map(fault, FEATURE_COLUMNS))}))"
-    names = ", ".join(f"'{name}'" for name in FEATURE_COLUMNS)
     # The weightless row keeps every column in the report of an empty table.
     patterns = (
         features.groupBy(F.expr(f"{pattern} AS pattern"))
@@ -66,7 +65,7 @@ def completeness(features: DataFrame) -> DataFrame:
         .union(features.sparkSession.sql(f"SELECT '{clean}', 0L"))
     )
     return (
-        patterns.selectExpr("*", f"posexplode(array({names})) AS (place, column_name)")
+        patterns.selectExpr("*", f"posexplode({text_array(FEATURE_COLUMNS)}) AS (place, column_name)")
         .selectExpr("*", "substring(pattern, place + 1, 1) AS fault", "regexp_count(pattern, '[0N]') AS n_missing")
         .groupBy("column_name")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timbrel.functions.expressions import numbered, spread
+from timbrel.functions.expressions import numbered, pack, spread, text_array
 from timbrel.operators.features import enrich
 from timbrel.runtime import small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
@@ -17,14 +17,15 @@ INPUT_COLUMNS = numbered("f", INPUT_WIDTH)
 
 def input_name(slot: str) -> str:
     """SQL for the name of the model input at a position."""
-    names = ", ".join(f"'{name}'" for name in MODEL_INPUTS)
-    return f"array({names})[{slot}]"
+    return f"{text_array(MODEL_INPUTS)}[{slot}]"
 
 
 def assemble(features: DataFrame, limit: float | None = None) -> DataFrame:
     """Add the derived features, and all model inputs as the vector ``inputs``, saturated at ``limit`` if given."""
-    values = MODEL_INPUTS if limit is None else [f"greatest(least({name}, {limit}D), -{limit}D)" for name in MODEL_INPUTS]
-    return enrich(features).withColumn("inputs", array_to_vector(F.expr(f"array({', '.join(values)})")))
+    values = pack(MODEL_INPUTS)
+    if limit is not None:
+        values = f"transform({values}, x -> IF(x > {limit}D, {limit}D, IF(x < -{limit}D, -{limit}D, x)))"
+    return enrich(features).withColumn("inputs", array_to_vector(F.expr(values)))
 
 
 def with_input_columns(assembled: DataFrame) -> DataFrame:

@@ -8,11 +8,16 @@ ROW_OVERHEAD_BYTES = 48
 SALTS = 4096
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The rows whose key is listed. The list is broadcast if it fits the budget; otherwise both sides are shuffled."""
-    keys = listed.select(key)
-    size = keys.selectExpr(f"coalesce(sum(octet_length(string({key})) + {ROW_OVERHEAD_BYTES}), 0)").first()[0]
-    return rows.join(F.broadcast(keys) if size <= broadcast_bytes else keys.hint("merge"), key, "left_semi")
+def broadcast_if_small(lookup: DataFrame, budget: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join. It is broadcast if it fits the budget in bytes; otherwise the join shuffles."""
+    row_bytes = f"octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES}"
+    n_bytes = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return lookup.hint("broadcast" if n_bytes <= budget else "merge")
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str, budget: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows whose key is listed. A short list spares wide rows, such as audio, the shuffle."""
+    return rows.join(broadcast_if_small(listed.select(key), budget), key, "left_semi")
 
 
 def with_group_aggregates(rows: DataFrame, source: DataFrame, key: str, part: str, *aggregates: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.operators.features import complete_rows
+from timbrel.operators.joins import broadcast_if_small
 from timbrel.operators.ordering import with_preceding_sum
 from timbrel.runtime import small_table
 from timbrel.settings import TARGET_GENRE
@@ -15,7 +16,7 @@ MAX_CLASSES = 10_000
 def label_dictionary(features: DataFrame, max_classes: int = MAX_CLASSES) -> DataFrame:
     """Number the genres of the complete rows from 0, commonest first and by code point on ties.
 
-    Up to ``max_classes`` genres give a table that joins broadcast; more are numbered in parallel.
+    Up to ``max_classes`` genres are numbered at once; more are numbered in parallel ranges.
     """
     counts = complete_rows(features).groupBy("genre").agg(F.expr("count(*) AS n_rows"))
     order = [F.desc("n_rows"), F.asc("genre")]
@@ -37,7 +38,7 @@ def class_names(dictionary: DataFrame) -> list[str]:
 
 def with_label(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add each genre's class index as ``label``."""
-    return rows.join(dictionary.select("genre", "label"), "genre")
+    return rows.join(broadcast_if_small(dictionary.select("genre", "label")), "genre")
 
 
 def detector_classes(target: str) -> list[str]:
@@ -54,8 +55,9 @@ def one_vs_rest(rows: DataFrame, target: str = TARGET_GENRE) -> DataFrame:
 
 def with_class_names(predictions: DataFrame, label_names: DataFrame, how: str = "left") -> DataFrame:
     """Add ``actual_name`` and ``predicted_name`` under each row's task; an inner join keeps named rows only."""
-    actual = label_names.selectExpr("task", "label", "class_name AS actual_name")
-    predicted = label_names.selectExpr("task", "label AS prediction", "class_name AS predicted_name")
+    names = broadcast_if_small(label_names)
+    actual = names.selectExpr("task", "label", "class_name AS actual_name")
+    predicted = names.selectExpr("task", "label AS prediction", "class_name AS predicted_name")
     named = predictions.join(actual, ["task", "label"], how).join(predicted, ["task", "prediction"], how)
     return named.select(*predictions.columns, "actual_name", "predicted_name")
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timbrel.functions.expressions import pack
 from timbrel.operators.features import complete_rows, enrich, trainable_rows
 from timbrel.operators.inputs import assemble, fit_scaler, input_name
 from timbrel.operators.quantiles import approximate_quantiles
@@ -44,7 +45,7 @@ def genre_separation(features: DataFrame) -> DataFrame:
     """Rank the model inputs by the share of their variance that lies between genres. One pass over the table."""
     by_genre = (
         enrich(trainable_rows(features))
-        .selectExpr("genre", f"posexplode(array({', '.join(MODEL_INPUTS)})) AS (slot, value)")
+        .selectExpr("genre", f"posexplode({pack(MODEL_INPUTS)}) AS (slot, value)")
         .groupingSets([["slot", "genre"], ["slot"]], "slot", "genre")
         .agg(F.expr("IF(min(value) = max(value), 0D, var_pop(value) * count(*)) AS squares"))
     )

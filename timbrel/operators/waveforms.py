@@ -15,6 +15,7 @@ from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 
 FORMAT_COLUMNS = ["data_offset", "channels", "bits", "native_samples", "native_rate", "n_samples"]
 SEGMENT_SAMPLES = 2**18
+SAMPLE_TYPE = "<f4"
 ROWS_PER_BATCH = 64
 
 
@@ -59,7 +60,8 @@ def waveform_segments(
 ) -> DataFrame:
     """The waveform table: all samples of readable clips, in rows of bounded size ordered by ``first_sample``.
 
-    Each row also has its levels, so that reports need not read the samples again.
+    ``samples`` holds little-endian 32-bit floats, which Parquet writes several times faster than an array;
+    `with_sample_arrays` unpacks them. Each row also has its levels, so reports need not read the samples.
     """
 
     def segments(samples: np.ndarray) -> Iterator[dict]:
@@ -72,16 +74,26 @@ def waveform_segments(
                 "sum_abs": np.abs(segment).sum(),
                 "min_sample": segment.min(),
                 "max_sample": segment.max(),
-                "samples": segment.astype(np.float32),
+                "samples": segment.astype(SAMPLE_TYPE).tobytes(),
             }
 
     ddl = (
         "sample_rate int, first_sample bigint, n_samples bigint, "
-        "sum_abs double, min_sample double, max_sample double, samples array<float>"
+        "sum_abs double, min_sample double, max_sample double, samples binary"
     )
     return map_waveforms(clips, ["clip_id"], segments, ddl, settings)
 
 
+def with_sample_arrays(segments: DataFrame) -> DataFrame:
+    """The waveform table with ``samples`` as an array of floats, for use in SQL."""
+
+    @F.arrow_udf("array<float>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(value.as_buffer(), SAMPLE_TYPE) for value in packed], pa.list_(pa.float32()))
+
+    return segments.withColumn("samples", unpack("samples"))
+
+
 def waveform_levels(segments: DataFrame) -> DataFrame:
     """Length, mean absolute value and extremes of each waveform."""
     return segments.groupBy("clip_id", "sample_rate").agg(

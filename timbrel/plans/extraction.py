@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
 from timbrel.operators.descriptors import describe_clips
 from timbrel.operators.joins import keep_listed
-from timbrel.runtime import cached, run_together, small_table
+from timbrel.runtime import cached, on_all_cores, run_together, small_table
 from timbrel.schema import DESCRIPTORS, FEATURE_COLUMNS, doubles
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 from timbrel.sources.corpus import Corpus
@@ -106,7 +106,7 @@ class FeatureStore:
         with cached(self._with_stored(newest).where(is_newer).select("newest.upload_id")) as winners:
             n_changed = winners.count()
             if n_changed:
-                self._extract(keep_listed(clips, winners, "upload_id"), copies=True)
+                self._extract(keep_listed(on_all_cores(clips), winners, "upload_id"), copies=True)
         log.info("Uploads changed %d clips", n_changed)
         return n_changed
 

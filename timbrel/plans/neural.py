@@ -43,7 +43,8 @@ def load_training_set(features: DataFrame, labels: DataFrame, width: int = INPUT
     audit = materialize(audit_pairs(features, labels, width, classes), "pairs")
     faults = pair_faults(audit)
     training_set = TrainingSet(sound_pairs(audit), faults, faults.count())
-    log.info("%d row ids form no pair", training_set.n_faults)
+    if training_set.n_faults:
+        log.warning("Set aside %d row ids that form no pair", training_set.n_faults)
     return training_set
 
 

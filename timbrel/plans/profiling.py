@@ -2,15 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from timbrel.operators.features import IS_COMPLETE
 from timbrel.operators.profile import preview, profile_genres
-from timbrel.runtime import cached, log_table, run_together
+from timbrel.runtime import cached, log_table
 from timbrel.sources.feature_csv import malformed_lines, parse_lines
-from timbrel.sources.storage import publishing, write_table
+from timbrel.sources.storage import publishing, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +22,17 @@ class CsvProfile:
 
 
 def profile_csv(lines: DataFrame, output: str) -> CsvProfile:
-    """Publish the genre ``profile`` of CSV lines and a ``quarantine`` of the malformed ones, and log a preview."""
+    """Publish the genre ``profile`` of CSV lines, a ``quarantine`` of the malformed ones and the ``dropped`` count."""
     spark = lines.sparkSession
     with publishing(spark, output) as folder, cached(parse_lines(lines)) as features:
-        steps = [
-            partial(write_table, profile_genres(features), f"{folder}/profile"),
-            partial(write_table, malformed_lines(lines), f"{folder}/quarantine"),
-            features.where(f"NOT ({IS_COMPLETE})").count,
-        ]
-        result = CsvProfile(*run_together(spark, steps))
-    log.info("Dropped %d incomplete rows", result.n_incomplete)
+        tables = write_tables(
+            folder,
+            profile=profile_genres(features),
+            quarantine=malformed_lines(lines),
+            dropped=features.where(f"NOT ({IS_COMPLETE})").selectExpr("count(*) AS n_incomplete"),
+        )
+    result = CsvProfile(tables["profile"], tables["quarantine"], tables["dropped"].first().n_incomplete)
+    if result.n_incomplete:
+        log.warning("Dropped %d incomplete rows", result.n_incomplete)
     log_table(log, "Largest genres", preview(result.profile))
     return result

@@ -8,6 +8,7 @@ from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
 from timbrel.operators.descriptors import describe_clips
 from timbrel.operators.features import IS_SCORABLE
+from timbrel.runtime import on_all_cores
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 from timbrel.sources.storage import materialize, publishing, write_tables
 
@@ -28,7 +29,7 @@ def classify_features(features: DataFrame, model_path: str) -> DataFrame:
 
 def classify_uploads(uploads: DataFrame, model_path: str, output: str, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:
     """Publish ``predictions`` for every readable uploaded clip, from its audio alone, and a ``quarantine`` of the rest."""
-    clips = inspect_clips(uploaded_clips(uploads.where("content IS NOT NULL")), settings)
+    clips = inspect_clips(uploaded_clips(on_all_cores(uploads).where("content IS NOT NULL")), settings)
     described = materialize(describe_clips(clips, keys=["upload_id", *REJECT_COLUMNS], settings=settings, copies=True), "uploads")
     predictions = classify_features(described, model_path).select("upload_id", "clip_id", "genre", "predicted_genre", "confidence")
     with publishing(uploads.sparkSession, output) as folder:

@@ -14,6 +14,7 @@ from timbrel.operators.descriptors import PITCH_COLUMNS, clip_onsets, describe_c
 from timbrel.operators.profile import profile_genres
 from timbrel.operators.waveforms import waveform_levels, waveform_segments
 from timbrel.plans.extraction import FeatureStore, extract_corpus, refresh_features
+from timbrel.runtime import on_all_cores
 from timbrel.schema import MFCC_COLUMNS
 from timbrel.settings import DEFAULT_AUDIO
 from timbrel.sources.corpus import load_corpus
@@ -26,7 +27,7 @@ def _clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable_clips(load(spark, data_dir, "audio_files"))
+    return readable_clips(on_all_cores(load(spark, data_dir, "audio_files")))
 
 
 def scan_audio_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def quarantine_bad_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audio_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable clip's stored format and its length in seconds."""
-    return _readable(spark, data_dir).selectExpr(
+    return readable_clips(load(spark, data_dir, "audio_files")).selectExpr(
         "clip_id", "try_cast(native_rate AS int) AS native_rate", "channels", "bits", "native_samples", "duration"
     )
 

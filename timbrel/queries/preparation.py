@@ -9,8 +9,7 @@ from timbrel.operators.inputs import INPUT_COLUMNS, assemble, fit_scaler, scalin
 from timbrel.operators.labels import label_dictionary, one_hot, one_vs_rest, with_label
 from timbrel.operators.pairs import audit_pairs, pair_faults, sound_pairs
 from timbrel.operators.splits import split_clips, split_exactly
-from timbrel.plans import training
-from timbrel.plans.neural import load_training_set
+from timbrel.plans import neural, training
 from timbrel.schema import INPUT_WIDTH
 from timbrel.settings import MAIN_GENRES, TARGET_GENRE
 from timbrel.sources.storage import scratch_folder
@@ -60,9 +59,16 @@ def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("* EXCEPT (features)", *spread("features", INPUT_COLUMNS))
 
 
+def load_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set as the network receives it: the feature table exported to CSV, read back and paired."""
+    output = scratch_folder(spark, "export")
+    training.export_training_set(Dataset(load(spark, data_dir, "clip_features")), output)
+    return neural.load_export(spark, output).pairs.selectExpr("row_id", "label", *spread("features", INPUT_COLUMNS))
+
+
 def pair_features_labels(spark: SparkSession, data_dir: str, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES) -> DataFrame:
     """The matrix and its labels as one validated training set; the ids that form no pair are counted in the log."""
-    pairs = load_training_set(*load_training_tables(spark, data_dir), width, classes).pairs
+    pairs = neural.load_training_set(*load_training_tables(spark, data_dir), width, classes).pairs
     return pairs.selectExpr("row_id", "label", *spread("features", numbered("f", width)))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 10
 PREVIEW_ROWS = 20
+# The part of a monotonically increasing id that counts the rows of a partition.
+ROW_NUMBER_BITS = 2**33 - 1
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable], limit: int = CONCURRENT_JOBS) -> list:
@@ -49,9 +51,15 @@ def cpu_partitions(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that have fewer partitions than the cluster has cores. Large tables are left as they are."""
+    """Spread rows ahead of costly work if they would leave most cores idle. Large tables are left as they are.
+
+    The number of partitions does not tell: a Parquet file with one row group puts all its rows into one of
+    its splits. So this looks for first rows of partitions, and stops once it has found enough.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    enough = cores // 2 + 1
+    first_rows = rows.selectExpr("monotonically_increasing_id() AS serial").where(f"serial & {ROW_NUMBER_BITS} = 0")
+    return rows if len(first_rows.take(enough)) == enough else rows.repartition(cores)
 
 
 def log_table(log: logging.Logger, title: str, report: DataFrame) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.operators.clips import select_clips
 from timbrel.operators.joins import keep_listed
-from timbrel.runtime import arrow_schema, cpu_partitions
+from timbrel.runtime import arrow_schema, cpu_partitions, on_all_cores
 from timbrel.sources.storage import materialize, qualified
 from timbrel.sources.tables import read_table, table_path
 
@@ -32,7 +32,7 @@ class TableCorpus:
 
     def load(self, part: str = "true", wanted: DataFrame | None = None) -> DataFrame:
         """Clips with their ``content``: those whose ``source`` file meets a condition and, if given, are wanted."""
-        clips = self._clips.where(part)
+        clips = on_all_cores(self._clips.where(part))
         return clips if wanted is None else keep_listed(clips, wanted, "clip_id")
 
 

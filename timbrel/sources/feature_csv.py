@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from timbrel.functions.csv_fields import INTEGER, NUMBER, is_record, matches, split_fields
-from timbrel.functions.expressions import once
+from timbrel.functions.expressions import once, spread, text_array
 from timbrel.operators.ordering import with_preceding_sum
 from timbrel.schema import DESCRIPTORS, FEATURE_COLUMNS, FEATURE_SCHEMA, NAME_COLUMNS
 from timbrel.sources.storage import current, materialize, publishing
 
 IS_RECORD = is_record("line", len(NAME_COLUMNS), len(DESCRIPTORS))
-COLUMN_NAMES = f"array({', '.join(map(repr, FEATURE_COLUMNS))})"
+COLUMN_NAMES = text_array(FEATURE_COLUMNS)
 
 CSV_DIALECT = {
     "header": True,
@@ -45,14 +45,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed feature rows from the well-formed lines after each file's header. Empty fields are null."""
-    values = (
-        f"{'double' if name in DESCRIPTORS else 'string'}(IF(fields[{index}] = '', NULL, fields[{index}])) AS {name}"
-        for index, name in enumerate(FEATURE_COLUMNS)
-    )
+    names = (f"IF(fields[{index}] = '', NULL, fields[{index}]) AS {name}" for index, name in enumerate(NAME_COLUMNS))
+    numbers = f"try_cast(slice(fields, {len(NAME_COLUMNS) + 1}, {len(DESCRIPTORS)}) AS array<double>)"
     return (
         lines.where(f"line_no != 1 AND {IS_RECORD}")
-        .selectExpr("source_file", "line_no", f"{once(split_fields('line'))} AS fields")
-        .selectExpr("source_file", "line_no", *values)
+        .selectExpr("source_file", "line_no", f"{split_fields('line')} AS fields")
+        .selectExpr("source_file", "line_no", *names, f"{once(numbers)} AS numbers")
+        .selectExpr("* EXCEPT (numbers)", *spread("numbers", DESCRIPTORS))
     )
 
 

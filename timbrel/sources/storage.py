@@ -21,7 +21,7 @@ PUBLISHED = "_PUBLISHED"
 VERSION_NAME = re.compile(r"v(\d{6,})")
 
 # Writer options for rows of a megabyte: by default Parquet checks its buffers only every 100 rows.
-WIDE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
+WIDE_ROWS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "16"}
 
 
 def _locate(spark: SparkSession, path: str):

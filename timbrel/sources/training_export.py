@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timbrel.functions.expressions import numbered
+from timbrel.functions.expressions import numbered, pack
 from timbrel.operators.inputs import spread_vector
 from timbrel.runtime import run_together
 from timbrel.schema import INPUT_WIDTH, TABLE_SCHEMAS, doubles
@@ -28,7 +28,7 @@ class TrainingExport:
         """``row_id`` and the ``features`` array."""
         slots = numbered("", self.width)
         matrix = self._read_numbers("features", f"row_id bigint, {doubles(slots)}")
-        return matrix.selectExpr("row_id", f"array({', '.join(f'`{slot}`' for slot in slots)}) AS features")
+        return matrix.selectExpr("row_id", f"{pack(slots)} AS features")
 
     def labels(self) -> DataFrame:
         return self._read_numbers("labels", TABLE_SCHEMAS["training_labels"])

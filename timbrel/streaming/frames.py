@@ -5,23 +5,24 @@ so with one bit per frame, in state kept per block of a recording; a long broadc
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from timbrel.functions.expressions import floor_div
+from timbrel.functions.expressions import floor_div, spread
 from timbrel.operators.frames import finite_measures
 from timbrel.operators.joins import with_group_aggregates
-from timbrel.schema import FRAME_MEANS, FRAME_MEASURES, doubles
+from timbrel.schema import FRAME_MEANS, FRAME_MEASURES
 
 BLOCK_FRAMES = 8192
 BLOCK_KEYS = ["clip_id", "block"]
+PACKED_COLUMNS = ["place", *FRAME_MEASURES]
 MOMENT_COLUMNS = [f"{moment}_{measure}" for moment in ("count", "mean", "squares") for measure in FRAME_MEASURES]
-BLOCK_COLUMNS = [*BLOCK_KEYS, "n_frames", "last_place", *MOMENT_COLUMNS]
-BLOCK_SCHEMA = f"clip_id string, block bigint, n_frames bigint, last_place int, {doubles(MOMENT_COLUMNS)}"
 
 
 def _add_values(moments: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -34,8 +35,14 @@ def _add_values(moments: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.array([count + added, mean + shift * share, squares + added_squares + shift**2 * count * share])
 
 
-def _drop_nearby_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (batch.drop_duplicates(["clip_id", "frame_no"]) for batch in batches)
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block that occurs in an Arrow batch, with its distinct frames as the bytes of a matrix."""
+    for batch in batches:
+        rows = batch.to_pandas().drop_duplicates([*BLOCK_KEYS, "place"])
+        values, blocks = rows[PACKED_COLUMNS].to_numpy(float), rows.groupby(BLOCK_KEYS).indices.values()
+        packed = pa.array([values[members].tobytes() for members in blocks], pa.binary())
+        first_rows = rows.index[[members[0] for members in blocks]]
+        yield batch.select(BLOCK_KEYS).take(first_rows.to_numpy()).append_column("frames", packed)
 
 
 def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,26 +51,38 @@ def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         bits, numbers = state.get
         seen = np.unpackbits(np.frombuffer(bits, np.uint8), count=BLOCK_FRAMES).view(bool)
         moments = np.frombuffer(numbers).reshape(moments.shape)
-    for batch in batches:
-        places, rows = np.unique(batch["frame_no"].to_numpy() % BLOCK_FRAMES, return_index=True)
-        values = np.column_stack([batch[measure].to_numpy(float) for measure in FRAME_MEASURES])
-        moments = _add_values(moments, values[rows[~seen[places]]])
+    for packed in chain.from_iterable(batch["frames"] for batch in batches):
+        frames = np.frombuffer(packed).reshape(-1, len(PACKED_COLUMNS))
+        places = frames[:, 0].astype(int)
+        moments = _add_values(moments, frames[~seen[places], 1:])
         seen[places] = True
     last = np.flatnonzero(seen)[-1]
     state.update((np.packbits(seen[: last + 1]).tobytes(), moments.tobytes()))
-    yield pd.DataFrame([(*key, seen.sum(), last, *moments.ravel())], columns=BLOCK_COLUMNS)
+    yield pd.DataFrame({"clip_id": [key[0]], "block": [key[1]], "summary": [[seen.sum(), last, *moments.ravel()]]})
 
 
 def block_summaries(frames: DataFrame) -> DataFrame:
     """A stream of updates to the moments of each block's distinct frames.
 
-    Copies are thinned out before the shuffle, so that a much repeated frame cannot flood one task.
+    Frames are packed, and copies thinned out, before the shuffle, so a much repeated frame cannot flood one task.
     """
-    measures = finite_measures(frames, f"{floor_div('frame_no', BLOCK_FRAMES)} AS block")
+    keys = "clip_id string, block bigint"
+    block, place = f"{floor_div('frame_no', BLOCK_FRAMES)} AS block", f"pmod(frame_no, {BLOCK_FRAMES}) AS place"
     return (
-        measures.mapInPandas(_drop_nearby_copies, measures.schema)
+        finite_measures(frames, block, place)
+        .drop("frame_no")
+        .mapInArrow(_pack_blocks, f"{keys}, frames binary")
         .groupBy(*BLOCK_KEYS)
-        .applyInPandasWithState(_update_block, BLOCK_SCHEMA, "seen binary, moments binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            _update_block, f"{keys}, summary array<double>", "seen binary, moments binary", "update", GroupStateTimeout.NoTimeout
+        )
+        .selectExpr(*BLOCK_KEYS, *spread("summary", ["n_frames", "last_place", *MOMENT_COLUMNS]))
+        .selectExpr(
+            *BLOCK_KEYS,
+            "bigint(n_frames) AS n_frames",
+            f"block * {BLOCK_FRAMES} + bigint(last_place) AS last_frame_no",
+            *MOMENT_COLUMNS,
+        )
     )
 
 
@@ -72,7 +91,7 @@ def pool_blocks(blocks: DataFrame) -> DataFrame:
     means = (f"try_divide(sum(count_{measure} * mean_{measure}), sum(count_{measure})) AS {name}" for name, measure in FRAME_MEANS.items())
     pooled = blocks.groupBy("clip_id").agg(
         F.expr("sum(n_frames) AS n_frames"),
-        F.expr(f"max(block * {BLOCK_FRAMES} + last_place) AS last_frame_no"),
+        F.expr("max(last_frame_no) AS last_frame_no"),
         *map(F.expr, means),
     )
     # The spread is measured from the recording's mean; subtracting large sums of squares would lose small spreads.
