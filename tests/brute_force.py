@@ -131,13 +131,15 @@ def describe(content):
     envelope = [0.0 if t < 3 else (levels[t - 2] - levels[t - 3]).clip(0).mean() for t in range(len(spectra))]
     series = {
         "spectral_centroid": centroids,
-        "bandwidth": [math.sqrt((s * (HZ - c) ** 2).sum() / s.sum()) if s.any() else 0.0 for s, c in zip(spectra, centroids)],
+        "bandwidth": [
+            math.sqrt((s * (HZ - c) ** 2).sum() / s.sum()) if s.any() else 0.0 for s, c in zip(spectra, centroids)
+        ],
         "zero_crossing_rate": [((f[1:] < -1e-10) != (f[:-1] < -1e-10)).sum() / FRAME for f in frames_of(y, "edge")],
         "rms": [math.sqrt((frame**2).mean()) for frame in frames_of(y, "constant")],
         "onset_strength": envelope,
     }
     cepstrum = [
-        (levels * np.cos(np.pi * j * (np.arange(128) + 0.5) / 128)).sum(axis=1).mean() * math.sqrt((2 if j else 1) / 128)
+        (levels @ np.cos(np.pi * j * (np.arange(128) + 0.5) / 128)).mean() * math.sqrt((2 if j else 1) / 128)
         for j in range(13)
     ]
     tuning, onsets = tuning_of(spectra), onsets_of(dict(enumerate(envelope)))
@@ -175,7 +177,10 @@ def is_clip(path):
 
 def feature_table(versions: list[dict], columns: list[str]) -> list[dict]:
     """The rows that remain when the newest version of each path wins; corpus files have no ``upload_id``."""
-    newest = {row["path"]: row for row in sorted(versions, key=lambda row: (row["modification_time"], row.get("upload_id", -math.inf)))}
+    newest = {
+        row["path"]: row
+        for row in sorted(versions, key=lambda row: (row["modification_time"], row.get("upload_id", -math.inf)))
+    }
     rows = []
     for path, version in newest.items():
         if is_clip(path) and (clip := describe(version["content"])):

@@ -24,7 +24,9 @@ def at(hours: float) -> datetime:
 def as_arrow(table: str, rows) -> pa.Table:
     """Rows, given as tuples or dicts, in the layout of a named input table. Columns left out are null."""
     schema = arrow_schema(TABLE_SCHEMAS[table])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame_of(spark, table: str, rows):
@@ -73,14 +75,17 @@ def assert_rows_equal(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert found.keys() == wanted.keys()
-        different = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name], tolerance)}
+        different = {
+            name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name], tolerance)
+        }
         assert not different, (different, found)
 
 
 def assert_matches_sql(frame, sql: str, data_dir) -> None:
     """The same column names, types and rows as DuckDB gives."""
     actual, expected = frame.toArrow(), run_duckdb(sql, data_dir)
-    assert [(column.name, column.type.id) for column in actual.schema] == [(column.name, column.type.id) for column in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows_equal(actual.to_pylist(), expected.to_pylist())
 
 

@@ -9,8 +9,9 @@ LONG_MAX = 2**63 - 1
 
 
 def clip_features():
-    genres = ["rock", "disco", "Disco", "disco ", "～", "\U0001f3b5", "forró", "forró", ""]
-    names = [" padded ", 'say "hi", ok', "two\nlines", "dos\r\nline", "old\rmac", "back\\slash\\", '\\"', "#note", '"', "NaN", "", "\t", "a\0b", "﻿mark"]
+    genres = ["rock", "disco", "Disco", "disco ", "\uff5e", "\U0001f3b5", "forró", "forro\u0301", ""]
+    names = [" padded ", 'say "hi", ok', "back\\slash\\", '\\"', "#note", '"', "NaN", ""]
+    names += ["two\nlines", "dos\r\nline", "old\rmac", "\t", "a\0b", "\ufeffmark"]
     return [
         *(feature_row(number, genres[number % len(genres)], rmse=0.1) for number in range(45)),
         *(feature_row(50, filename=name, rmse=0.1) for name in names),
@@ -39,8 +40,10 @@ def feature_csv_lines():
 
     header = ",".join(FEATURE_COLUMNS)
     numbers = ["+1", "-.5", "7.", "1e3", "2E-2", "1e999", "NaN", "nAn", "inf", "-INF", "", '""', '"3.5"', "-0", "007"]
-    not_numbers = ["n/a", "[1.5]", '"1,5"', " 1", "1 ", "1f", "1d", "0x10", "+inf", "-nan", "Infinity", ".", "e5", "1e", "٣", '""""']
-    names = ['"a,b"', '"say ""hi"""', '""', "", " padded ", '""""', "夜 \U0001f3b5", "x" * 50_000, '"' + '""' * 20_000 + '"']
+    not_numbers = ["n/a", "[1.5]", '"1,5"', " 1", "1 ", "1f", "1d", "0x10"]
+    not_numbers += ["+inf", "-nan", "Infinity", ".", "e5", "1e", "\u0663", '""""']
+    names = ['"a,b"', '"say ""hi"""', '""', "", " padded ", '""""', "夜 \U0001f3b5"]
+    names += ["x" * 50_000, '"' + '""' * 20_000 + '"']
     broken = ['a"b', '"open', '"shut"after', ' "late"', "one,more"]
     files = {
         "mixed.csv": [
@@ -71,7 +74,13 @@ def clip_frames():
     def frame(clip_id, frame_no, strength):
         return (clip_id, frame_no, *random.random(4), strength, random.random(12), random.random(13))
 
-    frame_nos = [*range(-30, 30), *range(2040, 2060), *range(4090, 4200, 3), *range(LONG_MAX - 20, LONG_MAX + 1), -LONG_MAX - 1]
+    frame_nos = [
+        *range(-30, 30),
+        *range(2040, 2060),
+        *range(4090, 4200, 3),
+        *range(LONG_MAX - 20, LONG_MAX + 1),
+        -LONG_MAX - 1,
+    ]
     gappy = [frame("jazz/gappy.wav", frame_no, random.exponential()) for frame_no in frame_nos]
     return [
         *gappy[::-1],
@@ -80,7 +89,10 @@ def clip_frames():
         *(frame("pop/flat.wav", frame_no, 0.25) for frame_no in range(20)),
         *(frame("pop/silent.wav", frame_no, 0.0) for frame_no in range(20)),
         *(frame("pop/level.wav", frame_no * 5000, 1e6 + random.random()) for frame_no in range(9)),
-        *(frame("pop/holes.wav", frame_no, value) for frame_no, value in enumerate([1.0, NAN, 3.0, None, INF, -2.0, 0.5, 4.0])),
+        *(
+            frame("pop/holes.wav", frame_no, value)
+            for frame_no, value in enumerate([1.0, NAN, 3.0, None, INF, -2.0, 0.5, 4.0])
+        ),
         frame("pop/One.wav", 0, 2.0),
         ("pop/one.wav", 0),
         ("pop/short.wav", 0, NAN, INF, None, 0.5, None, [0.5, None, NAN], [1.0, INF]),
@@ -94,8 +106,10 @@ def training_tables():
     def vector(**values):
         return [values.get(f"at{slot}", 0.1 if slot == 5 else random.normal()) for slot in range(27)]
 
-    vectors = [None, [], vector()[:26], [*vector(), 1.0], vector(at3=None), vector(at0=NAN), vector(at26=-INF), [None] * 27]
-    verdicts = [[None], [NAN], [NAN, NAN], [NAN, None], [-1.0], [2.5], [10.0], [INF], [1.0, 2.0], [1.0, None], [3.0] * 40, [0.0, -0.0], []]
+    vectors = [None, [], vector()[:26], [*vector(), 1.0]]
+    vectors += [vector(at3=None), vector(at0=NAN), vector(at26=-INF), [None] * 27]
+    verdicts = [[], [None], [NAN], [-1.0], [2.5], [10.0], [INF]]
+    verdicts += [[NAN, NAN], [NAN, None], [1.0, 2.0], [1.0, None], [3.0] * 40, [0.0, -0.0]]
     features = [
         *((row_id, vector()) for row_id in range(40)),
         *enumerate(vectors, 100),
@@ -114,11 +128,14 @@ def training_tables():
 
 def prediction_log():
     random = np.random.default_rng(7)
-    ordinary = [
-        (f"rock/{random.integers(12)}.wav", model, task, *map(float, random.integers(classes, size=2)), random.random(classes).round(1), at(hour))
-        for model, task, classes in [("a", "genre", 4), ("B", "genre", 3), ("～", "genre", 3), ("\U0001f3b5", "genre", 3), ("a", "disco", 2), ("c", "disco", 2)]
-        for hour in random.integers(-30, 30, 25).tolist()
-    ]
+
+    def verdict(model, task, classes):
+        label, prediction = map(float, random.integers(classes, size=2))
+        probability, hour = random.random(classes).round(1), int(random.integers(-30, 30))
+        return (f"rock/{random.integers(12)}.wav", model, task, label, prediction, probability, at(hour))
+
+    ordinary = [verdict(model, "genre", 4) for model in ("a", "B", "\uff5e", "\U0001f3b5") for _ in range(25)]
+    ordinary += [verdict(model, "disco", 2) for model in ("a", "c") for _ in range(25)]
     odd = [
         (None, 1.0, [0.5, 0.5]),
         (1.0, None, [0.5, 0.5]),
@@ -136,7 +153,11 @@ def prediction_log():
     return [
         *ordinary,
         *[ordinary[0]] * 60,
-        *((f"pop/{number % 3}.wav", "a", task, *row, at(24)) for number, row in enumerate(odd) for task in ("genre", "disco")),
+        *(
+            (f"pop/{number % 3}.wav", "a", task, *row, at(24))
+            for number, row in enumerate(odd)
+            for task in ("genre", "disco")
+        ),
         ("pop/0.wav", "flawless", "genre", 2.0, 2.0, None, at(0)),
         ("pop/0.wav", "one_sided", "disco", 1.0, 1.0, [0.1, 0.9], at(0)),
         ("pop/0.wav", "mute", "genre", None, None, None, at(-600_000.5)),
@@ -147,7 +168,10 @@ def prediction_log():
 def write_all(data_dir, fixed_tables_dir) -> str:
     features, labels = training_tables()
     tables = {
-        "audio_files": [(path, at(0), 0, b"") for path in ("a/b.wav", "/b.wav", "a/.wav", "b.wav", "a/b/c.wav", "a/b.WAV", "a/b.wav\n", "a\n/_b.wav")],
+        "audio_files": [
+            (path, at(0), 0, b"")
+            for path in ("a/b.wav", "/b.wav", "a/.wav", "b.wav", "a/b/c.wav", "a/b.WAV", "a/b.wav\n", "a\n/_b.wav")
+        ],
         "clip_features": clip_features(),
         "feature_csv_lines": feature_csv_lines(),
         "clip_frames": clip_frames(),

@@ -41,17 +41,34 @@ READABLE = {
     "pop/silent.wav": wav(np.zeros(5000)),
     "pop/short.wav": wav(music(4)[:300]),
     "pop/whole_hops.wav": wav(music(5)[:2048]),
-    "pop/chunks.wav": riff(chunk(b"JUNK", b"data!"), format_chunk(), *[chunk(b"LIST", b"fmt ")] * 300, data_chunk(music(6)), chunk(b"LIST", b"tail")),
+    "pop/chunks.wav": riff(
+        chunk(b"JUNK", b"data!"),
+        format_chunk(),
+        *[chunk(b"LIST", b"fmt ")] * 300,
+        data_chunk(music(6)),
+        chunk(b"LIST", b"tail"),
+    ),
     **{f"jazz/{bits}_bits.wav": wav(music(bits), bits=bits) for bits in (8, 24, 32)},
-    **{f"jazz/{rate}_hz.wav": wav(music(rate, rate=rate)[: 4000 + rate % 7], rate) for rate in (8000, 11025, 22051, 44100, 48000)},
+    **{
+        f"jazz/{rate}_hz.wav": wav(music(rate, rate=rate)[: 4000 + rate % 7], rate)
+        for rate in (8000, 11025, 22051, 44100, 48000)
+    },
 }
 # Damaged files, made up for the test.
 UNREADABLE = {
     "empty_file": [b""],
     "not_riff_wave": [b"some text", b"RIFF\0\0\0\0", b"RIFF\0\0\0\0AVI LIST"],
-    "incomplete_header": [wav(music(0))[:30], riff(), riff(b"\0" * 4000), riff(chunk(b"fmt ", b"\1\0"), data_chunk(music(0))), riff(b"JUNK\xff\xff\xff\xff")],
+    "incomplete_header": [
+        wav(music(0))[:30],
+        riff(),
+        riff(b"\0" * 4000),
+        riff(chunk(b"fmt ", b"\1\0"), data_chunk(music(0))),
+        riff(b"JUNK\xff\xff\xff\xff"),
+    ],
     "unsupported_codec": [riff(format_chunk(codec=codec), data_chunk(music(0))) for codec in (3, 85, 0xFFFE)],
-    "unsupported_sample_format": [riff(format_chunk(**fault), data_chunk(music(0))) for fault in ({"bits": 12}, {"channels": 0}, {"rate": 0})],
+    "unsupported_sample_format": [
+        riff(format_chunk(**fault), data_chunk(music(0))) for fault in ({"bits": 12}, {"channels": 0}, {"rate": 0})
+    ],
     "no_data_chunk": [riff(format_chunk()), wav(music(0))[:43]],
     "no_samples": [wav([]), wav(STEREO)[:47]],
 }
@@ -64,7 +81,11 @@ def corpus(request, spark, small_data, tmp_path_factory):
     if request.param == "built":
         files = {**READABLE, "pop/broken.wav": b"RIFF", "stray.wav": wav(music(9))}
         data_dir = add_file(tmp_path_factory.mktemp("corpus"), "audio_files", corpus_rows(files))
-    described = {row["path"]: brute_force.describe(row["content"]) for row in read_rows(data_dir, "audio_files") if brute_force.is_clip(row["path"])}
+    described = {
+        row["path"]: brute_force.describe(row["content"])
+        for row in read_rows(data_dir, "audio_files")
+        if brute_force.is_clip(row["path"])
+    }
     return data_dir, {path: clip for path, clip in described.items() if clip}
 
 
@@ -94,12 +115,18 @@ def test_clip_values_match_brute_force(spark, corpus, query, columns):
     data_dir, clips = corpus
     result = query(spark, data_dir)
     assert result.columns == ["clip_id", *columns]
-    assert_rows_equal(result, [{"clip_id": path, **{name: clip[name] for name in columns}} for path, clip in clips.items()])
+    assert_rows_equal(
+        result, [{"clip_id": path, **{name: clip[name] for name in columns}} for path, clip in clips.items()]
+    )
 
 
 def test_mel_levels_match_brute_force(spark, corpus):
     data_dir, clips = corpus
-    expected = [{"clip_id": path, "band": band, "mean_db": level} for path, clip in clips.items() for band, level in enumerate(clip["mean_db"])]
+    expected = [
+        {"clip_id": path, "band": band, "mean_db": level}
+        for path, clip in clips.items()
+        for band, level in enumerate(clip["mean_db"])
+    ]
     assert_rows_equal(audio.audio_log_mel(spark, data_dir), expected)
 
 
@@ -107,7 +134,12 @@ def test_frame_series_matches_brute_force(spark, corpus):
     """Rounding in the resampler alone moves the bandwidth of a nearly silent frame by 1e-8."""
     data_dir, clips = corpus
     expected = [
-        {"clip_id": path, "frame_no": t, "time_s": t * 512 / RATE, **{name: values[t] for name, values in clip["series"].items()}}
+        {
+            "clip_id": path,
+            "frame_no": t,
+            "time_s": t * 512 / RATE,
+            **{name: values[t] for name, values in clip["series"].items()},
+        }
         for path, clip in clips.items()
         for t in range(clip["n_frames"])
     ]
@@ -134,12 +166,23 @@ def test_every_clip_is_either_decoded_or_quarantined(spark, corpus):
         own = [row for row in listed if row["genre"] == genre]
         seconds = [clips[row["clip_id"]]["duration"] for row in own if row["clip_id"] in clips]
         counts = {"n_clips": len(own), "n_readable": len(seconds), "n_rejected": len(own) - len(seconds)}
-        expected.append({"genre": genre, **counts, "total_bytes": sum(row["length"] for row in own), "total_seconds": math.fsum(seconds)})
+        expected.append(
+            {
+                "genre": genre,
+                **counts,
+                "total_bytes": sum(row["length"] for row in own),
+                "total_seconds": math.fsum(seconds),
+            },
+        )
     assert_rows_equal(audio.corpus_summary(spark, data_dir), expected)
 
 
 def test_faults_are_named(spark):
-    files = {f"{error}/{number}.wav": content for error, contents in UNREADABLE.items() for number, content in enumerate(contents)}
+    files = {
+        f"{error}/{number}.wav": content
+        for error, contents in UNREADABLE.items()
+        for number, content in enumerate(contents)
+    }
     rows = [*corpus_rows(files), ("no_content/removed.wav", None, None, None)]
     inspected = inspect_clips(select_clips(frame_of(spark, "audio_files", rows)))
     described = rows_of(describe_clips(inspected, keys=["clip_id", "genre", "error"]))
@@ -175,13 +218,21 @@ def test_block_size_changes_no_result(spark, operator):
 def test_signals_with_known_answers(spark):
     clicks = np.zeros(22 * 512 * 40)
     clicks[11 * 512 :: 22 * 512] = 0.9
-    signals = {"silence": np.zeros(RATE), "concert_a": tone(440, 10), "sharp": tone(3520 * 2 ** (0.25 / 12), 2), "clicks": clicks, "one": [0.5]}
+    signals = {
+        "silence": np.zeros(RATE),
+        "concert_a": tone(440, 10),
+        "sharp": tone(3520 * 2 ** (0.25 / 12), 2),
+        "clicks": clicks,
+        "one": [0.5],
+    }
     clips = clips_of(spark, {f"{name}/x.wav": wav(samples, bits=32) for name, samples in signals.items()})
     wanted = [*DESCRIPTORS, *PITCH_COLUMNS, "tuning", "n_onsets"]
     found = {row.pop("genre"): row for row in rows_of(describe_clips(clips, wanted, ["genre"]))}
 
     resting_tempo = 60 * RATE / (512 * 22)
-    assert found["silence"] == pytest.approx({**dict.fromkeys(wanted, 0), "mfcc1": -100 * math.sqrt(128), "tempo": resting_tempo}, abs=1e-9)
+    assert found["silence"] == pytest.approx(
+        {**dict.fromkeys(wanted, 0), "mfcc1": -100 * math.sqrt(128), "tempo": resting_tempo}, abs=1e-9
+    )
     assert found["concert_a"]["rmse"] == pytest.approx(0.5 / math.sqrt(2), rel=0.01)
     assert found["concert_a"]["spectral_centroid"] == pytest.approx(440, rel=0.03)
     assert found["concert_a"]["zero_crossing_rate"] == pytest.approx(2 * 440 / RATE, rel=0.01)
@@ -198,8 +249,17 @@ def test_other_analysis_settings(spark):
     assert row.spectral_centroid == pytest.approx(1000, rel=0.02)
 
 
-def test_audio_is_analysed_in_one_stage_and_never_shuffled(spark, tiny_data):
-    plan = plan_of(audio.audio_mfcc(spark, tiny_data))
+def test_audio_that_fills_the_cluster_is_analysed_in_one_stage_without_a_shuffle(spark, tmp_path):
+    for core in range(spark.sparkContext.defaultParallelism):
+        add_file(tmp_path, "audio_files", corpus_rows({f"rock/{core}.wav": wav(music(core))}))
+    plan = plan_of(audio.audio_mfcc(spark, str(tmp_path)))
     assert plan.count("MapInArrow") == 1
     assert "Exchange" not in plan[plan.index("MapInArrow") :]
+
+
+def test_audio_in_a_single_row_group_is_spread_over_the_cores(spark, tiny_data):
+    assert "RoundRobin" in plan_of(audio.audio_mfcc(spark, tiny_data)) or spark.sparkContext.defaultParallelism == 1
+
+
+def test_listing_a_corpus_reads_no_audio(spark, tiny_data):
     assert "content" not in plan_of(audio.scan_audio_corpus(spark, tiny_data))

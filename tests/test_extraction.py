@@ -18,7 +18,10 @@ from timbrel.streaming.uploads import rejected_uploads, start_feature_updates
 STORED_COLUMNS = [*FEATURE_COLUMNS, "upload_id"]
 GARBAGE = b"made-up bytes that are not audio"
 CORPUS = {
-    **{f"rock/{name}.wav": wav(music(seed)) for seed, name in enumerate(["kept", "tied", "stale", "removed", "spoiled"])},
+    **{
+        f"rock/{name}.wav": wav(music(seed))
+        for seed, name in enumerate(["kept", "tied", "stale", "removed", "spoiled"])
+    },
     "pop/repaired.wav": GARBAGE,
 }
 UPLOADS = [
@@ -54,7 +57,8 @@ def test_feature_table_matches_brute_force(spark, small_data):
 
 def test_merged_tables_match_brute_force(spark, small_data):
     files, uploads = read_rows(small_data, "audio_files"), read_rows(small_data, "audio_uploads")
-    refreshed, streamed = audio.refresh_feature_table(spark, small_data), streams.stream_extract_features(spark, small_data)
+    refreshed = audio.refresh_feature_table(spark, small_data)
+    streamed = streams.stream_extract_features(spark, small_data)
     assert_rows_equal(refreshed, brute_force.feature_table(files + uploads, STORED_COLUMNS))
     assert_rows_equal(streamed, brute_force.feature_table(uploads, STORED_COLUMNS))
 
@@ -62,7 +66,11 @@ def test_merged_tables_match_brute_force(spark, small_data):
 def test_folder_corpus_finds_every_clip(spark, tmp_path):
     clips = ["rock/a.wav", "rock/_draft.wav", "rock/.hidden.wav", "_new genre/100% [v2]: {x}.wav", '演歌/"a", b.wav']
     others = ["root.wav", "rock/old/nested.wav", "rock/LOUD.WAV", "rock/folder.wav/inside.wav"]
-    files = {**{path: wav(music(seed)) for seed, path in enumerate(clips + others)}, "pop/empty.wav": b"", "pop/bad.wav": GARBAGE}
+    files = {
+        **{path: wav(music(seed)) for seed, path in enumerate(clips + others)},
+        "pop/empty.wav": b"",
+        "pop/bad.wav": GARBAGE,
+    }
     root, output = tmp_path / "my corpus 100%", str(tmp_path / "out")
     for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)

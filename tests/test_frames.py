@@ -27,7 +27,9 @@ def measure_by_clip(rows, measure="onset_strength"):
 
 
 def expected_tempo(rows):
-    envelopes = {clip: [value for value in values.values() if value >= 0] for clip, values in measure_by_clip(rows).items()}
+    envelopes = {
+        clip: [value for value in values.values() if value >= 0] for clip, values in measure_by_clip(rows).items()
+    }
     return [
         {
             "clip_id": clip,
@@ -62,7 +64,8 @@ def test_tempo_matches_brute_force(spark, request, tables):
 
 @pytest.mark.parametrize("block_frames", [3, 64, 192, 2048])
 def test_cutting_a_recording_into_blocks_changes_nothing(spark, broadcast, block_frames):
-    table, small_blocks = frame_of(spark, "clip_frames", broadcast * 2), replace(DEFAULT_AUDIO, block_frames=block_frames)
+    table = frame_of(spark, "clip_frames", broadcast * 2)
+    small_blocks = replace(DEFAULT_AUDIO, block_frames=block_frames)
     onsets = [
         {"clip_id": clip, "frame_no": t, "onset_no": number, "time_s": t * 512 / 22050}
         for clip, envelope in measure_by_clip(broadcast).items()

@@ -38,7 +38,8 @@ def test_profile_job_accounts_for_every_line(spark, odd_data, tmp_path):
 
 
 def test_tree_job_publishes_models_reports_and_export(spark, small_data, tmp_path):
-    cells = analyse_feature_files(load(spark, small_data, "feature_csv_lines"), str(tmp_path), **SMALL_MODELS).toPandas()
+    lines = load(spark, small_data, "feature_csv_lines")
+    cells = analyse_feature_files(lines, str(tmp_path), **SMALL_MODELS).toPandas()
 
     forest, detector = cells[cells.model == "random_forest"], cells[cells.model == "boosted_trees"]
     assert len(forest) == published(spark, tmp_path, "profile").count() ** 2
@@ -56,7 +57,9 @@ def test_tree_job_publishes_models_reports_and_export(spark, small_data, tmp_pat
 def test_comparison_resumes_without_redoing_finished_stages(spark, small_data, tmp_path, monkeypatch):
     def run():
         corpus, settings = load_corpus(spark, small_data), NetworkSettings(epochs=20)
-        return rows_of(comparison.compare_from_audio(spark, corpus, str(tmp_path), network_settings=settings, **SMALL_MODELS))
+        return rows_of(
+            comparison.compare_from_audio(spark, corpus, str(tmp_path), network_settings=settings, **SMALL_MODELS)
+        )
 
     def stop(*_):
         raise InterruptedError
@@ -76,7 +79,9 @@ def test_comparison_resumes_without_redoing_finished_stages(spark, small_data, t
     assert scores["neural_network"]["n_test"] == -(-n_clips // 5)
     assert scores["random_forest"]["n_test"] == scores["boosted_trees"]["n_test"]
     for model in ("random_forest", "neural_network"):
-        assert scores[model]["score"] == pytest.approx(scores[model]["n_correct"] / scores[model]["n_test"], abs=0.00051)
+        assert scores[model]["score"] == pytest.approx(
+            scores[model]["n_correct"] / scores[model]["n_test"], abs=0.00051
+        )
         assert scores[model]["score"] >= 0.4
 
 
@@ -118,4 +123,6 @@ def test_network_commands(spark, tiny_data, tmp_path):
 
 def test_stream_command(spark, tiny_data, tmp_path):
     cli.main(["stream-report", "daily-accuracy", table_path(tiny_data, "prediction_log"), str(tmp_path)])
-    assert_matches_sql(result_table(spark, str(tmp_path), ACCURACY_KEYS).read(), streams_sql.STREAM_DAILY_ACCURACY, tiny_data)
+    assert_matches_sql(
+        result_table(spark, str(tmp_path), ACCURACY_KEYS).read(), streams_sql.STREAM_DAILY_ACCURACY, tiny_data
+    )

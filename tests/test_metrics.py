@@ -56,7 +56,9 @@ def test_square_matrix_is_in_index_order_with_empty_classes(spark, predictions):
 
 
 def test_square_tables_hold_the_cells_of_every_genre_model(spark, odd_data):
-    square = {(row["model"], row["actual_name"]): row for row in rows_of(evaluation.genre_confusion_table(spark, odd_data))}
+    square = {
+        (row["model"], row["actual_name"]): row for row in rows_of(evaluation.genre_confusion_table(spark, odd_data))
+    }
     cells = evaluation.confusion_matrix(spark, odd_data).where("task = 'genre'").collect()
     assert len(cells) == 10 * len(square)
     assert all(square[cell.model, cell.actual_name][cell.predicted_name] == cell.n for cell in cells)

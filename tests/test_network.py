@@ -39,7 +39,8 @@ def training_loss(named, inputs, labels, masks):
 def test_gradient_matches_finite_differences():
     random, shapes = np.random.default_rng(0), dense.tensor_shapes([4, 6, 5, 3])
     weights = random.normal(size=len(dense.initial_weights(shapes, 0)))
-    batch = random.normal(2, 3, (7, 4)), random.integers(3, size=7), [(random.random((7, n)) < 0.7) / 0.7 for n in (6, 5)]
+    masks = [(random.random((7, width)) < 0.7) / 0.7 for width in (6, 5)]
+    batch = random.normal(2, 3, (7, 4)), random.integers(3, size=7), masks
 
     def loss(values):
         return training_loss(dense.tensors(values, shapes), *batch)
@@ -118,7 +119,9 @@ def test_early_stopping_keeps_the_best_weights(pairs):
 
 def test_further_training_improves_the_stored_network(spark, small_data):
     rows = network.network_resume_training(spark, small_data).orderBy("epoch")
-    assert_rows_equal(rows.where("epoch = 0").drop("epoch"), network.network_evaluate(spark, small_data).drop("n_correct"))
+    assert_rows_equal(
+        rows.where("epoch = 0").drop("epoch"), network.network_evaluate(spark, small_data).drop("n_correct")
+    )
     first, *_, last = epochs = rows.collect()
     assert [row.epoch for row in epochs] == list(range(11))
     assert last.loss < first.loss

@@ -3,8 +3,6 @@
 from collections import defaultdict
 from pathlib import Path
 
-import pytest
-
 from tests import brute_force
 from tests.helpers import add_file, assert_matches_sql, assert_rows_equal, read_rows
 from timbrel.models.network import NetworkModel
@@ -30,7 +28,9 @@ def run_with_restarts(spark, folder: Path, table: str, rows: list, start) -> str
 
 
 def upserted_with_restarts(spark, folder, table, rows, operator, keys):
-    output = run_with_restarts(spark, folder, table, rows, lambda stream, out: start_upserts(operator(stream), out, keys))
+    output = run_with_restarts(
+        spark, folder, table, rows, lambda stream, out: start_upserts(operator(stream), out, keys)
+    )
     return result_table(spark, output, keys).read()
 
 
@@ -53,9 +53,12 @@ def test_frame_pooling(spark, odd_data, tmp_path):
 
 
 def test_network_scoring(spark, odd_data, tmp_path):
-    network, names = NetworkModel.from_table(load(spark, odd_data, "network_weights")), load(spark, odd_data, "label_names")
+    network = NetworkModel.from_table(load(spark, odd_data, "network_weights"))
+    names = load(spark, odd_data, "label_names")
     rows = read_rows(odd_data, "training_features")
-    output = run_with_restarts(spark, tmp_path, "training_features", rows, lambda stream, out: start_scoring(stream, network, names, out))
+    output = run_with_restarts(
+        spark, tmp_path, "training_features", rows, lambda stream, out: start_scoring(stream, network, names, out)
+    )
     predictions, rejected = stream_predictions(spark, output), rejected_vectors(spark, output)
     assert_matches_sql(predictions, streams_sql.STREAM_NETWORK_SCORE, odd_data)
     assert dict(rejected.groupBy("reason").count().collect()) == {"bad_width": 5, "bad_value": 4}
@@ -71,9 +74,17 @@ def test_upload_counts(spark, small_data, tmp_path):
     for (day, genre), contents in groups.items():
         seconds = [clip["duration"] for clip in map(brute_force.describe, contents.values()) if clip]
         removed = list(contents.values()).count(None)
-        counts = {"n_removed": removed, "n_readable": len(seconds), "n_rejected": len(contents) - removed - len(seconds)}
-        expected.append({"day": day, "genre": genre, "n_uploads": len(contents), **counts, "total_seconds": sum(seconds, 0.0)})
+        counts = {
+            "n_removed": removed,
+            "n_readable": len(seconds),
+            "n_rejected": len(contents) - removed - len(seconds),
+        }
+        expected.append(
+            {"day": day, "genre": genre, "n_uploads": len(contents), **counts, "total_seconds": sum(seconds, 0.0)}
+        )
 
     assert_rows_equal(streams.stream_upload_counts(spark, small_data), expected)
     repeated = rows + rows[1:]
-    assert_rows_equal(upserted_with_restarts(spark, tmp_path, "audio_uploads", repeated, upload_counts, UPLOAD_COUNT_KEYS), expected)
+    assert_rows_equal(
+        upserted_with_restarts(spark, tmp_path, "audio_uploads", repeated, upload_counts, UPLOAD_COUNT_KEYS), expected
+    )

@@ -1,5 +1,7 @@
 """The forest, the boosted detectors and the linear baseline, judged on held-out rows."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -16,6 +18,7 @@ from timbrel.operators.inputs import fit_scaler
 from timbrel.operators.labels import one_vs_rest
 from timbrel.plans.training import train_forest
 from timbrel.queries import features, preparation, trees
+from timbrel.runtime import run_together
 from timbrel.schema import MFCC_COLUMNS
 from timbrel.sources.storage import current
 from timbrel.sources.tables import load
@@ -38,6 +41,23 @@ def forest_run(dataset, forest_output):
     return train_forest(dataset, forest_output, SMALL_GRID)
 
 
+@pytest.fixture(scope="module")
+def full_size(spark, small_data):
+    """Results of the queries that train full-size models, which mostly wait for the scheduler and so run together."""
+    queries = [
+        trees.forest_feature_importance,
+        trees.score_with_saved_forest,
+        trees.classify_uploaded_audio,
+        trees.logistic_baseline,
+        trees.boosted_disco_detector,
+        trees.boosted_cross_validation,
+        trees.boosting_round_history,
+        trees.weakest_genre_detector,
+        trees.boosted_all_genres,
+    ]
+    return dict(zip(queries, run_together(spark, (partial(query, spark, small_data) for query in queries))))
+
+
 def area_under_curve(scores, is_positive):
     differences = np.subtract.outer(scores[is_positive].to_numpy(), scores[~is_positive].to_numpy())
     return (np.sign(differences).mean() + 1) / 2
@@ -61,7 +81,8 @@ def test_grid_search_scores_every_setting_on_every_fold(dataset, forest_run):
     for _, folds in report.groupby(["num_trees", "max_depth", "feature_subset"]):
         assert folds.n_rows.sum() == dataset.rows.where("split = 'train'").count()
         np.testing.assert_allclose(folds.mean_accuracy, folds.accuracy.mean())
-    assert list(report[report.feature_subset == "auto"].accuracy) == list(report[report.feature_subset == "sqrt"].accuracy)
+    by_subset = report.groupby("feature_subset").accuracy.agg(list)
+    assert by_subset["auto"] == by_subset["sqrt"]
     assert report.mean_accuracy.nunique() == 4
     assert list(report[report.is_best].mean_accuracy) == [report.mean_accuracy.max()] * 3
     assert forest_run.tuned.setting == ForestSetting(16, 8, 32, "auto")
@@ -82,14 +103,17 @@ def test_test_rows_stay_out_of_the_scaling(dataset, forest_run):
 def test_a_saved_forest_predicts_the_same_from_plain_feature_rows(spark, dataset, forest_run, forest_output):
     columns = ["filename", "genre", "predicted_genre", "confidence"]
     plain = dataset.rows.select(*dataset.features.columns)
-    for reloaded in (load_classifier(spark, forest_output), PipelineModel.load(f"{current(spark, forest_output)}/model")):
+    by_mllib = PipelineModel.load(f"{current(spark, forest_output)}/model")
+    for reloaded in (load_classifier(spark, forest_output), by_mllib):
         assert_rows_equal(reloaded.transform(plain).select(*columns), forest_run.predictions.select(*columns))
 
 
 def test_the_same_seed_gives_the_same_forest_whatever_the_layout(dataset):
     def importances(rows):
         with held_for_fitting(rows) as held:
-            return [grove.featureImportances for grove in members_of(fit_forest(held, dataset.classes, ForestSetting(2, 3)))]
+            return [
+                grove.featureImportances for grove in members_of(fit_forest(held, dataset.classes, ForestSetting(2, 3)))
+            ]
 
     first, second = importances(dataset.labelled)
     assert first != second
@@ -110,44 +134,46 @@ def test_tuning_copes_with_empty_folds_and_overflowing_ratios(spark, n_rows):
     assert detector.validation.where("is_best").agg(F.sum("tn")).first()[0] == n_rows
 
 
-def test_importance_follows_how_well_inputs_separate_genres(spark, small_data):
-    importance = trees.forest_feature_importance(spark, small_data).orderBy("slot").toPandas()
+def test_importance_follows_how_well_inputs_separate_genres(full_size, spark, small_data):
+    importance = full_size[trees.forest_feature_importance].orderBy("slot").toPandas()
     separation = features.feature_genre_separation(spark, small_data).orderBy("slot").toPandas()
     assert importance.importance.sum() == pytest.approx(1)
     assert list(importance.position) == list(importance.importance.rank(ascending=False))
     assert importance.position.corr(separation.position) >= 0.6
 
 
-def test_saved_forest_labels_feature_files(spark, small_data):
-    rows = trees.score_with_saved_forest(spark, small_data).toPandas()
+def test_saved_forest_labels_feature_files(full_size, spark, small_data):
+    rows = full_size[trees.score_with_saved_forest].toPandas()
     parsed = features.scan_feature_csv(spark, small_data).toPandas()
     assert len(rows) == np.isfinite(parsed.iloc[:, 4:]).all(axis=1).sum()
     assert (rows.genre == rows.predicted_genre)[rows.genre.notna()].mean() >= 0.7
 
 
-def test_every_readable_upload_is_classified_once(spark, small_data):
+def test_every_readable_upload_is_classified_once(full_size, small_data):
     uploads = read_rows(small_data, "audio_uploads")
-    readable = {row["upload_id"] for row in uploads if brute_force.is_clip(row["path"]) and brute_force.read_wav(row["content"])}
-    rows = trees.classify_uploaded_audio(spark, small_data).toPandas()
+    readable = {
+        row["upload_id"] for row in uploads if brute_force.is_clip(row["path"]) and brute_force.read_wav(row["content"])
+    }
+    rows = full_size[trees.classify_uploaded_audio].toPandas()
     assert sorted(rows.upload_id) == sorted(readable)
     assert (rows.genre == rows.predicted_genre).mean() >= 0.5
 
 
-def test_logistic_baseline(spark, small_data):
-    rows = trees.logistic_baseline(spark, small_data).where("split = 'test'").toPandas()
+def test_logistic_baseline(full_size):
+    rows = full_size[trees.logistic_baseline].where("split = 'test'").toPandas()
     assert (rows.label == rows.prediction).mean() >= 0.8
 
 
-def test_disco_detector(spark, small_data):
-    rows = trees.boosted_disco_detector(spark, small_data).toPandas()
+def test_disco_detector(full_size):
+    rows = full_size[trees.boosted_disco_detector].toPandas()
     assert (rows.label_disco == (rows.genre == "disco")).all()
     assert (rows.prediction == (rows.p_disco > 0.5)).all()
     held_out = rows[rows.split == "test"]
     assert area_under_curve(held_out.p_disco, held_out.label_disco == 1) >= 0.9
 
 
-def test_detector_folds_cover_every_training_row_once(spark, small_data):
-    folds = trees.boosted_cross_validation(spark, small_data).orderBy("fold").toPandas()
+def test_detector_folds_cover_every_training_row_once(full_size, spark, small_data):
+    folds = full_size[trees.boosted_cross_validation].orderBy("fold").toPandas()
     training = preparation.train_test_split(spark, small_data).toPandas().groupby("fold")
     assert list(folds.tp + folds.fp + folds.fn + folds.tn) == list(training.size())
     assert list(folds.tp + folds.fn) == list(training.genre.agg(lambda genres: (genres == "disco").sum()))
@@ -171,14 +197,14 @@ def test_boosting_history_equals_models_of_that_many_trees(dataset):
     assert [row[2:] for row in untested.collect()] == [(0, None, None)] * 2
 
 
-def test_more_trees_lower_the_detectors_loss(spark, small_data):
-    loss = {(row.round_no, row.split): row.loss for row in trees.boosting_round_history(spark, small_data).collect()}
+def test_more_trees_lower_the_detectors_loss(full_size):
+    loss = {(row.round_no, row.split): row.loss for row in full_size[trees.boosting_round_history].collect()}
     assert len(loss) == 100
     assert all(loss[50, split] < loss[1, split] for split in ("train", "test"))
 
 
-def test_the_detector_targets_the_genre_with_the_lowest_recall(spark, small_data, dataset):
-    rows = trees.weakest_genre_detector(spark, small_data).toPandas()
+def test_the_detector_targets_the_genre_with_the_lowest_recall(full_size, dataset):
+    rows = full_size[trees.weakest_genre_detector].toPandas()
     held_out = rows[rows.split == "test"]
     recall = (held_out.forest_genre == held_out.genre).groupby(held_out.genre).mean()
     assert set(rows.target_genre) == {recall[dataset.main_genres].idxmin()}
@@ -186,8 +212,8 @@ def test_the_detector_targets_the_genre_with_the_lowest_recall(spark, small_data
     assert area_under_curve(held_out.p_target, held_out.genre == held_out.target_genre) >= 0.85
 
 
-def test_detectors_for_all_main_genres(spark, small_data, dataset):
-    report = trees.boosted_all_genres(spark, small_data).toPandas().set_index("target_genre").loc[dataset.main_genres]
+def test_detectors_for_all_main_genres(full_size, dataset):
+    report = full_size[trees.boosted_all_genres].toPandas().set_index("target_genre").loc[dataset.main_genres]
     rows = dataset.rows.select("genre", "split").toPandas()
     held_out = rows[rows.split == "test"]
     assert list(report.n_positive) == list(rows.genre.value_counts()[report.index])

@@ -12,7 +12,14 @@ from timbrel.operators.features import FEATURE_VIEW, run_sql
 from timbrel.operators.profile import preview, profile_genres
 from timbrel.plans.comparison import compare_from_audio
 from timbrel.plans.extraction import extract_corpus, refresh_features
-from timbrel.plans.neural import EXTRA_EPOCHS, TrainingSet, continue_training, load_export, load_training_set, train_and_test
+from timbrel.plans.neural import (
+    EXTRA_EPOCHS,
+    TrainingSet,
+    continue_training,
+    load_export,
+    load_training_set,
+    train_and_test,
+)
 from timbrel.plans.profiling import profile_csv
 from timbrel.plans.scoring import classify_features, classify_uploads, publish_forest
 from timbrel.plans.training import analyse_feature_files

@@ -74,7 +74,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def predict(named: Tensors, inputs: np.ndarray) -> np.ndarray:
     """Class probabilities, with the stored moments and no dropout. Rows large enough to overflow are scaled down."""
     inputs = inputs / np.maximum(1, np.abs(inputs).max(axis=1, keepdims=True) / LARGEST_SCORED_INPUT)
-    signal = named["gamma"] * (inputs - named["moving_mean"]) / np.sqrt(named["moving_variance"] + NORM_EPSILON) + named["beta"]
+    standard = (inputs - named["moving_mean"]) / np.sqrt(named["moving_variance"] + NORM_EPSILON)
+    signal = standard * named["gamma"] + named["beta"]
     *hidden, (last_matrix, last_bias) = _layers(named)
     for matrix, bias in hidden:
         signal = signal @ matrix
@@ -82,7 +83,9 @@ def predict(named: Tensors, inputs: np.ndarray) -> np.ndarray:
     return _softmax(signal @ last_matrix + last_bias)
 
 
-def backpropagate(named: Tensors, slopes: Tensors, inputs: np.ndarray, labels: np.ndarray, masks: list[np.ndarray]) -> None:
+def backpropagate(
+    named: Tensors, slopes: Tensors, inputs: np.ndarray, labels: np.ndarray, masks: list[np.ndarray]
+) -> None:
     """Fill ``slopes`` with the gradient of a batch's mean cross-entropy, and move the stored moments towards it."""
     centred = inputs - (mean := inputs.mean(axis=0))
     variance = (centred * centred).mean(axis=0)
@@ -115,31 +118,42 @@ def weights_of(state: np.ndarray) -> np.ndarray:
     return state[: len(state) // 3]
 
 
+def _adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
+    """Update the weights and both moments in place."""
+    weights, first, second = state[:-1].reshape(3, -1)
+    spare = np.square(gradient)
+    for moment, decay, value in zip((first, second), ADAM_DECAYS, (gradient, spare)):
+        moment -= value
+        moment *= decay
+        moment += value
+    rate = learning_rate * math.sqrt(1 - ADAM_DECAYS[1] ** step) / (1 - ADAM_DECAYS[0] ** step)
+    np.add(np.sqrt(second, out=spare), ADAM_EPSILON, out=spare)
+    weights -= np.multiply(np.divide(first, spare, out=spare), rate, out=spare)
+
+
 def train_epoch(
-    state: np.ndarray, shapes: Shapes, inputs: np.ndarray, labels: np.ndarray, settings: NetworkSettings, random: np.random.Generator
+    state: np.ndarray,
+    shapes: Shapes,
+    inputs: np.ndarray,
+    labels: np.ndarray,
+    settings: NetworkSettings,
+    random: np.random.Generator,
 ) -> np.ndarray:
     """The state after one pass of Adam over the rows in shuffled batches, in single precision."""
-    state = state.astype(np.float32)
-    (weights, first, second), step = state[:-1].reshape(3, -1), int(state[-1])
-    gradient, spare = np.zeros_like(weights), np.empty_like(weights)
-    named, slopes = tensors(weights, shapes), tensors(gradient, shapes)
-    order = random.permutation(len(labels))
-    inputs, labels = inputs[order].clip(-LARGEST_TRAINED_INPUT, LARGEST_TRAINED_INPUT).astype(np.float32), labels[order]
+    state, step = state.astype(np.float32), int(state[-1])
+    gradient = np.zeros_like(weights_of(state))
+    named, slopes = tensors(weights_of(state), shapes), tensors(gradient, shapes)
+    inputs = inputs.clip(-LARGEST_TRAINED_INPUT, LARGEST_TRAINED_INPUT).astype(np.float32)
     widths, kept = [len(bias) for _, bias in _layers(named)[:-1]], np.float32(1 - settings.dropout)
-    for batch_no, start in enumerate(range(0, len(labels), settings.batch_size)):
+    order = random.permutation(len(labels))
+    for batch_no, start in enumerate(range(0, len(order), settings.batch_size)):
         if batch_no % STEPS_PER_FLUSH == 0:
             # Moments of idle units decay into subnormal numbers, on which processors are very slow.
             state[np.abs(state) < NEGLIGIBLE] = 0
-        batch = slice(start, start + settings.batch_size)
-        masks = [(random.random((len(labels[batch]), width), np.float32) < kept) / kept for width in widths]
+        batch = order[start : start + settings.batch_size]
+        masks = [(random.random((len(batch), width), np.float32) < kept) / kept for width in widths]
         backpropagate(named, slopes, inputs[batch], labels[batch], masks)
         step += 1
-        for moment, decay, value in zip((first, second), ADAM_DECAYS, (gradient, np.square(gradient, out=spare))):
-            moment -= value
-            moment *= decay
-            moment += value
-        rate = settings.learning_rate * math.sqrt(1 - ADAM_DECAYS[1] ** step) / (1 - ADAM_DECAYS[0] ** step)
-        np.add(np.sqrt(second, out=spare), ADAM_EPSILON, out=spare)
-        weights -= np.multiply(np.divide(first, spare, out=spare), rate, out=spare)
+        _adam_step(state, gradient, step, settings.learning_rate)
     state[-1] = step
     return state

@@ -21,7 +21,9 @@ FFT_STEP = 128
 SAFE_EXPONENT = 100
 
 
-def _window_powers(envelope: np.ndarray, start: int, count: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _window_powers(
+    envelope: np.ndarray, start: int, count: int, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Power spectra of the windows around ``count`` frames, a few at a time, with the weights that make lag 0 equal 1.
 
     The envelope must reach half a window beyond those frames, except where the recording ends.

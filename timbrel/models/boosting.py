@@ -35,9 +35,13 @@ class BoostingSetting:
 DEFAULT_BOOSTING = BoostingSetting()
 
 
-def fit_detector(rows: DataFrame, target: str, setting: BoostingSetting = DEFAULT_BOOSTING, seed: int = SEED) -> PipelineModel:
+def fit_detector(
+    rows: DataFrame, target: str, setting: BoostingSetting = DEFAULT_BOOSTING, seed: int = SEED
+) -> PipelineModel:
     """Fit a detector on rows with ``inputs`` and ``genre``; class 1 is the target."""
-    estimator = BoostedClassifier(maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed)
+    estimator = BoostedClassifier(
+        maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed
+    )
     return fit_classifier(one_vs_rest(rows, target), detector_classes(target), [estimator])
 
 
@@ -52,7 +56,8 @@ def validate_detector(
 
     def trial(setting: BoostingSetting, fold: int) -> Row:
         detector = fit_detector(rows.where(f"fold != {fold}"), target, setting, seed)
-        return detector.transform(one_vs_rest(rows.where(f"fold = {fold}"), target)).agg(*detection_aggregates()).first()
+        held_out = one_vs_rest(rows.where(f"fold = {fold}"), target)
+        return detector.transform(held_out).agg(*detection_aggregates()).first()
 
     trials = list(product(grid, range(folds)))
     actions = (partial(trial, setting, fold) for setting, fold in trials)
@@ -60,7 +65,8 @@ def validate_detector(
     means = {setting: mean_score(outcomes[setting, fold].weighted_f1 for fold in range(folds)) for setting in grid}
     best = best_setting(means)
     report = (
-        (*astuple(setting), fold, *outcome, means[setting], setting == best) for (setting, fold), outcome in outcomes.items()
+        (*astuple(setting), fold, *outcome, means[setting], setting == best)
+        for (setting, fold), outcome in outcomes.items()
     )
     return best, small_table(rows.sparkSession, report, VALIDATION_SCHEMA)
 
@@ -75,7 +81,8 @@ def tune_detector(
     """Cross-validate a grid and refit its winner. A lone setting need not wait for its validation."""
     validate = partial(validate_detector, rows, target, grid, folds, seed)
     if len(grid) == 1:
-        (best, report), model = run_together(rows.sparkSession, [validate, partial(fit_detector, rows, target, grid[0], seed)])
+        refit = partial(fit_detector, rows, target, grid[0], seed)
+        (best, report), model = run_together(rows.sparkSession, [validate, refit])
         return Tuned(best, model, report)
     best, report = validate()
     return Tuned(best, fit_detector(rows, target, best, seed), report)
@@ -102,5 +109,6 @@ def boosting_history(detector: PipelineModel, rows: DataFrame) -> DataFrame:
             F.expr("avg(int((margin > 0) = (label = 1))) AS accuracy"),
         )
     )
-    expected = small_table(rows.sparkSession, product(range(1, len(steps) + 1), ("train", "test")), "round_no int, split string")
+    points = product(range(1, len(steps) + 1), ("train", "test"))
+    expected = small_table(rows.sparkSession, points, "round_no int, split string")
     return expected.join(measured, ["round_no", "split"], "left").na.fill({"n_rows": 0})

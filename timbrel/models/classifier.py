@@ -98,7 +98,9 @@ def score(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _stage_paths(path: str, uids: list[str]) -> list[str]:
-    return [PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)]
+    return [
+        PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)
+    ]
 
 
 def save_classifier(spark: SparkSession, classifier: PipelineModel, folder: str) -> None:

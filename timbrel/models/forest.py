@@ -5,6 +5,7 @@ votes add up. A smaller forest of the same shape is then just the first groves o
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.models.classifier import Vote, fit_classifier, members_of
 from timbrel.models.ensembles import GroveClassifier, count_split_trees
-from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
+from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, leaves_cores_idle, mean_score
 from timbrel.runtime import run_together, small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
 from timbrel.settings import FOLDS, SEED
 
 GROVES = 8
 TRIAL_GROVE_TREES = 50
+# Memory of a task for split statistics: little while many fits share an executor, more to save passes over many rows.
+SMALL_HISTOGRAM_MB, LARGE_HISTOGRAM_MB = 32, 256
 VALIDATION_SCHEMA = (
     "num_trees int, max_depth int, max_bins int, feature_subset string, "
     "fold int, n_rows bigint, accuracy double, mean_accuracy double, is_best boolean"
@@ -41,7 +44,8 @@ class ForestSetting:
     @property
     def shape(self) -> "ForestSetting":
         """What decides how a single tree grows. For a classifier, 'auto' subsets are 'sqrt' subsets."""
-        return replace(self, num_trees=1, feature_subset="sqrt" if self.feature_subset == "auto" else self.feature_subset)
+        subset = "sqrt" if self.feature_subset == "auto" else self.feature_subset
+        return replace(self, num_trees=1, feature_subset=subset)
 
 
 def forest_grid(
@@ -59,18 +63,22 @@ DEFAULT_GRID = forest_grid()
 
 
 def _divide(trees: int, groves: int) -> list[int]:
+    """Grove sizes that are as equal as possible, none of them empty."""
     return [size for size in (trees // groves + (grove < trees % groves) for grove in range(groves)) if size]
 
 
-def _fit_groves(rows: DataFrame, classes: Sequence[str], shape: ForestSetting, sizes: list[int], seed: int) -> PipelineModel:
+def _fit_groves(
+    rows: DataFrame, classes: Sequence[str], shape: ForestSetting, sizes: list[int], seed: int
+) -> PipelineModel:
     seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
+    histogram_mb = SMALL_HISTOGRAM_MB if leaves_cores_idle(rows) else LARGE_HISTOGRAM_MB
     estimators = [
         GroveClassifier(
             numTrees=size,
             maxDepth=shape.max_depth,
             maxBins=shape.max_bins,
             featureSubsetStrategy=shape.feature_subset,
-            maxMemoryInMB=64,
+            maxMemoryInMB=histogram_mb,
             seed=grove_seed,
         )
         for size, grove_seed in zip(sizes, seeds)
@@ -78,16 +86,21 @@ def _fit_groves(rows: DataFrame, classes: Sequence[str], shape: ForestSetting, s
     return fit_classifier(rows, classes, estimators, vote="rawPredictionCol")
 
 
-def fit_forest(rows: DataFrame, classes: Sequence[str], setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED) -> PipelineModel:
+def fit_forest(
+    rows: DataFrame, classes: Sequence[str], setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED
+) -> PipelineModel:
     """Fit a forest on rows with ``inputs`` and ``label``."""
     return _fit_groves(rows, classes, setting.shape, _divide(setting.num_trees, GROVES), seed)
 
 
-def _try_shape(rows: DataFrame, classes: Sequence[str], shape: ForestSetting, tree_counts: list[int], fold: int, seed: int) -> dict:
+def _try_shape(
+    rows: DataFrame, classes: Sequence[str], shape: ForestSetting, tree_counts: list[int], fold: int, seed: int
+) -> dict[int, float]:
     """Accuracy on one fold for each tree count, from a single forest fitted on the other folds."""
     additions = (more - fewer for fewer, more in pairwise([0, *tree_counts]))
     sizes = [size for trees in additions for size in _divide(trees, math.ceil(trees / TRIAL_GROVE_TREES))]
-    scored = _fit_groves(rows.where(f"fold != {fold}"), classes, shape, sizes, seed).transform(rows.where(f"fold = {fold}"))
+    forest = _fit_groves(rows.where(f"fold != {fold}"), classes, shape, sizes, seed)
+    scored = forest.transform(rows.where(f"fold = {fold}"))
     for groves, trees in enumerate(accumulate(sizes), 1):
         if trees in tree_counts:
             scored = Vote(groves).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
@@ -107,13 +120,17 @@ def tune_forest(
     rather than 40. Folds without rows, or without other rows to learn from, have no score.
     """
     fold_rows = dict(rows.groupBy("fold").count().collect())
-    counts = {setting.shape: sorted({other.num_trees for other in grid if other.shape == setting.shape}) for setting in grid}
+    counts = defaultdict(set)
+    for setting in grid:
+        counts[setting.shape].add(setting.num_trees)
+    # The deepest shapes start first, so that the cheap ones fill the cores at the end.
     trials = list(product(sorted(counts, reverse=True), fold_rows if len(fold_rows) > 1 else []))
-    actions = (partial(_try_shape, rows, classes, shape, counts[shape], fold, seed) for shape, fold in trials)
+    actions = (partial(_try_shape, rows, classes, shape, sorted(counts[shape]), fold, seed) for shape, fold in trials)
     results = dict(zip(trials, run_together(rows.sparkSession, actions, concurrent_fits(rows))))
 
     scores = {
-        setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)] for setting in grid
+        setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)]
+        for setting in grid
     }
     means = {setting: mean_score(by_fold) for setting, by_fold in scores.items()}
     best = best_setting(means)

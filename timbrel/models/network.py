@@ -52,7 +52,8 @@ class NetworkModel(Model):
         """Read rows of ``tensor``, ``shape`` and ``weights``. A missing or misshapen tensor is an error."""
         if table.selectExpr("coalesce(sum(greatest(array_size(weights), 1)), 0)").first()[0] > MAX_PARAMETERS:
             raise ValueError(f"A network may have at most {MAX_PARAMETERS} parameters")
-        stored = {name: (tuple(shape or ()), values or []) for name, shape, values in table.select("tensor", "shape", "weights").collect()}
+        rows = table.select("tensor", "shape", "weights").collect()
+        stored = {name: (tuple(shape or ()), values or []) for name, shape, values in rows}
 
         def shape_of(name: str) -> tuple[int, ...]:
             if name not in stored or not stored[name][0]:

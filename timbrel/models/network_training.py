@@ -10,19 +10,29 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbrel.functions.dense import NetworkSettings, fresh_state, initial_weights, tensor_shapes, tensors, train_epoch, weights_of
+from timbrel.functions.dense import (
+    NetworkSettings,
+    fresh_state,
+    initial_weights,
+    tensor_shapes,
+    tensors,
+    train_epoch,
+    weights_of,
+)
 from timbrel.models.network import NetworkModel, as_matrix, probabilities
 from timbrel.operators.metrics import PROBABILITY_FLOOR
-from timbrel.runtime import arrow_schema, cached, small_table
+from timbrel.runtime import cached, small_table
 from timbrel.schema import INPUT_WIDTH
 from timbrel.sources.storage import current, is_published, publish_table
 
@@ -37,13 +47,16 @@ MAX_LOCAL_EPOCHS = 10
 # No task, and no final result, takes in the vectors of more shards than this.
 FAN_IN = 16
 
-REPORT_SCHEMA = "epoch int, topic string, shard int, n_rows bigint, mean binary"
+REPORT_SCHEMA = "epoch bigint, topic string, shard bigint, n_rows bigint, mean binary"
 HISTORY_SCHEMA = "epoch int, split string, n_rows bigint, loss double, accuracy double"
 PROGRESS_SCHEMA = (
     "sizes array<int>, shards int, epoch int, state binary, best_epoch int, best_loss double, best_weights binary, "
     f"history array<struct<{HISTORY_SCHEMA}>>"
 )
 
+# Row count and mean vector by epoch and topic: a split's scores, 'weights' or the full training 'state'.
+Averages = dict[tuple[int, str], tuple[int, np.ndarray]]
+
 
 class Score(NamedTuple):
     """How the network did on one split after one epoch; epoch 0 is the network before training."""
@@ -79,6 +92,43 @@ class Progress:
         return cls(*values, [Score(*score) for score in history])
 
 
+@dataclass(frozen=True)
+class ShardJob:
+    """What every shard does in one Spark job: score earlier epochs' weights, then train ``epochs`` from ``state``."""
+
+    settings: NetworkSettings
+    sizes: list[int]
+    unscored: dict[int, np.ndarray]
+    state: np.ndarray
+    epochs: range
+
+    def _score(self, split: str, inputs: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+        for epoch, weights in self.unscored.items():
+            given = probabilities(tensors(weights, tensor_shapes(self.sizes)), inputs)
+            own = np.maximum(given[np.arange(len(labels)), labels], PROBABILITY_FLOOR)
+            yield epoch, split, [-np.log(own).mean(), (given.argmax(axis=1) == labels).mean()]
+
+    def _train(self, shard: int, inputs: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+        state = self.state
+        for epoch in self.epochs:
+            random = np.random.default_rng([self.settings.seed, epoch, shard])
+            state = train_epoch(state, tensor_shapes(self.sizes), inputs, labels, self.settings, random)
+            yield (epoch, "state", state) if epoch == self.epochs[-1] else (epoch, "weights", weights_of(state))
+
+    def run(self, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard's reports: per epoch and topic, a vector to be averaged and the number of rows behind it."""
+        for split in TRACKED_SPLITS if batches else ():
+            rows = pa.concat_batches([batch.filter(pc.equal(batch["split"], split)) for batch in batches])
+            if not len(rows):
+                continue
+            shard = rows["shard"][0].as_py()
+            data = as_matrix(rows["features"], self.sizes[0]), rows["label"].to_numpy()
+            training = self._train(shard, *data) if split == "fit" else ()
+            for epoch, topic, mean in chain(self._score(split, *data), training):
+                report = {"epoch": epoch, "topic": topic, "shard": shard, "n_rows": len(rows)}
+                yield pa.RecordBatch.from_pylist([{**report, "mean": np.asarray(mean, float).tobytes()}])
+
+
 def _mean_of_shards(reports: pa.Table) -> pa.Table:
     """Row-weighted mean per epoch and topic, added up in shard order so that it is reproducible."""
     groups = defaultdict(list)
@@ -92,12 +142,17 @@ def _mean_of_shards(reports: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(merged, reports.schema)
 
 
-def _average(reports: DataFrame, shards: int) -> dict[tuple[int, str], tuple[int, np.ndarray]]:
-    """Average the shards' reports in a tree of bounded fan-in: (epoch, topic) to row count and mean."""
-    while shards > FAN_IN:
-        reports = reports.groupBy("epoch", "topic", F.expr(f"shard DIV {FAN_IN}")).applyInArrow(_mean_of_shards, REPORT_SCHEMA)
-        shards = math.ceil(shards / FAN_IN)
-    merged = _mean_of_shards(reports.toArrow()).to_pylist()
+def _run_and_average(job: ShardJob, rows: DataFrame, shards: int) -> Averages:
+    """Run a job on all shards and average their reports in a tree of bounded fan-in."""
+    shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(job))
+    try:
+        reports = rows.mapInArrow(lambda batches: cloudpickle.loads(shared.value).run(list(batches)), REPORT_SCHEMA)
+        while shards > FAN_IN:
+            neighbours = reports.groupBy("epoch", "topic", F.expr(f"shard DIV {FAN_IN}"))
+            reports, shards = neighbours.applyInArrow(_mean_of_shards, REPORT_SCHEMA), math.ceil(shards / FAN_IN)
+        merged = _mean_of_shards(reports.toArrow()).to_pylist()
+    finally:
+        shared.destroy()
     return {(report["epoch"], report["topic"]): (report["n_rows"], np.frombuffer(report["mean"])) for report in merged}
 
 
@@ -136,44 +191,13 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
             return Progress.load(spark, self.checkpoint)
         sizes = (width, *self.settings.hidden, n_classes)
         start = self.start or NetworkModel(sizes, initial_weights(tensor_shapes(sizes), self.settings.seed))
+        if start.width != width or start.n_classes < n_classes:
+            raise ValueError(f"A network of sizes {start.sizes} cannot learn {n_classes} classes from {width} inputs")
         busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_fit / MIN_SHARD_ROWS))
         shards = self.shards or max(1, busy_cores, math.ceil(n_fit / MAX_SHARD_ROWS))
         return Progress(list(start.sizes), shards, 0, fresh_state(start.weights))
 
-    def _run_job(self, shards: DataFrame, progress: Progress, epochs: range, unscored: dict[int, np.ndarray]) -> dict:
-        """Score the ``unscored`` weights and train ``epochs`` on every shard, and average what the shards report."""
-        settings, shapes, schema = self.settings, tensor_shapes(progress.sizes), arrow_schema(REPORT_SCHEMA)
-        shared = shards.sparkSession.sparkContext.broadcast((progress.state, unscored))
-
-        def work(shard: int, split: str, inputs: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
-            state, networks = shared.value
-            for epoch, weights in networks.items():
-                given = probabilities(tensors(weights, shapes), inputs)
-                loss = -np.log(np.maximum(given[np.arange(len(labels)), labels], PROBABILITY_FLOOR)).mean()
-                yield epoch, split, [loss, (given.argmax(axis=1) == labels).mean()]
-            if split == "fit" and epochs:
-                for epoch in epochs:
-                    state = train_epoch(state, shapes, inputs, labels, settings, np.random.default_rng([settings.seed, epoch, shard]))
-                    if epoch != epochs[-1]:
-                        yield epoch, "weights", weights_of(state)
-                yield epochs[-1], "state", state
-
-        def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = list(batches)
-            for split in TRACKED_SPLITS if batches else ():
-                rows = pa.concat_batches([batch.filter(pc.equal(batch["split"], split)) for batch in batches])
-                if len(rows):
-                    shard, inputs = rows["shard"][0].as_py(), as_matrix(rows["features"], shapes["gamma"][0])
-                    for epoch, topic, mean in work(shard, split, inputs, rows["label"].to_numpy()):
-                        report = (epoch, topic, shard, len(rows), np.asarray(mean, float).tobytes())
-                        yield pa.record_batch([[value] for value in report], schema=schema)
-
-        try:
-            return _average(shards.mapInArrow(run_shard, REPORT_SCHEMA), progress.shards)
-        finally:
-            shared.destroy()
-
-    def _record(self, progress: Progress, epoch: int, weights: np.ndarray, reports: dict) -> bool:
+    def _record(self, progress: Progress, epoch: int, weights: np.ndarray, reports: Averages) -> bool:
         """Note an epoch's scores, and say whether patience has run out."""
         for split in TRACKED_SPLITS:
             n_rows, means = reports.get((epoch, split), (0, None))
@@ -192,8 +216,10 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
         unscored = {progress.epoch: weights_of(progress.state)}
         while True:
             epochs = range(progress.epoch + 1, min(progress.epoch + local_epochs, self.settings.epochs) + 1)
-            reports = self._run_job(shards, progress, epochs, unscored)
-            if any(self._record(progress, epoch, weights, reports) for epoch, weights in unscored.items()) or not epochs:
+            job = ShardJob(self.settings, progress.sizes, unscored, progress.state, epochs)
+            reports = _run_and_average(job, shards, progress.shards)
+            stalled = any(self._record(progress, epoch, weights, reports) for epoch, weights in unscored.items())
+            if stalled or not epochs:
                 return
             progress.epoch = epochs[-1]
             _, progress.state = reports.get((progress.epoch, "state"), (0, progress.state))
@@ -203,7 +229,9 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
 
     def _fit(self, dataset: DataFrame) -> TrainedNetwork:
         n_fit, width, n_classes = dataset.selectExpr(
-            "count_if(split = 'fit')", f"coalesce(max(size(features)), {INPUT_WIDTH})", "coalesce(int(max(label)), 0) + 1"
+            "count_if(split = 'fit')",
+            f"coalesce(max(size(features)), {self.start.width if self.start else INPUT_WIDTH})",
+            "coalesce(int(max(label)), 0) + 1",
         ).first()
         progress = self._begin(dataset.sparkSession, n_fit, width, n_classes)
         rows = (
@@ -214,4 +242,5 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
         )
         with cached(rows) as shards:
             self._train(shards, progress, self._local_epochs(n_fit, progress.shards))
-        return TrainedNetwork(progress, weights_of(progress.state) if self.settings.patience is None else progress.best_weights)
+        kept = weights_of(progress.state) if self.settings.patience is None else progress.best_weights
+        return TrainedNetwork(progress, kept)

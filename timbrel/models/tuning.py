@@ -19,10 +19,14 @@ class Tuned[Setting]:
     validation: DataFrame
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a single fit on these cached rows has at most one task per core."""
+    return rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def concurrent_fits(rows: DataFrame) -> int:
-    """How many models to fit on these rows at once: many while the rows leave cores idle, few once they fill memory."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return CONCURRENT_JOBS if rows.rdd.getNumPartitions() <= cores else 2
+    """How many models to fit at once: many while the rows leave cores idle, few once they fill memory."""
+    return CONCURRENT_JOBS if leaves_cores_idle(rows) else 2
 
 
 def mean_score(scores: Iterable[float | None]) -> float | None:

@@ -22,6 +22,7 @@ from timbrel.schema import DESCRIPTORS, FRAME_MEANS, FRAME_MEASURES, MFCC_COLUMN
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 
 PITCH_COLUMNS = [f"pitch{pitch_class}" for pitch_class in range(12)]
+ENVELOPE_TYPE = "struct<places array<int>, values array<double>, lowest double, highest double>"
 
 
 class BlockColumn(NamedTuple):
@@ -54,7 +55,7 @@ def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
         "tuning": BlockColumn("double", lambda frames, start, count: frames.tuning),
         "mean_by_lag": BlockColumn("array<double>", tempogram(mean_by_lag, settings.tempo_window)),
         "cell_sums": BlockColumn("array<double>", tempogram(cell_sums, settings.variation_window)),
-        "envelope": BlockColumn("struct<places array<int>, values array<double>, lowest double, highest double>", envelope),
+        "envelope": BlockColumn(ENVELOPE_TYPE, envelope),
     }
 
 

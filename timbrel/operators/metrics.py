@@ -59,8 +59,9 @@ def square_confusion_matrix(matrix: DataFrame, task: str) -> DataFrame:
     classes = sorted(cells.select("prediction", "predicted_name").distinct().take(most + 1))
     if len(classes) > most:
         raise ValueError(f"Task {task!r} has too many classes for a square table; use the cells instead")
-    square = cells.groupBy("model", "label", "actual_name").pivot("prediction", [index for index, _ in classes]).sum("n")
-    return square.orderBy("model", "label").toDF("model", "label", "actual_name", *(name for _, name in classes))
+    headings = ["model", "label", "actual_name"]
+    square = cells.groupBy(*headings).pivot("prediction", [index for index, _ in classes]).sum("n")
+    return square.orderBy("model", "label").toDF(*headings, *(name for _, name in classes))
 
 
 def _class_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,7 +81,11 @@ def _f1(correct: str, actual: str, predicted: str) -> str:
 
 def report_classes(counts: DataFrame, label_names: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every named class, over the rows whose label and prediction are both named."""
-    totals = {"n_actual": "label = class", "n_predicted": "prediction = class", "n_correct": "label = class AND prediction = class"}
+    totals = {
+        "n_actual": "label = class",
+        "n_predicted": "prediction = class",
+        "n_correct": "label = class AND prediction = class",
+    }
     return (
         with_class_names(counts, label_names, "inner")
         .join(label_names.withColumnRenamed("label", "class"), "task")
@@ -117,7 +122,8 @@ def detection_aggregates() -> list[Column]:
     tp, fp = "count_if(label = 1 AND prediction <=> 1)", "count_if(label = 0 AND prediction <=> 1)"
     positives, negatives = "count_if(label = 1)", "count_if(label = 0)"
     fn, tn = f"({positives} - {tp})", f"({negatives} - {fp})"
-    weighted = f"{positives} * {_f1(tp, positives, f'{tp} + {fp}')} + {negatives} * {_f1(tn, negatives, f'{tn} + {fn}')}"
+    positive_f1, negative_f1 = _f1(tp, positives, f"{tp} + {fp}"), _f1(tn, negatives, f"{tn} + {fn}")
+    weighted = f"{positives} * {positive_f1} + {negatives} * {negative_f1}"
     cells = {"tp": tp, "fp": fp, "fn": fn, "tn": tn, "weighted_f1": f"try_divide({weighted}, count(*))"}
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in cells.items()]
 
@@ -167,8 +173,11 @@ def log_loss(predictions: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFr
 
 def detector_scores(predictions: DataFrame, task: str) -> DataFrame:
     """The valid rows of a two-class task, with the probability of class 1 as ``score``."""
-    scored = predictions.where(F.col("task") == task).selectExpr("*", f"{_as_probability('get(probability, 1)')} AS score")
-    return scored.where("score IS NOT NULL AND label + 0D IN (0, 1)")
+    return (
+        predictions.where(F.col("task") == task)
+        .selectExpr("*", f"{_as_probability('get(probability, 1)')} AS score")
+        .where("score IS NOT NULL AND label + 0D IN (0, 1)")
+    )
 
 
 def roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -185,8 +194,9 @@ def roc_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("sum(positives) AS n_positive"),
             F.expr("sum(negatives) AS n_negative"),
-            F.expr("try_divide(sum(positives * (below + negatives / 2)), double(sum(positives)) * sum(negatives)) AS roc_auc"),
+            F.expr("sum(positives * (below + negatives / 2)) AS wins"),
         )
+        .selectExpr("* EXCEPT (wins)", "try_divide(wins, double(n_positive) * n_negative) AS roc_auc")
     )
 
 
@@ -197,7 +207,8 @@ def agreement(predictions: DataFrame) -> DataFrame:
     says whom it agrees with and whether it is right; only distinct patterns are expanded to the report's rows.
     """
     newest_first = Window.partitionBy("task", "clip_id", "model").orderBy(F.desc("scored_at"), "prediction", "label")
-    pattern = "transform(verdicts, v -> struct(v.model, array_position(verdicts.prediction, v.prediction) AS camp, v.is_right))"
+    camp = "array_position(verdicts.prediction, own.prediction)"
+    pattern = f"transform(verdicts, own -> struct(own.model, {camp} AS camp, own.is_right))"
     patterns = (
         predictions.where(IS_JUDGED)
         .withColumn("age", F.row_number().over(newest_first))

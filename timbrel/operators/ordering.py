@@ -33,7 +33,8 @@ def with_preceding_sum(
         return rows.withColumn(name, preceding_sum(value, Window.partitionBy(*keys).orderBy(*order)))
 
     piece = [*keys, "range_no"]
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()), "ranges")
+    in_ranges = rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id())
+    ranged = materialize(in_ranges, "ranges")
     offsets = (
         ranged.groupBy(*piece)
         .agg(F.expr(f"sum({value}) AS range_total"))

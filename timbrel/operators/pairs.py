@@ -22,7 +22,9 @@ def valid_vectors(features: DataFrame, width: int = INPUT_WIDTH) -> DataFrame:
     return features.where(f"{vector_fault(width)} IS NULL")
 
 
-def audit_pairs(features: DataFrame, labels: DataFrame, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES) -> DataFrame:
+def audit_pairs(
+    features: DataFrame, labels: DataFrame, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES
+) -> DataFrame:
     """One row per ``row_id`` of either table, with the ``reason`` it cannot be trained on, or null for a pair.
 
     Labels are reduced to one row per id before the join, so a much repeated id cannot skew it.

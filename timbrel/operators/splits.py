@@ -42,16 +42,18 @@ def split_exactly(
     buckets = (
         drawn.groupBy("bucket")
         .agg(F.expr("count(*) AS n"))
-        .select("bucket", preceding_sum("n", Window.orderBy("bucket")).alias("earlier"), F.expr("sum(n) OVER () AS total"))
+        .withColumns({"earlier": preceding_sum("n", Window.orderBy("bucket")), "total": F.expr("sum(n) OVER ()")})
+        .drop("n")
     )
     training = _remaining("total", test_share)
-    fitting = _remaining(training, validation_share)
+    split = f"""
+        CASE
+            WHEN position <= {_remaining(training, validation_share)} THEN 'fit'
+            WHEN position <= {training} THEN 'validation'
+            ELSE 'test'
+        END"""
     return (
         drawn.join(F.broadcast(buckets), "bucket")
         .selectExpr("*", "earlier + row_number() OVER (PARTITION BY bucket ORDER BY lot, row_id) AS position")
-        .selectExpr(
-            *pairs.columns,
-            "position",
-            f"CASE WHEN position <= {fitting} THEN 'fit' WHEN position <= {training} THEN 'validation' ELSE 'test' END AS split",
-        )
+        .selectExpr(*pairs.columns, "position", f"{split} AS split")
     )

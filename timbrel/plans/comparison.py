@@ -18,7 +18,14 @@ from timbrel.operators.metrics import compare_models, count_confusions
 from timbrel.operators.profile import preview, profile_genres
 from timbrel.plans.extraction import FeatureStore
 from timbrel.plans.neural import load_export, train_and_test
-from timbrel.plans.training import BOOSTING, FOREST, export_training_set, train_detector, train_forest, with_headline_score
+from timbrel.plans.training import (
+    BOOSTING,
+    FOREST,
+    export_training_set,
+    train_detector,
+    train_forest,
+    with_headline_score,
+)
 from timbrel.runtime import log_table, run_together, small_table
 from timbrel.settings import TARGET_GENRE
 from timbrel.sources.corpus import Corpus

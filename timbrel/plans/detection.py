@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +12,15 @@ from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitti
 from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
 from timbrel.models.tuning import concurrent_fits
 from timbrel.operators.metrics import detection_aggregates, roc_auc
-from timbrel.runtime import run_together
+from timbrel.runtime import run_together, small_table
 from timbrel.settings import MAIN_GENRES
 from timbrel.sources.storage import materialize
 
 
 def detect_weakest_genre(
-    dataset: Dataset, forest_setting: ForestSetting = DEFAULT_FOREST, boosting_setting: BoostingSetting = DEFAULT_BOOSTING
+    dataset: Dataset,
+    forest_setting: ForestSetting = DEFAULT_FOREST,
+    boosting_setting: BoostingSetting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Find the main genre with the forest's lowest test recall, and score every row with a detector for it."""
     with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_ROWS_PER_TASK) as rows:
@@ -38,10 +41,23 @@ def detect_weakest_genre(
         detector = fit_detector(rows, target, boosting_setting, dataset.seed)
     return (
         detector.transform(verdicts)
-        .withColumn("target_genre", F.lit(target))
-        .selectExpr(
-            "filename", "genre", "split", "forest_genre", "target_genre", "probability[1] AS p_target", "probability[1] > 0.5 AS detected"
-        )
+        .withColumns({"target_genre": F.lit(target), "p_target": F.expr("probability[1]")})
+        .select("filename", "genre", "split", "forest_genre", "target_genre", "p_target")
+        .selectExpr("*", "p_target > 0.5 AS detected")
+    )
+
+
+def _score_with_each(rows: DataFrame, detectors: dict[str, PipelineModel]) -> DataFrame:
+    """Each detector's ``score`` for each row, with its ``target_genre`` and the 0/1 ``label``, from one scan."""
+    scored = rows.selectExpr("genre", "inputs", "CAST(array() AS array<double>) AS scores")
+    for detector in detectors.values():
+        scored = detector.transform(scored)
+        scored = scored.selectExpr("genre", "inputs", "concat(scores, array(probability[1])) AS scores")
+    return (
+        materialize(scored.drop("inputs"), "detections")
+        .selectExpr("genre", "posexplode(scores) AS (target, score)")
+        .withColumn("target_genre", F.get(F.lit(list(detectors)).cast("array<string>"), "target"))
+        .selectExpr("target_genre", "int(genre = target_genre) AS label", "int(score > 0.5) AS prediction", "score")
     )
 
 
@@ -50,24 +66,13 @@ def compare_detectors(dataset: Dataset, setting: BoostingSetting = DEFAULT_BOOST
     targets = dataset.main_genres
     with held_for_fitting(dataset.rows.where("split = 'train'")) as rows:
         fits = (partial(fit_detector, rows, target, setting, dataset.seed) for target in targets)
-        detectors = run_together(dataset.spark, fits, concurrent_fits(rows))
-
-    scored = dataset.rows.where("split = 'test'").selectExpr("genre", "inputs", "CAST(array() AS array<double>) AS scores")
-    for detector in detectors:
-        scored = detector.transform(scored).selectExpr("genre", "inputs", "concat(scores, array(probability[1])) AS scores")
-    names = dataset.dictionary.where(f"label < {MAIN_GENRES}").selectExpr("int(label) AS target", "genre AS target_genre")
-    outcomes = (
-        materialize(scored.drop("inputs"), "detections")
-        .selectExpr("genre", "posexplode(scores) AS (target, score)")
-        .join(F.broadcast(names), "target")
-        .selectExpr("target_genre", "int(genre = target_genre) AS label", "int(score > 0.5) AS prediction", "score")
+        detectors = dict(zip(targets, run_together(dataset.spark, fits, concurrent_fits(rows))))
+    outcomes = _score_with_each(dataset.rows.where("split = 'test'"), detectors)
+    sizes = dataset.rows.groupBy(F.expr("genre AS target_genre")).agg(F.expr("count(*) AS n_positive"))
+    return (
+        small_table(dataset.spark, zip(targets), "target_genre string")
+        .join(sizes, "target_genre", "left")
+        .join(outcomes.groupBy("target_genre").agg(*detection_aggregates()), "target_genre", "left")
+        .join(roc_auc(outcomes, ["target_genre"]).select("target_genre", "roc_auc"), "target_genre", "left")
+        .na.fill(0, ["n_positive", "tp", "fp", "fn", "tn"])
     )
-    reports = [
-        dataset.rows.groupBy(F.expr("genre AS target_genre")).agg(F.expr("count(*) AS n_positive")),
-        outcomes.groupBy("target_genre").agg(*detection_aggregates()),
-        roc_auc(outcomes, ["target_genre"]).select("target_genre", "roc_auc"),
-    ]
-    report = names.drop("target")
-    for part in reports:
-        report = report.join(part, "target_genre", "left")
-    return report.na.fill(0, ["n_positive", "tp", "fp", "fn", "tn"])

@@ -94,14 +94,16 @@ class FeatureStore:
                 log.info("Wave %d: extracted %d of its %d clips", wave, n_pending, n_clips)
         return sum(n_pending for _, _, n_pending in waves)
 
-    def merge_uploads(self, uploads: DataFrame) -> int:
+    def merge_uploads(self, uploads: DataFrame, listing: DataFrame | None = None) -> int:
         """Apply a feed of new, replaced and removed files, and count the clips it changed.
 
         The latest ``modification_time`` wins, then the highest ``upload_id``, and any upload beats a corpus
         file of the same time. Winners are found from these columns alone; only their audio is analysed.
+        A caller that already has these columns of the uploaded clips can pass them as ``listing``.
         """
         clips = uploaded_clips(uploads)
-        newest = clips.groupBy("clip_id").agg(F.expr("max(struct(modification_time, upload_id)) AS newest"))
+        listing = clips if listing is None else listing
+        newest = listing.groupBy("clip_id").agg(F.expr("max(struct(modification_time, upload_id)) AS newest"))
         is_newer = "stored IS NULL OR newest > struct(stored.modification_time, stored.upload_id)"
         with cached(self._with_stored(newest).where(is_newer).select("newest.upload_id")) as winners:
             n_changed = winners.count()
@@ -111,18 +113,23 @@ class FeatureStore:
         return n_changed
 
 
-def extract_corpus(spark: SparkSession, corpus: Corpus, output: str, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:
+def extract_corpus(
+    spark: SparkSession, corpus: Corpus, output: str, settings: AudioSettings = DEFAULT_AUDIO
+) -> DataFrame:
     """Turn a corpus into ``<output>/features`` (CSV) and ``<output>/quarantine``, and return the written features.
 
     A rerun with the same output resumes where the last run stopped.
     """
     store = FeatureStore(spark, output, settings)
     store.sync_corpus(corpus)
-    run_together(spark, [partial(publish_feature_csv, store.features(), f"{output}/features"), store.publish_quarantine])
+    publish_features = partial(publish_feature_csv, store.features(), f"{output}/features")
+    run_together(spark, [publish_features, store.publish_quarantine])
     return read_feature_csv(spark, f"{output}/features")
 
 
-def refresh_features(spark: SparkSession, uploads: DataFrame, output: str, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:
+def refresh_features(
+    spark: SparkSession, uploads: DataFrame, output: str, settings: AudioSettings = DEFAULT_AUDIO
+) -> DataFrame:
     """Merge uploads into the feature table stored at ``output``, renew its quarantine, and return the table."""
     store = FeatureStore(spark, output, settings)
     store.merge_uploads(uploads)

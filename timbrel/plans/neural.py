@@ -19,6 +19,7 @@ from timbrel.sources.training_export import TrainingExport
 log = logging.getLogger(__name__)
 
 EXTRA_EPOCHS = 10
+PREDICTION_COLUMNS = ["row_id", "label", "split", "prediction", "confidence", "p_label"]
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,9 @@ class NetworkRun:
     test_scores: DataFrame
 
 
-def load_training_set(features: DataFrame, labels: DataFrame, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES) -> TrainingSet:
+def load_training_set(
+    features: DataFrame, labels: DataFrame, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES
+) -> TrainingSet:
     """Pair a matrix with its labels once, and report how many ids form no pair."""
     audit = materialize(audit_pairs(features, labels, width, classes), "pairs")
     faults = pair_faults(audit)
@@ -61,13 +64,13 @@ def fit_network(pairs: DataFrame, settings: NetworkSettings = DEFAULT_NETWORK) -
 
 
 def train_and_test(training_set: TrainingSet, output: str, settings: NetworkSettings = DEFAULT_NETWORK) -> NetworkRun:
-    """Train a network, and publish its ``weights``, ``history``, ``predictions``, ``test_scores`` and the ``faults``."""
+    """Train a network and publish its ``weights``, ``history``, ``predictions``, ``test_scores`` and ``faults``."""
     spark = training_set.pairs.sparkSession
     network, rows = fit_network(training_set.pairs, settings)
     with publishing(spark, output) as folder:
         tables = write_tables(
             folder,
-            predictions=network.score_pairs(rows).select("row_id", "label", "split", "prediction", "confidence", "p_label"),
+            predictions=network.score_pairs(rows).select(*PREDICTION_COLUMNS),
             history=network.history(spark).where("epoch > 0"),
             weights=network.to_table(spark),
             faults=training_set.faults,
@@ -78,11 +81,16 @@ def train_and_test(training_set: TrainingSet, output: str, settings: NetworkSett
 
 
 def continue_training(
-    network: NetworkModel, pairs: DataFrame, output: str, epochs: int = EXTRA_EPOCHS, settings: NetworkSettings = DEFAULT_NETWORK
+    network: NetworkModel,
+    pairs: DataFrame,
+    output: str,
+    epochs: int = EXTRA_EPOCHS,
+    settings: NetworkSettings = DEFAULT_NETWORK,
 ) -> DataFrame:
     """Train a stored network further on all pairs, and return its loss and accuracy from epoch 0 on.
 
-    The state goes to ``<output>/progress`` after every epoch, so a rerun resumes, and the result to ``<output>/weights``.
+    The state goes to ``<output>/progress`` after every epoch, so a rerun resumes.
+    The final tensors go to ``<output>/weights``.
     """
     spark = pairs.sparkSession
     classifier = NetworkClassifier(replace(settings, epochs=epochs), start=network, checkpoint=f"{output}/progress")

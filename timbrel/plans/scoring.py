@@ -27,11 +27,18 @@ def classify_features(features: DataFrame, model_path: str) -> DataFrame:
     return score(classifier, features.where(IS_SCORABLE)).selectExpr(*features.columns, "predicted_genre", "confidence")
 
 
-def classify_uploads(uploads: DataFrame, model_path: str, output: str, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:
-    """Publish ``predictions`` for every readable uploaded clip, from its audio alone, and a ``quarantine`` of the rest."""
+def classify_uploads(
+    uploads: DataFrame, model_path: str, output: str, settings: AudioSettings = DEFAULT_AUDIO
+) -> DataFrame:
+    """Publish ``predictions`` for every readable upload, from its audio alone, and a ``quarantine`` of the rest."""
+    keys = ["upload_id", *REJECT_COLUMNS]
     clips = inspect_clips(uploaded_clips(on_all_cores(uploads).where("content IS NOT NULL")), settings)
-    described = materialize(describe_clips(clips, keys=["upload_id", *REJECT_COLUMNS], settings=settings, copies=True), "uploads")
-    predictions = classify_features(described, model_path).select("upload_id", "clip_id", "genre", "predicted_genre", "confidence")
+    described = materialize(describe_clips(clips, keys=keys, settings=settings, copies=True), "uploads")
+    classified = classify_features(described, model_path)
     with publishing(uploads.sparkSession, output) as folder:
-        quarantine = rejected_clips(described).select("upload_id", *REJECT_COLUMNS)
-        return write_tables(folder, predictions=predictions, quarantine=quarantine)["predictions"]
+        tables = write_tables(
+            folder,
+            predictions=classified.select("upload_id", "clip_id", "genre", "predicted_genre", "confidence"),
+            quarantine=rejected_clips(described).select(*keys),
+        )
+    return tables["predictions"]

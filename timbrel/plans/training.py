@@ -14,7 +14,7 @@ from timbrel.models.classifier import save_classifier, scaler_of, score
 from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_GRID, ForestSetting, tune_forest
 from timbrel.models.tuning import Tuned
-from timbrel.operators.features import IS_TRAINABLE
+from timbrel.operators.features import IS_TRAINABLE, trainable_rows
 from timbrel.operators.inputs import fit_scaler
 from timbrel.operators.labels import detector_classes, one_vs_rest
 from timbrel.operators.metrics import compare_models, count_confusions, full_confusion_matrix, square_confusion_matrix
@@ -50,7 +50,9 @@ def _publish_run(name: str, task: str, classes: Sequence[str], tuned: Tuned, row
     with publishing(spark, output) as folder:
         predict = partial(write_table, score(tuned.model, rows).select(*columns), f"{folder}/predictions")
         predictions, _ = run_together(spark, [predict, partial(save_classifier, spark, tuned.model, folder)])
-        tested = predictions.where("split = 'test'").withColumns({"model": F.lit(name), "task": F.lit(task)})
+        # Training rows lose their label and not their place, so that there is a matrix even without test rows.
+        test_label = F.expr("IF(split = 'test', label, NULL)")
+        tested = predictions.withColumns({"model": F.lit(name), "task": F.lit(task), "label": test_label})
         reports = write_tables(
             folder,
             validation=tuned.validation,
@@ -112,9 +114,10 @@ def analyse_feature_files(
     spark = lines.sparkSession
     with publishing(spark, output) as folder:
         features = write_tables(folder, features=parse_lines(lines), quarantine=malformed_lines(lines))["features"]
-        reports = write_tables(folder, profile=profile_genres(features), unusable=features.where(f"({IS_TRAINABLE}) IS NOT TRUE"))
+        unusable = features.where(f"({IS_TRAINABLE}) IS NOT TRUE")
+        reports = write_tables(folder, profile=profile_genres(features), unusable=unusable)
         log_table(log, "Largest genres", preview(reports["profile"]))
-        dataset = Dataset(features)
+        dataset = Dataset(trainable_rows(features))
         jobs = [
             partial(train_forest, dataset, f"{folder}/{FOREST}", forest_grid),
             partial(train_detector, dataset, f"{folder}/{BOOSTING}", target, boosting_grid),
@@ -124,5 +127,11 @@ def analyse_feature_files(
     cells = forest.confusion.unionByName(detector.confusion)
     scores = forest.test_scores.unionByName(detector.test_scores)
     return with_headline_score(cells.join(scores, ["model", "task"], "left")).selectExpr(
-        "model", "actual_name AS actual", "predicted_name AS predicted", "n", f"{dataset.rows.count()}L AS input_rows", "metric", "score"
+        "model",
+        "actual_name AS actual",
+        "predicted_name AS predicted",
+        "n",
+        f"{dataset.rows.count()}L AS input_rows",
+        "metric",
+        "score",
     )

@@ -61,10 +61,11 @@ def network_early_stopping(spark: SparkSession, data_dir: str, patience: int = 5
         .groupBy("epoch")
         .pivot("split", ["fit", "validation"])
         .agg(F.expr("max(loss) AS loss"), F.expr("max(accuracy) AS accuracy"))
-        .selectExpr("epoch", "fit_loss", "validation_loss", "validation_accuracy", f"epoch = {network.best_epoch} AS is_best")
+        .selectExpr("* EXCEPT (fit_accuracy)", f"epoch = {network.best_epoch} AS is_best")
     )
 
 
 def network_resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the stored network for ten more epochs, saving its state after each."""
-    return continue_training(_stored_network(spark, data_dir), _pairs(spark, data_dir), scratch_folder(spark, "network"))
+    network = _stored_network(spark, data_dir)
+    return continue_training(network, _pairs(spark, data_dir), scratch_folder(spark, "network"))

@@ -11,7 +11,8 @@ def dense_layer(inputs: str, layer: int, activation: str) -> str:
     """Rows of ``row_id`` and the list ``x`` after a layer; the activation is an expression in ``z``."""
     return f"""
         SELECT row_id, list_transform(
-                   list_transform(units, lambda unit: list_dot_product(x, unit.w) + unit.b), lambda z: {activation}) AS x
+                   list_transform(units, lambda unit: list_dot_product(x, unit.w) + unit.b),
+                   lambda z: {activation}) AS x
         FROM (SELECT *, (
             SELECT list_transform(range(w.shape[2]), lambda j: {{
                        'w': list_transform(range(w.shape[1]), lambda i: w.weights[i * w.shape[2] + j + 1]),

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from timbrel.functions.expressions import numbered, spread
 from timbrel.models.dataset import Dataset
 from timbrel.operators.features import complete_rows, trainable_rows
-from timbrel.operators.inputs import INPUT_COLUMNS, assemble, fit_scaler, scaling_table, spread_vector, with_input_columns
+from timbrel.operators.inputs import (
+    INPUT_COLUMNS,
+    assemble,
+    fit_scaler,
+    scaling_table,
+    spread_vector,
+    with_input_columns,
+)
 from timbrel.operators.labels import label_dictionary, one_hot, one_vs_rest, with_label
 from timbrel.operators.pairs import audit_pairs, pair_faults, sound_pairs
 from timbrel.operators.splits import split_clips, split_exactly
@@ -49,12 +56,13 @@ def training_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainable row's side of a reproducible 80/20 split, and its validation fold."""
-    return split_clips(trainable_rows(load(spark, data_dir, "clip_features"))).select("filename", "genre", "split", "fold")
+    return split_clips(trainable_rows(load(spark, data_dir, "clip_features")).select("filename", "genre"))
 
 
 def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export scaled inputs and labels as two CSV data sets, and return what they hold."""
-    export = training.export_training_set(Dataset(load(spark, data_dir, "clip_features")), scratch_folder(spark, "export"))
+    dataset = Dataset(load(spark, data_dir, "clip_features"))
+    export = training.export_training_set(dataset, scratch_folder(spark, "export"))
     rows = export.clips().join(export.labels(), "row_id").join(export.features(), "row_id")
     return rows.selectExpr("* EXCEPT (features)", *spread("features", INPUT_COLUMNS))
 
@@ -66,7 +74,9 @@ def load_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return neural.load_export(spark, output).pairs.selectExpr("row_id", "label", *spread("features", INPUT_COLUMNS))
 
 
-def pair_features_labels(spark: SparkSession, data_dir: str, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES) -> DataFrame:
+def pair_features_labels(
+    spark: SparkSession, data_dir: str, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES
+) -> DataFrame:
     """The matrix and its labels as one validated training set; the ids that form no pair are counted in the log."""
     pairs = neural.load_training_set(*load_training_tables(spark, data_dir), width, classes).pairs
     return pairs.selectExpr("row_id", "label", *spread("features", numbered("f", width)))

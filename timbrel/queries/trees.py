@@ -30,7 +30,9 @@ def forest_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's genre as named by a forest that was tuned and fitted on the training rows."""
     run = train_forest(_dataset(spark, data_dir), scratch_folder(spark, "forest"))
     best = run.tuned.setting
-    return run.predictions.selectExpr(*GENRE_PREDICTION_COLUMNS, f"{best.num_trees} AS num_trees", f"{best.max_depth} AS max_depth")
+    return run.predictions.selectExpr(
+        *GENRE_PREDICTION_COLUMNS, f"{best.num_trees} AS num_trees", f"{best.max_depth} AS max_depth"
+    )
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

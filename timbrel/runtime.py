@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 10
 PREVIEW_ROWS = 20
 # The part of a monotonically increasing id that counts the rows of a partition.
@@ -47,7 +48,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 def cpu_partitions(spark: SparkSession) -> int:
     """A partition count for shuffles whose few bytes feed much work, which adaptive execution would merge."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

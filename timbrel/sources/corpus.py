@@ -61,7 +61,8 @@ class FolderCorpus:
 
         def entries(folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
             files, base = _open(root)
-            return [info for info in files.get_file_info(fs.FileSelector(posixpath.join(base, folder))) if info.type == kind]
+            found = files.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
+            return [info for info in found if info.type == kind]
 
         def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = [info.base_name for info in entries("", fs.FileType.Directory)]
@@ -105,7 +106,8 @@ class FolderCorpus:
             for batch in batches:
                 for start in range(0, len(batch), FILES_PER_AUDIO_BATCH):
                     group = batch.slice(start, FILES_PER_AUDIO_BATCH)
-                    yield group.append_column("content", pa.array(map(content, group["clip_id"].to_pylist()), pa.binary()))
+                    contents = [content(clip_id) for clip_id in group["clip_id"].to_pylist()]
+                    yield group.append_column("content", pa.array(contents, pa.binary()))
 
         schema = clips.selectExpr("*", "binary(NULL) AS content").schema
         return clips.repartition(tasks, "clip_id").mapInArrow(read_files, schema)

@@ -117,7 +117,8 @@ def _csv_text(column: StructField) -> str:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers. Null, NaN and empty text become empty fields."""
-    rows.selectExpr(*map(_csv_text, rows.schema)).write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    fields = rows.selectExpr(*map(_csv_text, rows.schema))
+    fields.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -17,7 +17,9 @@ class KeyedTable:
     an update writes a full snapshot instead, so a reader never merges more than a few versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: list[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
+    ):
         self.spark, self.path, self.keys, self.changes_per_snapshot = spark, path, keys, changes_per_snapshot
 
     def exists(self) -> bool:
@@ -42,7 +44,8 @@ class KeyedTable:
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
-        rows = reduce(DataFrame.unionByName, (layer.selectExpr("*", f"{age} AS age") for age, layer in enumerate(layers)))
+        aged = (layer.selectExpr("*", f"{age} AS age") for age, layer in enumerate(layers))
+        rows = reduce(DataFrame.unionByName, aged)
         newest_first = Window.partitionBy(*self.keys).orderBy("age")
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 

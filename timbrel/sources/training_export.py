@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timbrel.functions.expressions import numbered, pack
 from timbrel.operators.inputs import spread_vector
@@ -11,7 +12,7 @@ from timbrel.schema import INPUT_WIDTH, TABLE_SCHEMAS, doubles
 from timbrel.sources.feature_csv import read_csv, write_csv
 from timbrel.sources.storage import current, materialize, publishing
 
-CLIP_SCHEMA = "row_id bigint, filename string, genre string, split string"
+CLIP_COLUMNS = ["row_id", "filename", "genre", "split"]
 
 
 class TrainingExport:
@@ -37,21 +38,22 @@ class TrainingExport:
         return read_csv(self.spark, f"{self.folder}/dictionary", "label double, genre string")
 
     def clips(self) -> DataFrame:
-        return self.spark.read.schema(CLIP_SCHEMA).parquet(f"{self.folder}/clips")
+        return self.spark.read.parquet(f"{self.folder}/clips")
 
 
 def publish_export(scaled: DataFrame, dictionary: DataFrame, path: str) -> TrainingExport:
     """Export rows with a ``features`` vector and a ``label``. All four parts replace an earlier export at once."""
     spark = scaled.sparkSession
     # The ids are stored before anything uses them, so that every part sees the same ones even if tasks are retried.
-    rows = scaled.selectExpr("monotonically_increasing_id() AS row_id", "filename", "genre", "split", "label", "features")
-    rows = materialize(spread_vector(rows, "features", numbered("", INPUT_WIDTH)), "export")
+    rows = scaled.withColumn("row_id", F.monotonically_increasing_id()).select(*CLIP_COLUMNS, "label", "features")
+    slots = numbered("", INPUT_WIDTH)
+    rows = materialize(spread_vector(rows, "features", slots), "export")
     with publishing(spark, path) as folder:
         parts = [
-            partial(write_csv, rows.drop("filename", "genre", "split", "label"), f"{folder}/features"),
+            partial(write_csv, rows.select("row_id", *slots), f"{folder}/features"),
             partial(write_csv, rows.select("row_id", "label"), f"{folder}/labels"),
             partial(write_csv, dictionary.select("label", "genre"), f"{folder}/dictionary"),
-            partial(rows.select("row_id", "filename", "genre", "split").write.parquet, f"{folder}/clips"),
+            partial(rows.select(*CLIP_COLUMNS).write.parquet, f"{folder}/clips"),
         ]
         run_together(spark, parts)
     return TrainingExport(spark, path)

@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -74,7 +74,11 @@ def block_summaries(frames: DataFrame) -> DataFrame:
         .mapInArrow(_pack_blocks, f"{keys}, frames binary")
         .groupBy(*BLOCK_KEYS)
         .applyInPandasWithState(
-            _update_block, f"{keys}, summary array<double>", "seen binary, moments binary", "update", GroupStateTimeout.NoTimeout
+            _update_block,
+            outputStructType=f"{keys}, summary array<double>",
+            stateStructType="seen binary, moments binary",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
         .selectExpr(*BLOCK_KEYS, *spread("summary", ["n_frames", "last_place", *MOMENT_COLUMNS]))
         .selectExpr(
@@ -88,17 +92,19 @@ def block_summaries(frames: DataFrame) -> DataFrame:
 
 def pool_blocks(blocks: DataFrame) -> DataFrame:
     """Merge stored block summaries into one row of descriptors per recording."""
-    means = (f"try_divide(sum(count_{measure} * mean_{measure}), sum(count_{measure})) AS {name}" for name, measure in FRAME_MEANS.items())
+
+    def mean(measure: str, name: str) -> Column:
+        return F.expr(f"try_divide(sum(count_{measure} * mean_{measure}), sum(count_{measure})) AS {name}")
+
     pooled = blocks.groupBy("clip_id").agg(
         F.expr("sum(n_frames) AS n_frames"),
         F.expr("max(last_frame_no) AS last_frame_no"),
-        *map(F.expr, means),
+        *(mean(measure, name) for name, measure in FRAME_MEANS.items()),
     )
     # The spread is measured from the recording's mean; subtracting large sums of squares would lose small spreads.
-    level = F.expr("try_divide(sum(count_onset_strength * mean_onset_strength), sum(count_onset_strength)) AS level")
     squares = "squares_onset_strength + count_onset_strength * pow(mean_onset_strength - level, 2)"
     spreads = (
-        with_group_aggregates(blocks, blocks, "clip_id", "block", level)
+        with_group_aggregates(blocks, blocks, "clip_id", "block", mean("onset_strength", "level"))
         .groupBy("clip_id")
         .agg(F.expr(f"sqrt(try_divide(sum({squares}), sum(count_onset_strength))) AS onset_spread"))
     )

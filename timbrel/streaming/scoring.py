@@ -8,7 +8,10 @@ from timbrel.operators.pairs import vector_fault
 from timbrel.streaming.sinks import start
 
 PREDICTION_COLUMNS = ["row_id", "prediction", "predicted_genre", "confidence"]
-OUTPUT_SCHEMA = "row_id bigint, prediction double, predicted_genre string, confidence double, rejected array<double>, status string"
+OUTPUT_SCHEMA = (
+    "row_id bigint, prediction double, predicted_genre string, confidence double, rejected array<double>, status string"
+)
+IS_SCORED = "status = 'scored'"
 
 
 def start_scoring(
@@ -16,10 +19,14 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each vector's prediction to a table exactly once; invalid vectors go to partitions of their own."""
     checked = vectors.selectExpr("*", f"coalesce({vector_fault(network.width)}, 'scored') AS status").selectExpr(
-        "row_id", "status", "IF(status = 'scored', features, NULL) AS features", "IF(status = 'scored', NULL, features) AS rejected"
+        "row_id",
+        "status",
+        f"IF({IS_SCORED}, features, NULL) AS features",
+        f"IF({IS_SCORED}, NULL, features) AS rejected",
     )
-    rows = with_predicted_genre(network.transform(checked), label_names).select(*PREDICTION_COLUMNS, "rejected", "status")
-    return start(rows.writeStream.format("parquet").partitionBy("status").option("path", f"{output}/table"), output, every)
+    rows = with_predicted_genre(network.transform(checked), label_names)
+    writer = rows.select(*PREDICTION_COLUMNS, "rejected", "status").writeStream.format("parquet").partitionBy("status")
+    return start(writer.option("path", f"{output}/table"), output, every)
 
 
 def _output(spark: SparkSession, output: str) -> DataFrame:
@@ -28,9 +35,10 @@ def _output(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_predictions(spark: SparkSession, output: str) -> DataFrame:
     """What the stream has scored so far."""
-    return _output(spark, output).where("status = 'scored'").select(*PREDICTION_COLUMNS)
+    return _output(spark, output).where(IS_SCORED).select(*PREDICTION_COLUMNS)
 
 
 def rejected_vectors(spark: SparkSession, output: str) -> DataFrame:
     """What the stream has set aside so far, and why."""
-    return _output(spark, output).where("status != 'scored'").selectExpr("row_id", "rejected AS features", "status AS reason")
+    rejected = _output(spark, output).where(f"NOT {IS_SCORED}")
+    return rejected.selectExpr("row_id", "rejected AS features", "status AS reason")

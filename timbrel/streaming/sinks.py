@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from timbrel.runtime import SHUFFLE_PARTITIONS
 from timbrel.sources.keyed_table import KeyedTable
 
 
@@ -17,10 +18,23 @@ def result_table(spark: SparkSession, output: str, keys: list[str]) -> KeyedTabl
     return KeyedTable(spark, f"{output}/table", keys)
 
 
-def start_upserts(updates: DataFrame, output: str, keys: list[str], every: str | None = None) -> StreamingQuery:
-    """Keep a table of running results. Batches write whole values, not increments, so a replay counts nothing twice."""
+def start_upserts(
+    updates: DataFrame, output: str, keys: list[str], every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep a table of running results. Batches write whole values, not increments, so a replay counts nothing twice.
+
+    Every state partition costs a commit per batch and adaptive execution cannot merge them, so the default
+    is one per core. The first run fixes their number for the life of the checkpoint.
+    """
+    spark = updates.sparkSession
 
     def upsert(changed: DataFrame, _: int) -> None:
         result_table(changed.sparkSession, output, keys).upsert(changed)
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(upsert), output, every)
+    # A stream copies the session's settings when it starts.
+    shuffle_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
+    try:
+        return start(updates.writeStream.outputMode("update").foreachBatch(upsert), output, every)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions)

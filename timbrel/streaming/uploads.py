@@ -1,13 +1,11 @@
 """Keep the feature table current while audio files are added, replaced and removed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
 from timbrel.plans.extraction import FeatureStore
-from timbrel.runtime import run_together
+from timbrel.runtime import cached
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 from timbrel.sources.keyed_table import KeyedTable
 from timbrel.streaming.sinks import start
@@ -21,15 +19,14 @@ def rejected_uploads(spark: SparkSession, output: str) -> KeyedTable:
 def start_feature_updates(
     uploads: DataFrame, output: str, every: str | None = None, settings: AudioSettings = DEFAULT_AUDIO
 ) -> StreamingQuery:
-    """Merge each batch into the `FeatureStore` at ``output``. Only newer versions change it, so replays are harmless."""
+    """Merge each batch into the `FeatureStore` at ``output``. Only newer versions change it, so replays do no harm."""
 
     def merge(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        rejected = rejected_clips(inspect_clips(uploaded_clips(batch), settings)).select("upload_id", *REJECT_COLUMNS)
-        steps = [
-            partial(FeatureStore(spark, output, settings).merge_uploads, batch),
-            partial(rejected_uploads(spark, output).upsert, rejected.distinct()),
-        ]
-        run_together(spark, steps)
+        # Every use of a batch reads all its audio again, so the headers are read once and kept.
+        headers = inspect_clips(uploaded_clips(batch), settings)
+        with cached(headers.select("upload_id", "modification_time", *REJECT_COLUMNS)) as listing:
+            rejected_uploads(spark, output).upsert(rejected_clips(listing).distinct())
+            FeatureStore(spark, output, settings).merge_uploads(batch, listing)
 
     return start(uploads.writeStream.foreachBatch(merge), output, every)
