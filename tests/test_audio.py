@@ -26,9 +26,11 @@ from tests.helpers import (
 )
 from timbrel.operators.clips import inspect_clips, readable_clips, select_clips
 from timbrel.operators.descriptors import PITCH_COLUMNS, clip_onsets, describe_clips, frame_series
+from timbrel.operators.frames import pool_recordings
+from timbrel.operators.rhythm import estimate_tempo, find_onsets
 from timbrel.operators.waveforms import waveform_segments, with_sample_arrays
 from timbrel.queries import audio
-from timbrel.schema import DESCRIPTORS, MFCC_COLUMNS
+from timbrel.schema import DESCRIPTORS, FRAME_MEANS, MFCC_COLUMNS
 from timbrel.settings import DEFAULT_AUDIO
 
 STEREO = np.column_stack([music(1), music(2)])
@@ -146,6 +148,28 @@ def test_frame_series_matches_brute_force(spark, corpus):
     assert_rows_equal(audio.audio_frame_series(spark, data_dir), expected, tolerance=1e-7)
 
 
+def test_segments_match_brute_force(spark, corpus):
+    data_dir, clips = corpus
+    expected = []
+    for path, clip in clips.items():
+        segments = np.arange(clip["n_frames"]) * 512 // (3 * RATE)
+        for segment in set(segments.tolist()):
+            values = {name: np.array(series)[segments == segment] for name, series in clip["series"].items()}
+            means = {name: values[measure].mean() for name, measure in FRAME_MEANS.items()}
+            keys = {"clip_id": path, "segment": segment, "n_frames": len(values["rms"])}
+            expected.append({**keys, **means, "onset_spread": values["onset_strength"].std()})
+    assert_rows_equal(audio.audio_segment_features(spark, data_dir), expected)
+
+
+def test_stored_frames_give_the_same_descriptors_as_the_audio(spark):
+    clips = clips_of(spark, {f"a/{seed}.wav": wav(music(seed, 4)) for seed in range(3)})
+    frames = frame_series(clips, [*FRAME_MEANS.values(), "chroma", "mfcc"])
+    pooled = pool_recordings(frames).join(estimate_tempo(frames), "clip_id")
+    direct = describe_clips(clips).drop("onset_density")
+    assert_rows_equal(pooled.select(*direct.columns), direct)
+    assert_rows_equal(find_onsets(frames), clip_onsets(clips))
+
+
 def test_onsets_match_brute_force(spark, corpus):
     data_dir, clips = corpus
     expected = [

@@ -19,8 +19,7 @@ from timbrel.sources.corpus import load_corpus
 from timbrel.sources.feature_csv import read_feature_csv
 from timbrel.sources.storage import current
 from timbrel.sources.tables import load, table_path
-from timbrel.streaming.reports import ACCURACY_KEYS
-from timbrel.streaming.sinks import result_table
+from timbrel.streaming.reports import RUNNING_REPORTS
 
 SMALL_MODELS = {"forest_grid": [ForestSetting(16, 7)], "boosting_grid": [BoostingSetting(3)]}
 
@@ -50,7 +49,7 @@ def test_tree_job_publishes_models_reports_and_export(spark, small_data, tmp_pat
     assert accuracy >= 0.55
     assert set(detector.metric) == {"weighted_f1"}
     n_usable = published(spark, tmp_path, "features").count() - published(spark, tmp_path, "unusable").count()
-    exported = load_export(spark, f"{current(spark, str(tmp_path))}/export")
+    exported = load_export(spark, f"{tmp_path}/export")
     assert set(cells.input_rows) == {n_usable} == {exported.pairs.count()}
 
 
@@ -115,7 +114,7 @@ def test_profile_command_reads_a_folder_of_csv_files(spark, small_data, tmp_path
 def test_network_commands(spark, tiny_data, tmp_path):
     matrix, labels = table_path(tiny_data, "training_features"), ["--labels", table_path(tiny_data, "training_labels")]
     cli.main(["train-network", matrix, f"{tmp_path}/first", *labels, "--epochs", "2"])
-    weights = f"{current(spark, f'{tmp_path}/first')}/weights"
+    weights = f"{tmp_path}/first/weights"
     cli.main(["resume-network", matrix, weights, f"{tmp_path}/second", *labels, "--epochs", "1"])
     assert published(spark, tmp_path / "first", "history").count() == 4
     assert published(spark, tmp_path / "second" / "weights").count() == 10
@@ -123,6 +122,5 @@ def test_network_commands(spark, tiny_data, tmp_path):
 
 def test_stream_command(spark, tiny_data, tmp_path):
     cli.main(["stream-report", "daily-accuracy", table_path(tiny_data, "prediction_log"), str(tmp_path)])
-    assert_matches_sql(
-        result_table(spark, str(tmp_path), ACCURACY_KEYS).read(), streams_sql.STREAM_DAILY_ACCURACY, tiny_data
-    )
+    report = RUNNING_REPORTS["daily-accuracy"].read(spark, str(tmp_path))
+    assert_matches_sql(report, streams_sql.STREAM_DAILY_ACCURACY, tiny_data)

@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import assert_rows_equal, frame_of, read_rows, rows_of
 from timbrel.functions import dense
+from timbrel.models import network_training
 from timbrel.models.network import NetworkModel, evaluate
 from timbrel.models.network_training import FAN_IN, NetworkClassifier, Progress
 from timbrel.plans.neural import continue_training, fit_network, load_training_set
@@ -86,6 +87,18 @@ def test_history_is_what_the_model_scores_and_only_fit_rows_train_it(spark, pair
     np.testing.assert_array_equal(alone.weights, trained.weights)
 
 
+def test_losing_the_cached_shards_changes_nothing(spark, pairs, monkeypatch):
+    rows, settings = pairs.selectExpr("*", "'fit' AS split"), replace(SMALL, epochs=12)
+    undisturbed, run = NetworkClassifier(settings).fit(rows), network_training._run_and_average
+
+    def run_after_a_loss(job, shards, count):
+        shards.unpersist(blocking=True)
+        return run(job, shards, count)
+
+    monkeypatch.setattr(network_training, "_run_and_average", run_after_a_loss)
+    np.testing.assert_array_equal(NetworkClassifier(settings).fit(rows).weights, undisturbed.weights)
+
+
 def test_trained_network_is_accurate_on_test_rows(spark, small_data):
     rows = network.train_network(spark, small_data).toPandas()
     assert Counter(rows.split) == Counter(preparation.exact_holdout_split(spark, small_data).toPandas().split)

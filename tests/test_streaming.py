@@ -1,64 +1,58 @@
 """Streams that are stopped, restarted and made to replay a batch still count every row once."""
 
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
+import pytest
+
 from tests import brute_force
 from tests.helpers import add_file, assert_matches_sql, assert_rows_equal, read_rows
 from timbrel.models.network import NetworkModel
-from timbrel.operators.profile import profile_genres
 from timbrel.queries import streams, streams_sql
-from timbrel.sources.tables import load, load_stream
-from timbrel.streaming.frames import BLOCK_KEYS, block_summaries, pool_blocks
-from timbrel.streaming.reports import ACCURACY_KEYS, PROFILE_KEYS, UPLOAD_COUNT_KEYS, daily_accuracy, upload_counts
+from timbrel.sources.tables import load, read_stream, table_path
+from timbrel.streaming.reports import RUNNING_REPORTS
 from timbrel.streaming.scoring import rejected_vectors, start_scoring, stream_predictions
-from timbrel.streaming.sinks import result_table, start_upserts
 
 
-def run_with_restarts(spark, folder: Path, table: str, rows: list, start) -> str:
+def run_with_restarts(folder: Path, table: str, rows: list, start) -> str:
     """Deliver rows in three runs. The second loses its commit record, as in a crash, and is replayed by the third."""
     output = folder / "out"
     for run in range(3):
-        data_dir = add_file(folder, table, rows[::-1][run::3])
-        start(load_stream(spark, data_dir, table), str(output)).awaitTermination()
+        source = table_path(add_file(folder, table, rows[::-1][run::3]), table)
+        start(source, str(output)).awaitTermination()
         if run == 1:
             for name in ("1", ".1.crc"):
                 (output / "checkpoint" / "commits" / name).unlink()
     return str(output)
 
 
-def upserted_with_restarts(spark, folder, table, rows, operator, keys):
-    output = run_with_restarts(
-        spark, folder, table, rows, lambda stream, out: start_upserts(operator(stream), out, keys)
-    )
-    return result_table(spark, output, keys).read()
-
-
-def test_genre_profile(spark, odd_data, tmp_path):
-    rows = read_rows(odd_data, "clip_features")
-    result = upserted_with_restarts(spark, tmp_path, "clip_features", rows, profile_genres, PROFILE_KEYS)
-    assert_matches_sql(result, streams_sql.STREAM_GENRE_PROFILE, odd_data)
-
+def report_after_restarts(spark, folder, report, rows):
+    return report.read(spark, run_with_restarts(folder, report.table, rows, partial(report.start, spark)))
 
-def test_daily_accuracy(spark, odd_data, tmp_path):
-    rows = read_rows(odd_data, "prediction_log")
-    result = upserted_with_restarts(spark, tmp_path, "prediction_log", rows, daily_accuracy, ACCURACY_KEYS)
-    assert_matches_sql(result, streams_sql.STREAM_DAILY_ACCURACY, odd_data)
 
-
-def test_frame_pooling(spark, odd_data, tmp_path):
-    rows = read_rows(odd_data, "clip_frames")
-    blocks = upserted_with_restarts(spark, tmp_path, "clip_frames", rows, block_summaries, BLOCK_KEYS)
-    assert_matches_sql(pool_blocks(blocks), streams_sql.STREAM_POOL_FRAMES, odd_data)
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        pytest.param("genre-profile", streams_sql.STREAM_GENRE_PROFILE, id="profile"),
+        pytest.param("daily-accuracy", streams_sql.STREAM_DAILY_ACCURACY, id="accuracy"),
+        pytest.param("pooled-frames", streams_sql.STREAM_POOL_FRAMES, id="frames"),
+    ],
+)
+def test_running_report(spark, odd_data, tmp_path, name, sql):
+    report = RUNNING_REPORTS[name]
+    assert_matches_sql(report_after_restarts(spark, tmp_path, report, read_rows(odd_data, report.table)), sql, odd_data)
 
 
 def test_network_scoring(spark, odd_data, tmp_path):
     network = NetworkModel.from_table(load(spark, odd_data, "network_weights"))
     names = load(spark, odd_data, "label_names")
     rows = read_rows(odd_data, "training_features")
-    output = run_with_restarts(
-        spark, tmp_path, "training_features", rows, lambda stream, out: start_scoring(stream, network, names, out)
-    )
+
+    def start(source, output):
+        return start_scoring(read_stream(spark, source, "training_features"), network, names, output)
+
+    output = run_with_restarts(tmp_path, "training_features", rows, start)
     predictions, rejected = stream_predictions(spark, output), rejected_vectors(spark, output)
     assert_matches_sql(predictions, streams_sql.STREAM_NETWORK_SCORE, odd_data)
     assert dict(rejected.groupBy("reason").count().collect()) == {"bad_width": 5, "bad_value": 4}
@@ -85,6 +79,4 @@ def test_upload_counts(spark, small_data, tmp_path):
 
     assert_rows_equal(streams.stream_upload_counts(spark, small_data), expected)
     repeated = rows + rows[1:]
-    assert_rows_equal(
-        upserted_with_restarts(spark, tmp_path, "audio_uploads", repeated, upload_counts, UPLOAD_COUNT_KEYS), expected
-    )
+    assert_rows_equal(report_after_restarts(spark, tmp_path, RUNNING_REPORTS["upload-counts"], repeated), expected)

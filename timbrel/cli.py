@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timbrel.functions.dense import NetworkSettings
 from timbrel.models.network import NetworkModel
 from timbrel.operators.features import FEATURE_VIEW, run_sql
-from timbrel.operators.profile import preview, profile_genres
+from timbrel.operators.profile import preview
 from timbrel.plans.comparison import compare_from_audio
 from timbrel.plans.extraction import extract_corpus, refresh_features
 from timbrel.plans.neural import (
@@ -26,23 +26,13 @@ from timbrel.plans.training import analyse_feature_files
 from timbrel.schema import FEATURE_COLUMNS
 from timbrel.settings import TARGET_GENRE
 from timbrel.sources.corpus import Corpus, FolderCorpus, TableCorpus
-from timbrel.sources.feature_csv import parse_lines, read_lines
+from timbrel.sources.feature_csv import parse_lines, publish_feature_csv, read_lines
 from timbrel.sources.storage import current, publish_table
 from timbrel.sources.tables import read_stream, read_table
-from timbrel.streaming.frames import BLOCK_KEYS, block_summaries
-from timbrel.streaming.reports import ACCURACY_KEYS, PROFILE_KEYS, UPLOAD_COUNT_KEYS, daily_accuracy, upload_counts
+from timbrel.streaming.reports import RUNNING_REPORTS
 from timbrel.streaming.scoring import start_scoring
-from timbrel.streaming.sinks import start_upserts
 from timbrel.streaming.uploads import start_feature_updates
 
-# Running reports: the layout of their input, their operator and the keys of their result.
-STREAM_REPORTS = {
-    "genre-profile": ("clip_features", profile_genres, PROFILE_KEYS),
-    "daily-accuracy": ("prediction_log", daily_accuracy, ACCURACY_KEYS),
-    "upload-counts": ("audio_uploads", upload_counts, UPLOAD_COUNT_KEYS),
-    "frame-summaries": ("clip_frames", block_summaries, BLOCK_KEYS),
-}
-
 ARGUMENTS = {
     "corpus": {"help": "folder with one subfolder of WAV files per genre"},
     "csv": {"help": "feature CSV file, or a folder of them"},
@@ -53,7 +43,7 @@ ARGUMENTS = {
     "names": {"help": "Parquet table of class names"},
     "input": {"help": "folder to which Parquet files are added"},
     "output": {"help": "where to publish the results"},
-    "report": {"choices": sorted(STREAM_REPORTS)},
+    "report": {"choices": sorted(RUNNING_REPORTS)},
     "statement": {"help": f"a SELECT on the view {FEATURE_VIEW}"},
     "--table": {"action": "store_true", "help": "the input is a Parquet table with one row per file or line"},
     "--labels": {"help": "Parquet table of labels"},
@@ -89,8 +79,10 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge uploads into the feature table of an earlier extraction."""
-    return refresh_features(spark, read_table(spark, args.uploads, "audio_uploads"), args.output)
+    """Merge uploads into the feature table of an earlier extraction, and renew its CSV form."""
+    features = refresh_features(spark, read_table(spark, args.uploads, "audio_uploads"), args.output)
+    publish_feature_csv(features, f"{args.output}/features")
+    return features
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -147,10 +139,11 @@ def stream_features(spark: SparkSession, args: argparse.Namespace) -> None:
     start_feature_updates(read_stream(spark, args.input, "audio_uploads"), args.output, args.every).awaitTermination()
 
 
-def stream_report(spark: SparkSession, args: argparse.Namespace) -> None:
+def stream_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a report current from a stream."""
-    table, operator, keys = STREAM_REPORTS[args.report]
-    start_upserts(operator(read_stream(spark, args.input, table)), args.output, keys, args.every).awaitTermination()
+    report = RUNNING_REPORTS[args.report]
+    report.start(spark, args.input, args.output, args.every).awaitTermination()
+    return report.read(spark, args.output)
 
 
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -4,6 +4,17 @@ from timbrel.functions.expressions import bind
 from timbrel.settings import AudioSettings
 
 
+def _local_mean(radius: int) -> str:
+    """The mean of ``x`` over the frames present within ``radius`` of frame ``t``, which is element ``i`` of ``at``."""
+    offsets = range(-radius, radius + 1)
+    near = {offset: f"abs(get(at, i + {offset}) - t) <= {radius}" for offset in offsets}
+    total = " + ".join(f"IF({test}, x[i + {offset}], 0D)" for offset, test in near.items())
+    count = " + ".join(f"IF({test}, 1, 0)" for test in near.values())
+    has_no_gaps = f"get(at, i + {radius}) - get(at, i - {radius}) = {2 * radius}"
+    plain_total = " + ".join(f"x[i + {offset}]" for offset in offsets)
+    return f"IF({has_no_gaps}, ({plain_total}) / {len(offsets)}, ({total}) / ({count}))"
+
+
 def pick_onsets(places: str, values: str, lowest: str, highest: str, settings: AudioSettings) -> str:
     """The places in a block where sound events start.
 
@@ -12,14 +23,10 @@ def pick_onsets(places: str, values: str, lowest: str, highest: str, settings: A
     extremes of the whole recording. A candidate does not fall from the frame before it and stands out
     from its neighbourhood; it is an onset unless the frame before it is one.
     """
-    offsets = range(-settings.onset_radius, settings.onset_radius + 1)
-    near = {offset: f"abs(get(at, i + {offset}) - t) <= {settings.onset_radius}" for offset in offsets}
-    total = " + ".join(f"IF({test}, x[i + {offset}], 0D)" for offset, test in near.items())
-    count = " + ".join(f"IF({test}, 1, 0)" for test in near.values())
     candidates = f"""
         filter(at, (t, i) ->
             IF(get(at, i - 1) = t - 1, x[i] >= x[i - 1], true)
-            AND x[i] >= ({total}) / ({count}) + {settings.onset_margin}D)"""
+            AND x[i] >= {_local_mean(settings.onset_radius)} + {settings.onset_margin}D)"""
     onsets = f"""
         aggregate(
             {candidates},

@@ -12,8 +12,8 @@ def decode(content, data_offset: int, channels: int, bits: int, native_samples:
         levels = np.pad(raw.reshape(-1, 3), ((0, 0), (1, 0))).view("<i4").ravel() >> 8
     else:
         levels = raw.view(f"<i{bits // 8}")
-    mono = levels if channels == 1 else levels.reshape(-1, channels) @ np.ones(channels) / channels
-    return mono / 2.0 ** (bits - 1)
+    total = levels if channels == 1 else np.einsum("ij->i", levels.reshape(-1, channels), dtype=float)
+    return total / (channels * 2.0 ** (bits - 1))
 
 
 def resample(samples: np.ndarray, length: int) -> np.ndarray:

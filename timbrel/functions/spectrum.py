@@ -110,6 +110,7 @@ class Frames:
 
     @cached_property
     def zero_crossing_rate(self) -> np.ndarray:
+        """The share of sign changes in each frame; nothing changes beyond the ends of the clip."""
         crossings = np.flatnonzero(np.diff(self.samples < -SILENCE))
         length = self.settings.frame_length
         starts = np.arange(self.count) * self.settings.hop_length - length // 2
@@ -130,9 +131,10 @@ class Frames:
 
     @cached_property
     def log_mel(self) -> np.ndarray:
-        energy = np.vstack([self.filters.mel_energy(spectrum**2) for spectrum in self._spectra()])
-        levels = 10 * np.log10(np.maximum(energy, SILENCE))
-        return np.maximum(levels, levels.max() - self.settings.dynamic_range_db)
+        """Levels of the mel bands in decibels, floored relative to the loudest of the whole clip."""
+        energies = (self.filters.mel_energy(spectrum**2) for spectrum in self._spectra())
+        levels = np.vstack([10 * np.log10(np.maximum(energy, SILENCE)) for energy in energies])
+        return np.maximum(levels, levels.max() - self.settings.dynamic_range_db, out=levels)
 
     @cached_property
     def mfcc(self) -> np.ndarray:
@@ -140,7 +142,9 @@ class Frames:
 
     @cached_property
     def onset_strength(self) -> np.ndarray:
-        rises = np.maximum(0, np.diff(self.log_mel, axis=0)).mean(axis=1)
+        """The mean rise of the mel levels, delayed so that it lines up with the centred frames."""
+        changes = np.diff(self.log_mel, axis=0)
+        rises = np.maximum(0, changes, out=changes).mean(axis=1)
         delay = 1 + self.settings.frame_length // (2 * self.settings.hop_length)
         return np.concatenate([np.zeros(delay), rises])[: self.count]
 
@@ -168,6 +172,7 @@ class Frames:
 
     @cached_property
     def chroma(self) -> np.ndarray:
+        """Strengths of the twelve pitch classes, relative to the strongest of the frame."""
         weights = self.filters.pitch_classes(self.tuning)
         strengths = np.vstack([spectrum**2 @ weights for spectrum in self._spectra()])
         return ratio(strengths, strengths.max(axis=1, keepdims=True))

@@ -61,18 +61,15 @@ def tempo(settings: AudioSettings) -> Column:
     """Aggregate of blocks' ``mean_by_lag`` and ``n_frames``: the likeliest tempo under a log-normal prior."""
     by_lag = vector_to_array(Summarizer.mean(array_to_vector("mean_by_lag"), F.expr("double(n_frames)")))
     shortest_lag = int(settings.frames_per_minute / settings.fastest_bpm) + 1
-    bpm = f"{settings.frames_per_minute}D / lag"
-    choices = F.expr(
-        f"""transform(
-            sequence({shortest_lag}, {settings.tempo_window - 1}),
-            lag -> named_struct('bpm', {bpm}, 'penalty', pow(log2({bpm} / {settings.usual_bpm}D), 2) / 2))"""
-    )
+    bpm = settings.frames_per_minute / np.arange(shortest_lag, settings.tempo_window)
+    penalties = ", ".join(f"{penalty}D" for penalty in np.log2(bpm / settings.usual_bpm) ** 2 / 2)
     scores = F.zip_with(
-        F.slice(by_lag, shortest_lag + 1, settings.tempo_window),
-        choices,
-        lambda strength, choice: F.array(F.log1p(strength * PERIODICITY_GAIN) - choice["penalty"], choice["bpm"]),
+        F.slice(by_lag, shortest_lag + 1, len(bpm)),
+        F.expr(f"array({penalties})"),
+        lambda strength, penalty: F.log1p(strength * PERIODICITY_GAIN) - penalty,
     )
-    return F.array_max(scores)[1]
+    best = F.transform(F.array(scores), lambda known: F.array_position(known, F.array_max(known)))[0]
+    return settings.frames_per_minute / (best + (shortest_lag - 1))
 
 
 def tempo_variation(settings: AudioSettings) -> Column:

@@ -118,7 +118,7 @@ def publish_classifier(spark: SparkSession, classifier: PipelineModel, path: str
 
 def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
     """Load the classifier that was last published at a path, alone or as part of a training job's output."""
-    path = f"{current(spark, path)}/model"
+    path = current(spark, f"{path}/model")
     uids = DefaultParamsReader.loadMetadata(path, spark)["paramMap"]["stageUids"]
     loads = (partial(DefaultParamsReader.loadParamsInstance, at, spark) for at in _stage_paths(path, uids))
     return PipelineModel(run_together(spark, loads))

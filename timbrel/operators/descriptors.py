@@ -22,6 +22,7 @@ from timbrel.schema import DESCRIPTORS, FRAME_MEANS, FRAME_MEASURES, MFCC_COLUMN
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 
 PITCH_COLUMNS = [f"pitch{pitch_class}" for pitch_class in range(12)]
+VECTOR_MEASURES = ["chroma", "mfcc", "log_mel"]
 ENVELOPE_TYPE = "struct<places array<int>, values array<double>, lowest double, highest double>"
 
 
@@ -36,6 +37,9 @@ def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
     def series(measure: str) -> Callable:
         return lambda frames, start, count: getattr(frames, measure)[start : start + count]
 
+    def vectors(measure: str) -> Callable:
+        return lambda *block: list(series(measure)(*block))
+
     def total(measure: str) -> Callable:
         return lambda *block: series(measure)(*block).sum(axis=0)
 
@@ -50,8 +54,9 @@ def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
 
     return {
         **{measure: BlockColumn("array<double>", series(measure)) for measure in FRAME_MEASURES},
+        **{measure: BlockColumn("array<array<double>>", vectors(measure)) for measure in VECTOR_MEASURES},
         **{f"sum_{measure}": BlockColumn("double", total(measure)) for measure in FRAME_MEASURES},
-        **{f"sum_{measure}": BlockColumn("array<double>", total(measure)) for measure in ("log_mel", "mfcc", "chroma")},
+        **{f"sum_{measure}": BlockColumn("array<double>", total(measure)) for measure in VECTOR_MEASURES},
         "tuning": BlockColumn("double", lambda frames, start, count: frames.tuning),
         "mean_by_lag": BlockColumn("array<double>", tempogram(mean_by_lag, settings.tempo_window)),
         "cell_sums": BlockColumn("array<double>", tempogram(cell_sums, settings.variation_window)),
@@ -60,7 +65,11 @@ def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
 
 
 def measure_blocks(
-    clips: DataFrame, keys: Sequence[str], columns: Iterable[str], settings: AudioSettings = DEFAULT_AUDIO
+    clips: DataFrame,
+    keys: Sequence[str],
+    columns: Iterable[str],
+    settings: AudioSettings = DEFAULT_AUDIO,
+    skip_copies: bool = False,
 ) -> DataFrame:
     """One row per block of frames of inspected clips: ``keys``, ``block``, ``n_frames`` and ``columns``."""
     available = _block_columns(settings)
@@ -75,7 +84,7 @@ def measure_blocks(
             yield {"block": block, "n_frames": count, **values}
 
     ddl = ", ".join(["block bigint, n_frames bigint", *(f"{name} {column.ddl}" for name, column in wanted.items())])
-    return map_waveforms(clips, keys, blocks, ddl, settings)
+    return map_waveforms(clips, keys, blocks, ddl, settings, skip_copies)
 
 
 def _block_onsets(settings: AudioSettings) -> str:
@@ -116,7 +125,7 @@ def describe_clips(
     pooling = {name: _pooling(name, settings) for name in descriptors}
     columns = dict.fromkeys(column for column, _ in pooling.values())
     grouping = list(dict.fromkeys([*keys, "duration"]))
-    blocks = measure_blocks(clips, grouping, columns, settings)
+    blocks = measure_blocks(clips, grouping, columns, settings, copies)
     if "envelope" in columns:
         blocks = blocks.selectExpr("* EXCEPT (envelope)", f"size({_block_onsets(settings)}) AS n_onsets")
     if copies:
@@ -135,12 +144,17 @@ def mean_log_mel(clips: DataFrame, settings: AudioSettings = DEFAULT_AUDIO) -> D
     )
 
 
-def frame_series(clips: DataFrame, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:
-    """One row per analysis frame of each readable clip, without a shuffle."""
+def frame_series(
+    clips: DataFrame, measures: Sequence[str] = tuple(FRAME_MEASURES), settings: AudioSettings = DEFAULT_AUDIO
+) -> DataFrame:
+    """One row per analysis frame of each readable clip, without a shuffle.
+
+    With ``chroma`` and ``mfcc`` among the measures this is the frame table that `timbrel.operators.frames` pools.
+    """
     frame_no = f"block * {settings.block_frames} + place"
     return (
-        measure_blocks(clips, ["clip_id"], FRAME_MEASURES, settings)
-        .selectExpr("clip_id", "block", f"posexplode(arrays_zip({', '.join(FRAME_MEASURES)})) AS (place, frame)")
+        measure_blocks(clips, ["clip_id"], measures, settings)
+        .selectExpr("clip_id", "block", f"posexplode(arrays_zip({', '.join(measures)})) AS (place, frame)")
         .selectExpr("clip_id", f"{frame_no} AS frame_no", f"{frame_time(frame_no, settings)} AS time_s", "frame.*")
     )
 

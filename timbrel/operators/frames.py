@@ -48,12 +48,18 @@ def pool_recordings(frames: DataFrame) -> DataFrame:
     )
 
 
-def pool_segments(frames: DataFrame, seconds: int = 3, settings: AudioSettings = DEFAULT_AUDIO) -> DataFrame:
-    """One row of descriptors per recording and stretch of ``seconds``."""
+def pool_segments(
+    frames: DataFrame, seconds: int = 3, settings: AudioSettings = DEFAULT_AUDIO, copies: bool = True
+) -> DataFrame:
+    """One row of descriptors per recording and stretch of ``seconds``.
+
+    Frames that come straight from audio have no ``copies``; saying so saves shuffling them.
+    """
     hop, span = settings.hop_length, seconds * settings.sample_rate
     # Dividing before multiplying keeps huge frame numbers from overflowing.
     segment = F.expr(f"frame_no DIV {span} * {hop} + floor(frame_no % {span} * {hop} / {span})")
-    return _distinct_frames(frames).groupBy("clip_id", segment.alias("segment")).agg(*_pooled_measures())
+    distinct = _distinct_frames(frames) if copies else finite_measures(frames)
+    return distinct.groupBy("clip_id", segment.alias("segment")).agg(*_pooled_measures())
 
 
 def frame_quantiles(frames: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:

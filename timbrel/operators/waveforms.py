@@ -25,10 +25,12 @@ def map_waveforms(
     rows_of: Callable[[np.ndarray], Iterator[dict]],
     ddl: str,
     settings: AudioSettings,
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Decode inspected clips one at a time and emit the rows that ``rows_of`` makes of each, with ``keys``.
 
     An unreadable clip passes as one silent sample, so a job can record it without a second scan.
+    With ``skip_copies``, a task passes over the keys it has met before.
     """
     keys, added = list(keys), arrow_schema(ddl)
 
@@ -38,14 +40,18 @@ def map_waveforms(
         samples = decode(content.as_buffer(), **layout)
         return samples if native_rate == settings.sample_rate else resample(samples, n_samples)
 
+    def results(batch: pa.RecordBatch, seen: set) -> Iterator[tuple[int, dict]]:
+        names = zip(*batch.select(keys).to_pydict().values())
+        for index, (name, layout) in enumerate(zip(names, batch.select(FORMAT_COLUMNS).to_pylist())):
+            if name not in seen:
+                yield from ((index, row) for row in rows_of(waveform(batch["content"][index], **layout)))
+            if skip_copies:
+                seen.add(name)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            results = (
-                (index, row)
-                for index, layout in enumerate(batch.select(FORMAT_COLUMNS).to_pylist())
-                for row in rows_of(waveform(batch["content"][index], **layout))
-            )
-            for group in batched(results, ROWS_PER_BATCH):
+            for group in batched(results(batch, seen), ROWS_PER_BATCH):
                 indices, rows = zip(*group)
                 columns = batch.select(keys).take(list(indices)).columns
                 columns += pa.RecordBatch.from_pylist(list(rows), added).columns

@@ -42,7 +42,7 @@ def _held_out_scores(spark: SparkSession, folder: str, tasks: dict[str, str]) ->
     predictions = reduce(
         DataFrame.unionByName,
         (
-            spark.read.parquet(f"{current(spark, f'{folder}/{model}')}/predictions").selectExpr(
+            spark.read.parquet(current(spark, f"{folder}/{model}/predictions")).selectExpr(
                 f"'{model}' AS model", "split", "double(label) AS label", "prediction"
             )
             for model in tasks

@@ -11,6 +11,7 @@ from timbrel.operators.clips import (
     summarize_corpus,
 )
 from timbrel.operators.descriptors import PITCH_COLUMNS, clip_onsets, describe_clips, frame_series, mean_log_mel
+from timbrel.operators.frames import pool_segments
 from timbrel.operators.profile import profile_genres
 from timbrel.operators.waveforms import waveform_levels, waveform_segments
 from timbrel.plans.extraction import FeatureStore, extract_corpus, refresh_features
@@ -105,6 +106,11 @@ def audio_frame_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_series(_readable(spark, data_dir))
 
 
+def audio_segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptors of every three seconds of each clip, to see how a piece changes over time."""
+    return pool_segments(frame_series(_readable(spark, data_dir)), copies=False)
+
+
 def audio_beat_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong a clip's beats are: the mean of its onset envelope."""
     return describe_clips(_readable(spark, data_dir), ["beat_strength"])

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.models.network import NetworkModel
-from timbrel.operators.profile import profile_genres
 from timbrel.plans.extraction import FeatureStore
 from timbrel.sources.storage import scratch_folder
-from timbrel.sources.tables import load, load_stream
-from timbrel.streaming.frames import BLOCK_KEYS, block_summaries, pool_blocks
-from timbrel.streaming.reports import ACCURACY_KEYS, PROFILE_KEYS, UPLOAD_COUNT_KEYS, daily_accuracy, upload_counts
+from timbrel.sources.tables import load, load_stream, table_path
+from timbrel.streaming.reports import RUNNING_REPORTS
 from timbrel.streaming.scoring import start_scoring, stream_predictions
-from timbrel.streaming.sinks import result_table, start_upserts
 from timbrel.streaming.uploads import start_feature_updates
 
 
-def _final_result(updates: DataFrame, keys: list[str]) -> DataFrame:
-    output = scratch_folder(updates.sparkSession, "stream")
-    start_upserts(updates, output, keys).awaitTermination()
-    return result_table(updates.sparkSession, output, keys).read()
+def _final_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    report, output = RUNNING_REPORTS[name], scratch_folder(spark, "stream")
+    report.start(spark, table_path(data_dir, report.table), output).awaitTermination()
+    return report.read(spark, output)
 
 
 def stream_extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +26,17 @@ def stream_extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable, rejected and removed uploads by day and genre."""
-    return _final_result(upload_counts(load_stream(spark, data_dir, "audio_uploads")), UPLOAD_COUNT_KEYS)
+    return _final_report(spark, data_dir, "upload-counts")
 
 
 def stream_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre profile, kept current as feature rows arrive."""
-    return _final_result(profile_genres(load_stream(spark, data_dir, "clip_features")), PROFILE_KEYS)
+    return _final_report(spark, data_dir, "genre-profile")
 
 
 def stream_pool_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's descriptors, kept current as its frames arrive."""
-    return pool_blocks(_final_result(block_summaries(load_stream(spark, data_dir, "clip_frames")), BLOCK_KEYS))
+    return _final_report(spark, data_dir, "pooled-frames")
 
 
 def stream_network_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +49,4 @@ def stream_network_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy day by day, kept current as predictions are logged."""
-    return _final_result(daily_accuracy(load_stream(spark, data_dir, "prediction_log")), ACCURACY_KEYS)
+    return _final_report(spark, data_dir, "daily-accuracy")

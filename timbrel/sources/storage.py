@@ -114,7 +114,13 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 def current(spark: SparkSession, path: str) -> str:
-    """The folder with an output's newest complete version, or the path itself if it has no versions."""
+    """The folder with an output's newest complete version, or the path itself if it has no versions.
+
+    A part of a job's output can be named without its version: ``out/export`` finds ``out/v000002/export``.
+    """
+    parent, name = posixpath.split(path)
+    if parent and name and not exists(spark, path):
+        path = posixpath.join(current(spark, parent), name)
     return next(published_versions(spark, path), path)
 
 

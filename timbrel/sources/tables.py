@@ -12,9 +12,9 @@ from timbrel.sources.storage import is_file
 AUDIO_TABLES = ("audio_files", "audio_uploads")
 
 # A row of audio is megabytes wide and costs far more to analyse than to read, so audio scans
-# take few rows per batch and split even small files over all cores.
+# take one row at a time and split even small files over all cores.
 AUDIO_SCAN_SETTINGS = {
-    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
     "spark.sql.files.openCostInBytes": "65536",
 }
 

@@ -1,21 +1,51 @@
-"""Running reports on arriving feature rows, predictions and uploads.
+"""Running reports on arriving feature rows, predictions, uploads and frames.
 
-Rows count however late they come, so there is no watermark; the state has one entry per report row.
+Rows count however late they come, so there are no watermarks.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from timbrel.functions.expressions import utc_date
 from timbrel.operators.clips import inspect_clips, uploaded_clips
 from timbrel.operators.metrics import IS_JUDGED
+from timbrel.operators.profile import profile_genres
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
+from timbrel.sources.tables import read_stream
+from timbrel.streaming.frames import BLOCK_KEYS, block_summaries, pool_blocks
+from timbrel.streaming.sinks import result_table, start_upserts
 
-PROFILE_KEYS = ["genre"]
 ACCURACY_KEYS = ["model", "task", "day"]
 UPLOAD_COUNT_KEYS = ["day", "genre"]
 
 
+@dataclass(frozen=True)
+class RunningReport:
+    """A report that a stream keeps current.
+
+    ``update`` turns a stream laid out like ``table`` into running results, which are stored by ``keys``.
+    ``present``, if given, turns the stored rows into the report.
+    """
+
+    table: str
+    update: Callable[[DataFrame], DataFrame]
+    keys: list[str]
+    present: Callable[[DataFrame], DataFrame] | None = None
+
+    def start(self, spark: SparkSession, source: str, output: str, every: str | None = None) -> StreamingQuery:
+        """Follow the Parquet files at ``source``, from where the last run with this output stopped."""
+        return start_upserts(self.update(read_stream(spark, source, self.table)), output, self.keys, every)
+
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """The report as of the last finished batch."""
+        stored = result_table(spark, output, self.keys).read()
+        return self.present(stored) if self.present else stored
+
+
 def daily_accuracy(predictions: DataFrame) -> DataFrame:
     """Each model's logged, judged and correct predictions per UTC day."""
     judged, correct = f"count_if({IS_JUDGED})", f"count_if({IS_JUDGED} AND label = prediction)"
@@ -49,3 +79,11 @@ def upload_counts(uploads: DataFrame, settings: AudioSettings = DEFAULT_AUDIO) -
             F.expr(f"coalesce(sum(n_samples), 0) / {settings.sample_rate} AS total_seconds"),
         )
     )
+
+
+RUNNING_REPORTS = {
+    "genre-profile": RunningReport("clip_features", profile_genres, ["genre"]),
+    "daily-accuracy": RunningReport("prediction_log", daily_accuracy, ACCURACY_KEYS),
+    "upload-counts": RunningReport("audio_uploads", upload_counts, UPLOAD_COUNT_KEYS),
+    "pooled-frames": RunningReport("clip_frames", block_summaries, BLOCK_KEYS, pool_blocks),
+}
