@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.models.classifier import Vote, fit_classifier, members_of
 from timbrel.models.ensembles import GroveClassifier, count_split_trees
-from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, leaves_cores_idle, mean_score
+from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, is_light, mean_score
 from timbrel.runtime import run_together, small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
 from timbrel.settings import FOLDS, SEED
@@ -71,7 +71,7 @@ def _fit_groves(
     rows: DataFrame, classes: Sequence[str], shape: ForestSetting, sizes: list[int], seed: int
 ) -> PipelineModel:
     seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
-    histogram_mb = SMALL_HISTOGRAM_MB if leaves_cores_idle(rows) else LARGE_HISTOGRAM_MB
+    histogram_mb = SMALL_HISTOGRAM_MB if is_light(rows) else LARGE_HISTOGRAM_MB
     estimators = [
         GroveClassifier(
             numTrees=size,

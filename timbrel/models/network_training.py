@@ -39,7 +39,8 @@ from timbrel.sources.storage import current, is_published, publish_table
 DEFAULT_NETWORK = NetworkSettings()
 TRACKED_SPLITS = ("fit", "validation")
 
-MIN_SHARD_ROWS = 512
+# Shards grow in number and in size alike, which balances training against averaging: n rows give sqrt(n / 128).
+SHARD_BALANCE = 128
 MAX_SHARD_ROWS = 250_000
 # Shards with few batches run several epochs between averagings, or scheduling would outweigh training.
 MIN_LOCAL_STEPS = 256
@@ -144,6 +145,7 @@ def _mean_of_shards(reports: pa.Table) -> pa.Table:
 
 def _run_and_average(job: ShardJob, rows: DataFrame, shards: int) -> Averages:
     """Run a job on all shards and average their reports in a tree of bounded fan-in."""
+    # A broadcast on its own would pickle the job's class by name, which executors cannot import.
     shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(job))
     try:
         reports = rows.mapInArrow(lambda batches: cloudpickle.loads(shared.value).run(list(batches)), REPORT_SCHEMA)
@@ -193,7 +195,7 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
         start = self.start or NetworkModel(sizes, initial_weights(tensor_shapes(sizes), self.settings.seed))
         if start.width != width or start.n_classes < n_classes:
             raise ValueError(f"A network of sizes {start.sizes} cannot learn {n_classes} classes from {width} inputs")
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_fit / MIN_SHARD_ROWS))
+        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(math.sqrt(n_fit / SHARD_BALANCE)))
         shards = self.shards or max(1, busy_cores, math.ceil(n_fit / MAX_SHARD_ROWS))
         return Progress(list(start.sizes), shards, 0, fresh_state(start.weights))
 
@@ -209,8 +211,10 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
         return self.settings.patience is not None and epoch - progress.best_epoch >= self.settings.patience
 
     def _local_epochs(self, n_fit: int, shards: int) -> int:
+        """How many epochs the shards train between averagings."""
         steps = max(1, math.ceil(n_fit / shards / self.settings.batch_size))
-        return 1 if self.checkpoint else min(MAX_LOCAL_EPOCHS, math.ceil(MIN_LOCAL_STEPS / steps))
+        longest = 1 if self.checkpoint else min(MAX_LOCAL_EPOCHS, self.settings.patience or MAX_LOCAL_EPOCHS)
+        return min(longest, math.ceil(MIN_LOCAL_STEPS / steps))
 
     def _train(self, shards: DataFrame, progress: Progress, local_epochs: int) -> None:
         unscored = {progress.epoch: weights_of(progress.state)}
@@ -221,6 +225,7 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
             stalled = any(self._record(progress, epoch, weights, reports) for epoch, weights in unscored.items())
             if stalled or not epochs:
                 return
+            # The last epoch is reported as a whole state. Without rows to fit nothing is, and the state stays.
             progress.epoch = epochs[-1]
             _, progress.state = reports.get((progress.epoch, "state"), (0, progress.state))
             unscored = {epoch: reports.get((epoch, "weights"), (0, weights_of(progress.state)))[1] for epoch in epochs}

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from timbrel.runtime import CONCURRENT_JOBS
 
+LIGHT_ROWS_PER_CORE = 100_000
+
 
 @dataclass(frozen=True)
 class Tuned[Setting]:
@@ -19,14 +21,14 @@ class Tuned[Setting]:
     validation: DataFrame
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether a single fit on these cached rows has at most one task per core."""
-    return rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+def is_light(rows: DataFrame) -> bool:
+    """Whether these cached rows are so few for the cluster that one fit leaves cores and memory unused."""
+    return rows.count() <= LIGHT_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def concurrent_fits(rows: DataFrame) -> int:
-    """How many models to fit at once: many while the rows leave cores idle, few once they fill memory."""
-    return CONCURRENT_JOBS if leaves_cores_idle(rows) else 2
+    """How many models to fit at once. Each keeps its own binned copy of the rows, so large tables allow few."""
+    return CONCURRENT_JOBS if is_light(rows) else 2
 
 
 def mean_score(scores: Iterable[float | None]) -> float | None:

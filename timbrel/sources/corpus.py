@@ -10,6 +10,7 @@ from itertools import batched
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timbrel.operators.clips import select_clips
 from timbrel.operators.joins import keep_listed
@@ -21,6 +22,8 @@ LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
 FILES_PER_LISTING_BATCH = 10_000
 FILES_PER_AUDIO_BATCH = 8
 AUDIO_BYTES_PER_TASK = 2**30
+# When the wanted clips lie in at most this many files, the scan is told their names and skips all others.
+NAMED_SOURCES = 1000
 
 
 class TableCorpus:
@@ -31,9 +34,14 @@ class TableCorpus:
         self.listing = self._clips.drop("content")
 
     def load(self, part: str = "true", wanted: DataFrame | None = None) -> DataFrame:
-        """Clips with their ``content``: those whose ``source`` file meets a condition and, if given, are wanted."""
-        clips = on_all_cores(self._clips.where(part))
-        return clips if wanted is None else keep_listed(clips, wanted, "clip_id")
+        """The listed clips that meet a condition and, if given, are among the ``wanted``, with their ``content``."""
+        clips = self._clips.where(part)
+        if wanted is None:
+            return on_all_cores(clips)
+        sources = [row.source for row in wanted.select("source").distinct().take(NAMED_SOURCES + 1)]
+        if len(sources) <= NAMED_SOURCES:
+            clips = clips.where(F.col("source").isin(sources))
+        return keep_listed(on_all_cores(clips), wanted, "clip_id")
 
 
 def load_corpus(spark: SparkSession, data_dir: str) -> TableCorpus:
@@ -83,7 +91,7 @@ class FolderCorpus:
         self.listing = materialize(clips, "listing").selectExpr("*", "clip_id AS source")
 
     def load(self, part: str = "true", wanted: DataFrame | None = None) -> DataFrame:
-        """Clips with their ``content``: those whose ``source`` file meets a condition and, if given, are wanted.
+        """The listed clips that meet a condition and, if given, are among the ``wanted``, with their ``content``.
 
         A file that has gone since the listing has null content.
         """

@@ -28,17 +28,20 @@ class RunningReport:
     """A report that a stream keeps current.
 
     ``update`` turns a stream laid out like ``table`` into running results, which are stored by ``keys``.
-    ``present``, if given, turns the stored rows into the report.
+    ``present``, if given, turns the stored rows into the report. A report that has to recognise
+    repeated rows has a ``growing_state``.
     """
 
     table: str
     update: Callable[[DataFrame], DataFrame]
     keys: list[str]
     present: Callable[[DataFrame], DataFrame] | None = None
+    growing_state: bool = False
 
     def start(self, spark: SparkSession, source: str, output: str, every: str | None = None) -> StreamingQuery:
         """Follow the Parquet files at ``source``, from where the last run with this output stopped."""
-        return start_upserts(self.update(read_stream(spark, source, self.table)), output, self.keys, every)
+        updates = self.update(read_stream(spark, source, self.table))
+        return start_upserts(updates, output, self.keys, every, self.growing_state)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The report as of the last finished batch."""
@@ -84,6 +87,6 @@ def upload_counts(uploads: DataFrame, settings: AudioSettings = DEFAULT_AUDIO) -
 RUNNING_REPORTS = {
     "genre-profile": RunningReport("clip_features", profile_genres, ["genre"]),
     "daily-accuracy": RunningReport("prediction_log", daily_accuracy, ACCURACY_KEYS),
-    "upload-counts": RunningReport("audio_uploads", upload_counts, UPLOAD_COUNT_KEYS),
-    "pooled-frames": RunningReport("clip_frames", block_summaries, BLOCK_KEYS, pool_blocks),
+    "upload-counts": RunningReport("audio_uploads", upload_counts, UPLOAD_COUNT_KEYS, growing_state=True),
+    "pooled-frames": RunningReport("clip_frames", block_summaries, BLOCK_KEYS, pool_blocks, growing_state=True),
 }

@@ -1,11 +1,21 @@
 """How streams are started and where their results go. An output folder holds a stream's checkpoint and tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from timbrel.runtime import SHUFFLE_PARTITIONS
 from timbrel.sources.keyed_table import KeyedTable
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
     """Start a stream from its checkpoint. It works off what has arrived and stops, or polls ``every`` interval."""
@@ -18,23 +28,36 @@ def result_table(spark: SparkSession, output: str, keys: list[str]) -> KeyedTabl
     return KeyedTable(spark, f"{output}/table", keys)
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings for a moment. A stream keeps those that it finds when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def start_upserts(
-    updates: DataFrame, output: str, keys: list[str], every: str | None = None, state_partitions: int | None = None
+    updates: DataFrame, output: str, keys: list[str], every: str | None = None, growing_state: bool = False
 ) -> StreamingQuery:
     """Keep a table of running results. Batches write whole values, not increments, so a replay counts nothing twice.
 
-    Every state partition costs a commit per batch and adaptive execution cannot merge them, so the default
-    is one per core. The first run fixes their number for the life of the checkpoint.
+    Unless the session says otherwise, there is one state partition per core, since each costs a commit per
+    batch, and a ``growing_state`` is kept on disk. The first run fixes both for the life of the checkpoint.
     """
     spark = updates.sparkSession
+    defaults = {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism, **(STATE_ON_DISK if growing_state else {})}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
     def upsert(changed: DataFrame, _: int) -> None:
         result_table(changed.sparkSession, output, keys).upsert(changed)
 
-    # A stream copies the session's settings when it starts.
-    shuffle_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
-    try:
+    with _session_settings(spark, unset):
         return start(updates.writeStream.outputMode("update").foreachBatch(upsert), output, every)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions)
