@@ -9,6 +9,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timbrel.functions.arrays import as_lists, as_matrix
 from timbrel.functions.dense import NORM_EPSILON, predict, tensor_shapes, tensors
 from timbrel.functions.expressions import index_of_max
 from timbrel.operators.joins import broadcast_if_small
@@ -22,11 +23,6 @@ MAX_PARAMETERS = 2_000_000
 ROWS_PER_PRODUCT = 512
 
 
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(-1, width)
-
-
 def probabilities(named: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """`predict` in slices that fit the processor's cache."""
     slices = np.split(inputs, range(ROWS_PER_PRODUCT, len(inputs), ROWS_PER_PRODUCT))
@@ -78,13 +74,11 @@ class NetworkModel(Model):
         return small_table(spark, rows, TABLE_SCHEMAS["network_weights"]).coalesce(1)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        named, width, n_classes = self.tensors, self.width, self.n_classes
+        named, width = self.tensors, self.width
 
         @F.arrow_udf("array<double>")
         def class_probabilities(vectors: pa.Array) -> pa.Array:
-            offsets = np.r_[0, np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False))] * n_classes
-            values = probabilities(named, as_matrix(vectors, width)).ravel()
-            return pa.ListArray.from_arrays(offsets, values, mask=vectors.is_null())
+            return as_lists(probabilities(named, as_matrix(vectors, width)), like=vectors)
 
         return dataset.withColumn("probability", class_probabilities("features")).selectExpr(
             "*", f"{index_of_max('probability')} AS prediction", "array_max(probability) AS confidence"

@@ -21,6 +21,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timbrel.functions.arrays import as_matrix
 from timbrel.functions.dense import (
     NetworkSettings,
     fresh_state,
@@ -30,7 +31,7 @@ from timbrel.functions.dense import (
     train_epoch,
     weights_of,
 )
-from timbrel.models.network import NetworkModel, as_matrix, probabilities
+from timbrel.models.network import NetworkModel, probabilities
 from timbrel.operators.metrics import PROBABILITY_FLOOR
 from timbrel.runtime import cached, small_table
 from timbrel.schema import INPUT_WIDTH
