@@ -90,6 +90,21 @@ def test_folder_corpus_finds_every_clip(spark, tmp_path):
     assert FeatureStore(spark, output).sync_corpus(FolderCorpus(spark, str(root))) == 1
 
 
+def test_a_file_that_cannot_be_opened_is_quarantined_and_tried_again(spark, tmp_path):
+    file = tmp_path / "corpus" / "rock" / "a.wav"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(wav(music(1)))
+    corpus, store = FolderCorpus(spark, str(tmp_path / "corpus")), FeatureStore(spark, str(tmp_path / "out"))
+
+    file.unlink()
+    store.sync_corpus(corpus)
+    assert [row.error for row in store.quarantine().collect()] == ["no_content"]
+
+    file.write_bytes(wav(music(1)))
+    assert store.sync_corpus(corpus) == 1
+    assert (store.features().count(), store.quarantine().count()) == (1, 0)
+
+
 def test_a_stopped_extraction_resumes_without_redoing_clips(spark, tmp_path, monkeypatch):
     files = {f"rock/{number}.wav": wav(music(number)) for number in range(24)}
     corpus, store = corpus_of(spark, tmp_path, files), FeatureStore(spark, str(tmp_path / "out"))

@@ -171,6 +171,7 @@ COMMANDS: dict[Callable, str] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of `COMMANDS`, described by its function's docstring."""
     parser = argparse.ArgumentParser(prog="timbrel", description="Audio descriptors and genre classification on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in COMMANDS.items():
@@ -182,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command in the current or a new Spark session, and show the first rows of its result."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("timbrel").setLevel(logging.INFO)

@@ -48,6 +48,7 @@ def tensor_shapes(sizes: Sequence[int]) -> Shapes:
 
 
 def tensors(weights: np.ndarray, shapes: Shapes) -> Tensors:
+    """Views of a flat vector by tensor name; writing to them changes the vector."""
     parts = np.split(weights, list(accumulate(map(math.prod, shapes.values()))))
     return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
 
@@ -115,6 +116,7 @@ def fresh_state(weights: np.ndarray) -> np.ndarray:
 
 
 def weights_of(state: np.ndarray) -> np.ndarray:
+    """The weights within a training state."""
     return state[: len(state) // 3]
 
 

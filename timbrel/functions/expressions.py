@@ -14,6 +14,7 @@ def is_finite(value: str) -> str:
 
 
 def all_finite(values: Iterable[str]) -> str:
+    """True if no value is null, NaN or infinite."""
     return " AND ".join(map(is_finite, values))
 
 
@@ -29,6 +30,7 @@ def is_finite_array(values: str) -> str:
 
 
 def array_sum(values: str) -> str:
+    """The elements of an array, added from left to right."""
     return f"aggregate({values}, 0D, (total, item) -> total + item)"
 
 

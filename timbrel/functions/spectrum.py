@@ -59,6 +59,7 @@ class Filters:
         return groups
 
     def mel_energy(self, power: np.ndarray) -> np.ndarray:
+        """The energy in each mel band, one row per power spectrum."""
         return np.hstack([power[:, bins] @ weights for bins, weights in self._mel_groups])
 
     @cached_property
@@ -106,6 +107,7 @@ class Frames:
 
     @cached_property
     def rms(self) -> np.ndarray:
+        """Root-mean-square amplitude, without a window."""
         return np.sqrt(np.vecdot(self._windows, self._windows) / self.settings.frame_length)
 
     @cached_property
@@ -123,10 +125,12 @@ class Frames:
 
     @cached_property
     def spectral_centroid(self) -> np.ndarray:
+        """The magnitude-weighted mean frequency in Hz; 0 for a silent frame."""
         return self._frequency_moments[:, 1]
 
     @cached_property
     def bandwidth(self) -> np.ndarray:
+        """The magnitude-weighted standard deviation of frequency in Hz; 0 for a silent frame."""
         return np.sqrt(np.maximum(0, self._frequency_moments[:, 2] - self.spectral_centroid**2))
 
     @cached_property
@@ -138,6 +142,7 @@ class Frames:
 
     @cached_property
     def mfcc(self) -> np.ndarray:
+        """Cepstral coefficients: the cosine transform of the mel levels."""
         return self.log_mel @ self.filters.cosines
 
     @cached_property

@@ -10,6 +10,9 @@ FORMAT_BODY = 16
 INTEGER_PCM = 1
 SAMPLE_BITS = (8, 16, 24, 32)
 
+# The error of a file that was removed or could not be opened.
+NO_CONTENT = "no_content"
+
 
 def _unsigned(data: str, offset: str | int, width: int) -> str:
     """The little-endian integer at a byte offset."""
@@ -64,7 +67,7 @@ def read_format(chunks: str) -> str:
     samples = f"{data_bytes} DIV greatest({channels} * {bits} DIV 8, 1)"
     error = f"""
         CASE
-            WHEN {chunks}.n_bytes IS NULL THEN 'no_content'
+            WHEN {chunks}.n_bytes IS NULL THEN '{NO_CONTENT}'
             WHEN {chunks}.n_bytes = 0 THEN 'empty_file'
             WHEN NOT {chunks}.is_wave THEN 'not_riff_wave'
             WHEN length({head}) < {CHUNK_HEADER + FORMAT_BODY} THEN 'incomplete_header'

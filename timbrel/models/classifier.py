@@ -85,10 +85,12 @@ def fit_classifier(
 
 
 def scaler_of(classifier: PipelineModel) -> StandardScalerModel:
+    """The scaling that a classifier learned from its fitting rows."""
     return next(stage for stage in classifier.stages if isinstance(stage, StandardScalerModel))
 
 
 def members_of(classifier: PipelineModel) -> list[ClassificationModel]:
+    """The MLlib models that vote in a classifier."""
     return [stage for stage in classifier.stages if isinstance(stage, ClassificationModel)]
 
 

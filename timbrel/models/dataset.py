@@ -29,14 +29,17 @@ class Dataset:
 
     @cached_property
     def dictionary(self) -> DataFrame:
+        """Each genre's class index and row count."""
         return label_dictionary(self.features)
 
     @cached_property
     def classes(self) -> list[str]:
+        """All genres in index order."""
         return class_names(self.dictionary)
 
     @property
     def main_genres(self) -> list[str]:
+        """The commonest genres in index order."""
         return class_names(self.dictionary.where(f"label < {MAIN_GENRES}"))
 
     @cached_property

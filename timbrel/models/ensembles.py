@@ -13,12 +13,16 @@ from pyspark.ml.classification import (
 
 
 class GroveModel(RandomForestClassificationModel):
+    """Some of the trees of a random forest."""
+
     @property
     def trees(self) -> list:
         return super().trees
 
 
 class GroveClassifier(RandomForestClassifier):
+    """Fits a `GroveModel`."""
+
     def _create_model(self, java_model) -> GroveModel:
         return GroveModel(java_model)
 
@@ -29,11 +33,15 @@ def count_split_trees(grove: RandomForestClassificationModel) -> int:
 
 
 class BoostedModel(GBTClassificationModel):
+    """Gradient-boosted trees for two classes."""
+
     @property
     def trees(self) -> list:
         return super().trees
 
 
 class BoostedClassifier(GBTClassifier):
+    """Fits a `BoostedModel`."""
+
     def _create_model(self, java_model) -> BoostedModel:
         return BoostedModel(java_model)

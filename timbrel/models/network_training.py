@@ -84,11 +84,13 @@ class Progress:
     history: list[Score] = field(default_factory=list)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Publish this progress as a table of one row."""
         row = [value.tobytes() if isinstance(value, np.ndarray) else value for value in vars(self).values()]
         publish_table(small_table(spark, [row], PROGRESS_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Progress":
+        """The progress that was last saved in full."""
         *values, history = spark.read.schema(PROGRESS_SCHEMA).parquet(current(spark, path)).first()
         values = [np.frombuffer(value) if isinstance(value, bytes | bytearray) else value for value in values]
         return cls(*values, [Score(*score) for score in history])

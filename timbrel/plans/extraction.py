@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timbrel.functions.wav import NO_CONTENT
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
 from timbrel.operators.descriptors import describe_clips
 from timbrel.operators.joins import keep_listed
@@ -41,6 +42,7 @@ class FeatureStore:
         self.table = KeyedTable(spark, f"{output}/store", ["clip_id"])
 
     def versions(self) -> DataFrame:
+        """One row per clip that has ever been seen; none before the first extraction."""
         return self.table.read() if self.table.exists() else small_table(self.spark, [], STORE_SCHEMA)
 
     def features(self) -> DataFrame:
@@ -52,10 +54,11 @@ class FeatureStore:
         return rejected_clips(self.versions()).select(*REJECT_COLUMNS, "upload_id")
 
     def publish_quarantine(self) -> DataFrame:
+        """Write the quarantine to ``<output>/quarantine``."""
         return publish_table(self.quarantine(), f"{self.output}/quarantine")
 
     def _with_stored(self, clips: DataFrame) -> DataFrame:
-        stored = self.versions().selectExpr("clip_id", "struct(modification_time, upload_id, length) AS stored")
+        stored = self.versions().selectExpr("clip_id", "struct(modification_time, upload_id, length, error) AS stored")
         return clips.join(stored, "clip_id", "left")
 
     def _extract(self, clips: DataFrame, copies: bool = False) -> None:
@@ -66,7 +69,7 @@ class FeatureStore:
         from_corpus = self.versions().where("upload_id IS NULL AND length IS NOT NULL")
         gone = from_corpus.join(listing, "clip_id", "left_anti")
         if not gone.isEmpty():
-            self.table.upsert(gone.withColumns({"length": F.expr("bigint(NULL)"), "error": F.lit("no_content")}))
+            self.table.upsert(gone.withColumns({"length": F.expr("bigint(NULL)"), "error": F.lit(NO_CONTENT)}))
 
     def sync_corpus(self, corpus: Corpus, wave_bytes: int | None = None) -> int:
         """Extract the corpus clips that are new or changed, drop those that are gone, and count the former.
@@ -79,9 +82,10 @@ class FeatureStore:
         wave_bytes = wave_bytes or WAVE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         n_bytes = corpus.listing.selectExpr("greatest(sum(length), 1)").first()[0]
         wave_of_file = f"pmod(xxhash64(source), {math.ceil(n_bytes / wave_bytes)})"
-        is_pending = """
+        is_pending = f"""
             CASE
                 WHEN stored.upload_id IS NOT NULL THEN modification_time > stored.modification_time
+                WHEN stored.error = '{NO_CONTENT}' THEN true
                 ELSE NOT (modification_time <=> stored.modification_time AND length <=> stored.length)
             END"""
         clips = self._with_stored(corpus.listing)

@@ -33,6 +33,8 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class NetworkRun:
+    """A trained network with its published ``predictions`` for all pairs, learning curve and test scores."""
+
     network: TrainedNetwork
     predictions: DataFrame
     history: DataFrame

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CsvProfile:
+    """The published profile, the malformed lines, and the number of rows dropped as incomplete."""
+
     profile: DataFrame
     quarantine: DataFrame
     n_incomplete: int

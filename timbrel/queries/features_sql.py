@@ -9,11 +9,13 @@ def is_number(value: str) -> str:
 
 
 def complete(table: str) -> str:
+    """The rows of a feature table without null or NaN."""
     numbers = " AND ".join(map(is_number, DESCRIPTORS))
     return f"SELECT * FROM {table} WHERE filename IS NOT NULL AND genre IS NOT NULL AND {numbers}"
 
 
 def enriched(rows: str) -> str:
+    """Feature rows with the five derived features."""
     return f"""
         SELECT *,
                tempo * zero_crossing_rate AS rhythmic_complexity,
@@ -25,6 +27,7 @@ def enriched(rows: str) -> str:
 
 
 def profile(table: str) -> str:
+    """The genre profile of a feature table."""
     return f"""
         SELECT genre, count(*) AS num_tracks, avg(tempo) AS avg_tempo, avg(mfcc_energy) AS avg_mfcc_energy,
                CASE WHEN count(*) = 1 THEN NULL

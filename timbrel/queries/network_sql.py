@@ -4,6 +4,7 @@ from timbrel.queries.preparation_sql import IS_VALID_VECTOR, PAIRS
 
 
 def tensor(name: str) -> str:
+    """The values of a stored tensor, as a list."""
     return f"(SELECT weights FROM network_weights WHERE tensor = '{name}')"
 
 

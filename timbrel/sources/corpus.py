@@ -50,6 +50,7 @@ def load_corpus(spark: SparkSession, data_dir: str) -> TableCorpus:
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a Hadoop path."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -93,7 +94,7 @@ class FolderCorpus:
     def load(self, part: str = "true", wanted: DataFrame | None = None) -> DataFrame:
         """The listed clips that meet a condition and, if given, are among the ``wanted``, with their ``content``.
 
-        A file that has gone since the listing has null content.
+        A file that has gone since the listing, or may not be read, has null content.
         """
         root = self._root
         clips = self.listing.where(part)
@@ -108,7 +109,7 @@ class FolderCorpus:
                 try:
                     with files.open_input_file(posixpath.join(base, clip_id)) as file:
                         return file.read()
-                except FileNotFoundError:
+                except (FileNotFoundError, PermissionError):
                     return None
 
             for batch in batches:

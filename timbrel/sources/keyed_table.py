@@ -23,6 +23,7 @@ class KeyedTable:
         self.spark, self.path, self.keys, self.changes_per_snapshot = spark, path, keys, changes_per_snapshot
 
     def exists(self) -> bool:
+        """Whether anything has been published yet."""
         return is_published(self.spark, self.path)
 
     def _layers(self) -> list[str]:
@@ -50,6 +51,7 @@ class KeyedTable:
         return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
     def read(self) -> DataFrame:
+        """The newest row of every key, as of now; later updates do not change the result."""
         return self._merge(self._read_layers())
 
     def upsert(self, changes: DataFrame) -> None:

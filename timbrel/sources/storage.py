@@ -110,6 +110,7 @@ def published_versions(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether an output has a complete version."""
     return any(published_versions(spark, path))
 
 

@@ -22,6 +22,7 @@ STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return posixpath.join(data_dir, f"{table}.parquet")
 
 

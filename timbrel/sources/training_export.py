@@ -32,12 +32,15 @@ class TrainingExport:
         return matrix.selectExpr("row_id", f"{pack(slots)} AS features")
 
     def labels(self) -> DataFrame:
+        """``row_id`` and ``label``."""
         return self._read_numbers("labels", TABLE_SCHEMAS["training_labels"])
 
     def dictionary(self) -> DataFrame:
+        """The ``genre`` of each ``label``."""
         return read_csv(self.spark, f"{self.folder}/dictionary", "label double, genre string")
 
     def clips(self) -> DataFrame:
+        """The clip behind each ``row_id``, and its side of the split that the scaling was learned on."""
         return self.spark.read.parquet(f"{self.folder}/clips")
 
 
