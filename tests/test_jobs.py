@@ -112,7 +112,8 @@ def test_profile_command_reads_a_folder_of_csv_files(spark, small_data, tmp_path
 
 
 def test_network_commands(spark, tiny_data, tmp_path):
-    matrix, labels = table_path(tiny_data, "training_features"), ["--labels", table_path(tiny_data, "training_labels")]
+    matrix = table_path(tiny_data, "training_features")
+    labels = ["--table", "--labels", table_path(tiny_data, "training_labels")]
     cli.main(["train-network", matrix, f"{tmp_path}/first", *labels, "--epochs", "2"])
     weights = f"{tmp_path}/first/weights"
     cli.main(["resume-network", matrix, weights, f"{tmp_path}/second", *labels, "--epochs", "1"])
@@ -120,6 +121,20 @@ def test_network_commands(spark, tiny_data, tmp_path):
     assert published(spark, tmp_path / "second" / "weights").count() == 10
 
 
+def test_network_trains_on_csv_files_without_ids(spark, tmp_path):
+    # The damaged rows are made up for the test.
+    (tmp_path / "x.csv").write_text("0,1\n" + "0.5,-1\n-2e0,3\n" * 5 + "1,oops\n1\n1,2\n")
+    (tmp_path / "y.csv").write_text("label\n" + "0.0\n11.0\n" * 6)
+    layout = ["--labels", f"{tmp_path}/y.csv", "--width", "2", "--classes", "12"]
+
+    cli.main(["train-network", f"{tmp_path}/x.csv", f"{tmp_path}/out", *layout, "--epochs", "1"])
+
+    labels = published(spark, tmp_path / "out", "predictions").select("row_id", "label")
+    assert dict(labels.collect()) == dict(enumerate([0, 11] * 5))
+    faults = published(spark, tmp_path / "out", "faults").select("row_id", "reason")
+    assert dict(faults.collect()) == {10: "bad_value", 11: "bad_width", 12: "no_label"}
+
+
 def test_stream_command(spark, tiny_data, tmp_path):
     cli.main(["stream-report", "daily-accuracy", table_path(tiny_data, "prediction_log"), str(tmp_path)])
     report = RUNNING_REPORTS["daily-accuracy"].read(spark, str(tmp_path))

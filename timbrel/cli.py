@@ -23,12 +23,13 @@ from timbrel.plans.neural import (
 from timbrel.plans.profiling import profile_csv
 from timbrel.plans.scoring import classify_features, classify_uploads, publish_forest
 from timbrel.plans.training import analyse_feature_files
-from timbrel.schema import FEATURE_COLUMNS
-from timbrel.settings import TARGET_GENRE
+from timbrel.schema import FEATURE_COLUMNS, INPUT_WIDTH
+from timbrel.settings import MAIN_GENRES, TARGET_GENRE
 from timbrel.sources.corpus import Corpus, FolderCorpus, TableCorpus
 from timbrel.sources.feature_csv import parse_lines, publish_feature_csv, read_lines
 from timbrel.sources.storage import current, publish_table
 from timbrel.sources.tables import read_stream, read_table
+from timbrel.sources.training_export import read_unkeyed_export
 from timbrel.streaming.reports import RUNNING_REPORTS
 from timbrel.streaming.scoring import start_scoring
 from timbrel.streaming.uploads import start_feature_updates
@@ -37,7 +38,7 @@ ARGUMENTS = {
     "corpus": {"help": "folder with one subfolder of WAV files per genre"},
     "csv": {"help": "feature CSV file, or a folder of them"},
     "uploads": {"help": "Parquet feed of uploaded and removed files"},
-    "matrix": {"help": "training export; with --labels, a Parquet table of feature arrays"},
+    "matrix": {"help": "training export; with --labels, just the feature matrix"},
     "model": {"help": "where the forest is published"},
     "weights": {"help": "Parquet table of network tensors"},
     "names": {"help": "Parquet table of class names"},
@@ -45,8 +46,10 @@ ARGUMENTS = {
     "output": {"help": "where to publish the results"},
     "report": {"choices": sorted(RUNNING_REPORTS)},
     "statement": {"help": f"a SELECT on the view {FEATURE_VIEW}"},
-    "--table": {"action": "store_true", "help": "the input is a Parquet table with one row per file or line"},
-    "--labels": {"help": "Parquet table of labels"},
+    "--table": {"action": "store_true", "help": "the input is Parquet, with one row per file or line"},
+    "--labels": {"help": "the labels of the matrix; as CSV files without ids, the two are paired line by line"},
+    "--width": {"type": int, "default": INPUT_WIDTH, "help": "with --labels, the number of inputs"},
+    "--classes": {"type": int, "default": MAIN_GENRES, "help": "with --labels, the number of classes"},
     "--target": {"default": TARGET_GENRE, "help": "genre that the boosted trees detect"},
     "--epochs": {"type": int, "help": "passes over the training rows"},
     "--patience": {"type": int, "help": "stop after this many epochs without a lower validation loss"},
@@ -65,8 +68,12 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _training_set(spark: SparkSession, args: argparse.Namespace) -> TrainingSet:
     if not args.labels:
         return load_export(spark, args.matrix)
-    features = read_table(spark, args.matrix, "training_features")
-    return load_training_set(features, read_table(spark, args.labels, "training_labels"))
+    if args.table:
+        features = read_table(spark, args.matrix, "training_features")
+        labels = read_table(spark, args.labels, "training_labels")
+    else:
+        features, labels = read_unkeyed_export(spark, args.matrix, args.labels)
+    return load_training_set(features, labels, args.width, args.classes)
 
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> NetworkModel:
@@ -159,8 +166,8 @@ COMMANDS: dict[Callable, str] = {
     sql: "csv statement output --table",
     train_trees: "csv output --table --target",
     fit_forest: "csv model --table",
-    train_network: "matrix output --labels --epochs --patience",
-    resume_network: "matrix weights output --labels --epochs",
+    train_network: "matrix output --labels --table --width --classes --epochs --patience",
+    resume_network: "matrix weights output --labels --table --width --classes --epochs",
     compare: "corpus output --table --target",
     classify_csv: "csv model output --table",
     classify_audio: "uploads model output",

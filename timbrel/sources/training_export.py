@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timbrel.functions.csv_fields import split_fields
 from timbrel.functions.expressions import numbered, pack
 from timbrel.operators.inputs import spread_vector
 from timbrel.runtime import run_together
 from timbrel.schema import INPUT_WIDTH, TABLE_SCHEMAS, doubles
-from timbrel.sources.feature_csv import read_csv, write_csv
-from timbrel.sources.storage import current, materialize, publishing
+from timbrel.sources.feature_csv import read_csv, read_lines, write_csv
+from timbrel.sources.storage import current, is_file, materialize, publishing
 
 CLIP_COLUMNS = ["row_id", "filename", "genre", "split"]
 
@@ -60,3 +61,19 @@ def publish_export(scaled: DataFrame, dictionary: DataFrame, path: str) -> Train
         ]
         run_together(spark, parts)
     return TrainingExport(spark, path)
+
+
+def read_unkeyed_export(spark: SparkSession, matrix_file: str, labels_file: str) -> tuple[DataFrame, DataFrame]:
+    """A matrix and its labels from two CSV files that have headers but no ids, as other tools write them.
+
+    A row's place in its file becomes its ``row_id``, so the two can be paired and audited like any export.
+    """
+
+    def numbers(path: str) -> DataFrame:
+        if not is_file(spark, path):
+            raise ValueError(f"Rows without ids have an order only within one file, but {path} is not a file")
+        values = f"try_cast({split_fields('line')} AS array<double>)"
+        return read_lines(spark, path).where("line_no > 1").selectExpr("line_no - 2 AS row_id", f"{values} AS features")
+
+    labels = numbers(labels_file).selectExpr("row_id", "IF(array_size(features) = 1, features[0], NULL) AS label")
+    return numbers(matrix_file), labels
