@@ -54,3 +54,9 @@ def test_audio_scans_are_split_without_changing_the_session(spark, small_data):
     assert files.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism == 1
     assert files.sparkSession is spark
     assert spark.conf.getAll == before
+
+
+def test_audio_scans_follow_settings_that_the_session_has_chosen(spark, small_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "64m")
+    assert load(session, small_data, "audio_files").rdd.getNumPartitions() == 1

@@ -15,6 +15,7 @@ from timbrel.operators.ordering import with_preceding_sum
 from timbrel.sources.storage import materialize
 
 MODEL_KEYS = ("model", "task")
+CLASS_TOTALS = ("n_actual", "n_predicted", "n_correct")
 PROBABILITY_FLOOR = 1e-7
 SKETCH_BITS = 14
 IS_JUDGED = f"{is_number('label')} AND {is_number('prediction')}"
@@ -71,7 +72,7 @@ def _class_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         counts.selectExpr(*keys, "double(label) AS label", "prediction", "n")
         .selectExpr(*keys, f"{roles} AS (label, n_actual, n_predicted, n_correct)")
         .groupBy(*keys, "label")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("n_actual", "n_predicted", "n_correct")))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in CLASS_TOTALS))
     )
 
 
@@ -81,16 +82,11 @@ def _f1(correct: str, actual: str, predicted: str) -> str:
 
 def report_classes(counts: DataFrame, label_names: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every named class, over the rows whose label and prediction are both named."""
-    totals = {
-        "n_actual": "label = class",
-        "n_predicted": "prediction = class",
-        "n_correct": "label = class AND prediction = class",
-    }
     return (
-        with_class_names(counts, label_names, "inner")
+        _class_totals(with_class_names(counts, label_names, "inner"), MODEL_KEYS)
         .join(label_names.withColumnRenamed("label", "class"), "task")
         .groupBy(*MODEL_KEYS, "class", "class_name")
-        .agg(*(F.expr(f"sum(IF({test}, n, 0)) AS {name}") for name, test in totals.items()))
+        .agg(*(F.expr(f"sum(IF(label = class, {name}, 0)) AS {name}") for name in CLASS_TOTALS))
         .withColumnRenamed("class", "label")
         .selectExpr(
             "*",

@@ -26,8 +26,8 @@ STORE_SCHEMA = (
     "clip_id string, genre string, filename string, modification_time timestamp, "
     f"upload_id bigint, length bigint, error string, {doubles(DESCRIPTORS)}"
 )
-# A few minutes of work for every core.
-WAVE_BYTES_PER_CORE = 4 * 2**30
+# About a quarter of an hour of work for every core.
+WAVE_BYTES_PER_CORE = 8 * 2**30
 
 
 class FeatureStore:

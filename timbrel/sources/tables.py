@@ -11,11 +11,12 @@ from timbrel.sources.storage import is_file
 
 AUDIO_TABLES = ("audio_files", "audio_uploads")
 
-# A row of audio is megabytes wide and costs far more to analyse than to read, so audio scans
-# take one row at a time and split even small files over all cores.
+# A row of audio is megabytes wide and costs far more to analyse than to read. So unless the session says
+# otherwise, audio scans take one row at a time, use small splits, and spread even small files over all cores.
 AUDIO_SCAN_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1",
-    "spark.sql.files.openCostInBytes": "65536",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "64k",
 }
 
 STREAM_BYTES_PER_CORE = 256 * 2**20
@@ -31,9 +32,10 @@ def _scan(spark: SparkSession, table: str, read: Callable[[SparkSession], DataFr
     if table not in AUDIO_TABLES:
         return read(spark)
     scanner = spark.newSession()
-    split_size = "spark.sql.files.maxPartitionBytes"
-    for key, value in {split_size: spark.conf.get(split_size), **AUDIO_SCAN_SETTINGS}.items():
-        scanner.conf.set(key, value)
+    for key, value in (AUDIO_SCAN_SETTINGS | spark.conf.getAll).items() - scanner.conf.getAll.items():
+        # SQL and file system settings carry over; those of the application as a whole cannot be set.
+        if scanner.conf.isModifiable(key) or not key.startswith("spark."):
+            scanner.conf.set(key, value)
     view = f"audio_{uuid.uuid4().hex}"
     read(scanner).createGlobalTempView(view)
     try:
