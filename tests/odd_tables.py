@@ -95,6 +95,7 @@ def clip_frames():
         ),
         frame("pop/One.wav", 0, 2.0),
         ("pop/one.wav", 0),
+        *[frame("pop/\0a.wav", 0, 1.0), frame("pop/\0b.wav", 0, 2.0)] * 3,
         ("pop/short.wav", 0, NAN, INF, None, 0.5, None, [0.5, None, NAN], [1.0, INF]),
         ("pop/short.wav", 1, 3.0, -INF, None, 0.25, NAN, [], [None, 2.0, 3.0]),
     ]

@@ -38,7 +38,9 @@ def _add_values(moments: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block that occurs in an Arrow batch, with its distinct frames as the bytes of a matrix."""
     for batch in batches:
-        rows = batch.to_pandas().drop_duplicates([*BLOCK_KEYS, "place"])
+        clip_numbers = batch["clip_id"].dictionary_encode().indices.to_numpy()
+        rows = batch.drop_columns("clip_id").to_pandas().assign(clip_id=clip_numbers)
+        rows = rows.drop_duplicates([*BLOCK_KEYS, "place"])
         values, blocks = rows[PACKED_COLUMNS].to_numpy(float), rows.groupby(BLOCK_KEYS).indices.values()
         packed = pa.array([values[members].tobytes() for members in blocks], pa.binary())
         first_rows = rows.index[[members[0] for members in blocks]]
