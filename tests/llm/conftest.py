@@ -1,0 +1,14 @@
+import duckdb
+import pytest
+
+
+@pytest.fixture(scope="session")
+def duck():
+    """Runs DuckDB SQL over the documents of a data folder."""
+
+    def run(sql: str, data_dir: str) -> list[dict]:
+        with duckdb.connect() as connection:
+            connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+            return connection.sql(sql).to_arrow_table().to_pylist()
+
+    return run
