@@ -40,13 +40,20 @@ class BloomFilter:
     words: int
 
     @classmethod
-    def build(cls, rows: DataFrame, key: Column, at_least: int = 1, max_words: int = MAX_WORDS) -> "BloomFilter":
+    def build(
+        cls,
+        rows: DataFrame,
+        key: Column,
+        at_least: int = 1,
+        max_words: int = MAX_WORDS,
+        keys_per_word: float = KEYS_PER_WORD,
+    ) -> "BloomFilter":
         """A filter of the keys that occur ``at_least`` so often in rows, which should be stored ones.
 
         The bits are counted over the cluster in a filter as large as the rows need. Those hit often enough are
         then folded into the broadcast size.
         """
-        needed = rows.count() // KEYS_PER_WORD + 1
+        needed = int(rows.count() / keys_per_word) + 1
         words = min(needed, max_words)
         counted = -(-needed // words) * words
         cells = F.array_distinct(F.array(*(_word(key, counted) * 64 + probe for probe in _probes(key))))

@@ -150,7 +150,9 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
         action = action.when(F.col("disclosure") >= policy.generalise_at, GENERALISED)
         revealing = work.store(scored.select("term", action.alias("kind")).dropna())
 
-        locate = partial(_locate_terms, split=split, bits=BloomFilter.build(revealing, F.col("term")).to_numpy())
+        # A common word that passed by mistake would cost a row for each use, so this filter is kept very sparse.
+        bits = BloomFilter.build(revealing, F.col("term"), keys_per_word=0.1).to_numpy()
+        locate = partial(_locate_terms, split=split, bits=bits)
         located = texts.mapInArrow(locate, f"doc {KEY_TYPE}, term long, start long, end long").join(revealing, "term")
         rank = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind"))
         found = mentions.unionByName(located, allowMissingColumns=True).select("doc", "kind", "start", "end").distinct()
