@@ -67,18 +67,18 @@ def test_network_gradients_and_temperature():
 
 def test_a_later_category_learns_from_earlier_probabilities(spark):
     # Made-up abuse. No single word says enough about the last category, but the first two categories do.
-    rows = [(n, n % 2, n // 2 % 2) for n in range(400)]
+    rows = [(n, n % 2, n // 2 % 2) for n in range(600)]
     texts = [f"{prose(n, 20)} {f'oaf{n // 4 % 8}' * rude} {f'zap{n // 4 % 8}' * threat}" for n, rude, threat in rows]
     labels = small_table(spark, rows, "doc_id long, rude int, threat int").selectExpr("*", "rude * threat AS severe")
-    settings = toxicity.ChainSettings(max_rows=300)
+    settings = toxicity.ChainSettings(max_rows=450)
 
     def right_answers(*categories: str) -> int:
         chain = toxicity.fit_chain(documents(spark, texts), labels, categories, settings)
         scored = toxicity.score_toxicity(documents(spark, texts), chain).join(labels, "doc_id")
         return scored.where("int(scores.severe > 0.5) = severe").count()
 
-    assert right_answers("rude", "threat", "severe") >= 380
-    assert right_answers("severe") < 340
+    assert right_answers("rude", "threat", "severe") >= 0.95 * len(rows)
+    assert right_answers("severe") < 0.85 * len(rows)
 
 
 def test_a_model_that_only_memorises_gets_no_say_in_the_next():

@@ -31,8 +31,8 @@ class ChainSettings:
     about each category. Every model uses those whose evidence, in its own training rows, reaches ``min_evidence``.
     """
 
-    max_rows: int = 30_000
-    max_terms: int = 512
+    max_rows: int = 20_000
+    max_terms: int = 256
     min_evidence: float = 12.0
     folds: int = 5
     ridge: float = 0.1
