@@ -157,7 +157,7 @@ def _group_sets(
     )
     met = work.lookup(entries, lists.where("members > 1"), "list_id")
     entries = work.store(met.where(_reaches("share", "size + smallest", threshold)))
-    groups = connected_components(_pivot_links(entries, sets, threshold), work)
+    groups = connected_components(work.store(_pivot_links(entries, sets, threshold)), work)
     tiles = _tiles(_open_entries(entries, groups, work), sets, block_shingles, work)
     links = work.store(tiles.mapInArrow(partial(_scan_tiles, threshold=threshold), LINK_SCHEMA))
     return connected_components(groups.union(links), work)

@@ -89,10 +89,20 @@ def _deal_shingles(
         yield packed(held)
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
+def _count_private(bucket: pa.Table, parts: int) -> pa.Table:
+    """How many shingles of a bucket each set holds alone, packed into one row for each range of sets."""
     _, owners = _sole_owners(flat_lists(bucket["shingles"])[0], flat_lists(bucket["owners"])[0])
     set_ids, counts = np.unique(owners[owners != SEVERAL_OWNERS], return_counts=True)
-    return pa.table({"set_id": set_ids, "private": counts})
+    part = (set_ids >> 32) * parts >> 32
+    bounds = run_bounds(part)
+    columns = [part[bounds[:-1]], list_column(set_ids, bounds), list_column(counts.astype(np.int32), bounds)]
+    return pa.table(columns, ["part", "set_ids", "counts"])
+
+
+def _add_private(part: pa.Table) -> pa.Table:
+    counts = pa.table({"set_id": flat_lists(part["set_ids"])[0], "count": flat_lists(part["counts"])[0]})
+    totals = counts.group_by("set_id", use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "private"})
 
 
 def linkable_sets(
@@ -108,8 +118,10 @@ def linkable_sets(
     buckets = int(share * (sets.agg(F.sum("size")).first()[0] or 0)) // SIEVE_BUCKET_SHINGLES + 1
     deal = partial(_deal_shingles, shingle_words=shingle_words, highest=int(share * 2**64) - 1, buckets=buckets)
     dealt = documents.select(whole_text()).mapInArrow(deal, "bucket long, shingles array<int>, owners array<long>")
-    counted = dealt.groupBy("bucket").applyInArrow(_count_private, "set_id long, private long")
-    private = counted.groupBy("set_id").agg(F.sum("private").alias("private"))
+    counted = dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: _count_private(bucket, buckets), "part long, set_ids array<long>, counts array<int>"
+    )
+    private = counted.groupBy("part").applyInArrow(_add_private, "set_id long, private long")
     enough_left = f"(size - coalesce(private, 0)) * {threshold.denominator} >= size * {threshold.numerator}"
     wanted = sets.where("size > 0").join(private, "set_id", "left").where(enough_left).select("doc", "set_id", "size")
 
