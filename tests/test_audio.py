@@ -224,6 +224,12 @@ def test_unusual_but_readable_headers(spark):
     assert [row.native_samples for row in clips_of(spark, files).collect()] == [3, 3, 3]
 
 
+def test_the_highest_rate_that_a_header_can_hold_is_reported(spark, tmp_path):
+    content = riff(format_chunk(2**32 - 1, bits=8), data_chunk([0.5, -0.5], 8))
+    data_dir = add_file(tmp_path, "audio_files", corpus_rows({"a/fast.wav": content}))
+    assert audio.audio_duration(spark, data_dir).collect() == [("a/fast.wav", 2**32 - 1, 1, 8, 2, 1 / RATE)]
+
+
 def test_waveform_table_holds_every_sample(spark):
     files = {path: READABLE[path] for path in ("rock/plain.wav", "jazz/48000_hz.wav")}
     table = waveform_segments(clips_of(spark, files), segment_samples=1000)

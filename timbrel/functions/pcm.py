@@ -1,22 +1,36 @@
-"""PCM bytes to a mono waveform."""
+"""PCM bytes as a mono waveform that is decoded only where it is read."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
 
-def decode(content, data_offset: int, channels: int, bits: int, native_samples: int) -> np.ndarray:
+class Waveform(NamedTuple):
+    """A number of samples, and a function that gives those from a start up to a stop."""
+
+    length: int
+    read: Callable[[int, int], np.ndarray]
+
+
+def held(samples: np.ndarray) -> Waveform:
+    """The waveform of samples that are in memory."""
+    return Waveform(len(samples), lambda start, stop: samples[start:stop])
+
+
+def decode(content, data_offset: int, channels: int, bits: int, native_samples: int) -> Waveform:
     """Scale the samples to ±1 and average the channels."""
-    raw = np.frombuffer(content, np.uint8, native_samples * channels * bits // 8, data_offset)
-    if bits == 8:
-        levels = raw.astype(np.int16) - 128
-    elif bits == 24:
-        levels = np.pad(raw.reshape(-1, 3), ((0, 0), (1, 0))).view("<i4").ravel() >> 8
-    else:
-        levels = raw.view(f"<i{bits // 8}")
-    total = levels if channels == 1 else np.einsum("ij->i", levels.reshape(-1, channels), dtype=float)
-    return total / (channels * 2.0 ** (bits - 1))
-
-
-def resample(samples: np.ndarray, length: int) -> np.ndarray:
-    """Ideal band-limited interpolation that treats the clip as one period."""
-    harmonics = (min(len(samples), length) + 1) // 2
-    return np.fft.irfft(np.fft.rfft(samples)[:harmonics], length) * (length / len(samples))
+    width = channels * bits // 8
+
+    def read(start: int, stop: int) -> np.ndarray:
+        raw = np.frombuffer(content, np.uint8, (stop - start) * width, data_offset + start * width)
+        if bits == 8:
+            levels = raw.astype(np.int16) - 128
+        elif bits == 24:
+            levels = np.pad(raw.reshape(-1, 3), ((0, 0), (1, 0))).view("<i4").ravel() >> 8
+        else:
+            levels = raw.view(f"<i{bits // 8}")
+        total = levels if channels == 1 else np.einsum("ij->i", levels.reshape(-1, channels), dtype=float)
+        return total / (channels * 2.0 ** (bits - 1))
+
+    return Waveform(native_samples, read)

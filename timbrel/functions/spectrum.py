@@ -6,6 +6,7 @@ from functools import cached_property
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from timbrel.functions.pcm import Waveform
 from timbrel.schema import MFCC_COLUMNS
 from timbrel.settings import AudioSettings
 
@@ -17,7 +18,7 @@ LOWEST_A_HZ = 27.5
 
 FRAMES_PER_FFT = 64
 BANDS_PER_GROUP = 16
-LONGEST_KEPT_SPECTRUM = 8192
+LONGEST_KEPT_SPECTRUM = 6144
 
 
 def hann(length: int) -> np.ndarray:
@@ -83,27 +84,24 @@ class Filters:
 
 
 class Frames:
-    """The centred analysis frames of a waveform. A measure is computed when first asked for."""
+    """A block of centred analysis frames, with the measures that need no others. Each is computed when asked for."""
 
-    def __init__(self, samples: np.ndarray, filters: Filters):
-        self.samples, self.filters, self.settings = samples, filters, filters.settings
-        self.count = len(samples) // self.settings.hop_length + 1
-        self._kept_spectra = None
+    def __init__(self, waveform: Waveform, filters: Filters, start: int, count: int):
+        self.filters, self.settings, self.start, self.count = filters, filters.settings, start, count
+        first = start * self.settings.hop_length - self.settings.frame_length // 2
+        stop = first + (count - 1) * self.settings.hop_length + self.settings.frame_length
+        self._lead, tail = max(-first, 0), max(stop - waveform.length, 0)
+        padded = np.pad(waveform.read(first + self._lead, stop - tail), (self._lead, tail))
+        self._samples = padded[self._lead : len(padded) - tail]
+        self._windows = sliding_window_view(padded, self.settings.frame_length)[:: self.settings.hop_length]
 
     @cached_property
-    def _windows(self) -> np.ndarray:
-        length = self.settings.frame_length
-        return sliding_window_view(np.pad(self.samples, length // 2), length)[:: self.settings.hop_length]
-
-    def _spectra(self) -> Iterable[np.ndarray]:
-        """Magnitude spectra, a few frames at a time. Long recordings recompute them to save memory."""
-        spectra = (
+    def spectra(self) -> list[np.ndarray]:
+        """Magnitude spectra, a few frames at a time."""
+        return [
             np.abs(np.fft.rfft(self._windows[start : start + FRAMES_PER_FFT] * self.filters.window))
             for start in range(0, self.count, FRAMES_PER_FFT)
-        )
-        if self._kept_spectra is None and self.count <= LONGEST_KEPT_SPECTRUM:
-            self._kept_spectra = list(spectra)
-        return self._kept_spectra or spectra
+        ]
 
     @cached_property
     def rms(self) -> np.ndarray:
@@ -113,14 +111,14 @@ class Frames:
     @cached_property
     def zero_crossing_rate(self) -> np.ndarray:
         """The share of sign changes in each frame; nothing changes beyond the ends of the clip."""
-        crossings = np.flatnonzero(np.diff(self.samples < -SILENCE))
+        crossings = np.flatnonzero(np.diff(self._samples < -SILENCE))
         length = self.settings.frame_length
-        starts = np.arange(self.count) * self.settings.hop_length - length // 2
+        starts = np.arange(self.count) * self.settings.hop_length - self._lead
         return (crossings.searchsorted(starts + length - 1) - crossings.searchsorted(starts)) / length
 
     @cached_property
     def _frequency_moments(self) -> np.ndarray:
-        sums = np.vstack([spectrum @ self.filters.hz_powers for spectrum in self._spectra()])
+        sums = np.vstack([spectrum @ self.filters.hz_powers for spectrum in self.spectra])
         return ratio(sums, sums[:, :1])
 
     @cached_property
@@ -134,24 +132,10 @@ class Frames:
         return np.sqrt(np.maximum(0, self._frequency_moments[:, 2] - self.spectral_centroid**2))
 
     @cached_property
-    def log_mel(self) -> np.ndarray:
-        """Levels of the mel bands in decibels, floored relative to the loudest of the whole clip."""
-        energies = (self.filters.mel_energy(spectrum**2) for spectrum in self._spectra())
-        levels = np.vstack([10 * np.log10(np.maximum(energy, SILENCE)) for energy in energies])
-        return np.maximum(levels, levels.max() - self.settings.dynamic_range_db, out=levels)
-
-    @cached_property
-    def mfcc(self) -> np.ndarray:
-        """Cepstral coefficients: the cosine transform of the mel levels."""
-        return self.log_mel @ self.filters.cosines
-
-    @cached_property
-    def onset_strength(self) -> np.ndarray:
-        """The mean rise of the mel levels, delayed so that it lines up with the centred frames."""
-        changes = np.diff(self.log_mel, axis=0)
-        rises = np.maximum(0, changes, out=changes).mean(axis=1)
-        delay = 1 + self.settings.frame_length // (2 * self.settings.hop_length)
-        return np.concatenate([np.zeros(delay), rises])[: self.count]
+    def mel_levels(self) -> np.ndarray:
+        """Levels of the mel bands in decibels."""
+        energies = (self.filters.mel_energy(spectrum**2) for spectrum in self.spectra)
+        return np.vstack([10 * np.log10(np.maximum(energy, SILENCE)) for energy in energies])
 
     def _peaks(self, spectrum: np.ndarray) -> np.ndarray:
         """The bins of the prominent peaks, and the power just below, at and just above each."""
@@ -162,22 +146,79 @@ class Frames:
         at = np.divmod(np.flatnonzero(prominent & (peak > below) & (peak >= above)), high - low)
         return np.array([at[1] + low, below[at], peak[at], above[at]])
 
-    @cached_property
-    def tuning(self) -> float:
-        """The commonest distance of the stronger peaks from equal temperament, in semitones."""
-        k, below, peak, above = np.hstack([self._peaks(spectrum) for spectrum in self._spectra()])
+    def pitches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The strength of each prominent peak, and the bin of its distance from equal temperament."""
+        k, below, peak, above = np.hstack([self._peaks(spectrum) for spectrum in self.spectra])
         slope = (above - below) / 2
         shift = ratio(slope, 2 * peak - below - above)
-        hz, strength = (k + shift) * self.filters.hz[1], peak + slope * shift / 2
-        if not len(hz):
-            return 0.0
-        semitones = 12 * np.log2(hz[strength >= np.median(strength)] / CONCERT_PITCH_HZ)
+        semitones = 12 * np.log2((k + shift) * self.filters.hz[1] / CONCERT_PITCH_HZ)
         bins = np.floor((semitones + 0.5) * TUNING_BINS).astype(int) % TUNING_BINS
-        return (int(np.bincount(bins).argmax()) - TUNING_BINS / 2) / TUNING_BINS
+        return peak + slope * shift / 2, bins.astype(np.uint8)
+
+
+class Recording:
+    """A waveform as blocks of frames, with the measures that depend on all of it.
+
+    A long recording is read again for each of those, block by block. What stays in memory for its whole length is
+    one number for each frame and, until the tuning is known, two for each prominent peak.
+    """
+
+    def __init__(self, waveform: Waveform, filters: Filters):
+        self.waveform, self.filters, self.settings = waveform, filters, filters.settings
+        self.count = waveform.length // self.settings.hop_length + 1
+        self._kept_blocks = None
+
+    def blocks(self) -> Iterable[Frames]:
+        """The blocks in order. Those of a short recording are kept, with all that has been computed of them."""
+        size = self.settings.block_frames
+        blocks = (
+            Frames(self.waveform, self.filters, start, min(size, self.count - start))
+            for start in range(0, self.count, size)
+        )
+        if self._kept_blocks is None and self.count <= LONGEST_KEPT_SPECTRUM:
+            self._kept_blocks = list(blocks)
+        return self._kept_blocks or blocks
+
+    def measure(self, name: str, frames: Frames) -> np.ndarray:
+        """A measure of this class or of `Frames` for each frame of a block."""
+        return getattr(self, name)(frames) if hasattr(self, name) else getattr(frames, name)
+
+    @cached_property
+    def _floor(self) -> float:
+        return max(frames.mel_levels.max() for frames in self.blocks()) - self.settings.dynamic_range_db
+
+    def log_mel(self, frames: Frames) -> np.ndarray:
+        """Levels of the mel bands in decibels, floored relative to the loudest of the whole recording."""
+        return np.maximum(frames.mel_levels, self._floor)
+
+    def mfcc(self, frames: Frames) -> np.ndarray:
+        """Cepstral coefficients: the cosine transform of the mel levels."""
+        return self.log_mel(frames) @ self.filters.cosines
 
     @cached_property
-    def chroma(self) -> np.ndarray:
+    def envelope(self) -> np.ndarray:
+        """The mean rise of the mel levels in all frames, delayed so that it lines up with the centred frames."""
+        delay = 1 + self.settings.frame_length // (2 * self.settings.hop_length)
+        rises, levels = [np.zeros(delay)], np.empty((0, self.settings.mel_bands))
+        for frames in self.blocks():
+            levels = np.vstack([levels[-1:], self.log_mel(frames)])
+            rises.append(np.maximum(0, np.diff(levels, axis=0)).mean(axis=1))
+        return np.concatenate(rises)[: self.count]
+
+    def onset_strength(self, frames: Frames) -> np.ndarray:
+        """A block's part of the envelope."""
+        return self.envelope[frames.start : frames.start + frames.count]
+
+    @cached_property
+    def tuning(self) -> float:
+        """The commonest distance of the stronger peaks from equal temperament, in semitones."""
+        strengths, bins = map(np.concatenate, zip(*(frames.pitches() for frames in self.blocks())))
+        if not len(bins):
+            return 0.0
+        return (int(np.bincount(bins[strengths >= np.median(strengths)]).argmax()) - TUNING_BINS / 2) / TUNING_BINS
+
+    def chroma(self, frames: Frames) -> np.ndarray:
         """Strengths of the twelve pitch classes, relative to the strongest of the frame."""
         weights = self.filters.pitch_classes(self.tuning)
-        strengths = np.vstack([spectrum**2 @ weights for spectrum in self._spectra()])
+        strengths = np.vstack([spectrum**2 @ weights for spectrum in frames.spectra])
         return ratio(strengths, strengths.max(axis=1, keepdims=True))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timbrel.functions.onsets import frame_time, pick_onsets
-from timbrel.functions.spectrum import Filters, Frames
+from timbrel.functions.pcm import Waveform
+from timbrel.functions.spectrum import Filters, Frames, Recording
 from timbrel.functions.tempogram import cell_sums, mean_by_lag, tempo, tempo_variation
 from timbrel.operators.ordering import preceding_sum
 from timbrel.operators.rhythm import list_onsets
@@ -27,15 +28,15 @@ ENVELOPE_TYPE = "struct<places array<int>, values array<double>, lowest double,
 
 
 class BlockColumn(NamedTuple):
-    """A column of the block table: its type, and its value given the frames, a first frame and a count."""
+    """A column of the block table: its type, and its value for a block of a recording."""
 
     ddl: str
-    value: Callable[[Frames, int, int], object]
+    value: Callable[[Recording, Frames], object]
 
 
 def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
     def series(measure: str) -> Callable:
-        return lambda frames, start, count: getattr(frames, measure)[start : start + count]
+        return lambda recording, frames: recording.measure(measure, frames)
 
     def vectors(measure: str) -> Callable:
         return lambda *block: list(series(measure)(*block))
@@ -44,11 +45,11 @@ def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
         return lambda *block: series(measure)(*block).sum(axis=0)
 
     def tempogram(summary: Callable, window: int) -> Callable:
-        return lambda frames, start, count: summary(frames.onset_strength, start, count, window)
+        return lambda recording, frames: summary(recording.envelope, frames.start, frames.count, window)
 
-    def envelope(frames: Frames, start: int, count: int) -> dict:
-        whole, lead = frames.onset_strength, min(start, settings.onset_context)
-        values = whole[start - lead : start + count + settings.onset_radius]
+    def envelope(recording: Recording, frames: Frames) -> dict:
+        whole, lead = recording.envelope, min(frames.start, settings.onset_context)
+        values = whole[frames.start - lead : frames.start + frames.count + settings.onset_radius]
         places = np.arange(len(values), dtype=np.int32) - lead
         return {"places": places, "values": values, "lowest": whole.min(), "highest": whole.max()}
 
@@ -57,7 +58,7 @@ def _block_columns(settings: AudioSettings) -> dict[str, BlockColumn]:
         **{measure: BlockColumn("array<array<double>>", vectors(measure)) for measure in VECTOR_MEASURES},
         **{f"sum_{measure}": BlockColumn("double", total(measure)) for measure in FRAME_MEASURES},
         **{f"sum_{measure}": BlockColumn("array<double>", total(measure)) for measure in VECTOR_MEASURES},
-        "tuning": BlockColumn("double", lambda frames, start, count: frames.tuning),
+        "tuning": BlockColumn("double", lambda recording, frames: recording.tuning),
         "mean_by_lag": BlockColumn("array<double>", tempogram(mean_by_lag, settings.tempo_window)),
         "cell_sums": BlockColumn("array<double>", tempogram(cell_sums, settings.variation_window)),
         "envelope": BlockColumn(ENVELOPE_TYPE, envelope),
@@ -76,12 +77,11 @@ def measure_blocks(
     wanted = {name: available[name] for name in columns}
     filters = Filters(settings)
 
-    def blocks(samples: np.ndarray) -> Iterator[dict]:
-        frames = Frames(samples, filters)
-        for block, start in enumerate(range(0, frames.count, settings.block_frames)):
-            count = min(settings.block_frames, frames.count - start)
-            values = {name: column.value(frames, start, count) for name, column in wanted.items()}
-            yield {"block": block, "n_frames": count, **values}
+    def blocks(waveform: Waveform) -> Iterator[dict]:
+        recording = Recording(waveform, filters)
+        for block, frames in enumerate(recording.blocks()):
+            values = {name: column.value(recording, frames) for name, column in wanted.items()}
+            yield {"block": block, "n_frames": frames.count, **values}
 
     ddl = ", ".join(["block bigint, n_frames bigint", *(f"{name} {column.ddl}" for name, column in wanted.items())])
     return map_waveforms(clips, keys, blocks, ddl, settings, skip_copies)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timbrel.functions.pcm import decode, resample
+from timbrel.functions.pcm import Waveform, decode, held
+from timbrel.functions.resampling import resample
 from timbrel.runtime import arrow_schema
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 
@@ -22,7 +23,7 @@ ROWS_PER_BATCH = 64
 def map_waveforms(
     clips: DataFrame,
     keys: Sequence[str],
-    rows_of: Callable[[np.ndarray], Iterator[dict]],
+    rows_of: Callable[[Waveform], Iterator[dict]],
     ddl: str,
     settings: AudioSettings,
     skip_copies: bool = False,
@@ -34,9 +35,9 @@ def map_waveforms(
     """
     keys, added = list(keys), arrow_schema(ddl)
 
-    def waveform(content: pa.Scalar, n_samples: int | None, native_rate: int, **layout: int) -> np.ndarray:
+    def waveform(content: pa.Scalar, n_samples: int | None, native_rate: int, **layout: int) -> Waveform:
         if n_samples is None:
-            return np.zeros(1)
+            return held(np.zeros(1))
         samples = decode(content.as_buffer(), **layout)
         return samples if native_rate == settings.sample_rate else resample(samples, n_samples)
 
@@ -70,9 +71,9 @@ def waveform_segments(
     `with_sample_arrays` unpacks them. Each row also has its levels, so reports need not read the samples.
     """
 
-    def segments(samples: np.ndarray) -> Iterator[dict]:
-        for start in range(0, len(samples), segment_samples):
-            segment = samples[start : start + segment_samples]
+    def segments(waveform: Waveform) -> Iterator[dict]:
+        for start in range(0, waveform.length, segment_samples):
+            segment = waveform.read(start, min(start + segment_samples, waveform.length))
             yield {
                 "sample_rate": settings.sample_rate,
                 "first_sample": start,

@@ -51,7 +51,7 @@ def quarantine_bad_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 def audio_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable clip's stored format and its length in seconds."""
     return readable_clips(load(spark, data_dir, "audio_files")).selectExpr(
-        "clip_id", "try_cast(native_rate AS int) AS native_rate", "channels", "bits", "native_samples", "duration"
+        "clip_id", "bigint(native_rate) AS native_rate", "channels", "bits", "native_samples", "duration"
     )
 
 
