@@ -2,6 +2,7 @@
 
 import math
 import struct
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +94,24 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def core_count(spark, cores: int):
+    """Make a local session report another default parallelism for a while."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.default.parallelism", str(cores))
+    try:
+        assert spark.sparkContext.defaultParallelism == cores
+        yield
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
+def stored_in(frame, folder, files: int):
+    """The rows, written as so many Parquet files and read back."""
+    frame.repartition(files).write.parquet(f"{folder}/{files}")
+    return frame.sparkSession.read.parquet(f"{folder}/{files}")
+
+
 def chunk(tag: bytes, body: bytes) -> bytes:
     return tag + struct.pack("<I", len(body)) + body + b"\0" * (len(body) % 2)
 

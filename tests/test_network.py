@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows_equal, frame_of, read_rows, rows_of
+from tests.helpers import assert_rows_equal, core_count, frame_of, read_rows, rows_of, stored_in
 from timbrel.functions import dense
 from timbrel.models import network_training
 from timbrel.models.network import NetworkModel, evaluate
@@ -29,6 +29,11 @@ def stored(spark, small_data):
     return NetworkModel.from_table(load(spark, small_data, "network_weights"))
 
 
+@pytest.fixture(scope="module")
+def curve(spark, small_data):
+    return {(row.epoch, row.split): row for row in network.network_history(spark, small_data).collect()}
+
+
 def training_loss(named, inputs, labels, masks):
     x = (inputs - inputs.mean(axis=0)) / np.sqrt(inputs.var(axis=0) + 0.001) * named["gamma"] + named["beta"]
     x = np.maximum(x @ named["w1"] + named["b1"], 0) * masks[0]
@@ -67,7 +72,8 @@ def test_updates_follow_adam():
 
 def test_shards_are_averaged_by_their_rows_through_a_tree(pairs):
     shards, shapes = FAN_IN + 3, dense.tensor_shapes([27, *SMALL.hidden, 10])
-    trained = NetworkClassifier(SMALL, shards=shards).fit(pairs.selectExpr("*", "'fit' AS split"))
+    settings = replace(SMALL, shard_balance=pairs.count() / (shards - 0.5) ** 2)
+    trained = NetworkClassifier(settings).fit(pairs.selectExpr("*", "'fit' AS split"))
 
     rows = pairs.selectExpr("*", f"pmod(hash(row_id), {shards}) AS shard").orderBy("row_id").toPandas()
     start, states, sizes = dense.fresh_state(dense.initial_weights(shapes, SMALL.seed)), [], []
@@ -108,19 +114,29 @@ def test_trained_network_is_accurate_on_test_rows(spark, small_data):
     assert (rows.p_label == rows.confidence)[right].all()
 
 
-def test_learning_curve(spark, small_data):
-    curve = {(row.epoch, row.split): row for row in network.network_history(spark, small_data).collect()}
+def test_the_same_seed_gives_the_same_network_whatever_the_files_and_cores(spark, pairs, tmp_path):
+    def weights(files: int, cores: int) -> np.ndarray:
+        stored = stored_in(pairs, tmp_path, files)
+        with core_count(spark, cores):
+            return fit_network(stored, replace(SMALL, epochs=3, shard_balance=32))[0].weights
+
+    np.testing.assert_array_equal(weights(1, 2), weights(5, 13))
+
+
+def test_learning_curve(curve):
     assert set(curve) == {(epoch, split) for epoch in range(1, 101) for split in ("fit", "validation")}
     assert curve[100, "fit"].loss < curve[1, "fit"].loss / 5
     assert curve[100, "validation"].accuracy >= 0.8
 
 
-def test_early_stopping_ends_five_epochs_after_the_best(spark, small_data):
+def test_early_stopping_ends_five_epochs_after_the_best_of_the_same_curve(spark, small_data, curve):
     rows = network.network_early_stopping(spark, small_data).orderBy("epoch").collect()
     best = min(rows, key=lambda row: row.validation_loss)
     assert [row.epoch for row in rows] == list(range(1, best.epoch + 6))
     assert [row for row in rows if row.is_best] == [best]
     assert best.validation_accuracy >= 0.8
+    assert [row.validation_loss for row in rows] == [curve[row.epoch, "validation"].loss for row in rows]
+    assert [row.fit_loss for row in rows] == [curve[row.epoch, "fit"].loss for row in rows]
 
 
 def test_early_stopping_keeps_the_best_weights(pairs):

@@ -1,22 +1,22 @@
 """The forest, the boosted detectors and the linear baseline, judged on held-out rows."""
 
+from collections import Counter
 from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import functions as F
 
-from tests import brute_force
-from tests.helpers import assert_rows_equal, feature_row, frame_of, read_rows
+from tests.helpers import assert_rows_equal, core_count, feature_row, frame_of, rows_of, stored_in
 from timbrel.models.boosting import BoostingSetting, boosting_history, fit_detector, tune_detector
 from timbrel.models.classifier import load_classifier, members_of, scaler_of
-from timbrel.models.dataset import Dataset, held_for_fitting
+from timbrel.models.dataset import FOREST_BALANCE, Dataset, held_for_fitting
 from timbrel.models.forest import ForestSetting, fit_forest, forest_grid, tune_forest
 from timbrel.models.tuning import best_setting
 from timbrel.operators.inputs import fit_scaler
 from timbrel.operators.labels import one_vs_rest
-from timbrel.plans.training import train_forest
+from timbrel.plans.training import export_training_set, train_forest
 from timbrel.queries import features, preparation, trees
 from timbrel.runtime import run_together
 from timbrel.schema import MFCC_COLUMNS
@@ -47,7 +47,6 @@ def full_size(spark, small_data):
     queries = [
         trees.forest_feature_importance,
         trees.score_with_saved_forest,
-        trees.classify_uploaded_audio,
         trees.logistic_baseline,
         trees.boosted_disco_detector,
         trees.boosted_cross_validation,
@@ -86,7 +85,7 @@ def test_grid_search_scores_every_setting_on_every_fold(dataset, forest_run):
     assert report.mean_accuracy.nunique() == 4
     assert list(report[report.is_best].mean_accuracy) == [report.mean_accuracy.max()] * 3
     assert forest_run.tuned.setting == ForestSetting(16, 8, 32, "auto")
-    assert sum(grove.getNumTrees for grove in members_of(forest_run.tuned.model)) == 16
+    assert [forest.getNumTrees for forest in members_of(forest_run.tuned.model)] == [16]
 
 
 def test_ties_prefer_fewer_trees_then_lower_depth():
@@ -108,16 +107,31 @@ def test_a_saved_forest_predicts_the_same_from_plain_feature_rows(spark, dataset
         assert_rows_equal(reloaded.transform(plain).select(*columns), forest_run.predictions.select(*columns))
 
 
-def test_the_same_seed_gives_the_same_forest_whatever_the_layout(dataset):
-    def importances(rows):
-        with held_for_fitting(rows) as held:
-            return [
-                grove.featureImportances for grove in members_of(fit_forest(held, dataset.classes, ForestSetting(2, 3)))
-            ]
+def test_the_same_seed_gives_the_same_forest_whatever_the_files_and_cores(spark, dataset, tmp_path):
+    def predictions(files: int, cores: int, seed: int) -> list[dict]:
+        stored = stored_in(dataset.features, tmp_path / str(seed), files)
+        with core_count(spark, cores), held_for_fitting(Dataset(stored).labelled, FOREST_BALANCE / 8) as held:
+            assert held.rdd.getNumPartitions() > 4
+            forest = fit_forest(held, dataset.classes, ForestSetting(2, 6), seed)
+        return rows_of(forest.transform(dataset.rows).select("filename", "genre", "prediction", "confidence"))
 
-    first, second = importances(dataset.labelled)
-    assert first != second
-    assert importances(dataset.labelled.repartition(5)) == [first, second]
+    assert predictions(1, 2, seed=1) == predictions(5, 13, seed=1) != predictions(1, 2, seed=2)
+
+
+def test_a_grid_shares_scalers_and_trees(dataset, monkeypatch):
+    fitted, fit = [], Estimator.fit
+    monkeypatch.setattr(Estimator, "fit", lambda self, rows: fitted.append(type(self).__name__) or fit(self, rows))
+    with held_for_fitting(Dataset(dataset.features).labelled.where("split = 'train'")) as rows:
+        assert tune_forest(rows, dataset.classes, forest_grid((2, 3), (1, 2))).validation.count() == 40
+    assert Counter(fitted) == {"GroveClassifier": 21, "StandardScaler": 6}
+
+
+def test_huge_inputs_are_exported_as_they_are(spark, tmp_path):
+    rows = [feature_row(number, tempo=(1e110, 1e120)[number % 2]) for number in range(20)]
+    export = export_training_set(Dataset(frame_of(spark, "clip_features", rows)), str(tmp_path))
+    exported = export.features().join(export.clips(), "row_id").selectExpr("split", "features[0] AS tempo").toPandas()
+    assert exported.tempo.nunique() == 2
+    assert exported[exported.split == "train"].tempo.std() == pytest.approx(1)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
@@ -149,16 +163,6 @@ def test_saved_forest_labels_feature_files(full_size, spark, small_data):
     assert (rows.genre == rows.predicted_genre)[rows.genre.notna()].mean() >= 0.7
 
 
-def test_every_readable_upload_is_classified_once(full_size, small_data):
-    uploads = read_rows(small_data, "audio_uploads")
-    readable = {
-        row["upload_id"] for row in uploads if brute_force.is_clip(row["path"]) and brute_force.read_wav(row["content"])
-    }
-    rows = full_size[trees.classify_uploaded_audio].toPandas()
-    assert sorted(rows.upload_id) == sorted(readable)
-    assert (rows.genre == rows.predicted_genre).mean() >= 0.5
-
-
 def test_logistic_baseline(full_size):
     rows = full_size[trees.logistic_baseline].where("split = 'test'").toPandas()
     assert (rows.label == rows.prediction).mean() >= 0.8
@@ -185,7 +189,7 @@ def test_boosting_history_equals_models_of_that_many_trees(dataset):
     rows = one_vs_rest(dataset.rows, "jazz")
     with held_for_fitting(dataset.rows.where("split = 'train'")) as held:
         detectors = {size: fit_detector(held, "jazz", BoostingSetting(size)) for size in (2, 4)}
-    history = boosting_history(detectors[4], rows)
+    history = boosting_history(detectors[4], rows, BoostingSetting(4))
     for size, detector in detectors.items():
         expected = detector.transform(rows).groupBy("split").agg(
             F.expr("count(*) AS n_rows"),
@@ -193,10 +197,18 @@ def test_boosting_history_equals_models_of_that_many_trees(dataset):
             F.expr("avg(int(prediction = label)) AS accuracy"),
         )
         assert_rows_equal(history.where(f"round_no = {size}").drop("round_no"), expected)
-    untested = boosting_history(detectors[2], rows.where("split = 'train'")).where("split = 'test'")
+    untested = boosting_history(detectors[2], rows.where("split = 'train'"), BoostingSetting(2)).where("split = 'test'")
     assert [row[2:] for row in untested.collect()] == [(0, None, None)] * 2
 
 
+def test_boosting_history_without_training_rows_has_counts_but_no_scores(dataset):
+    rows = one_vs_rest(dataset.rows.where("split = 'test'"))
+    history = boosting_history(fit_detector(rows.where("split = 'train'"), "disco"), rows)
+    sizes = {"test": rows.count(), "train": 0}
+    expected = [(number, split, size, None, None) for number in range(1, 51) for split, size in sizes.items()]
+    assert sorted(map(tuple, history.collect())) == expected
+
+
 def test_more_trees_lower_the_detectors_loss(full_size):
     loss = {(row.round_no, row.split): row.loss for row in full_size[trees.boosting_round_history].collect()}
     assert len(loss) == 100

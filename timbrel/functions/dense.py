@@ -17,8 +17,8 @@ NORM_MOMENTUM = 0.99
 ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-7
 
-LARGEST_SCORED_INPUT = 1e100
-LARGEST_TRAINED_INPUT = 1e15
+LARGEST_INPUT = 1e15
+MAX_PARAMETERS = 2_000_000
 NEGLIGIBLE = 1e-20
 STEPS_PER_FLUSH = 64
 
@@ -28,7 +28,11 @@ Tensors = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Architecture and training parameters. With ``patience``, training stops when validation loss stalls."""
+    """Architecture and training parameters. With ``patience``, training stops when validation loss stalls.
+
+    ``n`` rows train as ``sqrt(n / shard_balance)`` shards, which are averaged after every epoch. The weights go to
+    every task, so a network of more than ``max_parameters`` is refused.
+    """
 
     hidden: tuple[int, ...] = (256, 128)
     dropout: float = 0.3
@@ -36,6 +40,8 @@ class NetworkSettings:
     batch_size: int = 32
     epochs: int = 100
     patience: int | None = None
+    shard_balance: float = 128
+    max_parameters: int = MAX_PARAMETERS
     seed: int = SEED
 
 
@@ -72,10 +78,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _guarded(inputs: np.ndarray) -> np.ndarray:
+    """Scale down the rows whose squares would overflow single precision, alike for training and scoring."""
+    return inputs / np.maximum(1, np.abs(inputs).max(axis=1, keepdims=True) / LARGEST_INPUT)
+
+
 def predict(named: Tensors, inputs: np.ndarray) -> np.ndarray:
-    """Class probabilities, with the stored moments and no dropout. Rows large enough to overflow are scaled down."""
-    inputs = inputs / np.maximum(1, np.abs(inputs).max(axis=1, keepdims=True) / LARGEST_SCORED_INPUT)
-    standard = (inputs - named["moving_mean"]) / np.sqrt(named["moving_variance"] + NORM_EPSILON)
+    """Class probabilities, with the stored moments and no dropout."""
+    standard = (_guarded(inputs) - named["moving_mean"]) / np.sqrt(named["moving_variance"] + NORM_EPSILON)
     signal = standard * named["gamma"] + named["beta"]
     *hidden, (last_matrix, last_bias) = _layers(named)
     for matrix, bias in hidden:
@@ -145,7 +155,7 @@ def train_epoch(
     state, step = state.astype(np.float32), int(state[-1])
     gradient = np.zeros_like(weights_of(state))
     named, slopes = tensors(weights_of(state), shapes), tensors(gradient, shapes)
-    inputs = inputs.clip(-LARGEST_TRAINED_INPUT, LARGEST_TRAINED_INPUT).astype(np.float32)
+    inputs = _guarded(inputs).astype(np.float32)
     widths, kept = [len(bias) for _, bias in _layers(named)[:-1]], np.float32(1 - settings.dropout)
     order = random.permutation(len(labels))
     for batch_no, start in enumerate(range(0, len(order), settings.batch_size)):

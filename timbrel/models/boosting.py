@@ -1,21 +1,15 @@
 """Gradient-boosted trees that tell one target genre from all others."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from timbrel.functions.arrays import as_lists, as_matrix
-from timbrel.models.classifier import fit_classifier, members_of, scaler_of
+from timbrel.models.classifier import FittingRows, ModelInputs, members_of, scaler_of
 from timbrel.models.ensembles import BoostedClassifier
 from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
 from timbrel.operators.labels import detector_classes, one_vs_rest
@@ -27,7 +21,6 @@ VALIDATION_SCHEMA = (
     "num_trees int, max_depth int, step_size double, fold int, "
     "tp bigint, fp bigint, fn bigint, tn bigint, weighted_f1 double, mean_weighted_f1 double, is_best boolean"
 )
-HISTORY_SCHEMA = "round_no int, split string, n_rows bigint, loss double, accuracy double"
 
 
 @dataclass(frozen=True, order=True)
@@ -49,7 +42,7 @@ def fit_detector(
     estimator = BoostedClassifier(
         maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed
     )
-    return fit_classifier(one_vs_rest(rows, target), detector_classes(target), [estimator])
+    return FittingRows(one_vs_rest(rows, target), detector_classes(target)).fit([estimator])
 
 
 def validate_detector(
@@ -95,35 +88,28 @@ def tune_detector(
     return Tuned(best, fit_detector(rows, target, best, seed), report)
 
 
-def _with_margins(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    """Add ``margins``: the model's output for a row after each tree.
-
-    One call finds the row's leaf in every tree. Leaves are numbered in the order the model's description lists them.
-    """
-    trees = re.split(r"\n +Tree ", model.toDebugString)[1:]
-    steps = [
-        weight * np.array(re.findall(r"Predict: (\S+)", tree), float)
-        for weight, tree in zip(model.treeWeights, trees, strict=True)
-    ]
-
-    @F.arrow_udf("array<double>")
-    def margins(leaves: pa.Array) -> pa.Array:
-        by_tree = as_matrix(leaves, len(steps)).astype(int).T
-        return as_lists(np.cumsum([step[leaf] for step, leaf in zip(steps, by_tree)], axis=0).T, like=leaves)
-
-    return model.transform(rows, {model.leafCol: "leaves"}).withColumn("margins", margins(vector_to_array("leaves")))
-
-
-def boosting_history(detector: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Loss and accuracy on each ``split`` of rows with a 0/1 ``label``, after every tree. One pass over the rows."""
+def _with_margins(detector: PipelineModel, rows: DataFrame, n_trees: int) -> DataFrame:
+    """Add ``margins``: the detector's output for a row after each tree, null if it had no rows to learn from."""
     if not members_of(detector):
-        return small_table(rows.sparkSession, [], HISTORY_SCHEMA)
+        return rows.withColumn("margins", F.expr(f"array_repeat(double(NULL), {n_trees})"))
     (model,) = members_of(detector)
-    staged = _with_margins(model, scaler_of(detector).transform(rows))
+    rows = scaler_of(detector).transform(ModelInputs().transform(rows)).select("split", "label", "features")
+    for number, tree in enumerate(model.trees):
+        rows = tree.setPredictionCol(f"tree{number}").transform(rows)
+    steps = F.array(*(F.col(f"tree{number}") * weight for number, weight in enumerate(model.treeWeights)))
+    sums = F.aggregate(steps, F.lit([0.0]), lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
+    return rows.withColumn("margins", F.slice(sums, 2, n_trees))
+
+
+def boosting_history(
+    detector: PipelineModel, rows: DataFrame, setting: BoostingSetting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Loss and accuracy on each ``split`` of rows with a 0/1 ``label`` after each tree of the setting, in one pass."""
+    staged = _with_margins(detector, rows, setting.num_trees)
     # The model's probability of class 1 is 1 / (1 + exp(-2 * margin)).
     log_odds = "2 * margin * (2 * label - 1)"
     measured = (
-        staged.selectExpr("split", "label", "posexplode(margins) AS (tree, margin)")
+        staged.selectExpr("split", "label", "posexplode_outer(margins) AS (tree, margin)")
         .groupBy(F.expr("tree + 1 AS round_no"), "split")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -131,6 +117,6 @@ def boosting_history(detector: PipelineModel, rows: DataFrame) -> DataFrame:
             F.expr("avg(int((margin > 0) = (label = 1))) AS accuracy"),
         )
     )
-    points = product(range(1, model.getNumTrees + 1), ("train", "test"))
+    points = product(range(1, setting.num_trees + 1), ("train", "test"))
     expected = small_table(rows.sparkSession, points, "round_no int, split string")
     return expected.join(measured, ["round_no", "split"], "left").na.fill({"n_rows": 0})

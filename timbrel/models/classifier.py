@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import ClassificationModel, ProbabilisticClassifier
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.expressions import array_sum, bind, index_of_max
 from timbrel.operators.inputs import assemble, fit_scaler
-from timbrel.runtime import on_all_cores, run_together
+from timbrel.runtime import run_together
 from timbrel.sources.storage import checkpoint_folder, current, publishing
 
 # Ratios of finite descriptors can overflow; MLlib accepts only inputs whose squares stay finite.
@@ -27,10 +27,16 @@ INPUT_LIMIT = 1e100
 
 
 class ModelInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the ``inputs`` vector to feature rows that do not have it yet."""
+    """Adds the ``inputs`` vector to feature rows that do not have it yet, and saturates it at ``INPUT_LIMIT``.
+
+    This guard is part of the model and acts alike in fitting and scoring. No table of inputs passes through it.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset if "inputs" in dataset.columns else assemble(dataset, INPUT_LIMIT)
+        assembled = dataset if "inputs" in dataset.columns else assemble(dataset)
+        limit = F.lit(INPUT_LIMIT)
+        guarded = F.transform(vector_to_array("inputs"), lambda x: F.greatest(-limit, F.least(x, limit)))
+        return assembled.withColumn("inputs", array_to_vector(guarded))
 
 
 class Vote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -63,25 +69,29 @@ class Vote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         )
 
 
-def fit_classifier(
-    rows: DataFrame, classes: Sequence[str], estimators: Sequence[ProbabilisticClassifier], vote: str = "probabilityCol"
-) -> PipelineModel:
-    """Standardize rows that have ``inputs`` and ``label`` by their own moments, and fit the members side by side.
+class FittingRows:
+    """Rows with ``inputs`` and ``label``, standardized by their own moments once for all models fitted on them."""
 
-    ``vote`` is the output that members vote with. Without rows the classifier has no members and predicts null.
-    """
-    scaler = fit_scaler(rows)
-    if rows.isEmpty():
-        return PipelineModel([ModelInputs(), scaler, Vote(0, classes)])
-    checkpoint_folder(rows.sparkSession)
-    # Declaring the classes keeps the width of the votes when a rare one has no row here.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-    scaled = scaler.transform(rows).select("features", F.expr("double(label)").alias("label", metadata=nominal))
-    for member, estimator in enumerate(estimators):
-        estimator.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
-        estimator.set(estimator.getParam(vote), f"vote{member}")
-    members = run_together(rows.sparkSession, (partial(estimator.fit, scaled) for estimator in estimators))
-    return PipelineModel([ModelInputs(), scaler, *members, Vote(len(members), classes)])
+    def __init__(self, rows: DataFrame, classes: Sequence[str]):
+        guarded = ModelInputs().transform(rows)
+        self.classes, self.scaler, self.is_empty = classes, fit_scaler(guarded), rows.isEmpty()
+        # Declaring the classes keeps the width of the votes when a rare one has no row here.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
+        label = F.expr("double(label)").alias("label", metadata=nominal)
+        self.scaled = self.scaler.transform(guarded).select("features", label)
+
+    def fit(self, estimators: Sequence[ProbabilisticClassifier], vote: str = "probabilityCol") -> PipelineModel:
+        """Fit the members of a classifier one after the other, so that only one holds a binned copy of the rows.
+
+        ``vote`` is the output that members vote with. Without rows the classifier has no members and predicts null.
+        """
+        checkpoint_folder(self.scaled.sparkSession)
+        members = []
+        for estimator in () if self.is_empty else estimators:
+            estimator.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
+            estimator.set(estimator.getParam(vote), f"vote{len(members)}")
+            members.append(estimator.fit(self.scaled))
+        return PipelineModel([ModelInputs(), self.scaler, *members, Vote(len(members), self.classes)])
 
 
 def scaler_of(classifier: PipelineModel) -> StandardScalerModel:
@@ -94,11 +104,6 @@ def members_of(classifier: PipelineModel) -> list[ClassificationModel]:
     return [stage for stage in classifier.stages if isinstance(stage, ClassificationModel)]
 
 
-def score(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a classifier on all cores. Many trees make even a table of one file split worth spreading."""
-    return classifier.transform(on_all_cores(rows))
-
-
 def _stage_paths(path: str, uids: list[str]) -> list[str]:
     return [
         PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)

@@ -1,31 +1,33 @@
 """The feature table as the tree and linear models see it: labelled, split and assembled."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from timbrel.models.classifier import ModelInputs
 from timbrel.operators.features import trainable_rows
-from timbrel.operators.labels import class_names, label_dictionary, with_label
+from timbrel.operators.inputs import assemble
+from timbrel.operators.labels import MAX_CLASSES, class_names, label_dictionary, with_label
 from timbrel.operators.splits import split_clips
-from timbrel.runtime import cached
+from timbrel.runtime import balanced_partitions, cached
 from timbrel.settings import FOLDS, MAIN_GENRES, SEED
 
-# Every task of a forest fit sends histograms for all open nodes, so it should have many rows to show for them.
-FOREST_ROWS_PER_TASK = 100_000
-ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
+PARTITION_BALANCE = 16_384
+# A forest spends far longer on each row than the other models, so it is worth more partitions.
+FOREST_BALANCE = 512
 
 
 class Dataset:
-    """The trainable rows of a feature table, with ``split``, ``fold`` and the ``inputs`` vector."""
+    """The trainable rows of a feature table, with ``split``, ``fold`` and the ``inputs`` vector.
 
-    def __init__(self, features: DataFrame, folds: int = FOLDS, seed: int = SEED):
+    A model keeps the names of its classes, so asking for more than ``max_classes`` of them is an error.
+    """
+
+    def __init__(self, features: DataFrame, folds: int = FOLDS, seed: int = SEED, max_classes: int = MAX_CLASSES):
         self.spark, self.features, self.folds, self.seed = features.sparkSession, features, folds, seed
-        self.rows = ModelInputs().transform(split_clips(trainable_rows(features), folds=folds, seed=seed))
+        self.rows = assemble(split_clips(trainable_rows(features), folds=folds, seed=seed))
+        self.max_classes = max_classes
 
     @cached_property
     def dictionary(self) -> DataFrame:
@@ -35,7 +37,7 @@ class Dataset:
     @cached_property
     def classes(self) -> list[str]:
         """All genres in index order."""
-        return class_names(self.dictionary)
+        return class_names(self.dictionary, self.max_classes)
 
     @property
     def main_genres(self) -> list[str]:
@@ -49,11 +51,13 @@ class Dataset:
 
 
 @contextmanager
-def held_for_fitting(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Iterator[DataFrame]:
-    """Cache just what fitting needs, in even partitions with a fixed row order so that seeded draws repeat."""
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    needed = [name for name in ("genre", "label", "fold", "inputs") if name in rows.columns]
-    with cached(rows.repartition(tasks).sortWithinPartitions("filename", "genre", "inputs").select(*needed)) as held:
+def held_for_fitting(rows: DataFrame, balance: float = PARTITION_BALANCE) -> Iterator[DataFrame]:
+    """Cache just what fitting needs, hashed by clip and in a fixed order.
+
+    The layout follows from the rows alone, so seeded draws repeat on any cluster and however the rows were stored.
+    """
+    needed = [name for name in ("filename", "genre", "label", "fold", "inputs") if name in rows.columns]
+    dealt = rows.select(*needed).repartition(balanced_partitions(rows.count(), balance), "genre", "filename")
+    with cached(dealt.sortWithinPartitions("filename", "genre", "inputs")) as held:
         held.count()
         yield held

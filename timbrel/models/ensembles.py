@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
 
 
 class GroveModel(RandomForestClassificationModel):
-    """Some of the trees of a random forest."""
+    """A random forest, or some of its trees."""
 
     @property
     def trees(self) -> list:
@@ -27,11 +27,6 @@ class GroveClassifier(RandomForestClassifier):
         return GroveModel(java_model)
 
 
-def count_split_trees(grove: RandomForestClassificationModel) -> int:
-    """How many trees of a grove are more than a single leaf."""
-    return sum(tree.depth() > 0 for tree in grove._call_java("trees"))
-
-
 class BoostedModel(GBTClassificationModel):
     """Gradient-boosted trees for two classes."""
 

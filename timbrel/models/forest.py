@@ -1,31 +1,29 @@
 """The random forest that names a clip's genre, and its grid search.
 
-Trees are independent, so a forest is grown as several groves that MLlib fits side by side and whose
-votes add up. A smaller forest of the same shape is then just the first groves of a larger one.
+Trees are independent, so the search grows a larger forest by adding a grove of trees to a smaller one of the
+same shape. The winner is then fitted anew, as one MLlib forest.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import accumulate, pairwise, product
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from timbrel.models.classifier import Vote, fit_classifier, members_of
-from timbrel.models.ensembles import GroveClassifier, count_split_trees
-from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, is_light, mean_score
+from timbrel.models.classifier import FittingRows, Vote, members_of
+from timbrel.models.dataset import held_for_fitting
+from timbrel.models.ensembles import GroveClassifier
+from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
 from timbrel.runtime import run_together, small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
 from timbrel.settings import FOLDS, SEED
 
-GROVES = 8
-TRIAL_GROVE_TREES = 50
-# Memory of a task for split statistics: little while many fits share an executor, more to save passes over many rows.
-SMALL_HISTOGRAM_MB, LARGE_HISTOGRAM_MB = 32, 256
+# Memory of a task for split statistics. It orders the random draws, so it is the same for every table.
+HISTOGRAM_MB = 64
 VALIDATION_SCHEMA = (
     "num_trees int, max_depth int, max_bins int, feature_subset string, "
     "fold int, n_rows bigint, accuracy double, mean_accuracy double, is_best boolean"
@@ -62,48 +60,37 @@ DEFAULT_FOREST = ForestSetting()
 DEFAULT_GRID = forest_grid()
 
 
-def _divide(trees: int, groves: int) -> list[int]:
-    """Grove sizes that are as equal as possible, none of them empty."""
-    return [size for size in (trees // groves + (grove < trees % groves) for grove in range(groves)) if size]
-
-
-def _fit_groves(
-    rows: DataFrame, classes: Sequence[str], shape: ForestSetting, sizes: list[int], seed: int
-) -> PipelineModel:
+def _fit_groves(rows: FittingRows, shape: ForestSetting, sizes: list[int], seed: int) -> PipelineModel:
     seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
-    histogram_mb = SMALL_HISTOGRAM_MB if is_light(rows) else LARGE_HISTOGRAM_MB
     estimators = [
         GroveClassifier(
             numTrees=size,
             maxDepth=shape.max_depth,
             maxBins=shape.max_bins,
             featureSubsetStrategy=shape.feature_subset,
-            maxMemoryInMB=histogram_mb,
+            maxMemoryInMB=HISTOGRAM_MB,
             seed=grove_seed,
         )
         for size, grove_seed in zip(sizes, seeds)
     ]
-    return fit_classifier(rows, classes, estimators, vote="rawPredictionCol")
+    return rows.fit(estimators, vote="rawPredictionCol")
 
 
 def fit_forest(
     rows: DataFrame, classes: Sequence[str], setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED
 ) -> PipelineModel:
-    """Fit a forest on rows with ``inputs`` and ``label``."""
-    return _fit_groves(rows, classes, setting.shape, _divide(setting.num_trees, GROVES), seed)
+    """Fit one MLlib forest on rows with ``inputs`` and ``label``."""
+    return _fit_groves(FittingRows(rows, classes), setting.shape, [setting.num_trees], seed)
 
 
 def _try_shape(
-    rows: DataFrame, classes: Sequence[str], shape: ForestSetting, tree_counts: list[int], fold: int, seed: int
+    rows: FittingRows, held_out: DataFrame, shape: ForestSetting, tree_counts: list[int], seed: int
 ) -> dict[int, float]:
-    """Accuracy on one fold for each tree count, from a single forest fitted on the other folds."""
-    additions = (more - fewer for fewer, more in pairwise([0, *tree_counts]))
-    sizes = [size for trees in additions for size in _divide(trees, math.ceil(trees / TRIAL_GROVE_TREES))]
-    forest = _fit_groves(rows.where(f"fold != {fold}"), classes, shape, sizes, seed)
-    scored = forest.transform(rows.where(f"fold = {fold}"))
-    for groves, trees in enumerate(accumulate(sizes), 1):
-        if trees in tree_counts:
-            scored = Vote(groves).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
+    """Accuracy on held-out rows for each of some rising tree counts."""
+    sizes = [more - fewer for fewer, more in pairwise([0, *tree_counts])]
+    scored = _fit_groves(rows, shape, sizes, seed).transform(held_out)
+    for groves, trees in enumerate(tree_counts, 1):
+        scored = Vote(groves).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
     return dict(zip(tree_counts, scored.selectExpr(*(f"avg(hit{trees})" for trees in tree_counts)).first()))
 
 
@@ -116,17 +103,24 @@ def tune_forest(
 ) -> Tuned[ForestSetting]:
     """Cross-validate a grid by accuracy on training rows that have a ``fold``, and refit the winner on all of them.
 
-    Each shape is fitted once per fold, whatever its tree counts, so the default grid takes 10 forests
-    rather than 40. Folds without rows, or without other rows to learn from, have no score.
+    A fold is scaled once, and its forests of one shape share their trees. So the 40 scores of the default grid take
+    20 fits, and the winner one more. Folds without rows, or without other rows to learn from, have no score.
     """
     fold_rows = dict(rows.groupBy("fold").count().collect())
     counts = defaultdict(set)
     for setting in grid:
         counts[setting.shape].add(setting.num_trees)
+    usable_folds = sorted(fold_rows) if len(fold_rows) > 1 else []
     # The deepest shapes start first, so that the cheap ones fill the cores at the end.
-    trials = list(product(sorted(counts, reverse=True), fold_rows if len(fold_rows) > 1 else []))
-    actions = (partial(_try_shape, rows, classes, shape, sorted(counts[shape]), fold, seed) for shape, fold in trials)
-    results = dict(zip(trials, run_together(rows.sparkSession, actions, concurrent_fits(rows))))
+    trials = list(product(sorted(counts, reverse=True), usable_folds))
+    # Trials run side by side, so each needs fewer partitions than a forest on its own.
+    with held_for_fitting(rows) as held:
+        others = {fold: FittingRows(held.where(f"fold != {fold}"), classes) for fold in usable_folds}
+        actions = (
+            partial(_try_shape, others[fold], held.where(f"fold = {fold}"), shape, sorted(counts[shape]), seed)
+            for shape, fold in trials
+        )
+        results = dict(zip(trials, run_together(rows.sparkSession, actions, concurrent_fits(held))))
 
     scores = {
         setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)]
@@ -144,10 +138,7 @@ def tune_forest(
 
 def feature_importance(spark: SparkSession, forest: PipelineModel) -> DataFrame:
     """Each input's share of the impurity decrease, averaged over the trees, and its rank."""
-    shares = np.zeros(INPUT_WIDTH)
-    for grove in members_of(forest):
-        shares += grove.featureImportances.toArray() * count_split_trees(grove)
-    shares /= shares.sum() or 1
+    shares = next((model.featureImportances.toArray() for model in members_of(forest)), np.zeros(INPUT_WIDTH))
     ranking = enumerate(np.argsort(-shares, kind="stable"), 1)
     rows = ((slot, MODEL_INPUTS[slot], shares[slot], position) for position, slot in ranking)
     return small_table(spark, rows, "slot int, feature string, importance double, position int")

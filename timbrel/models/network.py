@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.arrays import as_lists, as_matrix
-from timbrel.functions.dense import NORM_EPSILON, predict, tensor_shapes, tensors
+from timbrel.functions.dense import MAX_PARAMETERS, NORM_EPSILON, predict, tensor_shapes, tensors
 from timbrel.functions.expressions import index_of_max
 from timbrel.operators.joins import broadcast_if_small
 from timbrel.operators.metrics import cross_entropy
@@ -18,8 +18,6 @@ from timbrel.operators.pairs import valid_vectors
 from timbrel.runtime import small_table
 from timbrel.schema import TABLE_SCHEMAS
 
-# Weights are sent to every task, so their number is checked before they are read or trained.
-MAX_PARAMETERS = 2_000_000
 ROWS_PER_PRODUCT = 512
 
 
@@ -32,22 +30,25 @@ def probabilities(named: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarra
 class NetworkModel(Model):
     """Adds ``probability``, ``prediction`` and ``confidence`` to rows with a ``features`` array.
 
-    The arrays must be valid or null; null gives null results.
+    The arrays must be valid or null; null gives null results. The weights go to every task, so more than
+    ``max_parameters`` of them are an error.
     """
 
-    def __init__(self, sizes: Sequence[int], weights: np.ndarray):
+    def __init__(self, sizes: Sequence[int], weights: np.ndarray, max_parameters: int = MAX_PARAMETERS):
         super().__init__()
-        if len(weights) > MAX_PARAMETERS:
-            raise ValueError(f"A network may have at most {MAX_PARAMETERS} parameters")
+        if len(weights) > max_parameters:
+            raise ValueError(f"A network may have at most {max_parameters} parameters")
         self.sizes, self.weights = tuple(sizes), weights
         self.width, self.n_classes = sizes[0], sizes[-1]
         self.tensors = tensors(weights, tensor_shapes(sizes))
 
     @classmethod
-    def from_table(cls, table: DataFrame, hidden_layers: int = 2) -> "NetworkModel":
+    def from_table(
+        cls, table: DataFrame, hidden_layers: int = 2, max_parameters: int = MAX_PARAMETERS
+    ) -> "NetworkModel":
         """Read rows of ``tensor``, ``shape`` and ``weights``. A missing or misshapen tensor is an error."""
-        if table.selectExpr("coalesce(sum(greatest(array_size(weights), 1)), 0)").first()[0] > MAX_PARAMETERS:
-            raise ValueError(f"A network may have at most {MAX_PARAMETERS} parameters")
+        if table.selectExpr("coalesce(sum(greatest(array_size(weights), 1)), 0)").first()[0] > max_parameters:
+            raise ValueError(f"A network may have at most {max_parameters} parameters")
         rows = table.select("tensor", "shape", "weights").collect()
         stored = {name: (tuple(shape or ()), values or []) for name, shape, values in rows}
 
@@ -66,7 +67,7 @@ class NetworkModel(Model):
             parts.append(np.array(stored[name][1], float))
             if not np.isfinite(parts[-1]).all():
                 raise ValueError(f"Tensor {name!r} has values that are not finite")
-        return cls(sizes, np.concatenate(parts))
+        return cls(sizes, np.concatenate(parts), max_parameters)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The layout that `from_table` reads; matrices are stored row by row, one row per input."""

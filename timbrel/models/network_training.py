@@ -1,8 +1,8 @@
 """Data-parallel training of the dense network by local mini-batch passes and parameter averaging.
 
-Rows are hashed into shards that stay cached on the executors. In each Spark job every shard trains
-from the shared state on its own rows, and the shards' states are averaged by row count (McDonald, Hall
-and Mann, 2010). The same job scores the epochs of the job before, so the learning curve costs no extra scan.
+Rows are hashed into shards that stay cached on the executors. Each epoch is one Spark job: every shard
+trains from the shared state on its own rows, and the shards' states are averaged by row count (McDonald, Hall
+and Mann, 2010). The same job scores the epoch before, so the learning curve costs no extra scan.
 A shard's work depends only on its rows, the seed and the epoch, so a retried task gives the same result.
 """
 
@@ -10,7 +10,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,31 +32,25 @@ from timbrel.functions.dense import (
 )
 from timbrel.models.network import NetworkModel, probabilities
 from timbrel.operators.metrics import PROBABILITY_FLOOR
-from timbrel.runtime import cached, small_table
+from timbrel.runtime import balanced_partitions, cached, small_table
 from timbrel.schema import INPUT_WIDTH
 from timbrel.sources.storage import current, is_published, publish_table
 
 DEFAULT_NETWORK = NetworkSettings()
 TRACKED_SPLITS = ("fit", "validation")
 
-# Shards grow in number and in size alike, which balances training against averaging: n rows give sqrt(n / 128).
-SHARD_BALANCE = 128
-MAX_SHARD_ROWS = 250_000
-# Shards with few batches run several epochs between averagings, or scheduling would outweigh training.
-MIN_LOCAL_STEPS = 256
-MAX_LOCAL_EPOCHS = 10
 # No task, and no final result, takes in the vectors of more shards than this.
 FAN_IN = 16
 
-REPORT_SCHEMA = "epoch bigint, topic string, shard bigint, n_rows bigint, mean binary"
+REPORT_SCHEMA = "topic string, shard bigint, n_rows bigint, mean binary"
 HISTORY_SCHEMA = "epoch int, split string, n_rows bigint, loss double, accuracy double"
 PROGRESS_SCHEMA = (
     "sizes array<int>, shards int, epoch int, state binary, best_epoch int, best_loss double, best_weights binary, "
     f"history array<struct<{HISTORY_SCHEMA}>>"
 )
 
-# Row count and mean vector by epoch and topic: a split's scores, 'weights' or the full training 'state'.
-Averages = dict[tuple[int, str], tuple[int, np.ndarray]]
+# Row count and mean vector by topic: a split's scores or the training 'state'.
+Averages = dict[str, tuple[int, np.ndarray]]
 
 
 class Score(NamedTuple):
@@ -98,46 +91,43 @@ class Progress:
 
 @dataclass(frozen=True)
 class ShardJob:
-    """What every shard does in one Spark job: score earlier epochs' weights, then train ``epochs`` from ``state``."""
+    """What every shard does in one Spark job: score the ``state`` after ``epoch``, then train the next epoch."""
 
     settings: NetworkSettings
     sizes: list[int]
-    unscored: dict[int, np.ndarray]
+    epoch: int
     state: np.ndarray
-    epochs: range
 
-    def _score(self, split: str, inputs: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
-        for epoch, weights in self.unscored.items():
-            given = probabilities(tensors(weights, tensor_shapes(self.sizes)), inputs)
-            own = np.maximum(given[np.arange(len(labels)), labels], PROBABILITY_FLOOR)
-            yield epoch, split, [-np.log(own).mean(), (given.argmax(axis=1) == labels).mean()]
+    def _score(self, inputs: np.ndarray, labels: np.ndarray) -> list[float]:
+        given = probabilities(tensors(weights_of(self.state), tensor_shapes(self.sizes)), inputs)
+        own = np.maximum(given[np.arange(len(labels)), labels], PROBABILITY_FLOOR)
+        return [-np.log(own).mean(), (given.argmax(axis=1) == labels).mean()]
 
-    def _train(self, shard: int, inputs: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
-        state = self.state
-        for epoch in self.epochs:
-            random = np.random.default_rng([self.settings.seed, epoch, shard])
-            state = train_epoch(state, tensor_shapes(self.sizes), inputs, labels, self.settings, random)
-            yield (epoch, "state", state) if epoch == self.epochs[-1] else (epoch, "weights", weights_of(state))
+    def _train(self, shard: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng([self.settings.seed, self.epoch + 1, shard])
+        return train_epoch(self.state, tensor_shapes(self.sizes), inputs, labels, self.settings, random)
 
     def run(self, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's reports: per epoch and topic, a vector to be averaged and the number of rows behind it."""
+        """A shard's reports: per topic, a vector to be averaged and the number of rows behind it."""
         for split in TRACKED_SPLITS if batches else ():
             rows = pa.concat_batches([batch.filter(pc.equal(batch["split"], split)) for batch in batches])
             if not len(rows):
                 continue
             shard = rows["shard"][0].as_py()
             data = as_matrix(rows["features"], self.sizes[0]), rows["label"].to_numpy()
-            training = self._train(shard, *data) if split == "fit" else ()
-            for epoch, topic, mean in chain(self._score(split, *data), training):
-                report = {"epoch": epoch, "topic": topic, "shard": shard, "n_rows": len(rows)}
+            means = {split: self._score(*data)}
+            if split == "fit" and self.epoch < self.settings.epochs:
+                means["state"] = self._train(shard, *data)
+            for topic, mean in means.items():
+                report = {"topic": topic, "shard": shard, "n_rows": len(rows)}
                 yield pa.RecordBatch.from_pylist([{**report, "mean": np.asarray(mean, float).tobytes()}])
 
 
 def _mean_of_shards(reports: pa.Table) -> pa.Table:
-    """Row-weighted mean per epoch and topic, added up in shard order so that it is reproducible."""
+    """Row-weighted mean per topic, added up in shard order so that it is reproducible."""
     groups = defaultdict(list)
     for report in reports.sort_by("shard").to_pylist():
-        groups[report["epoch"], report["topic"]].append(report)
+        groups[report["topic"]].append(report)
     merged = []
     for group in groups.values():
         counts = [report["n_rows"] for report in group]
@@ -153,19 +143,19 @@ def _run_and_average(job: ShardJob, rows: DataFrame, shards: int) -> Averages:
     try:
         reports = rows.mapInArrow(lambda batches: cloudpickle.loads(shared.value).run(list(batches)), REPORT_SCHEMA)
         while shards > FAN_IN:
-            neighbours = reports.groupBy("epoch", "topic", F.expr(f"shard DIV {FAN_IN}"))
+            neighbours = reports.groupBy("topic", F.expr(f"shard DIV {FAN_IN}"))
             reports, shards = neighbours.applyInArrow(_mean_of_shards, REPORT_SCHEMA), math.ceil(shards / FAN_IN)
         merged = _mean_of_shards(reports.toArrow()).to_pylist()
     finally:
         shared.destroy()
-    return {(report["epoch"], report["topic"]): (report["n_rows"], np.frombuffer(report["mean"])) for report in merged}
+    return {report["topic"]: (report["n_rows"], np.frombuffer(report["mean"])) for report in merged}
 
 
 class TrainedNetwork(NetworkModel):
     """A network together with the record of its training."""
 
-    def __init__(self, progress: Progress, weights: np.ndarray):
-        super().__init__(progress.sizes, weights)
+    def __init__(self, progress: Progress, weights: np.ndarray, max_parameters: int):
+        super().__init__(progress.sizes, weights, max_parameters)
         self.scores, self.best_epoch = progress.history, progress.best_epoch
 
     def history(self, spark: SparkSession) -> DataFrame:
@@ -186,52 +176,43 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
         settings: NetworkSettings = DEFAULT_NETWORK,
         start: NetworkModel | None = None,
         checkpoint: str | None = None,
-        shards: int | None = None,
     ):
         super().__init__()
-        self.settings, self.start, self.checkpoint, self.shards = settings, start, checkpoint, shards
+        self.settings, self.start, self.checkpoint = settings, start, checkpoint
 
     def _begin(self, spark: SparkSession, n_fit: int, width: int, n_classes: int) -> Progress:
         if self.checkpoint and is_published(spark, self.checkpoint):
             return Progress.load(spark, self.checkpoint)
         sizes = (width, *self.settings.hidden, n_classes)
-        start = self.start or NetworkModel(sizes, initial_weights(tensor_shapes(sizes), self.settings.seed))
+        start = self.start or NetworkModel(
+            sizes, initial_weights(tensor_shapes(sizes), self.settings.seed), self.settings.max_parameters
+        )
         if start.width != width or start.n_classes < n_classes:
             raise ValueError(f"A network of sizes {start.sizes} cannot learn {n_classes} classes from {width} inputs")
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(math.sqrt(n_fit / SHARD_BALANCE)))
-        shards = self.shards or max(1, busy_cores, math.ceil(n_fit / MAX_SHARD_ROWS))
+        shards = balanced_partitions(n_fit, self.settings.shard_balance)
         return Progress(list(start.sizes), shards, 0, fresh_state(start.weights))
 
-    def _record(self, progress: Progress, epoch: int, weights: np.ndarray, reports: Averages) -> bool:
-        """Note an epoch's scores, and say whether patience has run out."""
+    def _record(self, progress: Progress, reports: Averages) -> bool:
+        """Note the scores of the current epoch, and say whether patience has run out."""
+        epoch = progress.epoch
         for split in TRACKED_SPLITS:
-            n_rows, means = reports.get((epoch, split), (0, None))
+            n_rows, means = reports.get(split, (0, None))
             progress.history.append(Score(epoch, split, n_rows, *(means.tolist() if n_rows else (None, None))))
         validation = progress.history[-1]
         loss = validation.loss if validation.n_rows else math.inf
         if epoch <= 1 or loss < progress.best_loss:
-            progress.best_epoch, progress.best_loss, progress.best_weights = epoch, loss, weights
+            progress.best_epoch, progress.best_loss, progress.best_weights = epoch, loss, weights_of(progress.state)
         return self.settings.patience is not None and epoch - progress.best_epoch >= self.settings.patience
 
-    def _local_epochs(self, n_fit: int, shards: int) -> int:
-        """How many epochs the shards train between averagings."""
-        steps = max(1, math.ceil(n_fit / shards / self.settings.batch_size))
-        longest = 1 if self.checkpoint else min(MAX_LOCAL_EPOCHS, self.settings.patience or MAX_LOCAL_EPOCHS)
-        return min(longest, math.ceil(MIN_LOCAL_STEPS / steps))
-
-    def _train(self, shards: DataFrame, progress: Progress, local_epochs: int) -> None:
-        unscored = {progress.epoch: weights_of(progress.state)}
+    def _train(self, shards: DataFrame, progress: Progress) -> None:
         while True:
-            epochs = range(progress.epoch + 1, min(progress.epoch + local_epochs, self.settings.epochs) + 1)
-            job = ShardJob(self.settings, progress.sizes, unscored, progress.state, epochs)
+            job = ShardJob(self.settings, progress.sizes, progress.epoch, progress.state)
             reports = _run_and_average(job, shards, progress.shards)
-            stalled = any(self._record(progress, epoch, weights, reports) for epoch, weights in unscored.items())
-            if stalled or not epochs:
+            if self._record(progress, reports) or progress.epoch >= self.settings.epochs:
                 return
-            # The last epoch is reported as a whole state. Without rows to fit nothing is, and the state stays.
-            progress.epoch = epochs[-1]
-            _, progress.state = reports.get((progress.epoch, "state"), (0, progress.state))
-            unscored = {epoch: reports.get((epoch, "weights"), (0, weights_of(progress.state)))[1] for epoch in epochs}
+            progress.epoch += 1
+            # Without rows to fit no state is reported, and it stays as it is.
+            _, progress.state = reports.get("state", (0, progress.state))
             if self.checkpoint:
                 progress.save(shards.sparkSession, self.checkpoint)
 
@@ -249,6 +230,6 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
             .selectExpr("spark_partition_id() AS shard", "split", "int(label) AS label", "features")
         )
         with cached(rows) as shards:
-            self._train(shards, progress, self._local_epochs(n_fit, progress.shards))
+            self._train(shards, progress)
         kept = weights_of(progress.state) if self.settings.patience is None else progress.best_weights
-        return TrainedNetwork(progress, kept)
+        return TrainedNetwork(progress, kept, self.settings.max_parameters)

@@ -21,14 +21,10 @@ class Tuned[Setting]:
     validation: DataFrame
 
 
-def is_light(rows: DataFrame) -> bool:
-    """Whether these cached rows are so few for the cluster that one fit leaves cores and memory unused."""
-    return rows.count() <= LIGHT_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-
-
 def concurrent_fits(rows: DataFrame) -> int:
-    """How many models to fit at once. Each keeps its own binned copy of the rows, so large tables allow few."""
-    return CONCURRENT_JOBS if is_light(rows) else 2
+    """How many models to fit at once, which changes none of them. Each keeps its own binned copy of the rows."""
+    is_light = rows.count() <= LIGHT_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return CONCURRENT_JOBS if is_light else 2
 
 
 def mean_score(scores: Iterable[float | None]) -> float | None:

@@ -20,12 +20,9 @@ def input_name(slot: str) -> str:
     return f"{text_array(MODEL_INPUTS)}[{slot}]"
 
 
-def assemble(features: DataFrame, limit: float | None = None) -> DataFrame:
-    """Add the derived features, and all model inputs as the vector ``inputs``, saturated at ``limit`` if given."""
-    values = pack(MODEL_INPUTS)
-    if limit is not None:
-        values = f"transform({values}, x -> IF(x > {limit}D, {limit}D, IF(x < -{limit}D, -{limit}D, x)))"
-    return enrich(features).withColumn("inputs", array_to_vector(F.expr(values)))
+def assemble(features: DataFrame) -> DataFrame:
+    """Add the derived features, and all model inputs as the vector ``inputs``."""
+    return enrich(features).withColumn("inputs", array_to_vector(F.expr(pack(MODEL_INPUTS))))
 
 
 def with_input_columns(assembled: DataFrame) -> DataFrame:

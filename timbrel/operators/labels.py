@@ -28,11 +28,11 @@ def label_dictionary(features: DataFrame, max_classes: int = MAX_CLASSES) -> Dat
     return ranked.selectExpr("genre", "double(label) AS label", "n_rows")
 
 
-def class_names(dictionary: DataFrame) -> list[str]:
-    """The genres of a dictionary in index order, for a model to keep."""
-    entries = dictionary.select("label", "genre").take(MAX_CLASSES + 1)
-    if len(entries) > MAX_CLASSES:
-        raise ValueError(f"Cannot train a classifier on more than {MAX_CLASSES} genres")
+def class_names(dictionary: DataFrame, max_classes: int = MAX_CLASSES) -> list[str]:
+    """The genres of a dictionary in index order, for a model to keep. More than ``max_classes`` are an error."""
+    entries = dictionary.select("label", "genre").take(max_classes + 1)
+    if len(entries) > max_classes:
+        raise ValueError(f"Cannot train a classifier on more than {max_classes} genres")
     return [genre for _, genre in sorted(entries)]
 
 
@@ -63,7 +63,10 @@ def with_class_names(predictions: DataFrame, label_names: DataFrame, how: str =
 
 
 def one_hot(pairs: DataFrame) -> DataFrame:
-    """One row per pair and class up to the highest label, with ``indicator`` 1 for the pair's own class."""
+    """One row per pair and class up to the highest label, with ``indicator`` 1 for the pair's own class.
+
+    The pairs are read twice, so pass a stored table.
+    """
     highest = pairs.selectExpr("coalesce(int(max(label)), 0)").first()[0]
     return pairs.selectExpr("row_id", "label", f"explode(sequence(0, {highest})) AS class_index").selectExpr(
         "row_id", "class_index", "int(class_index = label) AS indicator"

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.models.boosting import DEFAULT_BOOSTING, BoostingSetting, fit_detector
-from timbrel.models.classifier import score
-from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
+from timbrel.models.dataset import FOREST_BALANCE, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
 from timbrel.models.tuning import concurrent_fits
 from timbrel.operators.metrics import detection_aggregates, roc_auc
@@ -23,9 +22,9 @@ def detect_weakest_genre(
     boosting_setting: BoostingSetting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Find the main genre with the forest's lowest test recall, and score every row with a detector for it."""
-    with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_ROWS_PER_TASK) as rows:
+    with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_BALANCE) as rows:
         forest = fit_forest(rows, dataset.classes, forest_setting, dataset.seed)
-    verdicts = score(forest, dataset.labelled).selectExpr(
+    verdicts = forest.transform(dataset.labelled).selectExpr(
         "filename", "genre", "split", "predicted_genre AS forest_genre", "label", "inputs"
     )
     verdicts = materialize(verdicts, "verdicts")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from timbrel.models.classifier import load_classifier, publish_classifier, score
-from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
+from timbrel.models.classifier import load_classifier, publish_classifier
+from timbrel.models.dataset import FOREST_BALANCE, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
 from timbrel.operators.descriptors import describe_clips
@@ -16,15 +16,15 @@ from timbrel.sources.storage import materialize, publishing, write_tables
 def publish_forest(features: DataFrame, model_path: str, setting: ForestSetting = DEFAULT_FOREST) -> None:
     """Fit a forest on all trainable rows and save it with its scaling and label dictionary."""
     dataset = Dataset(features)
-    with held_for_fitting(dataset.labelled, FOREST_ROWS_PER_TASK) as rows:
+    with held_for_fitting(dataset.labelled, FOREST_BALANCE) as rows:
         forest = fit_forest(rows, dataset.classes, setting, dataset.seed)
     publish_classifier(dataset.spark, forest, model_path)
 
 
 def classify_features(features: DataFrame, model_path: str) -> DataFrame:
     """Add a saved model's ``predicted_genre`` and ``confidence`` to the rows whose descriptors are all finite."""
-    classifier = load_classifier(features.sparkSession, model_path)
-    return score(classifier, features.where(IS_SCORABLE)).selectExpr(*features.columns, "predicted_genre", "confidence")
+    scored = load_classifier(features.sparkSession, model_path).transform(features.where(IS_SCORABLE))
+    return scored.selectExpr(*features.columns, "predicted_genre", "confidence")
 
 
 def classify_uploads(

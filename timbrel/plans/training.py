@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.models.boosting import DEFAULT_BOOSTING, BoostingSetting, tune_detector
-from timbrel.models.classifier import save_classifier, scaler_of, score
-from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
+from timbrel.models.classifier import save_classifier, scaler_of
+from timbrel.models.dataset import FOREST_BALANCE, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_GRID, ForestSetting, tune_forest
 from timbrel.models.tuning import Tuned
 from timbrel.operators.features import IS_TRAINABLE, trainable_rows
@@ -48,7 +48,7 @@ def _publish_run(name: str, task: str, classes: Sequence[str], tuned: Tuned, row
     columns = ["filename", "genre", "label", "split", "prediction", "predicted_genre", "confidence", "probability"]
     label_names = small_table(spark, ((task, *entry) for entry in enumerate(classes)), TABLE_SCHEMAS["label_names"])
     with publishing(spark, output) as folder:
-        predict = partial(write_table, score(tuned.model, rows).select(*columns), f"{folder}/predictions")
+        predict = partial(write_table, tuned.model.transform(rows).select(*columns), f"{folder}/predictions")
         predictions, _ = run_together(spark, [predict, partial(save_classifier, spark, tuned.model, folder)])
         # Training rows lose their label and not their place, so that there is a matrix even without test rows.
         test_label = F.expr("IF(split = 'test', label, NULL)")
@@ -68,7 +68,7 @@ def _publish_run(name: str, task: str, classes: Sequence[str], tuned: Tuned, row
 
 def train_forest(dataset: Dataset, output: str, grid: Sequence[ForestSetting] = DEFAULT_GRID) -> ModelRun:
     """Tune the genre forest on the training rows alone, then score and publish everything."""
-    with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_ROWS_PER_TASK) as rows:
+    with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_BALANCE) as rows:
         tuned = tune_forest(rows, dataset.classes, grid, dataset.folds, dataset.seed)
     return _publish_run(FOREST, "genre", dataset.classes, tuned, dataset.labelled, output)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timbrel.models.boosting import boosting_history, fit_detector, validate_detector
 from timbrel.models.classifier import publish_classifier
-from timbrel.models.dataset import FOREST_ROWS_PER_TASK, Dataset, held_for_fitting
+from timbrel.models.dataset import FOREST_BALANCE, Dataset, held_for_fitting
 from timbrel.models.forest import feature_importance, fit_forest, tune_forest
 from timbrel.models.linear import fit_logistic
 from timbrel.operators.labels import one_vs_rest
@@ -38,7 +38,7 @@ def forest_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forest setting's accuracy on every fold. The best is refitted on all training rows and saved."""
     dataset = _dataset(spark, data_dir)
-    with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_ROWS_PER_TASK) as rows:
+    with held_for_fitting(dataset.labelled.where("split = 'train'"), FOREST_BALANCE) as rows:
         tuned = tune_forest(rows, dataset.classes)
     publish_classifier(spark, tuned.model, scratch_folder(spark, "forest"))
     return tuned.validation
@@ -47,7 +47,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that a genre forest relies on most."""
     dataset = _dataset(spark, data_dir)
-    with held_for_fitting(dataset.labelled, FOREST_ROWS_PER_TASK) as rows:
+    with held_for_fitting(dataset.labelled, FOREST_BALANCE) as rows:
         return feature_importance(spark, fit_forest(rows, dataset.classes))
 
 

@@ -1,6 +1,7 @@
 """Helpers for working inside the caller's Spark session."""
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -51,6 +52,14 @@ def cpu_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def balanced_partitions(n_rows: int, balance: float) -> int:
+    """The partitions that a model is fitted on: ``sqrt(n_rows / balance)``, whatever the cluster.
+
+    Each partition sends statistics of a fixed size, so they grow alike in number and in rows.
+    """
+    return max(1, math.ceil(math.sqrt(n_rows / balance)))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows ahead of costly work if they would leave most cores idle. Large tables are left as they are.
 
