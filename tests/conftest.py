@@ -1,9 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import odd_tables
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +40,16 @@ def small_data():
 @pytest.fixture(scope="session")
 def odd_data(spark, tiny_data, tmp_path_factory):
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"), tiny_data)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

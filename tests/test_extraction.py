@@ -1,8 +1,10 @@
 """The extraction job and the feature store: results, resuming, and merging uploads."""
 
+import tracemalloc
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from tests import brute_force
 from tests.helpers import add_file, assert_rows_equal, at, corpus_rows, frame_of, music, read_rows, wav
@@ -10,9 +12,9 @@ from timbrel.operators.profile import profile_genres
 from timbrel.plans.extraction import FeatureStore, extract_corpus, refresh_features
 from timbrel.queries import audio, streams
 from timbrel.schema import FEATURE_COLUMNS
-from timbrel.sources.corpus import FolderCorpus, TableCorpus
+from timbrel.sources.corpus import FolderCorpus, TableCorpus, folder_entries, load_corpus
 from timbrel.sources.storage import current
-from timbrel.sources.tables import load_stream, table_path
+from timbrel.sources.tables import load, load_stream, table_path
 from timbrel.streaming.uploads import rejected_uploads, start_feature_updates
 
 STORED_COLUMNS = [*FEATURE_COLUMNS, "upload_id"]
@@ -108,10 +110,10 @@ def test_a_file_that_cannot_be_opened_is_quarantined_and_tried_again(spark, tmp_
 def test_a_stopped_extraction_resumes_without_redoing_clips(spark, tmp_path, monkeypatch):
     files = {f"rock/{number}.wav": wav(music(number)) for number in range(24)}
     corpus, store = corpus_of(spark, tmp_path, files), FeatureStore(spark, str(tmp_path / "out"))
-    wave_bytes, load = sum(map(len, files.values())) // 3, corpus.load
+    wave_bytes, load_wave = sum(map(len, files.values())) // 3, corpus.load
 
     def load_first_wave_only(*args):
-        clips = load(*args)
+        clips = load_wave(*args)
         return clips.where("assert_true(length < 0, 'stopped') IS NULL") if store.table.exists() else clips
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -125,6 +127,48 @@ def test_a_stopped_extraction_resumes_without_redoing_clips(spark, tmp_path, mon
     assert_rows_equal(store.features(), brute_force.feature_table(read_rows(tmp_path, "audio_files"), STORED_COLUMNS))
 
 
+def test_extraction_resumes_inside_a_single_file(spark, small_data, tmp_path, monkeypatch):
+    corpus, store = load_corpus(spark, small_data), FeatureStore(spark, str(tmp_path))
+    n_sources, n_clips, n_bytes = corpus.listing.selectExpr("count(DISTINCT source)", "count(*)", "sum(length)").first()
+    load_wave = corpus.load
+
+    def load_first_wave_only(*args):
+        if store.table.exists():
+            raise InterruptedError
+        return load_wave(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus, "load", load_first_wave_only)
+        extract_corpus(spark, corpus, str(tmp_path), wave_bytes=n_bytes // 2 - 1)
+
+    finished = store.versions().count()
+    assert n_sources == 1 and 0 < finished < n_clips
+    assert store.sync_corpus(corpus, n_bytes // 2 - 1) == n_clips - finished
+    assert_rows_equal(store.features(), brute_force.feature_table(read_rows(small_data, "audio_files"), STORED_COLUMNS))
+
+
+def test_audio_is_not_shuffled_even_without_a_broadcast_budget(spark, tmp_path, written_plans):
+    for number in range(2 * spark.sparkContext.defaultParallelism):
+        add_file(tmp_path, "audio_uploads", [(number, f"rock/{number % 2}.wav", at(number), wav(music(number)))])
+    store = FeatureStore(spark, str(tmp_path / "out"), broadcast_bytes=0)
+
+    assert store.merge_uploads(load(spark, str(tmp_path), "audio_uploads")) == 2
+
+    before_decoding = [plan.partition("MapInArrow")[2] for plan in written_plans if "MapInArrow" in plan]
+    assert before_decoding and not any("- Exchange" in plan for plan in before_decoding)
+    assert_rows_equal(store.features(), brute_force.feature_table(read_rows(tmp_path, "audio_uploads"), STORED_COLUMNS))
+
+
+def test_a_large_folder_is_listed_without_being_held(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.wav").touch()
+    tracemalloc.start()
+    n_entries = sum(1 for _ in folder_entries(fs.LocalFileSystem(), str(tmp_path)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_entries == 5000 and peak < 20_000
+
+
 def test_a_rerun_follows_changes_to_the_corpus(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path / "out"))
     store.sync_corpus(corpus_of(spark, tmp_path / "before", CORPUS))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.helpers import assert_rows_equal, feature_row, frame_of, read_rows, rows_of, run_duckdb
+from tests.helpers import assert_rows_equal, feature_row, frame_of, plan_of, read_rows, rows_of, run_duckdb
 from timbrel.queries.features_sql import WRITE_FEATURE_CSV
 from timbrel.runtime import small_table
 from timbrel.schema import FEATURE_COLUMNS
@@ -36,7 +36,7 @@ def test_scratch_folders_are_new_and_shared(spark):
 
 
 def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], changes_per_snapshot=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3), {}
     with pytest.raises(FileNotFoundError):
         table.read()
     for step in range(7):
@@ -47,6 +47,30 @@ def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*/snapshot"))) == 3
 
 
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_layers=4), dict.fromkeys(range(500), -1)
+    table.upsert(small_table(spark, expected.items(), "key int, value int"))
+    for step in range(12):
+        changes = {step: step, step % 3: step}
+        table.upsert(small_table(spark, changes.items(), "key int, value int"))
+        expected |= changes
+    assert dict(table.read().collect()) == expected
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert len(list(tmp_path.glob("*/snapshot"))) == 1
+
+    found = table.look_up(small_table(spark, [(1,), (400,), (999,)], "key int"))
+    plan = plan_of(found)
+    assert plan.rindex("Window") < plan.index("LeftSemi") and plan.count("LeftSemi") == plan.count("FileScan")
+    assert dict(found.collect()) == {1: 10, 400: -1}
+
+
+def test_the_returned_csv_folder_holds_only_the_latest_rows(spark, tmp_path):
+    for n_rows in (9, 3):
+        folder = publish_feature_csv(frame_of(spark, "clip_features", map(feature_row, range(n_rows))), str(tmp_path))
+        plain = spark.read.csv(folder, header=True)
+        assert (plain.columns, plain.count()) == (FEATURE_COLUMNS, n_rows)
+
+
 def test_csv_round_trip_is_exact_and_a_rerun_replaces_it(spark, odd_data, tmp_path):
     publish_feature_csv(frame_of(spark, "clip_features", [feature_row(1)] * 9), str(tmp_path))
     publish_feature_csv(load(spark, odd_data, "clip_features"), str(tmp_path))

@@ -50,6 +50,7 @@ ARGUMENTS = {
     "--labels": {"help": "the labels of the matrix; as CSV files without ids, the two are paired line by line"},
     "--width": {"type": int, "default": INPUT_WIDTH, "help": "with --labels, the number of inputs"},
     "--classes": {"type": int, "default": MAIN_GENRES, "help": "with --labels, the number of classes"},
+    "--wave-bytes": {"type": int, "help": "save progress after so much audio; by default 8 GiB for each core"},
     "--target": {"default": TARGET_GENRE, "help": "genre that the boosted trees detect"},
     "--epochs": {"type": int, "help": "passes over the training rows"},
     "--patience": {"type": int, "help": "stop after this many epochs without a lower validation loss"},
@@ -82,7 +83,7 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> NetworkModel:
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a corpus of WAV clips into the feature table; a rerun resumes."""
-    return extract_corpus(spark, _corpus(spark, args), args.output)
+    return extract_corpus(spark, _corpus(spark, args), args.output, wave_bytes=args.wave_bytes)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -160,7 +161,7 @@ def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[Callable, str] = {
-    extract: "corpus output --table",
+    extract: "corpus output --table --wave-bytes",
     refresh: "uploads output",
     profile: "csv output --table",
     sql: "csv statement output --table",

@@ -1,5 +1,7 @@
 """Joins that hold up when one side is very wide or one key is very common."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,22 @@ ROW_OVERHEAD_BYTES = 48
 SALTS = 4096
 
 
+def _measure(rows: DataFrame) -> int:
+    return rows.selectExpr(f"coalesce(sum(octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)").first()[0]
+
+
 def broadcast_if_small(lookup: DataFrame, budget: int = BROADCAST_BYTES) -> DataFrame:
     """Measure one side of a join. It is broadcast if it fits the budget in bytes; otherwise the join shuffles."""
-    row_bytes = f"octet_length(string(struct(*))) + {ROW_OVERHEAD_BYTES}"
-    n_bytes = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return lookup.hint("broadcast" if n_bytes <= budget else "merge")
+    return lookup.hint("broadcast" if _measure(lookup) <= budget else "merge")
+
+
+def short_lists(listed: DataFrame, key: str, budget: int = BROADCAST_BYTES) -> list[DataFrame]:
+    """Cut a list of keys into parts of about half the budget, or of single keys if that is less. None is empty."""
+    parts = math.ceil(2 * _measure(listed.select(key)) / max(budget, 1))
+    if parts <= 1:
+        return [listed] * parts
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    return [listed.where(part == number) for (number,) in sorted(listed.select(part).distinct().collect())]
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str, budget: int = BROADCAST_BYTES) -> DataFrame:

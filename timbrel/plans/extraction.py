@@ -1,23 +1,23 @@
 """Build the feature table from a corpus and keep it current, without extracting any clip twice."""
 
 import logging
-import math
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.wav import NO_CONTENT
 from timbrel.operators.clips import REJECT_COLUMNS, inspect_clips, rejected_clips, uploaded_clips
 from timbrel.operators.descriptors import describe_clips
-from timbrel.operators.joins import keep_listed
+from timbrel.operators.joins import BROADCAST_BYTES, keep_listed, short_lists
 from timbrel.runtime import cached, on_all_cores, run_together, small_table
 from timbrel.schema import DESCRIPTORS, FEATURE_COLUMNS, doubles
 from timbrel.settings import DEFAULT_AUDIO, AudioSettings
 from timbrel.sources.corpus import Corpus
 from timbrel.sources.feature_csv import publish_feature_csv, read_feature_csv
 from timbrel.sources.keyed_table import KeyedTable
-from timbrel.sources.storage import publish_table
+from timbrel.sources.storage import materialize, publish_table
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +28,49 @@ STORE_SCHEMA = (
 )
 # About a quarter of an hour of work for every core.
 WAVE_BYTES_PER_CORE = 8 * 2**30
+IS_PENDING = f"""
+    CASE
+        WHEN stored.upload_id IS NOT NULL THEN modification_time > stored.modification_time
+        WHEN stored.error = '{NO_CONTENT}' THEN true
+        ELSE NOT (modification_time <=> stored.modification_time AND length <=> stored.length)
+    END"""
+
+
+def _waves(clips: DataFrame, wave_bytes: int) -> Iterator[tuple[Column, int, int]]:
+    """The condition that selects each wave of listed clips, its number of clips, and how many are ``pending``.
+
+    Source files are dealt whole, so that a wave's scan skips all others. One that exceeds a wave is divided by clip.
+    """
+    sources = clips.groupBy("source").agg(F.expr(f"sum(length) / {wave_bytes} AS waves"))
+    shared = sources.where("waves <= 1").selectExpr("greatest(ceil(sum(waves)), 1)").first()[0]
+    waves = clips.join(sources.where("waves > 1"), "source", "left").groupBy(
+        F.expr("IF(waves > 1, source, '')"),
+        F.expr(f"IF(waves > 1, ceil(waves), {shared})"),
+        F.expr(f"IF(waves > 1, pmod(xxhash64(clip_id), ceil(waves)), pmod(xxhash64(source), {shared}))"),
+    )
+    waves = sorted(waves.agg(F.count("*"), F.count_if("pending")).collect())
+    is_whole = ~F.col("source").isin([source for source, *_ in waves])
+    for source, parts, number, n_clips, n_pending in waves:
+        files, key = (F.col("source") == source, "clip_id") if source else (is_whole, "source")
+        yield files & (F.pmod(F.xxhash64(key), F.lit(parts)) == number), n_clips, n_pending
 
 
 class FeatureStore:
     """The newest known version of every clip, with its descriptors or its error.
 
     Unreadable and removed versions keep a row, so that a late older version cannot bring a clip back.
-    ``upload_id`` is null for corpus files, and ``length`` for removals.
+    ``upload_id`` is null for corpus files, and ``length`` for removals. Audio is picked out by broadcast lists of
+    keys and never joined in a shuffle; keys beyond ``broadcast_bytes`` are worked off in several turns.
     """
 
-    def __init__(self, spark: SparkSession, output: str, settings: AudioSettings = DEFAULT_AUDIO):
-        self.spark, self.output, self.settings = spark, output, settings
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        settings: AudioSettings = DEFAULT_AUDIO,
+        broadcast_bytes: int = BROADCAST_BYTES,
+    ):
+        self.spark, self.output, self.settings, self.broadcast_bytes = spark, output, settings, broadcast_bytes
         self.table = KeyedTable(spark, f"{output}/store", ["clip_id"])
 
     def versions(self) -> DataFrame:
@@ -57,8 +89,9 @@ class FeatureStore:
         """Write the quarantine to ``<output>/quarantine``."""
         return publish_table(self.quarantine(), f"{self.output}/quarantine")
 
-    def _with_stored(self, clips: DataFrame) -> DataFrame:
-        stored = self.versions().selectExpr("clip_id", "struct(modification_time, upload_id, length, error) AS stored")
+    @staticmethod
+    def _with_stored(clips: DataFrame, versions: DataFrame) -> DataFrame:
+        stored = versions.selectExpr("clip_id", "struct(modification_time, upload_id, length, error) AS stored")
         return clips.join(stored, "clip_id", "left")
 
     def _extract(self, clips: DataFrame, copies: bool = False) -> None:
@@ -74,29 +107,24 @@ class FeatureStore:
     def sync_corpus(self, corpus: Corpus, wave_bytes: int | None = None) -> int:
         """Extract the corpus clips that are new or changed, drop those that are gone, and count the former.
 
-        The corpus's source files are dealt into waves of about ``wave_bytes`` of audio. Together the waves read
-        each file once, and each is published when done, so a stop costs at most the wave in progress.
+        The clips are dealt into waves of about ``wave_bytes`` of audio, by default 8 GiB for each core. Each wave is
+        published when done, so a stop costs at most the wave in progress.
         """
         if self.table.exists():
             self._remove_missing(corpus.listing)
         wave_bytes = wave_bytes or WAVE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        n_bytes = corpus.listing.selectExpr("greatest(sum(length), 1)").first()[0]
-        wave_of_file = f"pmod(xxhash64(source), {math.ceil(n_bytes / wave_bytes)})"
-        is_pending = f"""
-            CASE
-                WHEN stored.upload_id IS NOT NULL THEN modification_time > stored.modification_time
-                WHEN stored.error = '{NO_CONTENT}' THEN true
-                ELSE NOT (modification_time <=> stored.modification_time AND length <=> stored.length)
-            END"""
-        clips = self._with_stored(corpus.listing)
-        waves = clips.groupBy(F.expr(wave_of_file)).agg(F.expr("count(*)"), F.expr(f"count_if({is_pending})")).collect()
-        for wave, n_clips, n_pending in sorted(waves):
-            if n_pending:
-                part = f"{wave_of_file} = {wave}"
-                wanted = clips.where(part).where(is_pending) if n_pending < n_clips else None
-                self._extract(corpus.load(part, wanted).selectExpr("*", "bigint(NULL) AS upload_id"))
-                log.info("Wave %d: extracted %d of its %d clips", wave, n_pending, n_clips)
-        return sum(n_pending for _, _, n_pending in waves)
+        clips, n_extracted = self._with_stored(corpus.listing, self.versions()), 0
+        with cached(clips.selectExpr("clip_id", "source", "length", f"{IS_PENDING} AS pending")) as clips:
+            for wave, n_clips, n_pending in _waves(clips, wave_bytes):
+                if n_pending == n_clips:
+                    turns = [None]
+                else:
+                    turns = short_lists(clips.where(wave).where("pending"), "clip_id", self.broadcast_bytes)
+                for wanted in turns:
+                    self._extract(corpus.load(wave, wanted).selectExpr("*", "bigint(NULL) AS upload_id"))
+                log.info("Extracted %d of the %d clips of a wave", n_pending, n_clips)
+                n_extracted += n_pending
+        return n_extracted
 
     def merge_uploads(self, uploads: DataFrame, listing: DataFrame | None = None) -> int:
         """Apply a feed of new, replaced and removed files, and count the clips it changed.
@@ -109,23 +137,28 @@ class FeatureStore:
         listing = clips if listing is None else listing
         newest = listing.groupBy("clip_id").agg(F.expr("max(struct(modification_time, upload_id)) AS newest"))
         is_newer = "stored IS NULL OR newest > struct(stored.modification_time, stored.upload_id)"
-        with cached(self._with_stored(newest).where(is_newer).select("newest.upload_id")) as winners:
-            n_changed = winners.count()
-            if n_changed:
-                self._extract(keep_listed(on_all_cores(clips), winners, "upload_id"), copies=True)
+        known = self.table.look_up(newest) if self.table.exists() else self.versions()
+        winners = materialize(self._with_stored(newest, known).where(is_newer).select("newest.upload_id"), "winners")
+        for wanted in short_lists(winners, "upload_id", self.broadcast_bytes):
+            self._extract(keep_listed(on_all_cores(clips), wanted, "upload_id"), copies=True)
+        n_changed = winners.count()
         log.info("Uploads changed %d clips", n_changed)
         return n_changed
 
 
 def extract_corpus(
-    spark: SparkSession, corpus: Corpus, output: str, settings: AudioSettings = DEFAULT_AUDIO
+    spark: SparkSession,
+    corpus: Corpus,
+    output: str,
+    settings: AudioSettings = DEFAULT_AUDIO,
+    wave_bytes: int | None = None,
 ) -> DataFrame:
     """Turn a corpus into ``<output>/features`` (CSV) and ``<output>/quarantine``, and return the written features.
 
-    A rerun with the same output resumes where the last run stopped.
+    Progress is saved after every ``wave_bytes`` of audio, and a rerun with the same output resumes from there.
     """
     store = FeatureStore(spark, output, settings)
-    store.sync_corpus(corpus)
+    store.sync_corpus(corpus, wave_bytes)
     publish_features = partial(publish_feature_csv, store.features(), f"{output}/features")
     run_together(spark, [publish_features, store.publish_quarantine])
     return read_feature_csv(spark, f"{output}/features")

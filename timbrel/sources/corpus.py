@@ -3,13 +3,15 @@
 Both kinds list their clips without touching any audio, and load the audio of just the clips asked for.
 """
 
+import os
 import posixpath
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.operators.clips import select_clips
@@ -20,7 +22,7 @@ from timbrel.sources.tables import read_table, table_path
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
 FILES_PER_LISTING_BATCH = 10_000
-FILES_PER_AUDIO_BATCH = 8
+AUDIO_BYTES_PER_BATCH = 2**24
 AUDIO_BYTES_PER_TASK = 2**30
 # When the wanted clips lie in at most this many files, the scan is told their names and skips all others.
 NAMED_SOURCES = 1000
@@ -33,7 +35,7 @@ class TableCorpus:
         self._clips = select_clips(read_table(spark, path, "audio_files", "_metadata.file_path AS source"))
         self.listing = self._clips.drop("content")
 
-    def load(self, part: str = "true", wanted: DataFrame | None = None) -> DataFrame:
+    def load(self, part: Column | str = "true", wanted: DataFrame | None = None) -> DataFrame:
         """The listed clips that meet a condition and, if given, are among the ``wanted``, with their ``content``."""
         clips = self._clips.where(part)
         if wanted is None:
@@ -57,41 +59,72 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def folder_entries(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A folder's files and subfolders. Those of a mounted folder come one by one, as yet without size and time."""
+    if not isinstance(files, fs.LocalFileSystem):
+        yield from files.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as found:
+        for entry in found:
+            if entry.is_dir() or entry.is_file():
+                yield fs.FileInfo(entry.path, fs.FileType.Directory if entry.is_dir() else fs.FileType.File)
+
+
+def _by_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of listed clips whose audio fits a batch. A larger clip has a slice to itself."""
+    start, held = 0, 0
+    for row, length in enumerate(batch["length"].to_pylist()):
+        if held and held + length > AUDIO_BYTES_PER_BATCH:
+            yield batch[start:row]
+            start, held = row, 0
+        held += length
+    yield batch[start:]
+
+
 class FolderCorpus:
     """A folder with one subfolder of WAV files per genre.
 
     Spark's ``binaryFile`` source silently skips empty files and names that start with ``_`` or ``.``, and
-    holds the whole listing in one process. Here tasks do the listing, and only file names are shuffled.
+    holds the whole listing in one process. Here tasks do the listing, and only file names are shuffled. A task
+    pages through the names of a mounted folder, and all tasks share the work of looking up sizes and times.
+    PyArrow returns a remote folder in one piece, so keep very large remote corpora as a `TableCorpus`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = root = qualified(spark, path)
         schema = arrow_schema(LISTING_SCHEMA)
 
-        def entries(folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
-            files, base = _open(root)
-            found = files.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-            return [info for info in found if info.type == kind]
+        def listed(path: str, info: fs.FileInfo) -> dict:
+            return {"path": path, "modification_time": info.mtime, "length": info.size}
 
-        def list_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names = [info.base_name for info in entries("", fs.FileType.Directory)]
-            yield pa.record_batch({"folder": pa.array(names, pa.string())})
-
-        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_children(batches: Iterator[pa.RecordBatch], kind: fs.FileType) -> Iterator[pa.RecordBatch]:
+            files, base = _open(root)
             rows = (
-                {"path": f"{folder}/{info.base_name}", "modification_time": info.mtime, "length": info.size}
+                listed(posixpath.join(folder, info.base_name), info)
                 for batch in batches
-                for folder in batch["folder"].to_pylist()
-                for info in entries(folder, fs.FileType.File)
+                for folder in batch["path"].to_pylist()
+                for info in folder_entries(files, posixpath.join(base, folder))
+                if info.type == kind
             )
-            for group in batched(rows, FILES_PER_LISTING_BATCH):
-                yield pa.RecordBatch.from_pylist(list(group), schema)
+            for page in batched(rows, FILES_PER_LISTING_BATCH):
+                yield pa.RecordBatch.from_pylist(list(page), schema)
 
-        folders = spark.range(0, 1, 1, 1).mapInArrow(list_folders, "folder string").repartition(cpu_partitions(spark))
-        clips = select_clips(folders.mapInArrow(list_files, LISTING_SCHEMA))
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, base = _open(root)
+            for batch in batches:
+                yield batch.drop_null().cast(schema)
+                paths = batch["path"].filter(batch["length"].is_null()).to_pylist()
+                infos = files.get_file_info([posixpath.join(base, path) for path in paths])
+                yield pa.RecordBatch.from_pylist(list(map(listed, paths, infos)), schema).drop_null()
+
+        found = spark.range(0, 1, 1, 1).selectExpr("'' AS path")
+        for kind in (fs.FileType.Directory, fs.FileType.File):
+            found = found.mapInArrow(partial(list_children, kind=kind), LISTING_SCHEMA)
+            found = found.repartition(cpu_partitions(spark), "path")
+        clips = select_clips(found.mapInArrow(look_up, LISTING_SCHEMA))
         self.listing = materialize(clips, "listing").selectExpr("*", "clip_id AS source")
 
-    def load(self, part: str = "true", wanted: DataFrame | None = None) -> DataFrame:
+    def load(self, part: Column | str = "true", wanted: DataFrame | None = None) -> DataFrame:
         """The listed clips that meet a condition and, if given, are among the ``wanted``, with their ``content``.
 
         A file that has gone since the listing, or may not be read, has null content.
@@ -113,8 +146,7 @@ class FolderCorpus:
                     return None
 
             for batch in batches:
-                for start in range(0, len(batch), FILES_PER_AUDIO_BATCH):
-                    group = batch.slice(start, FILES_PER_AUDIO_BATCH)
+                for group in _by_bytes(batch):
                     contents = [content(clip_id) for clip_id in group["clip_id"].to_pylist()]
                     yield group.append_column("content", pa.array(contents, pa.binary()))
 

@@ -1,5 +1,7 @@
 """Feature tables as CSV: a strict reader for raw files, and a writer whose output reads back unchanged."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
@@ -9,6 +11,9 @@ from timbrel.functions.expressions import once, spread, text_array
 from timbrel.operators.ordering import with_preceding_sum
 from timbrel.schema import DESCRIPTORS, FEATURE_COLUMNS, FEATURE_SCHEMA, NAME_COLUMNS
 from timbrel.sources.storage import current, materialize, publishing
+from timbrel.sources.tables import scan_with
+
+log = logging.getLogger(__name__)
 
 IS_RECORD = is_record("line", len(NAME_COLUMNS), len(DESCRIPTORS))
 COLUMN_NAMES = text_array(FEATURE_COLUMNS)
@@ -28,16 +33,21 @@ ROWS_PER_FILE = 250_000
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path, as ``source_file``, ``line_no`` from 1 and ``line``.
 
-    Large files are read in parallel splits; the splits' line counts then give each its first number.
+    Large files are read in parallel splits. A first pass counts the lines of each split, which gives it its first
+    number; the text itself is not copied.
     """
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.text(current(spark, path)).selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+
+    # Every pass must cut the same splits, even if the cluster has grown or shrunk since the first.
+    lines = scan_with(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}, read)
     split = ["source_file", "split_start"]
-    lines = spark.read.text(current(spark, path)).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-    )
-    lines = materialize(lines, "lines")
     splits = lines.groupBy(*split).agg(F.expr("min(serial) AS first_serial"), F.expr("count(*) AS n"))
     splits = with_preceding_sum(materialize(splits, "splits"), "earlier", "n", ["source_file"], ["split_start"])
     return lines.join(splits, split).selectExpr("source_file", "earlier + serial - first_serial + 1 AS line_no", "line")
@@ -126,10 +136,15 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").schema(ddl).csv(path)
 
 
-def publish_feature_csv(features: DataFrame, path: str) -> None:
-    """Write the 24-column feature table as CSV, replacing what readers saw at that path before."""
+def publish_feature_csv(features: DataFrame, path: str) -> str:
+    """Write the 24-column feature table as CSV, replacing what readers saw at that path before.
+
+    Returns the folder that holds just these rows, which any CSV reader can open.
+    """
     with publishing(features.sparkSession, path) as folder:
         write_csv(features.selectExpr(*FEATURE_COLUMNS), folder)
+    log.info("Wrote the feature table to %s", folder)
+    return folder
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:

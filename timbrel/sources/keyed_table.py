@@ -1,42 +1,46 @@
 """A Parquet table that is updated by key, for jobs that change few of many rows at a time."""
 
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timbrel.sources.storage import exists, is_published, published_versions, publishing
+from timbrel.operators.joins import broadcast_if_small
+from timbrel.sources.storage import PUBLISHED, entry_names, is_published, published_versions, publishing
 
-CHANGES_PER_SNAPSHOT = 20
+MAX_LAYERS = 21
+SNAPSHOT = "snapshot"
 
 
 class KeyedTable:
     """Each update publishes only its changed rows, and readers take the newest row of every key.
 
-    Publishing the same rows twice changes nothing, which makes replayed batches harmless. Now and then
-    an update writes a full snapshot instead, so a reader never merges more than a few versions.
+    Publishing the same rows twice changes nothing, which makes replayed batches harmless. A reader merges at most
+    ``max_layers`` layers: at that number, an update takes in the newest ones, up to the first that is more than twice
+    their size. So the whole table is rewritten only once about half as many rows have changed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: list[str], changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
-    ):
-        self.spark, self.path, self.keys, self.changes_per_snapshot = spark, path, keys, changes_per_snapshot
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], max_layers: int = MAX_LAYERS):
+        self.spark, self.path, self.keys, self.max_layers = spark, path, keys, max_layers
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
         return is_published(self.spark, self.path)
 
-    def _layers(self) -> list[str]:
-        """The changes since the last snapshot, newest first, and then that snapshot."""
-        layers = []
-        for folder in published_versions(self.spark, self.path):
-            if exists(self.spark, f"{folder}/snapshot"):
-                return [*layers, f"{folder}/snapshot"]
-            layers.append(f"{folder}/changes")
+    def _layers(self) -> dict[str, int]:
+        """The layers from the newest back to the last snapshot, with the number of versions that each stands for."""
+        layers, versions = {}, published_versions(self.spark, self.path)
+        for folder in versions:
+            (name,) = set(entry_names(self.spark, folder)) - {PUBLISHED}
+            layers[f"{folder}/{name}"] = span = int(name.partition("-")[2] or 1)
+            if name == SNAPSHOT:
+                break
+            list(islice(versions, span - 1))
         return layers
 
     def _read_layers(self) -> list[DataFrame]:
-        layers = self._layers()
+        layers = list(self._layers())
         if not layers:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         newest = self.spark.read.parquet(layers[0])
@@ -54,10 +58,19 @@ class KeyedTable:
         """The newest row of every key, as of now; later updates do not change the result."""
         return self._merge(self._read_layers())
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The newest rows of some keys. The other keys are dropped where they are read, before layers are merged."""
+        keys = broadcast_if_small(wanted.select(*self.keys))
+        return self._merge([layer.join(keys, self.keys, "left_semi") for layer in self._read_layers()])
+
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, in a single step."""
-        depth = len(self._layers())
-        if depth > self.changes_per_snapshot:
-            changes, depth = self._merge([changes, *self._read_layers()]), 0
+        spans, taken = list(self._layers().values()), 0
+        if len(spans) >= self.max_layers:
+            layers = self._read_layers()
+            sizes = [layer.count() for layer in layers]
+            taken = next((n for n in range(2, len(sizes)) if sizes[n] > 2 * sum(sizes[:n])), len(sizes))
+            changes = self._merge([changes, *layers[:taken]])
+        name = SNAPSHOT if taken == len(spans) else f"changes-{1 + sum(spans[:taken])}"
         with publishing(self.spark, self.path) as folder:
-            changes.write.parquet(f"{folder}/changes" if depth else f"{folder}/snapshot")
+            changes.write.parquet(f"{folder}/{name}")

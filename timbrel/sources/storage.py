@@ -83,11 +83,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, name)}/rows")
 
 
-def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a small folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = (VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
-    return sorted(int(name[1]) for name in names if name)
+    return [entry.getPath().getName() for entry in entries]
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name[1]) for name in map(VERSION_NAME.fullmatch, entry_names(spark, path)) if name)
 
 
 def _version_folder(path: str, number: int) -> str:

@@ -27,16 +27,14 @@ def table_path(data_dir: str, table: str) -> str:
     return posixpath.join(data_dir, f"{table}.parquet")
 
 
-def _scan(spark: SparkSession, table: str, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
-    """Read a table. A scan keeps the settings of the session that made it, so audio gets its own."""
-    if table not in AUDIO_TABLES:
-        return read(spark)
+def scan_with(spark: SparkSession, defaults: dict[str, str], read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Read files under the session's present settings and some defaults. A scan keeps those it was made with."""
     scanner = spark.newSession()
-    for key, value in (AUDIO_SCAN_SETTINGS | spark.conf.getAll).items() - scanner.conf.getAll.items():
+    for key, value in (defaults | spark.conf.getAll).items() - scanner.conf.getAll.items():
         # SQL and file system settings carry over; those of the application as a whole cannot be set.
         if scanner.conf.isModifiable(key) or not key.startswith("spark."):
             scanner.conf.set(key, value)
-    view = f"audio_{uuid.uuid4().hex}"
+    view = f"scan_{uuid.uuid4().hex}"
     read(scanner).createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
@@ -44,6 +42,10 @@ def _scan(spark: SparkSession, table: str, read: Callable[[SparkSession], DataFr
         spark.catalog.dropGlobalTempView(view)
 
 
+def _scan(spark: SparkSession, table: str, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    return scan_with(spark, AUDIO_SCAN_SETTINGS, read) if table in AUDIO_TABLES else read(spark)
+
+
 def read_table(spark: SparkSession, path: str, table: str, *extra_columns: str) -> DataFrame:
     """Read Parquet data that has the layout of the named table, with any further select items."""
 
