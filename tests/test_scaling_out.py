@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows_equal, plan_of
 from timbrel.operators.joins import keep_listed, with_group_aggregates
 from timbrel.operators.ordering import with_preceding_sum
+from timbrel.queries import evaluation, preparation
 from timbrel.runtime import on_all_cores
 from timbrel.sources.tables import load
 
@@ -41,6 +42,18 @@ def test_a_key_list_is_broadcast_only_within_its_budget(skewed):
     assert_rows_equal(large, listed)
 
 
+def test_the_confusion_matrix_scans_its_log_once(spark, tiny_data, written_plans):
+    result = evaluation.confusion_matrix(spark, tiny_data)
+    assert "".join([*written_plans, plan_of(result)]).count("prediction_log.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [preparation.exact_holdout_split, preparation.one_hot_labels])
+def test_features_and_labels_are_joined_once(spark, tiny_data, written_plans, query):
+    result = query(spark, tiny_data)
+    plans = "".join([*written_plans, plan_of(result)])
+    assert plans.count("training_labels.parquet") == 1 and "FullOuter" not in plans
+
+
 def test_rows_are_spread_only_when_cores_would_idle(spark):
     cores = spark.sparkContext.defaultParallelism
     even = spark.range(0, 100 * cores, 1, cores)

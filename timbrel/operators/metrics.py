@@ -40,9 +40,10 @@ def order_confusions(counts: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> Dat
 def full_confusion_matrix(predictions: DataFrame, label_names: DataFrame) -> DataFrame:
     """Every cell of each model's matrix over the classes of its task, with names and zeros."""
     counts = predictions.groupBy(*MODEL_KEYS, "label", "prediction").agg(F.expr("count(*) AS n"))
+    counts = materialize(counts, "confusions")
     classes = label_names.groupBy("task").agg(F.expr("collect_list(struct(label, class_name)) AS classes"))
     cells = (
-        predictions.select(*MODEL_KEYS)
+        counts.select(*MODEL_KEYS)
         .distinct()
         .join(classes, "task")
         .selectExpr("*", "inline(classes) AS (label, actual_name)")

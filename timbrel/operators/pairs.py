@@ -23,11 +23,12 @@ def valid_vectors(features: DataFrame, width: int = INPUT_WIDTH) -> DataFrame:
 
 
 def audit_pairs(
-    features: DataFrame, labels: DataFrame, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES
+    features: DataFrame, labels: DataFrame, width: int = INPUT_WIDTH, classes: int = MAIN_GENRES, how: str = "full"
 ) -> DataFrame:
     """One row per ``row_id`` of either table, with the ``reason`` it cannot be trained on, or null for a pair.
 
     Labels are reduced to one row per id before the join, so a much repeated id cannot skew it.
+    An inner join leaves out the ids that only one table has.
     """
     verdicts = labels.groupBy("row_id").agg(
         F.expr("count(*) AS n_label_rows"),
@@ -44,7 +45,7 @@ def audit_pairs(
         END"""
     return (
         features.selectExpr("row_id", "features", "true AS has_features", f"{vector_fault(width)} AS fault")
-        .join(verdicts, "row_id", "full")
+        .join(verdicts, "row_id", how)
         .selectExpr("row_id", "label", "features", f"{reason} AS reason", "coalesce(n_label_rows, 0) AS n_label_rows")
     )
 
@@ -54,6 +55,11 @@ def sound_pairs(audit: DataFrame) -> DataFrame:
     return audit.where("reason IS NULL").select("row_id", "label", "features")
 
 
+def match_pairs(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """The training set of a matrix and its labels, for callers that do not ask why the other ids form no pair."""
+    return sound_pairs(audit_pairs(features, labels, how="inner"))
+
+
 def pair_faults(audit: DataFrame) -> DataFrame:
     """The ids of an audit that form no pair, and why."""
     return audit.where("reason IS NOT NULL").select("row_id", "reason", "n_label_rows")

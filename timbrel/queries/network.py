@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from timbrel.functions.dense import NetworkSettings
 from timbrel.functions.expressions import numbered, spread
 from timbrel.models.network import NetworkModel, evaluate, with_predicted_genre
-from timbrel.operators.pairs import audit_pairs, sound_pairs, valid_vectors
+from timbrel.operators.pairs import match_pairs, valid_vectors
 from timbrel.plans.neural import continue_training, fit_network, load_training_set, train_and_test
-from timbrel.sources.storage import publish_table, scratch_folder
+from timbrel.sources.storage import materialize, publish_table, scratch_folder
 from timbrel.sources.tables import load, load_training_tables
 
 
@@ -17,7 +17,7 @@ def _stored_network(spark: SparkSession, data_dir: str) -> NetworkModel:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sound_pairs(audit_pairs(*load_training_tables(spark, data_dir)))
+    return match_pairs(*load_training_tables(spark, data_dir))
 
 
 def network_input_norm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a new network: loss and accuracy after each epoch on fitting and validation rows."""
-    network, _ = fit_network(_pairs(spark, data_dir))
+    network, _ = fit_network(materialize(_pairs(spark, data_dir), "pairs"))
     return network.history(spark).where("epoch > 0")
 
 
 def network_early_stopping(spark: SparkSession, data_dir: str, patience: int = 5) -> DataFrame:
     """Train until validation loss has not improved for ``patience`` epochs, and keep the best epoch's weights."""
-    network, _ = fit_network(_pairs(spark, data_dir), NetworkSettings(patience=patience))
+    network, _ = fit_network(materialize(_pairs(spark, data_dir), "pairs"), NetworkSettings(patience=patience))
     publish_table(network.to_table(spark), scratch_folder(spark, "weights"))
     return (
         network.history(spark)

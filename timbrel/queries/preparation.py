@@ -14,12 +14,12 @@ from timbrel.operators.inputs import (
     with_input_columns,
 )
 from timbrel.operators.labels import label_dictionary, one_hot, one_vs_rest, with_label
-from timbrel.operators.pairs import audit_pairs, pair_faults, sound_pairs
+from timbrel.operators.pairs import audit_pairs, match_pairs, pair_faults
 from timbrel.operators.splits import split_clips, split_exactly
 from timbrel.plans import neural, training
 from timbrel.schema import INPUT_WIDTH
 from timbrel.settings import MAIN_GENRES, TARGET_GENRE
-from timbrel.sources.storage import scratch_folder
+from timbrel.sources.storage import materialize, scratch_folder
 from timbrel.sources.tables import load, load_training_tables
 
 
@@ -87,11 +87,15 @@ def training_pair_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_faults(audit_pairs(*load_training_tables(spark, data_dir)))
 
 
+def _labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(match_pairs(*load_training_tables(spark, data_dir)).drop("features"), "pairs")
+
+
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0/1 targets of every pair, one row per class."""
-    return one_hot(sound_pairs(audit_pairs(*load_training_tables(spark, data_dir))))
+    return one_hot(_labelled_ids(spark, data_dir))
 
 
 def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs, shuffled and cut into fitting, validation and test rows of exact sizes."""
-    return split_exactly(sound_pairs(audit_pairs(*load_training_tables(spark, data_dir))).drop("features"))
+    return split_exactly(_labelled_ids(spark, data_dir))
