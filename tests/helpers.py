@@ -52,10 +52,8 @@ def rows_of(frame) -> list[dict]:
 
 def run_duckdb(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
