@@ -18,8 +18,8 @@ from timbrel.runtime import small_table
 from timbrel.sources.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-# A source's random order is summed in 65,536 ranges, so only one range of it has to be sorted.
-RANGE_SHIFT = 48
+# A source's random order is narrowed down twice to one of 1,024 ranges, so only a millionth of it is sorted.
+RANGE_SHIFTS = (54, 44)
 
 # A weighting adds a ``weight`` to a stored table of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -85,12 +85,15 @@ def _draw(mixture: Mixture) -> Column:
 
 def _last_draws(sizes: DataFrame, plan: DataFrame, work: Workspace) -> DataFrame:
     """For each source, the ``last_draw`` that is taken once more so that the words come closest to its ``extra``."""
-    ranged = sizes.withColumn("range", F.shiftright("draw", RANGE_SHIFT))
-    ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("words"))
-    ranges = ranges.withColumn("before", preceding_sum("words", Window.partitionBy("key").orderBy("range")))
-    crossing = ranges.join(plan, "key").where("before < extra AND extra <= before + words")
-    inside = work.lookup(ranged, crossing.selectExpr("key", "range", "extra - before AS missing"), ["key", "range"])
-    draws = inside.groupBy("key", "missing", "draw").agg(F.sum("size").alias("words"))
+    inside, wanted = sizes, plan.selectExpr("key", "extra AS missing")
+    for shift in RANGE_SHIFTS:
+        inside = inside.withColumn("range", F.shiftright("draw", shift))
+        ranges = inside.groupBy("key", "range").agg(F.sum("size").alias("words"))
+        ranges = ranges.withColumn("before", preceding_sum("words", Window.partitionBy("key").orderBy("range")))
+        crossing = ranges.join(wanted, "key").where("before < missing AND missing <= before + words")
+        crossing = work.store(crossing.selectExpr("key", "range", "missing - before AS missing"))
+        inside, wanted = inside.join(crossing, ["key", "range"], "semi"), crossing.drop("range")
+    draws = inside.groupBy("key", "draw").agg(F.sum("size").alias("words")).join(wanted, "key")
     draws = draws.withColumn("before", preceding_sum("words", Window.partitionBy("key").orderBy("draw")))
     last = "coalesce(max(if(before + words / 2 <= missing, draw, NULL)), try_subtract(min(draw), 1))"
     return draws.groupBy("key").agg(F.expr(last).alias("last_draw"))
