@@ -100,6 +100,7 @@ def best_score(text: str, scores: dict[str, float], fallback: float) -> float:
     scores = {piece.replace("▁", " "): score for piece, score in scores.items()}
     longest, best = max(map(len, scores)), [0.0]
     for end in range(1, len(marked) + 1):
-        options = [best[start] + scores.get(marked[start:end], -math.inf) for start in range(max(0, end - longest), end)]
+        starts = range(max(0, end - longest), end)
+        options = [best[start] + scores.get(marked[start:end], -math.inf) for start in starts]
         best.append(max(options if marked[end - 1] in scores else [*options, best[-1] + fallback]))
     return best[-1]

@@ -97,7 +97,7 @@ def test_odd_rows_get_probabilities(spark):
     for found in (values(scored, "doc_id", "quality_score"), values(chained, "doc_id", "scores.toxic")):
         scores = [score for _, score in found]
         assert len(scores) == 11 and all(0 <= score <= 1 for score in scores)
-        assert [scores[0], scores[1], scores[3], scores[7]] == pytest.approx([scores[1], scores[2], scores[4], scores[8]])
+        assert all(scores[alike] == pytest.approx(scores[alike + 1]) for alike in (0, 1, 3, 7))
     assert_extras_kept(scored)
 
 

@@ -4,15 +4,15 @@ from hashlib import sha256
 
 import pytest
 
-from tests.helpers import assert_rows_equal, plan_of
+from tests.helpers import assert_matches_sql, plan_of
 from tests.llm.corpora import assert_extras_kept, documents, in_order, no_documents, odd_documents, values
 from timbrel.llm import queries, queries_sql
 from timbrel.llm.exact_dedup import drop_exact_copies, find_exact_copies
 
 
-def test_report_matches_sql_and_runs_no_python(spark, small_data, duck):
+def test_report_matches_sql_and_runs_no_python(spark, small_data):
     report = queries.exact_copies(spark, small_data)
-    assert_rows_equal(report, duck(queries_sql.EXACT_COPIES, small_data))
+    assert_matches_sql(report, queries_sql.EXACT_COPIES, small_data)
     assert not any(name in plan_of(report) for name in ("Python", "Arrow", "Pandas"))
 
 

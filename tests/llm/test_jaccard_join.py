@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_rows_equal
+from tests.helpers import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_extras_kept,
@@ -44,8 +44,8 @@ def test_boundary_follows_the_cost(spark):
     assert (boundary(18), boundary(10**6)) == (5, 41)
 
 
-def test_report_matches_sql(spark, small_data, duck):
-    assert_rows_equal(queries.similar_documents(spark, small_data), duck(queries_sql.SIMILAR_DOCUMENTS, small_data))
+def test_report_matches_sql(spark, small_data):
+    assert_matches_sql(queries.similar_documents(spark, small_data), queries_sql.SIMILAR_DOCUMENTS, small_data)
 
 
 def test_odd_rows(spark):

@@ -45,7 +45,8 @@ def test_terms_are_removed_or_generalised_by_what_they_reveal(spark):
     found = values(sanitise(documents(spark, texts), DisclosurePolicy(generalise_at=0.9)), "*")
     by_id = {doc_id: (text, list(map(tuple, spans))) for doc_id, text, spans in found}
     # Marrowby reveals 1 + ln(4 / 5) / ln(209 / 4) = 0.94 of the address, and Quillon all of it.
-    assert by_id[0] == ("write to  in [NAME] at [EMAIL]", [("removed", 9, 16), ("generalised", 20, 28), ("email", 32, 45)])
+    assert by_id[0][0] == "write to  in [NAME] at [EMAIL]"
+    assert by_id[0][1] == [("removed", 9, 16), ("generalised", 20, 28), ("email", 32, 45)]
     assert by_id[4][0] == "we met in [NAME]"
     assert by_id[5] == ("😀  at [IP]", [("removed", 2, 9), ("ip", 13, 21)])
     assert by_id[6][0] == "Tolliver at [IP]"

@@ -125,7 +125,7 @@ def _summarise_links(nodes: np.ndarray, copies: np.ndarray, first: np.ndarray, s
 
 
 def _tiles(hashed: DataFrame, block_rows: int, work: Workspace) -> DataFrame:
-    """Send each vector to its bucket in every table; in a large bucket, to each pair of blocks that includes its own."""
+    """Send each vector to its bucket in every table; in a large bucket, to each pair of blocks with its own."""
     entries = hashed.select("node", "copies", "vector", F.posexplode("buckets").alias("table", "bucket"))
     large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
     placed = work.lookup(entries, large, "bucket", "left").selectExpr(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.llm.batches import flat_bytes, flat_lists, matrix_column, run_bounds, text_blocks
-from timbrel.llm.documents import doc_id, labelled_sample, whole_text
+from timbrel.llm.documents import labelled_sample, whole_text
 from timbrel.llm.learning import TwoLayerNetwork
 from timbrel.llm.words import split_words
 

@@ -24,7 +24,6 @@ from timbrel.llm.batches import (
     list_column,
     offsets_of,
     run_bounds,
-    spread,
     text_blocks,
 )
 from timbrel.llm.documents import doc_id, whole_text
