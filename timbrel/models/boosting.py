@@ -42,7 +42,7 @@ def fit_detector(
     estimator = BoostedClassifier(
         maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed
     )
-    return FittingRows(one_vs_rest(rows, target), detector_classes(target)).fit([estimator])
+    return FittingRows(one_vs_rest(rows, target), detector_classes(target)).fit(estimator)
 
 
 def validate_detector(

@@ -80,19 +80,23 @@ class FittingRows:
         label = F.expr("double(label)").alias("label", metadata=nominal)
         self.scaled = self.scaler.transform(guarded).select("features", label)
 
-    def fit(self, estimators: Sequence[ProbabilisticClassifier], vote: str = "probabilityCol") -> PipelineModel:
-        """Fit the members of a classifier one after the other, so that only one holds a binned copy of the rows.
-
-        ``vote`` is the output that members vote with. Without rows the classifier has no members and predicts null.
-        """
+    def fit_member(
+        self, estimator: ProbabilisticClassifier, number: int = 0, vote: str = "probabilityCol"
+    ) -> ClassificationModel:
+        """Fit the member of a classifier that has this number and votes with this output."""
         checkpoint_folder(self.scaled.sparkSession)
-        members = []
-        for estimator in () if self.is_empty else estimators:
-            estimator.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
-            estimator.set(estimator.getParam(vote), f"vote{len(members)}")
-            members.append(estimator.fit(self.scaled))
+        estimator.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
+        estimator.set(estimator.getParam(vote), f"vote{number}")
+        return estimator.fit(self.scaled)
+
+    def combine(self, members: Sequence[ClassificationModel]) -> PipelineModel:
+        """The classifier in which members, in the order of their numbers, vote."""
         return PipelineModel([ModelInputs(), self.scaler, *members, Vote(len(members), self.classes)])
 
+    def fit(self, estimator: ProbabilisticClassifier) -> PipelineModel:
+        """A classifier of one member. Without rows it has none and predicts null."""
+        return self.combine([] if self.is_empty else [self.fit_member(estimator)])
+
 
 def scaler_of(classifier: PipelineModel) -> StandardScalerModel:
     """The scaling that a classifier learned from its fitting rows."""

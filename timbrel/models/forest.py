@@ -23,7 +23,7 @@ from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
 from timbrel.settings import FOLDS, SEED
 
 # Memory of a task for split statistics. It orders the random draws, so it is the same for every table.
-HISTOGRAM_MB = 64
+HISTOGRAM_MB = 32
 VALIDATION_SCHEMA = (
     "num_trees int, max_depth int, max_bins int, feature_subset string, "
     "fold int, n_rows bigint, accuracy double, mean_accuracy double, is_best boolean"
@@ -60,35 +60,44 @@ DEFAULT_FOREST = ForestSetting()
 DEFAULT_GRID = forest_grid()
 
 
-def _fit_groves(rows: FittingRows, shape: ForestSetting, sizes: list[int], seed: int) -> PipelineModel:
-    seeds = np.random.SeedSequence(seed).generate_state(len(sizes)).tolist()
-    estimators = [
-        GroveClassifier(
-            numTrees=size,
-            maxDepth=shape.max_depth,
-            maxBins=shape.max_bins,
-            featureSubsetStrategy=shape.feature_subset,
-            maxMemoryInMB=HISTOGRAM_MB,
-            seed=grove_seed,
-        )
-        for size, grove_seed in zip(sizes, seeds)
-    ]
-    return rows.fit(estimators, vote="rawPredictionCol")
+def _grove(shape: ForestSetting, trees: int, number: int, seed: int) -> GroveClassifier:
+    return GroveClassifier(
+        numTrees=trees,
+        maxDepth=shape.max_depth,
+        maxBins=shape.max_bins,
+        featureSubsetStrategy=shape.feature_subset,
+        maxMemoryInMB=HISTOGRAM_MB,
+        seed=int(np.random.SeedSequence(seed).generate_state(number + 1)[number]),
+    )
 
 
 def fit_forest(
     rows: DataFrame, classes: Sequence[str], setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED
 ) -> PipelineModel:
     """Fit one MLlib forest on rows with ``inputs`` and ``label``."""
-    return _fit_groves(FittingRows(rows, classes), setting.shape, [setting.num_trees], seed)
+    return FittingRows(rows, classes).fit(_grove(setting.shape, setting.num_trees, 0, seed))
 
 
-def _try_shape(
-    rows: FittingRows, held_out: DataFrame, shape: ForestSetting, tree_counts: list[int], seed: int
-) -> dict[int, float]:
-    """Accuracy on held-out rows for each of some rising tree counts."""
-    sizes = [more - fewer for fewer, more in pairwise([0, *tree_counts])]
-    scored = _fit_groves(rows, shape, sizes, seed).transform(held_out)
+def _grow_forests(
+    fitting: dict[int, FittingRows], counts: dict[ForestSetting, set[int]], seed: int, spark: SparkSession, at_once: int
+) -> dict[tuple[ForestSetting, int], PipelineModel]:
+    """For each shape and fold, a forest with one grove for each step from one tree count to the next."""
+    trials, fits = [], []
+    # The deepest shapes start first, so that the cheap ones fill the cores at the end.
+    for shape in sorted(counts, reverse=True):
+        for (number, (fewer, more)), fold in product(enumerate(pairwise([0, *sorted(counts[shape])])), fitting):
+            grove = _grove(shape, more - fewer, number, seed)
+            trials.append((shape, fold))
+            fits.append(partial(fitting[fold].fit_member, grove, number, "rawPredictionCol"))
+    groves = defaultdict(list)
+    for trial, grove in zip(trials, run_together(spark, fits, at_once)):
+        groves[trial].append(grove)
+    return {(shape, fold): fitting[fold].combine(members) for (shape, fold), members in groves.items()}
+
+
+def _accuracies(forest: PipelineModel, held_out: DataFrame, tree_counts: list[int]) -> dict[int, float]:
+    """Accuracy on held-out rows after each grove, by the number of trees so far."""
+    scored = forest.transform(held_out)
     for groves, trees in enumerate(tree_counts, 1):
         scored = Vote(groves).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
     return dict(zip(tree_counts, scored.selectExpr(*(f"avg(hit{trees})" for trees in tree_counts)).first()))
@@ -111,16 +120,16 @@ def tune_forest(
     for setting in grid:
         counts[setting.shape].add(setting.num_trees)
     usable_folds = sorted(fold_rows) if len(fold_rows) > 1 else []
-    # The deepest shapes start first, so that the cheap ones fill the cores at the end.
-    trials = list(product(sorted(counts, reverse=True), usable_folds))
     # Trials run side by side, so each needs fewer partitions than a forest on its own.
     with held_for_fitting(rows) as held:
-        others = {fold: FittingRows(held.where(f"fold != {fold}"), classes) for fold in usable_folds}
-        actions = (
-            partial(_try_shape, others[fold], held.where(f"fold = {fold}"), shape, sorted(counts[shape]), seed)
-            for shape, fold in trials
+        spark, at_once = rows.sparkSession, concurrent_fits(held)
+        others = (partial(FittingRows, held.where(f"fold != {fold}"), classes) for fold in usable_folds)
+        forests = _grow_forests(dict(zip(usable_folds, run_together(spark, others))), counts, seed, spark, at_once)
+        trials = (
+            partial(_accuracies, forest, held.where(f"fold = {fold}"), sorted(counts[shape]))
+            for (shape, fold), forest in forests.items()
         )
-        results = dict(zip(trials, run_together(rows.sparkSession, actions, concurrent_fits(held))))
+        results = dict(zip(forests, run_together(spark, trials, at_once)))
 
     scores = {
         setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)]

@@ -12,4 +12,4 @@ from timbrel.models.classifier import FittingRows
 def fit_logistic(rows: DataFrame, classes: Sequence[str], penalty: float = 1e-3, max_steps: int = 100) -> PipelineModel:
     """Fit a multinomial logistic regression. A light ridge penalty keeps genres with few rows from diverging."""
     estimator = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_steps, tol=1e-4)
-    return FittingRows(rows, classes).fit([estimator])
+    return FittingRows(rows, classes).fit(estimator)
