@@ -3,6 +3,7 @@
 import time
 from hashlib import sha256
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -19,8 +20,12 @@ from tests.llm.corpora import (
     values,
 )
 from timbrel.llm import queries
+from timbrel.llm.bloom import MAX_WORDS
+from timbrel.llm.documents import document_key
 from timbrel.llm.identifiers import find_identifiers
-from timbrel.llm.pii import DisclosurePolicy, sanitise
+from timbrel.llm.pii import DisclosurePolicy, sanitise, term_frequencies, term_places
+from timbrel.llm.words import TermSplitter
+from timbrel.runtime import small_table
 
 FRAGMENTS = ["a", "_", "@", ".", "-", " ", "+", "(", "1", "255", "256", "1.2", "b.c", "4111 1111 ", "1111-1111", "é"]
 
@@ -38,11 +43,12 @@ def test_long_runs_take_linear_time():
     assert time.perf_counter() - started < 10
 
 
-def test_terms_are_removed_or_generalised_by_what_they_reveal(spark):
+@pytest.mark.parametrize("filter_words", [1, MAX_WORDS])
+def test_terms_are_removed_or_generalised_by_what_they_reveal(spark, filter_words):
     texts = [f"write to Quillon in Marrowby at q@example.com{'!' * n}" for n in range(4)]
     texts += ["we met in Marrowby", "😀 Zarnack at 10.0.0.1", "Tolliver at 10.0.0.2", "we met Tolliver"]
     texts += ["write to us in town at noon"] * 200
-    found = values(sanitise(documents(spark, texts), DisclosurePolicy(generalise_at=0.9)), "*")
+    found = values(sanitise(documents(spark, texts), DisclosurePolicy(generalise_at=0.9), filter_words), "*")
     by_id = {doc_id: (text, list(map(tuple, spans))) for doc_id, text, spans in found}
     # Marrowby reveals 1 + ln(4 / 5) / ln(209 / 4) = 0.94 of the address, and Quillon all of it.
     assert by_id[0][0] == "write to  in [NAME] at [EMAIL]"
@@ -53,6 +59,16 @@ def test_terms_are_removed_or_generalised_by_what_they_reveal(spark):
     assert all(by_id[doc_id] == (texts[doc_id], []) for doc_id in range(7, len(texts)))
 
 
+def test_a_full_filter_finds_every_wanted_term_and_no_common_word(spark, monkeypatch):
+    monkeypatch.setattr("timbrel.llm.pii.MAX_EXCEPTIONS", 3)
+    split, names = TermSplitter(signs=False), [f"name{n}" for n in range(300)]
+    texts = documents(spark, [f"to the {name} and other{name}" for name in names]).select(document_key(), "text")
+    wanted = small_table(spark, zip(split(names).hashes.tolist()), "term long")
+    places = term_places(texts, wanted, term_frequencies(texts, wanted, split, 1), split, 1)
+    rare = split([f"{name} other{name}" for name in names]).hashes.tolist()
+    assert sorted(row.term for row in places.collect()) == sorted(rare)
+
+
 def test_report_lists_every_identifier(spark, small_data):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_data, "documents")}
     rows = queries.personal_data(spark, small_data).collect()

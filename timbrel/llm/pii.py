@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.llm.batches import text_blocks
-from timbrel.llm.bloom import BloomFilter, may_contain
+from timbrel.llm.bloom import MAX_WORDS, BloomFilter, may_contain
 from timbrel.llm.documents import KEY_TYPE, attach_notes, document_key, unpack, whole_text
 from timbrel.llm.identifiers import HINT, KINDS, find_identifiers
 from timbrel.llm.words import TermSplitter, distinct_per_row
@@ -29,6 +29,8 @@ from timbrel.sources.storage import materialize
 GENERALISED, REMOVED = "generalised", "removed"
 SPAN_KINDS = (*KINDS, GENERALISED, REMOVED)
 MENTION_SCHEMA = f"doc {KEY_TYPE}, kind string, start long, end long, value string, terms array<long>"
+# How many frequent terms that a filter passes by mistake are listed for the tasks, at 8 bytes each.
+MAX_EXCEPTIONS = 2**18
 
 
 @dataclass(frozen=True)
@@ -76,35 +78,62 @@ def _count_terms(batches: Iterable[pa.RecordBatch], split: TermSplitter, bits: n
         yield pa.record_batch(list(np.unique(held, return_counts=True)), ["term", "documents"])
 
 
-def _locate_terms(batches: Iterable[pa.RecordBatch], split: TermSplitter, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _locate_terms(
+    batches: Iterable[pa.RecordBatch], split: TermSplitter, bits: np.ndarray, exceptions: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         terms = split(block["text"].to_pylist())
-        hits = may_contain(bits, terms.hashes)
+        hits = np.flatnonzero(may_contain(bits, terms.hashes))
+        passed = terms.hashes[hits]
+        hits = hits[np.searchsorted(exceptions, passed) == np.searchsorted(exceptions, passed, "right")]
         starts = terms.starts[hits]
         columns = [block["doc"].take(terms.rows()[hits]), terms.hashes[hits], starts, starts + terms.sizes[hits]]
         yield pa.record_batch(columns, ["doc", "term", "start", "end"])
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, split: TermSplitter, policy: DisclosurePolicy, work: Workspace
+def term_frequencies(texts: DataFrame, wanted: DataFrame, split: TermSplitter, max_filter_words: int) -> DataFrame:
+    """In how many documents each ``wanted`` term occurs, as ``with_term``. Some other terms are counted as well."""
+    bits = BloomFilter.build(wanted, F.col("term"), max_words=max_filter_words).to_numpy()
+    count = partial(_count_terms, split=split, bits=bits)
+    counted = texts.select("text").mapInArrow(count, "term long, documents long")
+    return counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+
+
+def term_places(
+    texts: DataFrame, wanted: DataFrame, frequencies: DataFrame, split: TermSplitter, max_filter_words: int
 ) -> DataFrame:
-    """The ``disclosure`` of each ``term`` that stands beside an entity with enough support."""
+    """Every place of the ``wanted`` terms, and of some rare others.
+
+    A common word that passed the filter by mistake would cost a row for each use. So the filter is sparse, and the
+    most frequent of its mistakes are listed. Even a filter that is full thus lets only rare words through.
+    """
+    bloom = BloomFilter.build(wanted, F.col("term"), max_words=max_filter_words, keys_per_word=0.1)
+    mistakes = bloom.split(frequencies, F.col("term"))[0].join(wanted, "term", "anti")
+    exceptions = mistakes.orderBy(F.desc("with_term"), "term").limit(MAX_EXCEPTIONS).toArrow()["term"].to_numpy()
+    locate = partial(_locate_terms, split=split, bits=bloom.to_numpy(), exceptions=np.sort(exceptions))
+    return texts.mapInArrow(locate, f"doc {KEY_TYPE}, term long, start long, end long")
+
+
+def _cooccurrences(mentions: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The documents that hold each ``entity``, and those in which it has each ``term`` beside it."""
     # The rows of a repeated document all have the same mentions, and each row counts.
     mentions = mentions.groupBy("doc", "start", "terms", F.xxhash64("kind", "value").alias("entity")).count()
     held = mentions.select("doc", "count", "entity").distinct()
     entities = held.groupBy("entity").agg(F.sum("count").alias("with_entity"))
     beside = mentions.select("doc", "count", "entity", F.explode("terms").alias("term")).distinct()
     together = F.sum("count").alias("with_both"), F.count_distinct("doc.tag").alias("support")
-    pairs = work.store(beside.groupBy("entity", "term").agg(*together))
+    return entities, work.store(beside.groupBy("entity", "term").agg(*together))
 
-    count = partial(_count_terms, split=split, bits=BloomFilter.build(pairs, F.col("term")).to_numpy())
-    counted = texts.select("text").mapInArrow(count, "term long, documents long")
-    terms = counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+
+def _disclosures(
+    entities: DataFrame, pairs: DataFrame, terms: DataFrame, n_documents: int, policy: DisclosurePolicy, work: Workspace
+) -> DataFrame:
+    """The ``disclosure`` of each ``term`` that stands beside an entity with enough support."""
     # One document more than there are leaves some information to an entity that is in all of them.
-    total = F.lit(texts.count() + 1.0)
+    total = F.lit(n_documents + 1.0)
     information = -F.log(F.col("with_entity") / total)
     revealed = F.log(F.col("with_both") / F.col("with_term")) + information
-    supported = work.lookup(pairs, terms, "term").where(f"with_both = with_term OR support >= {policy.min_support}")
+    supported = pairs.join(terms, "term").where(f"with_both = with_term OR support >= {policy.min_support}")
     scored = work.lookup(supported, entities, "entity")
     return scored.groupBy("term").agg(F.max(revealed / information).alias("disclosure"))
 
@@ -129,13 +158,16 @@ def _rewrite_texts(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     return pa.array([rewrite(text, spans) if spans else None for text, spans in rows], pa.string())
 
 
-def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+def sanitise(
+    documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), max_filter_words: int = MAX_WORDS
+) -> DataFrame:
     """Mask identifiers, and generalise or remove the terms that reveal them.
 
     Returns each input row with its sanitised ``text`` and ``pii_spans``: the kind, start and end of what was found,
     in code points of the original, ordered by start and then as in ``SPAN_KINDS``. Overlapping spans are all listed
     and are replaced as one. The terms are counted and found behind Bloom filters and joined exactly, so no
-    vocabulary is broadcast, and only texts with a span are shuffled.
+    vocabulary is broadcast, and only texts with a span are shuffled. ``max_filter_words`` bounds those filters and
+    has no effect on the result.
 
     Null and empty texts stay as they are and have no spans; texts of any length are searched whole. Ids play no
     part, so null and equal ones are fine. Repeated rows all get the same result and count once as support. No rows
@@ -145,15 +177,14 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     with Workspace(documents.sparkSession, "pii") as work:
         find = partial(_find_mentions, split=split, reach=policy.context_terms, schema=arrow_schema(MENTION_SCHEMA))
         mentions = work.store(texts.mapInArrow(find, MENTION_SCHEMA))
-        scored = _disclosures(texts, mentions, split, policy, work)
+        entities, pairs = _cooccurrences(mentions, work)
+        terms = work.store(term_frequencies(texts, pairs, split, max_filter_words))
+        scored = _disclosures(entities, pairs, terms, texts.count(), policy, work)
         action = F.when(F.col("disclosure") >= policy.remove_at, REMOVED)
         action = action.when(F.col("disclosure") >= policy.generalise_at, GENERALISED)
         revealing = work.store(scored.select("term", action.alias("kind")).dropna())
 
-        # A common word that passed by mistake would cost a row for each use, so this filter is kept very sparse.
-        bits = BloomFilter.build(revealing, F.col("term"), keys_per_word=0.1).to_numpy()
-        locate = partial(_locate_terms, split=split, bits=bits)
-        located = texts.mapInArrow(locate, f"doc {KEY_TYPE}, term long, start long, end long").join(revealing, "term")
+        located = term_places(texts, revealing, terms, split, max_filter_words).join(revealing, "term")
         rank = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind"))
         found = mentions.unionByName(located, allowMissingColumns=True).select("doc", "kind", "start", "end").distinct()
         ordered = F.sort_array(F.collect_list(F.struct("start", rank, F.struct("kind", "start", "end").alias("span"))))
