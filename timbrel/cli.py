@@ -23,6 +23,7 @@ from timbrel.plans.neural import (
 from timbrel.plans.profiling import profile_csv
 from timbrel.plans.scoring import classify_features, classify_uploads, publish_forest
 from timbrel.plans.training import analyse_feature_files
+from timbrel.runtime import SESSION_SETTINGS
 from timbrel.schema import FEATURE_COLUMNS, INPUT_WIDTH
 from timbrel.settings import MAIN_GENRES, TARGET_GENRE
 from timbrel.sources.corpus import Corpus, FolderCorpus, TableCorpus
@@ -195,6 +196,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("timbrel").setLevel(logging.INFO)
-    result = args.run(SparkSession.builder.appName("timbrel").getOrCreate(), args)
+    result = args.run(SparkSession.builder.appName("timbrel").config(map=SESSION_SETTINGS).getOrCreate(), args)
     if result is not None:
         result.show(truncate=False)
