@@ -133,8 +133,11 @@ def _disclosures(
     total = F.lit(n_documents + 1.0)
     information = -F.log(F.col("with_entity") / total)
     revealed = F.log(F.col("with_both") / F.col("with_term")) + information
-    supported = pairs.join(terms, "term").where(f"with_both = with_term OR support >= {policy.min_support}")
-    scored = work.lookup(supported, entities, "entity")
+    # A common word stands beside most entities, but with only a few different counts.
+    counts = work.lookup(pairs, entities, "entity").selectExpr(
+        "term", "with_both", "with_entity", f"support >= {policy.min_support} AS supported"
+    )
+    scored = counts.distinct().join(terms, "term").where("with_both = with_term OR supported")
     return scored.groupBy("term").agg(F.max(revealed / information).alias("disclosure"))
 
 
