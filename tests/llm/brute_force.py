@@ -45,9 +45,9 @@ def shingles(text: str | None, size: int = 5) -> set:
     return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
 
 
-def similar_documents(texts: dict, percent: int = 80, size: int = 5) -> dict:
-    """For each id, the size of its shingle set and its component."""
-    sets, holders = {node: shingles(text, size) for node, text in texts.items()}, defaultdict(list)
+def similar_pairs(sets: dict, percent: int) -> list[tuple]:
+    """The pairs of ids whose sets have a Jaccard similarity of so many percent or more."""
+    holders = defaultdict(list)
     for node, members in sets.items():
         for shingle in members:
             holders[shingle].append(node)
@@ -55,8 +55,20 @@ def similar_documents(texts: dict, percent: int = 80, size: int = 5) -> dict:
     for nodes, times in Counter(map(tuple, holders.values())).items():
         for pair in combinations(nodes, 2):
             overlaps[pair] += times
-    links = [(a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
-    return {node: (len(sets[node]), root) for node, root in components(sets, links).items()}
+    return [(a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+
+
+def similar_documents(texts: dict, percent: int = 80, size: int = 5) -> dict:
+    """For each id, the size of its shingle set and its component."""
+    sets = {node: shingles(text, size) for node, text in texts.items()}
+    return {node: (len(sets[node]), root) for node, root in components(sets, similar_pairs(sets, percent)).items()}
+
+
+def link_counts(texts: dict, percent: int = 80) -> dict:
+    """For each id, the number of others that it is linked with."""
+    pairs = similar_pairs({node: shingles(text) for node, text in texts.items()}, percent)
+    ends = Counter(node for pair in pairs for node in pair)
+    return {node: ends[node] for node in texts}
 
 
 def repeated_spans(texts: dict, length: int, keep_first: bool) -> dict:

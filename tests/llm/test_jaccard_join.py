@@ -36,6 +36,14 @@ def test_groups_match_brute_force_wherever_the_boundary_is(spark, percent, bound
     assert {row[0]: row[1:3] for row in rows} == brute_force.similar_documents(texts, percent)
 
 
+@pytest.mark.parametrize("percent, boundary, block", [(80, 80, 500), (60, None, 2**16)])
+def test_link_counts_match_brute_force(spark, percent, boundary, block):
+    texts = crowded_texts() | {-1: None, -2: "", -3: " "}
+    rows = group_similar_documents(documents(spark, texts), percent / 100, 5, boundary, block, True).collect()
+    assert {row.doc_id: row.n_links for row in rows} == brute_force.link_counts(texts, percent)
+    assert {row[0]: row[1:3] for row in rows} == brute_force.similar_documents(texts, percent)
+
+
 def test_boundary_follows_the_cost(spark):
     def boundary(holders_of_middle: int) -> int:
         rows = [(4, 1, 2), (40, 9, holders_of_middle), (4000, 801, 2000)]
@@ -55,6 +63,12 @@ def test_odd_rows(spark):
     )
 
 
+def test_link_counts_of_odd_rows(spark):
+    assert values(group_similar_documents(odd_documents(spark), count_links=True), "doc_id", "n_links") == in_order(
+        [(1, 0), (2, 0), (3, 0), (None, 0), (4, 1), (4, 1), (5, 1), (None, 1), (5, 0), (7, 1), (8, 1)]
+    )
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = drop_similar_documents(odd_documents(spark))
     assert values(kept, "doc_id") == [(1,), (2,), (3,), (4,), (5,), (5,), (7,), (None,)]
@@ -63,3 +77,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert group_similar_documents(no_documents(spark)).collect() == []
+    assert group_similar_documents(no_documents(spark), count_links=True).collect() == []

@@ -9,12 +9,14 @@ Each set is ordered rarest shingle first. Two similar sets must then meet in the
 The join returns groups, so it need not spell out every pair. The members of a list are first compared with one
 pivot, which connects a group of near copies in linear time. Lists that then still span several groups are scanned
 in full, in tiles of bounded size, leaving out only the pairs within their largest group.
+
+To count each document's links, all lists are scanned in such tiles. Pairs never become rows there either.
 """
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from timbrel.sources.storage import materialize
 ENTRY_COST = 500
 SIZE_CLASSES_PER_OCTAVE = 4
 BLOCK_SHINGLES = 2**16
+# A task holds the links of so many sets before it contracts them.
+PROBES_AT_ONCE = 256
 
 
 def _rarest_first(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
@@ -117,38 +121,55 @@ def _tiles(entries: DataFrame, sets: DataFrame, block_shingles: int, work: Works
     offered = placed.selectExpr("list_id", "block AS other", "explode(array(true, NOT stray)) AS stray").distinct()
     meetings = placed.join(work.store(offered), ["list_id", "stray"]).select("set_id", "block", "other").distinct()
     tiled = meetings.join(sets, "set_id").selectExpr(
-        "set_id", "size", "shared", "block", "least(block, other) AS low", "greatest(block, other) AS high"
+        "* EXCEPT (other, prefix, holders)", "least(block, other) AS low", "greatest(block, other) AS high"
     )
     return tiled.repartition(cpu_partitions(sets.sparkSession), "low", "high").sortWithinPartitions("low", "high")
 
 
-def _scan_tiles(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Count exact overlaps by scanning the inverted lists of one block with each set of the other."""
+def _scan_tiles(rows: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Count exact overlaps by scanning the inverted lists of a tile's one block with each set of the other.
+
+    Yields each such set with the sets that it links to, all as row numbers. Every link comes up once.
+    """
+    shingles, offsets = flat_lists(rows["shared"])
+    sizes, block, low, high = (rows[name].to_numpy() for name in ("size", "block", "low", "high"))
+    counts = np.diff(offsets)
+    for start, stop in pairwise(bounds):
+        probes, listed = (start + np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
+        keys = shingles[spread(offsets[listed], counts[listed])]
+        order = np.argsort(keys)
+        keys, holders = keys[order], np.repeat(np.arange(len(listed)), counts[listed])[order]
+        for probe in probes:
+            own = shingles[offsets[probe] : offsets[probe + 1]]
+            first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+            overlaps = np.bincount(holders[spread(first, last - first)], minlength=len(listed))
+            unions = sizes[probe] + sizes[listed] - overlaps
+            partners = listed[overlaps * threshold.denominator >= unions * threshold.numerator]
+            yield probe, partners[partners > probe] if low[start] == high[start] else partners
+
+
+def _connect_tiles(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Enough of the links in each tile to connect the same sets as all of them."""
     for rows, bounds in whole_groups(batches, "low", "high"):
-        shingles, offsets = flat_lists(rows["shared"])
-        ids, sizes, block, low, high = (rows[name].to_numpy() for name in ("set_id", "size", "block", "low", "high"))
-        counts, links = np.diff(offsets), []
-        for start, stop in pairwise(bounds):
-            probes, listed = (start + np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
-            keys = shingles[spread(offsets[listed], counts[listed])]
-            order = np.argsort(keys)
-            keys, holders = keys[order], np.repeat(np.arange(len(listed)), counts[listed])[order]
-            partners = []
-            for probe in probes:
-                own = shingles[offsets[probe] : offsets[probe + 1]]
-                first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                overlaps = np.bincount(holders[spread(first, last - first)], minlength=len(listed))
-                unions = sizes[probe] + sizes[listed] - overlaps
-                partners.append(listed[overlaps * threshold.denominator >= unions * threshold.numerator])
-            links.append(contract(np.repeat(ids[probes], list(map(len, partners))), ids[np.concatenate(partners)]))
-        yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["node", "root"])
+        ids = rows["set_id"].to_numpy()
+        for scanned in batched(_scan_tiles(rows, bounds, threshold), PROBES_AT_ONCE):
+            probes, partners = zip(*scanned)
+            links = contract(ids[np.repeat(probes, list(map(len, partners)))], ids[np.concatenate(partners)])
+            yield pa.record_batch(list(links), ["node", "root"])
 
 
-def _group_sets(
-    sets: DataFrame, threshold: Fraction, boundary: int | None, block_shingles: int, work: Workspace
-) -> DataFrame:
-    """The connected components of distinct sets, as ``node`` and ``root``."""
-    sets = work.store(_rarest_first(sets, threshold, work))
+def _tally_tiles(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """For each set with links in a tile, the number of documents behind the sets at their other ends."""
+    for rows, bounds in whole_groups(batches, "low", "high"):
+        copies, links = rows["rows"].to_numpy(), np.zeros(len(rows), np.int64)
+        for probe, partners in _scan_tiles(rows, bounds, threshold):
+            links[probe] += copies[partners].sum()
+            links[partners] += copies[probe]
+        yield pa.record_batch({"set_id": rows["set_id"], "links": links}).filter(links > 0)
+
+
+def _shared_entries(sets: DataFrame, threshold: Fraction, boundary: int | None, work: Workspace) -> DataFrame:
+    """The entries through which a set may meet a similar one, with the ``members`` and ``pivot`` of their lists."""
     entries = work.store(_list_entries(sets, threshold, choose_boundary(sets) if boundary is None else boundary))
     lists = entries.groupBy("list_id").agg(
         F.count("*").alias("members"),
@@ -156,31 +177,58 @@ def _group_sets(
         F.expr("max((share / size AS typical, set_id)).set_id AS pivot"),
     )
     met = work.lookup(entries, lists.where("members > 1"), "list_id")
-    entries = work.store(met.where(_reaches("share", "size + smallest", threshold)))
+    return work.store(met.where(_reaches("share", "size + smallest", threshold)))
+
+
+def _group_sets(
+    sets: DataFrame, entries: DataFrame, threshold: Fraction, block_shingles: int, work: Workspace
+) -> DataFrame:
+    """The connected components of distinct sets, as ``set_id`` and ``root``."""
     groups = connected_components(work.store(_pivot_links(entries, sets, threshold)), work)
     tiles = _tiles(_open_entries(entries, groups, work), sets, block_shingles, work)
-    links = work.store(tiles.mapInArrow(partial(_scan_tiles, threshold=threshold), LINK_SCHEMA))
-    return connected_components(groups.union(links), work)
+    links = work.store(tiles.mapInArrow(partial(_connect_tiles, threshold=threshold), LINK_SCHEMA))
+    return connected_components(groups.union(links), work).toDF("set_id", "root")
+
+
+def _count_links(
+    sets: DataFrame, entries: DataFrame, threshold: Fraction, block_shingles: int, work: Workspace
+) -> DataFrame:
+    """Each set's ``links`` to the ``rows`` of other sets. Two sets meet in one tile only, so none counts twice."""
+    tiles = _tiles(entries.selectExpr("list_id", "set_id", "members", "true AS stray"), sets, block_shingles, work)
+    tallies = tiles.mapInArrow(partial(_tally_tiles, threshold=threshold), "set_id long, links long")
+    return tallies.groupBy("set_id").agg(F.sum("links").alias("links"))
 
 
 def _group_documents(
-    documents: DataFrame, threshold: float, shingle_words: int, boundary: int | None, block_shingles: int
+    documents: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    boundary: int | None = None,
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``doc`` and set ``size``, with the ``first`` document and the ``rows`` of its group."""
     if not 0.5 < threshold < 1:
         raise ValueError("threshold must lie between 0.5 and 1")
     fraction = Fraction(threshold).limit_denominator(10**6)
+    results = ["doc_id", "doc", "size", "coalesce(first, (doc, doc_id)) AS first", "coalesce(rows, 1) AS rows"]
     with Workspace(documents.sparkSession, "jaccard") as work:
         members = work.store(describe_sets(documents, shingle_words))
         sets = members.where("size > 0").groupBy("set_id", "size")
         sets = work.store(sets.agg(F.min(F.struct("doc", "doc_id")).alias("first"), F.count("*").alias("rows")))
         candidates = linkable_sets(documents, sets.select("set_id", "size", "first.doc"), shingle_words, fraction, work)
-        roots = _group_sets(work.store(candidates), fraction, boundary, block_shingles, work).toDF("set_id", "root")
+        ranked = work.store(_rarest_first(work.store(candidates), fraction, work))
+        entries = _shared_entries(ranked, fraction, boundary, work)
+        if count_links:
+            weighted = ranked.join(sets.select("set_id", "rows"), "set_id")
+            sets = sets.join(_count_links(weighted, entries, fraction, block_shingles, work), "set_id", "left")
+            sets = sets.selectExpr("* EXCEPT (links)", "coalesce(links, 0) + rows - 1 AS n_links")
+            results.append("coalesce(n_links, 0) AS n_links")
+        roots = _group_sets(ranked, entries, fraction, block_shingles, work)
         sets = work.store(sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
         groups = sets.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-        grouped = work.lookup(members, work.lookup(sets.select("set_id", "root"), groups, "root"), "set_id", "left")
-        alone = ["coalesce(first, (doc, doc_id)) AS first", "coalesce(rows, 1) AS rows"]
-        return materialize(grouped.selectExpr("doc_id", "doc", "size", *alone), "similar-documents")
+        sets = work.lookup(sets.drop("size", "first", "rows"), groups, "root")
+        return materialize(work.lookup(members, sets, "set_id", "left").selectExpr(*results), "similar-documents")
 
 
 def group_similar_documents(
@@ -189,6 +237,7 @@ def group_similar_documents(
     shingle_words: int = 5,
     boundary: int | None = None,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least the threshold, and group them.
 
@@ -196,17 +245,21 @@ def group_similar_documents(
     links) and ``component_size``. ``boundary`` overrides the size from which sets count as large, and
     ``block_shingles`` sizes the tiles; neither affects the result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows linked directly. Identical sets cost nothing
+    more, but the different ones of a group are then all compared with each other, spread over many tiles.
+
     A null, empty or blank text links with nothing, and texts of any length are compared whole. Repeated rows link
     with each other. Rows that share an id are judged each by its own text. A null id takes part but names a group
     only if it has no other. Further columns are ignored, and no rows give no rows.
     """
-    grouped = _group_documents(documents, threshold, shingle_words, boundary, block_shingles)
-    return grouped.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id", "rows AS component_size")
+    grouped = _group_documents(documents, threshold, shingle_words, boundary, block_shingles, count_links)
+    groups = ["doc_id", "size AS n_shingles", "first.doc_id AS component_id", "rows AS component_size"]
+    return grouped.selectExpr(*groups, "n_links") if count_links else grouped.selectExpr(*groups)
 
 
 def drop_similar_documents(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The documents with all their columns, but exactly one row of each group: that with the least id."""
-    grouped = _group_documents(documents, threshold, shingle_words, None, BLOCK_SHINGLES)
+    grouped = _group_documents(documents, threshold, shingle_words)
     verdicts = grouped.where("rows > 1").selectExpr("doc", "doc = first.doc AS stays").distinct()
     noted = attach_notes(documents, materialize(verdicts, "verdicts"))
     return noted.where("stays IS NULL").union(noted.where("stays").dropDuplicates(["doc"])).select("row.*")
