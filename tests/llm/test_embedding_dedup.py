@@ -45,6 +45,15 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     assert sum(links for links, _ in found.values()) >= 0.99 * 1000
 
 
+def test_the_size_of_a_wave_changes_nothing_even_where_links_are_missed(spark):
+    random = np.random.default_rng(3)
+    bases = list(random.normal(size=(200, 16)))
+    vectors = bases + [turned(base, 0.951, random) for base in bases]
+    in_twos, expected = found_and_expected(spark, vectors, miss_probability=0.1, tables_at_once=2)
+    at_once, _ = found_and_expected(spark, vectors, miss_probability=0.1, tables_at_once=100)
+    assert in_twos == at_once != expected
+
+
 @pytest.mark.parametrize("vectors", [0, 1000, 10**6, 10**10])
 def test_the_chance_of_a_miss_is_the_same_at_every_size(vectors):
     family = HashFamily.design(vectors, 0.95, 1e-3, seed=0)

@@ -6,12 +6,15 @@ quantises the results, so that close vectors probably share a bucket. Inside buc
 Pairs never become rows. Identical vectors are folded first, a large bucket is cut into tiles of bounded size, and
 a tile returns only a count for each vector and enough links to connect them. A pair is counted by the first table
 in which it collides.
+
+The number of tables grows with the number of vectors, and each table shuffles them all. So the tables are searched
+a few at a time, and Spark can free the shuffle of one wave while the next runs.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +59,11 @@ class HashFamily:
         projections = max(MIN_PROJECTIONS, math.ceil(math.log(STRANGERS_PER_BUCKET / max(vectors, 1), far)))
         return cls(math.ceil(math.log(miss_probability) / math.log1p(-(near**projections))), projections, width, seed)
 
-    def draw(self, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The directions, shifts and cell salts for vectors of a length; the same in every task."""
+    def draw(self, dimensions: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each table's directions, shifts and cell salts for vectors of a length; the same in every task."""
         random, shape = np.random.default_rng([self.seed, dimensions]), (self.tables, 1, self.projections)
         directions = random.standard_normal((self.tables, dimensions, self.projections)) / self.width
-        return directions, random.random(shape), random.integers(2**62, size=shape)
+        return list(zip(directions, random.random(shape), random.integers(2**62, size=shape)))
 
 
 def _buckets(units: np.ndarray, directions: np.ndarray, shifts: np.ndarray, salts: np.ndarray) -> np.ndarray:
@@ -74,14 +77,14 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _hash_vectors(batches: Iterable[pa.RecordBatch], family: HashFamily) -> Iterator[pa.RecordBatch]:
+def _hash_vectors(batches: Iterable[pa.RecordBatch], family: HashFamily, wave: range) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, offsets = flat_lists(batch["vector"])
-        buckets = np.empty((len(batch), family.tables), np.int64)
+        buckets = np.empty((len(batch), len(wave)), np.int64)
         for dimensions in np.unique(np.diff(offsets)).tolist():
             rows = np.flatnonzero(np.diff(offsets) == dimensions)
-            units = _unit_rows(values[offsets[rows, None] + np.arange(dimensions)])
-            buckets[rows] = np.column_stack([_buckets(units, *table) for table in zip(*family.draw(dimensions))])
+            units, drawn = _unit_rows(values[offsets[rows, None] + np.arange(dimensions)]), family.draw(dimensions)
+            buckets[rows] = np.column_stack([_buckets(units, *drawn[table]) for table in wave])
         yield batch.append_column("buckets", matrix_column(buckets))
 
 
@@ -103,7 +106,7 @@ def _compare_tiles(
             first, second = np.nonzero(np.triu(close, 1) if low[start] == high[start] else close)
             first, second = left[first], right[second]
             if units.shape[1] not in drawn:
-                drawn = {units.shape[1]: list(zip(*family.draw(units.shape[1])))}
+                drawn = {units.shape[1]: family.draw(units.shape[1])}
             for earlier in drawn[units.shape[1]][: table[start]]:
                 if not len(first):
                     break
@@ -124,9 +127,12 @@ def _summarise_links(nodes: np.ndarray, copies: np.ndarray, first: np.ndarray, s
     return np.stack([nodes, roots, links.astype(np.int64)])[:, links > 0]
 
 
-def _tiles(hashed: DataFrame, block_rows: int, work: Workspace) -> DataFrame:
-    """Send each vector to its bucket in every table; in a large bucket, to each pair of blocks with its own."""
+def _tiles(vectors: DataFrame, family: HashFamily, wave: range, block_rows: int, work: Workspace) -> DataFrame:
+    """Send each vector to its bucket in a wave's tables; in a large bucket, to each pair of blocks with its own."""
+    hash_vectors = partial(_hash_vectors, family=family, wave=wave)
+    hashed = vectors.mapInArrow(hash_vectors, f"{vectors.schema.toDDL()}, buckets array<long>")
     entries = hashed.select("node", "copies", "vector", F.posexplode("buckets").alias("table", "bucket"))
+    entries = entries.withColumn("table", F.col("table") + wave.start)
     large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
     placed = work.lookup(entries, large, "bucket", "left").selectExpr(
         "*",
@@ -144,12 +150,14 @@ def find_near_vectors(
     miss_probability: float = 1e-3,
     block_rows: int = 512,
     seed: int = 0,
+    tables_at_once: int = 4,
 ) -> DataFrame:
     """Link rows of ``vec_id`` and ``embedding`` whose cosine reaches the threshold, and group them.
 
     Returns one row for each input row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     least id reachable) and ``kept``. No pair below the threshold is linked. A pair right at it is missed with
-    ``miss_probability`` at every table size, and closer pairs far less often.
+    ``miss_probability`` at every table size, and closer pairs far less often. ``block_rows`` bounds what a task
+    compares at once and ``tables_at_once`` the copies of the vectors in one shuffle; neither affects the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of
     different lengths. A row without an id links with nothing, has a null component and is kept. Repeated rows link
@@ -158,6 +166,8 @@ def find_near_vectors(
     """
     if not (0 < threshold < 1 and 0 < miss_probability < 1):
         raise ValueError("threshold and miss_probability must lie between 0 and 1")
+    if tables_at_once < 1:
+        raise ValueError("tables_at_once must be positive")
     kind = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     usable = F.coalesce(F.expr(f"vec_id IS NOT NULL AND {USABLE}"), F.lit(False))
@@ -166,14 +176,13 @@ def find_near_vectors(
             rows.where(usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
         family = HashFamily.design(distinct.count(), threshold, miss_probability, seed)
-        hashed = distinct.mapInArrow(
-            partial(_hash_vectors, family=family), f"vector {kind}, node long, copies long, buckets array<long>"
-        )
-        found = work.store(
-            _tiles(work.store(hashed), block_rows, work).mapInArrow(
-                partial(_compare_tiles, family=family, threshold=threshold), "node long, root long, links long"
-            )
-        )
+        compare = partial(_compare_tiles, family=family, threshold=threshold)
+
+        def search(first: int) -> DataFrame:
+            tiles = _tiles(distinct, family, range(first, family.tables)[:tables_at_once], block_rows, work)
+            return work.store(tiles.mapInArrow(compare, "node long, root long, links long"))
+
+        found = reduce(lambda left, right: left.union(right), map(search, range(0, family.tables, tables_at_once)))
         roots = connected_components(found.select("node", "root"), work)
         links = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
         linked = work.lookup(rows.where(usable), distinct.join(links, "node", "left"), "vector").selectExpr(
