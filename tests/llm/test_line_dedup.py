@@ -2,6 +2,7 @@
 
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -47,10 +48,18 @@ def test_later_documents_lose_aligned_blocks_and_clean_ones_nothing(spark):
 def test_a_passage_without_a_rare_line_stays_only_in_its_first_document(spark):
     passage = f"{prose(1, 12)}\n{prose(2, 12)}"
     texts = [f"{prose(100 + n)}\n{passage}\n{prose(1000 + n)}" for n in range(300)]
-    cleaned = remove_copied_lines(documents(spark, texts), rare_holders=10).collect()
+    cleaned = remove_copied_lines(documents(spark, texts)).collect()
     assert {row.doc_id: row.removed_lines for row in cleaned} == {0: []} | {n: [1, 2] for n in range(1, 300)}
 
 
+@pytest.mark.parametrize("neighbour_holders", [3, 110])
+def test_a_frequent_passage_goes_beside_a_less_frequent_one(spark, neighbour_holders):
+    passage, neighbour = f"{prose(1, 30)}\n{prose(2, 30)}", prose(3, 30)
+    texts = [neighbour] * neighbour_holders + [passage] * 150 + [f"{prose(4)}\n{neighbour}\n{passage}"]
+    last = remove_copied_lines(documents(spark, texts)).where(f"doc_id = {len(texts) - 1}")
+    assert values(last, "text", "removed_lines") == [(prose(4), [1, 2, 3])]
+
+
 def test_odd_rows(spark):
     cleaned = remove_copied_lines(odd_documents(spark).selectExpr("*", "'old' AS removed_lines"))
     changed = values(cleaned.where("size(removed_lines) > 0"), "doc_id", "text", "size(removed_lines)")

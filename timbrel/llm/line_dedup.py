@@ -1,6 +1,6 @@
 """Removal of copied blocks of lines by aligning overlapping documents in pairs.
 
-Documents that share a rare line overlap. Each is aligned by patience diff with the earliest holder of every such
+Documents that share a line overlap. Each is aligned by patience diff with the earliest holder of every such
 line, and loses the blocks that they have in common. So a document has at most as many partners as lines, however
 many copies there are. Only line hashes are shuffled for the search and the alignment.
 """
@@ -33,18 +33,16 @@ def _outlines(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), outline.alias("lines")).dropDuplicates(["doc"])
 
 
-def _partners(outlines: DataFrame, rare_holders: int, min_block_chars: int, work: Workspace) -> DataFrame:
+def _partners(outlines: DataFrame, min_block_chars: int, work: Workspace) -> DataFrame:
     """Pairs of a ``doc`` and an ``earlier`` one with which it may have a block in common."""
     lines = outlines.select("doc", F.posexplode("lines").alias("place", "line")).select("doc", "place", "line.*")
     held = outlines.select("doc", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc").alias("earlier"))
     seen_before = work.lookup(lines, shared.where("holders > 1"), "hash").where("earlier < doc")
     in_order, stretch = Window.partitionBy("doc").orderBy("place"), Window.partitionBy("doc", "stretch")
-    judged = seen_before.withColumn("stretch", F.col("place") - F.row_number().over(in_order)).withColumns(
-        {"chars": F.sum("size").over(stretch), "fewest": F.min("holders").over(stretch)}
-    )
-    rare = judged.where(f"chars >= {min_block_chars} AND holders <= greatest(fewest, {rare_holders})")
-    return rare.select("doc", "earlier").distinct()
+    judged = seen_before.withColumn("stretch", F.col("place") - F.row_number().over(in_order))
+    long_enough = judged.withColumn("chars", F.sum("size").over(stretch)).where(f"chars >= {min_block_chars}")
+    return long_enough.select("doc", "earlier").distinct()
 
 
 def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
@@ -63,14 +61,12 @@ def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[
         yield pa.record_batch({"doc": pairs["doc"].take(rows), "first": firsts, "last": lasts})
 
 
-def remove_copied_lines(documents: DataFrame, rare_holders: int = 100, min_block_chars: int = 100) -> DataFrame:
+def remove_copied_lines(documents: DataFrame, min_block_chars: int = 100) -> DataFrame:
     """Delete the blocks of lines that a document has in common with an overlapping one of a smaller id.
 
     Lines are compared without the white space around them. Blank lines neither match nor divide a block, and go
     if they lie inside one. A block must have ``min_block_chars`` characters, so a heading or a licence line that
-    two documents happen to share stays. A line is rare if at most ``rare_holders`` documents have it. A stretch of
-    lines seen before that has no rare line finds its partners through its rarest ones, so that much-copied
-    passages go as well.
+    two documents happen to share stays. How many documents hold a line plays no part.
 
     Returns each input row with its remaining ``text`` and ``removed_lines``, the deleted line numbers from 0.
 
@@ -79,7 +75,7 @@ def remove_copied_lines(documents: DataFrame, rare_holders: int = 100, min_block
     """
     with Workspace(documents.sparkSession, "lines") as work:
         outlines = work.store(_outlines(documents))
-        later = _partners(outlines, rare_holders, min_block_chars, work).join(outlines, "doc")
+        later = _partners(outlines, min_block_chars, work).join(outlines, "doc")
         pairs = later.join(outlines.selectExpr("doc AS earlier", "lines.hash AS earlier_hashes"), "earlier")
         blocks = pairs.select("doc", "lines.hash", "lines.number", "lines.size", "earlier_hashes").mapInArrow(
             partial(_align, min_block_chars=min_block_chars), f"doc {KEY_TYPE}, first int, last int"
