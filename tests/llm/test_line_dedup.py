@@ -60,6 +60,17 @@ def test_a_frequent_passage_goes_beside_a_less_frequent_one(spark, neighbour_hol
     assert values(last, "text", "removed_lines") == [(prose(4), [1, 2, 3])]
 
 
+def test_a_block_goes_although_each_of_its_lines_first_stood_alone(spark):
+    blocks = [["a" * 50, "b" * 50], ["c" * 50, "d" * 49], ["e" * 100, "tail"], ["head", "f" * 100]]
+    blocks.append([f"item {n}" for n in range(30)])
+    alone = [line for block in blocks for line in block]
+    copies = ["\n".join([prose(n), *block, prose(100 + n)]) for n, block in enumerate(blocks * 2)]
+    cleaned = remove_copied_lines(documents(spark, alone + copies)).orderBy("doc_id").collect()
+    removed = [row.removed_lines for row in cleaned]
+    assert removed[: -len(blocks)] == [[]] * len(alone) + [[], [], [1], [2], []]
+    assert removed[-len(blocks) :] == [[1, 2], [], [1, 2], [1, 2], list(range(1, 31))]
+
+
 def test_odd_rows(spark):
     cleaned = remove_copied_lines(odd_documents(spark).selectExpr("*", "'old' AS removed_lines"))
     changed = values(cleaned.where("size(removed_lines) > 0"), "doc_id", "text", "size(removed_lines)")

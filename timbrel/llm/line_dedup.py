@@ -1,8 +1,9 @@
 """Removal of copied blocks of lines by aligning overlapping documents in pairs.
 
-Documents that share a line overlap. Each is aligned by patience diff with the earliest holder of every such
-line, and loses the blocks that they have in common. So a document has at most as many partners as lines, however
-many copies there are. Only line hashes are shuffled for the search and the alignment.
+Documents that share a line overlap. Each is aligned by patience diff with the earliest holder of every such line,
+and of every shortest run of such lines that is long enough for a block, and loses the blocks that they have in
+common. So every line of a copied block meets a partner that has a block around it, and a document has at most three
+partners per line, however many copies there are. Only line hashes are shuffled for the search and the alignment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,16 +34,47 @@ def _outlines(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), outline.alias("lines")).dropDuplicates(["doc"])
 
 
+def _stretches(lines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Those of the lines that stand in a ``stretch`` without gaps whose ``chars`` are enough for a block."""
+    in_order, stretch = Window.partitionBy("doc").orderBy("place"), Window.partitionBy("doc", "stretch")
+    numbered = lines.withColumn("stretch", F.col("place") - F.row_number().over(in_order))
+    return numbered.withColumn("chars", F.sum("size").over(stretch)).where(F.col("chars") >= min_block_chars)
+
+
+def _runs(lines: DataFrame, min_block_chars: int) -> DataFrame:
+    """The ``hash`` of each shortest run of several lines that makes a block from a line on, or up to it.
+
+    Runs in one direction alone would not cover the short lines at the far end of a block.
+    """
+    stretch, reach = Window.partitionBy("doc", "stretch"), max(min_block_chars - 1, 0)
+    placed = _stretches(lines, min_block_chars).withColumn("stop", F.sum("size").over(stretch.orderBy("place")))
+    spanned = placed.withColumn("start", F.col("stop") - F.col("size")).withColumns(
+        {
+            "onward": F.collect_list("hash").over(stretch.orderBy("start").rangeBetween(0, reach)),
+            "backward": F.collect_list("hash").over(stretch.orderBy("stop").rangeBetween(-reach, 0)),
+        }
+    )
+    onward = F.when(F.col("chars") - F.col("start") >= min_block_chars, F.col("onward"))
+    backward = F.when(F.col("stop") >= min_block_chars, F.col("backward"))
+    runs = spanned.select("doc", F.explode(F.array(onward, backward)).alias("run")).where("size(run) > 1")
+    return runs.select("doc", F.xxhash64("run").alias("hash")).distinct()
+
+
+def _first_holders(held: DataFrame) -> DataFrame:
+    """The first ``doc``, as ``earlier``, of each ``hash`` that several hold."""
+    counted = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc").alias("earlier"))
+    return counted.where("holders > 1").drop("holders")
+
+
 def _partners(outlines: DataFrame, min_block_chars: int, work: Workspace) -> DataFrame:
     """Pairs of a ``doc`` and an ``earlier`` one with which it may have a block in common."""
     lines = outlines.select("doc", F.posexplode("lines").alias("place", "line")).select("doc", "place", "line.*")
     held = outlines.select("doc", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    shared = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("doc").alias("earlier"))
-    seen_before = work.lookup(lines, shared.where("holders > 1"), "hash").where("earlier < doc")
-    in_order, stretch = Window.partitionBy("doc").orderBy("place"), Window.partitionBy("doc", "stretch")
-    judged = seen_before.withColumn("stretch", F.col("place") - F.row_number().over(in_order))
-    long_enough = judged.withColumn("chars", F.sum("size").over(stretch)).where(f"chars >= {min_block_chars}")
-    return long_enough.select("doc", "earlier").distinct()
+    shared = work.store(work.lookup(lines, _first_holders(held), "hash"))
+    runs = work.store(_runs(shared, min_block_chars))
+    by_line = _stretches(shared.where("earlier < doc"), min_block_chars)
+    by_run = work.lookup(runs, _first_holders(runs), "hash").where("earlier < doc")
+    return by_line.select("doc", "earlier").union(by_run.select("doc", "earlier")).distinct()
 
 
 def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
@@ -66,7 +98,7 @@ def remove_copied_lines(documents: DataFrame, min_block_chars: int = 100) -> Dat
 
     Lines are compared without the white space around them. Blank lines neither match nor divide a block, and go
     if they lie inside one. A block must have ``min_block_chars`` characters, so a heading or a licence line that
-    two documents happen to share stays. How many documents hold a line plays no part.
+    two documents happen to share stays. How many documents hold a line, and where it stood first, play no part.
 
     Returns each input row with its remaining ``text`` and ``removed_lines``, the deleted line numbers from 0.
 
