@@ -59,6 +59,20 @@ def test_terms_are_removed_or_generalised_by_what_they_reveal(spark, filter_word
     assert all(by_id[doc_id] == (texts[doc_id], []) for doc_id in range(7, len(texts)))
 
 
+def test_terms_reveal_a_recurring_identifier_from_anywhere_in_its_documents(spark):
+    body = "write to us in town at noon " * 3
+    texts = [f"Quillon Marrowby {body}q@example.com 10.0.0.1{'!' * n}" for n in range(2)]
+    texts += [f"Quillon {body}Marrowby q@example.com 10.0.0.1{'!' * n}" for n in range(2)]
+    texts += ["in Marrowby"] + [f"Zarnack {body}z@example.com"] * 2 + [body] * 201
+    cleaned = dict(values(sanitise(documents(spark, texts), DisclosurePolicy(generalise_at=0.9)), "doc_id", "text"))
+    # Marrowby is in all four documents of the address, but near it in only two.
+    assert cleaned[0] == f" [NAME] {body}[EMAIL] [IP]"
+    assert cleaned[2] == f" {body}[NAME] [EMAIL] [IP]"
+    assert cleaned[4] == "in [NAME]"
+    assert cleaned[5] == cleaned[6] == f"Zarnack {body}[EMAIL]"
+    assert all(cleaned[doc_id] == body for doc_id in range(7, len(texts)))
+
+
 def test_a_full_filter_finds_every_wanted_term_and_no_common_word(spark, monkeypatch):
     monkeypatch.setattr("timbrel.llm.pii.MAX_EXCEPTIONS", 3)
     split, names = TermSplitter(signs=False), [f"name{n}" for n in range(300)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from timbrel.llm.batches import text_blocks
 from timbrel.llm.bloom import MAX_WORDS, BloomFilter, may_contain
-from timbrel.llm.documents import KEY_TYPE, attach_notes, document_key, unpack, whole_text
+from timbrel.llm.documents import KEY_TYPE, attach_notes, document_key, fetch_texts, unpack, whole_text
 from timbrel.llm.identifiers import HINT, KINDS, find_identifiers
 from timbrel.llm.words import TermSplitter, distinct_per_row
 from timbrel.llm.workspace import Workspace
@@ -37,9 +37,10 @@ MAX_EXCEPTIONS = 2**18
 class DisclosurePolicy:
     """When a term reveals too much.
 
-    A term occurs with an entity if it is among the ``context_terms`` before or after it. A term that is
-    also seen elsewhere must do so in ``min_support`` different texts, so that one chance meeting does not change
-    documents that hold no personal data.
+    An entity that is in ``min_support`` different texts occurs with every term of its documents. One in fewer texts
+    occurs only with the ``context_terms`` before and after it, as counts cannot tell its terms from the other rare
+    words of those texts. A term that is also seen elsewhere must occur with the entity in ``min_support`` different
+    texts, so that one chance meeting does not change documents that hold no personal data.
     """
 
     generalise_at: float = 0.95
@@ -48,14 +49,19 @@ class DisclosurePolicy:
     min_support: int = 2
 
 
+def _terms_outside(text: str, identifiers: list[tuple], split: TermSplitter) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and starts of the terms that are not part of an identifier."""
+    terms = split([text])
+    outside = np.ones(len(terms.hashes), bool)
+    for _, start, end, _ in identifiers:
+        outside[slice(*np.searchsorted(terms.starts, (start, end)))] = False
+    return terms.hashes[outside], terms.starts[outside]
+
+
 def _mentions(text: str, split: TermSplitter, reach: int) -> Iterator[tuple]:
     """Each identifier of a text with the terms around it, leaving out those that are part of an identifier."""
     if identifiers := find_identifiers(text):
-        terms = split([text])
-        outside = np.ones(len(terms.hashes), bool)
-        for _, start, end, _ in identifiers:
-            outside[slice(*np.searchsorted(terms.starts, (start, end)))] = False
-        hashes, starts = terms.hashes[outside], terms.starts[outside]
+        hashes, starts = _terms_outside(text, identifiers, split)
         for kind, start, end, value in identifiers:
             after = np.searchsorted(starts, start)
             yield kind, start, end, value, hashes[max(0, after - reach) : after + reach]
@@ -70,6 +76,12 @@ def _find_mentions(
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, mention)) for mention in found], schema)
 
 
+def _list_terms(batches: Iterable[pa.RecordBatch], split: TermSplitter) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        held = [np.unique(_terms_outside(text, find_identifiers(text), split)[0]) for text in block["text"].to_pylist()]
+        yield block.drop_columns("text").append_column("terms", pa.array(held, pa.list_(pa.int64())))
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch], split: TermSplitter, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         terms = split(block["text"].to_pylist())
@@ -114,19 +126,41 @@ def term_places(
     return texts.mapInArrow(locate, f"doc {KEY_TYPE}, term long, start long, end long")
 
 
-def _cooccurrences(mentions: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The documents that hold each ``entity``, and those in which it has each ``term`` beside it."""
+def _recurring_terms(documents: DataFrame, held: DataFrame, split: TermSplitter, work: Workspace) -> DataFrame:
+    """Each ``term`` of a ``doc`` beside each ``entity`` that it has ``held``."""
+    wanted = work.store(held.groupBy("doc", "count").agg(F.collect_list("entity").alias("entities")))
+    texts = fetch_texts(documents, wanted).select("doc", "count", "entities", "text")
+    schema = f"doc {KEY_TYPE}, count long, entities array<long>, terms array<long>"
+    listed = texts.mapInArrow(partial(_list_terms, split=split), schema)
+    by_entity = listed.select("doc", "count", F.explode("entities").alias("entity"), "terms")
+    return by_entity.select("doc", "count", "entity", F.explode("terms").alias("term"))
+
+
+def _cooccurrences(
+    documents: DataFrame, mentions: DataFrame, split: TermSplitter, min_support: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that hold each ``entity``, and those in which it occurs with each ``term``."""
     # The rows of a repeated document all have the same mentions, and each row counts.
     mentions = mentions.groupBy("doc", "start", "terms", F.xxhash64("kind", "value").alias("entity")).count()
-    held = mentions.select("doc", "count", "entity").distinct()
-    entities = held.groupBy("entity").agg(F.sum("count").alias("with_entity"))
-    beside = mentions.select("doc", "count", "entity", F.explode("terms").alias("term")).distinct()
+    held = work.store(mentions.select("doc", "count", "entity").distinct())
+    entities = work.store(
+        held.groupBy("entity").agg(
+            F.sum("count").alias("with_entity"),
+            (F.count_distinct("doc.tag") >= min_support).alias("recurs"),
+            F.bit_xor(F.xxhash64("doc")).alias("holders"),
+        )
+    )
+    # Entities of the very same documents have the same counts, so one stands for a whole list of addresses.
+    recurring = entities.where("recurs").groupBy("holders", "with_entity").agg(F.min("entity").alias("entity"))
+    anywhere = _recurring_terms(documents, work.lookup(held, recurring, "entity"), split, work)
+    others = mentions.join(entities.where("NOT recurs"), "entity")
+    beside = others.select("doc", "count", "entity", F.explode("terms").alias("term")).distinct().union(anywhere)
     together = F.sum("count").alias("with_both"), F.count_distinct("doc.tag").alias("support")
     return entities, work.store(beside.groupBy("entity", "term").agg(*together))
 
 
 def _disclosures(
-    entities: DataFrame, pairs: DataFrame, terms: DataFrame, n_documents: int, policy: DisclosurePolicy, work: Workspace
+    entities: DataFrame, pairs: DataFrame, terms: DataFrame, n_documents: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """The ``disclosure`` of each ``term`` that stands beside an entity with enough support."""
     # One document more than there are leaves some information to an entity that is in all of them.
@@ -134,7 +168,7 @@ def _disclosures(
     information = -F.log(F.col("with_entity") / total)
     revealed = F.log(F.col("with_both") / F.col("with_term")) + information
     # A common word stands beside most entities, but with only a few different counts.
-    counts = work.lookup(pairs, entities, "entity").selectExpr(
+    counts = pairs.join(entities, "entity").selectExpr(
         "term", "with_both", "with_entity", f"support >= {policy.min_support} AS supported"
     )
     scored = counts.distinct().join(terms, "term").where("with_both = with_term OR supported")
@@ -180,9 +214,9 @@ def sanitise(
     with Workspace(documents.sparkSession, "pii") as work:
         find = partial(_find_mentions, split=split, reach=policy.context_terms, schema=arrow_schema(MENTION_SCHEMA))
         mentions = work.store(texts.mapInArrow(find, MENTION_SCHEMA))
-        entities, pairs = _cooccurrences(mentions, work)
+        entities, pairs = _cooccurrences(documents, mentions, split, policy.min_support, work)
         terms = work.store(term_frequencies(texts, pairs, split, max_filter_words))
-        scored = _disclosures(entities, pairs, terms, texts.count(), policy, work)
+        scored = _disclosures(entities, pairs, terms, texts.count(), policy)
         action = F.when(F.col("disclosure") >= policy.remove_at, REMOVED)
         action = action.when(F.col("disclosure") >= policy.generalise_at, GENERALISED)
         revealing = work.store(scored.select("term", action.alias("kind")).dropna())
