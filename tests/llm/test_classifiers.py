@@ -81,6 +81,17 @@ def test_a_later_category_learns_from_earlier_probabilities(spark):
     assert right_answers("severe") < 0.85 * len(rows)
 
 
+def test_every_term_with_enough_evidence_counts_in_a_wide_vocabulary(spark):
+    # Made-up abuse: 60 groups of ten words, each group in eight documents.
+    texts = [" ".join(f"{n % 60}x{word}oaf" for word in range(10)) for n in range(480)]
+    texts += [" ".join(f"{n % 60}y{word}pal" for word in range(10)) for n in range(1920)]
+    labels = small_table(spark, [(n, int(n < 480)) for n in range(len(texts))], "doc_id long, toxic int")
+    chain = toxicity.fit_chain(documents(spark, texts), labels, ["toxic"])
+    scored = toxicity.score_toxicity(documents(spark, texts), chain).join(labels, "doc_id")
+    assert scored.where("int(scores.toxic > 0.5) = toxic").count() == len(texts)
+    assert np.count_nonzero(chain.weights[0][2:]) == 1200
+
+
 def test_a_model_that_only_memorises_gets_no_say_in_the_next():
     labels = np.random.default_rng(0).integers(2, size=200)
     own_terms = np.column_stack([np.ones(200), np.zeros(200), np.eye(200)]).astype(np.float32)

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 NEWTON_STEPS = 30
+STEP_TOLERANCE = 1e-4
 ADAM_DECAYS = (0.9, 0.999)
 TEMPERATURES = np.geomspace(0.1, 10, 201)
 
@@ -19,18 +20,68 @@ def log_loss(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(np.sum(np.logaddexp(0, logits) - targets * logits, dtype=np.float64))
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix as the row, column and value of each cell that is not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, matrix: "np.ndarray | SparseMatrix") -> "SparseMatrix":
+        """The sparse form of any matrix."""
+        if isinstance(matrix, cls):
+            return matrix
+        cells = np.nonzero(matrix)
+        return cls(*cells, matrix[cells], matrix.shape)
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+
+    def column_sums(self, factors: np.ndarray) -> np.ndarray:
+        """The sum of all rows, each times its factor."""
+        return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1])
+
+    def select(self, rows: np.ndarray, columns: np.ndarray) -> "SparseMatrix":
+        """The rows and columns that two masks choose."""
+        kept = rows[self.rows] & columns[self.columns]
+        cells = (np.cumsum(rows) - 1)[self.rows[kept]], (np.cumsum(columns) - 1)[self.columns[kept]]
+        return SparseMatrix(*cells, self.values[kept], (int(rows.sum()), int(columns.sum())))
+
+    def with_column(self, values: np.ndarray) -> "SparseMatrix":
+        """The matrix with one more column."""
+        height, width = self.shape
+        cells = np.append(self.rows, np.arange(height)), np.append(self.columns, np.full(height, width))
+        return SparseMatrix(*cells, np.append(self.values, values), (height, width + 1))
+
+
+def _newton_step(inputs: SparseMatrix, curvature: np.ndarray, gradient: np.ndarray, ridge: float) -> np.ndarray:
+    """The Hessian's inverse times the gradient, by conjugate gradients, which need no matrix of all pairs of inputs."""
+    diagonal = replace(inputs, values=inputs.values**2).column_sums(curvature) + ridge
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal
+    error = first_error = residual @ direction
+    while error > STEP_TOLERANCE**2 * first_error:
+        change = inputs.column_sums(curvature * (inputs @ direction)) + ridge * direction
+        length = error / (direction @ change)
+        step, residual = step + length * direction, residual - length * change
+        error, before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / before * direction
+    return step
+
+
+def fit_logistic(inputs: SparseMatrix, labels: np.ndarray, ridge: float) -> np.ndarray:
     """The weights of a logistic regression with a ridge penalty, by Newton steps that are halved until they help."""
 
     def loss(weights: np.ndarray) -> float:
         return log_loss(inputs @ weights, labels) + ridge / 2 * weights @ weights
 
-    weights = np.zeros(inputs.shape[1], inputs.dtype)
+    weights = np.zeros(inputs.shape[1])
     for _ in range(NEWTON_STEPS):
         before, chances = loss(weights), sigmoid(inputs @ weights)
-        scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        gradient = (chances - labels).astype(inputs.dtype) @ inputs + ridge * weights
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(weights)), gradient).astype(inputs.dtype)
+        gradient = inputs.column_sums(chances - labels) + ridge * weights
+        step = _newton_step(inputs, chances * (1 - chances), gradient, ridge)
         while loss(weights - step) > before:
             step /= 2
         weights -= step

@@ -5,7 +5,7 @@ the probabilities of all categories before it. In training, those probabilities
 row's fold. Later models thus learn how far to trust an earlier one on new text, not on the text it was fitted to.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from timbrel.llm.batches import flat_lists, list_column, matrix_column, text_blocks
 from timbrel.llm.documents import doc_id, labelled_sample, whole_text
-from timbrel.llm.learning import fit_logistic, sigmoid
+from timbrel.llm.learning import SparseMatrix, fit_logistic, sigmoid
 from timbrel.llm.words import TermSplitter, distinct_per_row
 from timbrel.llm.workspace import Workspace
 
@@ -27,12 +27,11 @@ STEM_LETTERS = 5
 class ChainSettings:
     """How a chain is fitted.
 
-    It learns from at most ``max_rows`` labelled documents. Spark shortlists the ``max_terms`` terms that say most
-    about each category. Every model uses those whose evidence, in its own training rows, reaches ``min_evidence``.
+    It learns from at most ``max_rows`` labelled documents. Every model uses all the terms whose evidence, in its own
+    training rows, reaches ``min_evidence``.
     """
 
     max_rows: int = 20_000
-    max_terms: int = 256
     min_evidence: float = 12.0
     folds: int = 5
     ridge: float = 0.1
@@ -47,11 +46,13 @@ class ClassifierChain:
     terms: np.ndarray
     weights: tuple[np.ndarray, ...]
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
+    def predict(self, inputs: SparseMatrix) -> np.ndarray:
         """One column of probabilities for each category."""
+        chances = []
         for weights in self.weights:
-            inputs = np.column_stack([inputs, sigmoid(inputs @ weights)])
-        return inputs[:, -len(self.weights) :]
+            chances.append(sigmoid(inputs @ weights))
+            inputs = inputs.with_column(chances[-1])
+        return np.column_stack(chances)
 
 
 def _terms(texts: pa.Array, split: TermSplitter) -> tuple[np.ndarray, np.ndarray]:
@@ -61,62 +62,71 @@ def _terms(texts: pa.Array, split: TermSplitter) -> tuple[np.ndarray, np.ndarray
     return distinct_per_row(np.column_stack([whole.hashes, stems.hashes]).ravel(), 2 * whole.bounds)
 
 
-def _inputs(hashes: np.ndarray, bounds: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """A row for each text, given by its distinct terms: 1, the log of their number, and 1 for each listed one."""
-    inputs = np.zeros((len(bounds) - 1, 2 + len(terms)), np.float32)
-    inputs[:, 0], inputs[:, 1] = 1, np.log1p(np.diff(bounds))
-    columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    listed = np.flatnonzero(columns >= 0)
-    inputs[np.searchsorted(bounds, listed, "right") - 1, 2 + columns[listed]] = 1
-    return inputs
+def _encode(hashes: np.ndarray, bounds: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
+    """For each text, given by its distinct terms, their number as ``size`` and the places of the ``listed`` ones."""
+    places = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+    hits = np.flatnonzero(places >= 0)
+    return pa.record_batch({"size": np.diff(bounds), "listed": list_column(places[hits], hits.searchsorted(bounds))})
 
 
-def _evidence(positive: np.ndarray, holders: np.ndarray, rate: float) -> np.ndarray:
+def _inputs(encoded: pa.RecordBatch | pa.Table, n_terms: int) -> SparseMatrix:
+    """A row for each encoded text: 1, the log of the number of its terms, and 1 for each listed one."""
+    (places, bounds), texts = flat_lists(encoded["listed"]), np.arange(len(encoded))
+    rows = np.concatenate([texts, texts, np.repeat(texts, np.diff(bounds))])
+    columns = np.concatenate([np.repeat([0, 1], len(texts)), 2 + places])
+    values = [np.ones(len(texts)), np.log1p(encoded["size"].to_numpy()), np.ones(len(places), np.float32)]
+    return SparseMatrix(rows, columns, np.concatenate(values, dtype=np.float32), (len(texts), 2 + n_terms))
+
+
+def _evidence(positive, holders, rate: float, magnitude: Callable = abs):
     """Pearson's statistic for a term's excess of positive holders, negative for a lack. Rare terms are damped."""
     excess = positive - holders * rate
-    return excess * abs(excess) / ((holders + 3) * rate * (1 - rate))
+    return excess * magnitude(excess) / ((holders + 3) * rate * (1 - rate))
 
 
 def _base_rate(labels: np.ndarray) -> float:
     return float((labels.sum() + 1) / (len(labels) + 2))
 
 
-def _shortlist(sample: DataFrame, labels: np.ndarray, settings: ChainSettings, work: Workspace) -> np.ndarray:
-    positives = [F.sum(F.col("labels")[category]) for category in range(labels.shape[1])]
-    held = sample.select("labels", F.explode("terms").alias("term")).groupBy("term")
-    counts = work.store(held.agg(F.count("*").alias("holders"), F.array(*positives).alias("positive")))
-    terms = set()
+def _shortlist(sample: DataFrame, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings) -> np.ndarray:
+    """Every term that has enough evidence for one of the models, be it fitted on all rows or without a fold."""
+    counts, evidence = {}, []
     for category, column in enumerate(labels.T):
-        rate = _base_rate(column)
-        excess = F.col("positive")[category] - F.col("holders") * rate
-        best = counts.orderBy(F.desc(excess / F.sqrt(F.col("holders") + 3)), "term").limit(settings.max_terms)
-        terms.update(row.term for row in best.collect())
-    return np.array(sorted(terms), np.int64)
-
-
-def _fit_link(inputs: np.ndarray, labels: np.ndarray, rows: np.ndarray, n_terms: int, settings: ChainSettings):
+        # No row is in fold -1. The last category feeds no other, so it is fitted on all rows only.
+        for fold in range(-1, settings.folds if category < labels.shape[1] - 1 else 0):
+            holders, positive = f"holders_{fold + 1}", f"positive_{category}_{fold + 1}"
+            counts[holders] = F.count_if(F.col("fold") != fold)
+            counts[positive] = F.count_if((F.col("fold") != fold) & (F.col("labels")[category] == 1))
+            evidence.append(_evidence(F.col(positive), F.col(holders), _base_rate(column[folds != fold]), F.abs))
+    held = sample.select(F.pmod("draw", settings.folds).alias("fold"), "labels", F.explode("terms").alias("term"))
+    counted = held.groupBy("term").agg(*(count.alias(name) for name, count in counts.items()))
+    telling = counted.where(F.array_max(F.array(*evidence)) >= settings.min_evidence)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
+
+
+def _fit_link(inputs: SparseMatrix, labels: np.ndarray, rows: np.ndarray, n_terms: int, settings: ChainSettings):
     """The weights of one logistic model on some rows; 0 for the terms that those rows give no reason to use."""
-    present, used = inputs[:, 2 : 2 + n_terms], np.ones(inputs.shape[1], bool)
-    counts = (rows & (labels == 1)).astype(np.float32) @ present, rows.astype(np.float32) @ present
-    used[2 : 2 + n_terms] = _evidence(*counts, _base_rate(labels[rows])) >= settings.min_evidence
+    terms, used = slice(2, 2 + n_terms), np.ones(inputs.shape[1], bool)
+    counts = inputs.column_sums(rows & (labels == 1))[terms], inputs.column_sums(rows)[terms]
+    used[terms] = _evidence(*counts, _base_rate(labels[rows])) >= settings.min_evidence
     weights = np.zeros(inputs.shape[1])
-    weights[used] = fit_logistic(inputs[np.ix_(rows, used)], labels[rows], settings.ridge)
+    weights[used] = fit_logistic(inputs.select(rows, used), labels[rows], settings.ridge)
     return weights
 
 
 def fit_links(
-    inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings
+    inputs: np.ndarray | SparseMatrix, labels: np.ndarray, folds: np.ndarray, settings: ChainSettings
 ) -> tuple[np.ndarray, ...]:
     """The weights of each category in turn, with out-of-fold probabilities of the earlier ones as further inputs."""
-    n_terms, links = inputs.shape[1] - 2, []
+    inputs, n_terms, links = SparseMatrix.of(inputs), inputs.shape[1] - 2, []
     for column in labels.T:
-        links.append(_fit_link(inputs, column, np.ones(len(inputs), bool), n_terms, settings))
+        links.append(_fit_link(inputs, column, np.ones(len(labels), bool), n_terms, settings))
         if len(links) < labels.shape[1]:
-            unseen = np.empty(len(inputs), np.float32)
+            unseen = np.empty(len(labels), np.float32)
             for fold in range(settings.folds):
                 weights = _fit_link(inputs, column, folds != fold, n_terms, settings)
-                unseen[folds == fold] = sigmoid(inputs[folds == fold] @ weights)
-            inputs = np.column_stack([inputs, unseen])
+                unseen[folds == fold] = sigmoid(inputs @ weights)[folds == fold]
+            inputs = inputs.with_column(unseen)
     return tuple(links)
 
 
@@ -138,18 +148,15 @@ def fit_chain(
         sample = work.store(sample.mapInArrow(list_terms, "draw long, labels array<int>, terms array<long>"))
         known = sample.select("draw", "labels").toArrow().sort_by("draw")
         targets = flat_lists(known["labels"])[0].reshape(-1, len(categories))
-        terms = _shortlist(sample, targets, settings, work)
+        folds = known["draw"].to_numpy() % settings.folds
+        terms = _shortlist(sample, targets, folds, settings)
 
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                inputs = _inputs(*flat_lists(batch["terms"]), terms)
-                rows, columns = np.nonzero(inputs)
-                yield pa.record_batch([batch["draw"].take(rows), columns, inputs[rows, columns]], ["draw", "at", "x"])
+                yield _encode(*flat_lists(batch["terms"]), terms).append_column("draw", batch["draw"])
 
-        cells = sample.mapInArrow(encode, "draw long, at long, x float").toArrow()
-    draws, inputs = known["draw"].to_numpy(), np.zeros((len(known), 2 + len(terms)), np.float32)
-    inputs[np.searchsorted(draws, cells["draw"].to_numpy()), cells["at"].to_numpy()] = cells["x"].to_numpy()
-    return ClassifierChain(tuple(categories), terms, fit_links(inputs, targets, draws % settings.folds, settings))
+        encoded = sample.mapInArrow(encode, "size long, listed array<int>, draw long").toArrow().sort_by("draw")
+    return ClassifierChain(tuple(categories), terms, fit_links(_inputs(encoded, len(terms)), targets, folds, settings))
 
 
 def score_toxicity(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -162,7 +169,7 @@ def score_toxicity(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            inputs = _inputs(*_terms(block["text"], split), chain.terms)
+            inputs = _inputs(_encode(*_terms(block["text"], split), chain.terms), len(chain.terms))
             yield pa.record_batch({"doc_id": block["doc_id"], "scores": matrix_column(chain.predict(inputs))})
 
     scored = documents.select(doc_id(), whole_text()).mapInArrow(score, "doc_id long, scores array<double>")
