@@ -1,4 +1,4 @@
-"""One shape for all MLlib classifiers: a ``PipelineModel`` from the 22 descriptors to a named class.
+"""One shape for the tree and linear classifiers: a ``PipelineModel`` from the 22 descriptors to a named class.
 
 Its stages derive and assemble the inputs, standardize them, apply one or more member models and
 combine their votes. It saves and loads as one unit, scaling and label dictionary included.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.expressions import array_sum, bind, index_of_max
+from timbrel.models.grove import GroveModel
 from timbrel.operators.inputs import assemble, fit_scaler
 from timbrel.runtime import run_together
 from timbrel.sources.storage import checkpoint_folder, current, publishing
@@ -25,6 +26,8 @@ from timbrel.sources.storage import checkpoint_folder, current, publishing
 # Ratios of finite descriptors can overflow; MLlib accepts only inputs whose squares stay finite.
 INPUT_LIMIT = 1e100
 
+Member = ClassificationModel | GroveModel
+
 
 class ModelInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the ``inputs`` vector to feature rows that do not have it yet, and saturates it at ``INPUT_LIMIT``.
@@ -76,20 +79,17 @@ class FittingRows:
         guarded = ModelInputs().transform(rows)
         self.classes, self.scaler, self.is_empty = classes, fit_scaler(guarded), rows.isEmpty()
         # Declaring the classes keeps the width of the votes when a rare one has no row here.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
+        self.n_classes = max(2, len(classes))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.n_classes}}
         label = F.expr("double(label)").alias("label", metadata=nominal)
         self.scaled = self.scaler.transform(guarded).select("features", label)
 
-    def fit_member(
-        self, estimator: ProbabilisticClassifier, number: int = 0, vote: str = "probabilityCol"
-    ) -> ClassificationModel:
-        """Fit the member of a classifier that has this number and votes with this output."""
+    def fit_member(self, estimator: ProbabilisticClassifier) -> ClassificationModel:
+        """Fit an MLlib model that votes with its probabilities."""
         checkpoint_folder(self.scaled.sparkSession)
-        estimator.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
-        estimator.set(estimator.getParam(vote), f"vote{number}")
-        return estimator.fit(self.scaled)
+        return estimator.setPredictionCol("").setProbabilityCol("vote0").setRawPredictionCol("").fit(self.scaled)
 
-    def combine(self, members: Sequence[ClassificationModel]) -> PipelineModel:
+    def combine(self, members: Sequence[Member]) -> PipelineModel:
         """The classifier in which members, in the order of their numbers, vote."""
         return PipelineModel([ModelInputs(), self.scaler, *members, Vote(len(members), self.classes)])
 
@@ -103,9 +103,9 @@ def scaler_of(classifier: PipelineModel) -> StandardScalerModel:
     return next(stage for stage in classifier.stages if isinstance(stage, StandardScalerModel))
 
 
-def members_of(classifier: PipelineModel) -> list[ClassificationModel]:
-    """The MLlib models that vote in a classifier."""
-    return [stage for stage in classifier.stages if isinstance(stage, ClassificationModel)]
+def members_of(classifier: PipelineModel) -> list[Member]:
+    """The models that vote in a classifier."""
+    return [stage for stage in classifier.stages if isinstance(stage, Member)]
 
 
 def _stage_paths(path: str, uids: list[str]) -> list[str]:

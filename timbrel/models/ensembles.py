@@ -1,30 +1,10 @@
-"""MLlib's tree ensembles, without the cost of wrapping every fitted tree in Python.
+"""MLlib's boosted trees, without the cost of wrapping every fitted tree in Python.
 
 PySpark finds a model's parameters by reading each attribute that is not a plain property. That includes
 the cached ``trees``, and takes longer than fitting them on a small table. Here ``trees`` is read on demand.
 """
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-
-
-class GroveModel(RandomForestClassificationModel):
-    """A random forest, or some of its trees."""
-
-    @property
-    def trees(self) -> list:
-        return super().trees
-
-
-class GroveClassifier(RandomForestClassifier):
-    """Fits a `GroveModel`."""
-
-    def _create_model(self, java_model) -> GroveModel:
-        return GroveModel(java_model)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
 
 class BoostedModel(GBTClassificationModel):

@@ -1,7 +1,7 @@
 """The random forest that names a clip's genre, and its grid search.
 
 Trees are independent, so the search grows a larger forest by adding a grove of trees to a smaller one of the
-same shape. The winner is then fitted anew, as one MLlib forest.
+same shape, and a deeper one by adding levels to a shallower one. The winner is then fitted anew, as one grove.
 """
 
 from collections import defaultdict
@@ -14,16 +14,15 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from timbrel.models.binning import binned
 from timbrel.models.classifier import FittingRows, Vote, members_of
 from timbrel.models.dataset import held_for_fitting
-from timbrel.models.ensembles import GroveClassifier
-from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
+from timbrel.models.grove import GroveClassifier, GroveModel
+from timbrel.models.tuning import Tuned, best_setting, mean_score
 from timbrel.runtime import run_together, small_table
 from timbrel.schema import INPUT_WIDTH, MODEL_INPUTS
 from timbrel.settings import FOLDS, SEED
 
-# Memory of a task for split statistics. It orders the random draws, so it is the same for every table.
-HISTOGRAM_MB = 32
 VALIDATION_SCHEMA = (
     "num_trees int, max_depth int, max_bins int, feature_subset string, "
     "fold int, n_rows bigint, accuracy double, mean_accuracy double, is_best boolean"
@@ -60,39 +59,37 @@ DEFAULT_FOREST = ForestSetting()
 DEFAULT_GRID = forest_grid()
 
 
-def _grove(shape: ForestSetting, trees: int, number: int, seed: int) -> GroveClassifier:
-    return GroveClassifier(
-        numTrees=trees,
-        maxDepth=shape.max_depth,
-        maxBins=shape.max_bins,
-        featureSubsetStrategy=shape.feature_subset,
-        maxMemoryInMB=HISTOGRAM_MB,
-        seed=int(np.random.SeedSequence(seed).generate_state(number + 1)[number]),
-    )
+def _grove(shape: ForestSetting, trees: int, number: int, seed: int, start: GroveModel | None) -> GroveClassifier:
+    own_seed = int(np.random.SeedSequence(seed).generate_state(number + 1)[number])
+    return GroveClassifier(trees, shape.max_depth, shape.feature_subset, own_seed, f"vote{number}", start)
 
 
 def fit_forest(
     rows: DataFrame, classes: Sequence[str], setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED
 ) -> PipelineModel:
-    """Fit one MLlib forest on rows with ``inputs`` and ``label``."""
-    return FittingRows(rows, classes).fit(_grove(setting.shape, setting.num_trees, 0, seed))
+    """Fit one forest on rows with ``inputs`` and ``label``. Without rows it predicts null."""
+    return _grow_forests(rows, classes, {setting.shape: {setting.num_trees}}, seed)[setting.shape]
 
 
 def _grow_forests(
-    fitting: dict[int, FittingRows], counts: dict[ForestSetting, set[int]], seed: int, spark: SparkSession, at_once: int
-) -> dict[tuple[ForestSetting, int], PipelineModel]:
-    """For each shape and fold, a forest with one grove for each step from one tree count to the next."""
-    trials, fits = [], []
-    # The deepest shapes start first, so that the cheap ones fill the cores at the end.
-    for shape in sorted(counts, reverse=True):
-        for (number, (fewer, more)), fold in product(enumerate(pairwise([0, *sorted(counts[shape])])), fitting):
-            grove = _grove(shape, more - fewer, number, seed)
-            trials.append((shape, fold))
-            fits.append(partial(fitting[fold].fit_member, grove, number, "rawPredictionCol"))
-    groves = defaultdict(list)
-    for trial, grove in zip(trials, run_together(spark, fits, at_once)):
-        groves[trial].append(grove)
-    return {(shape, fold): fitting[fold].combine(members) for (shape, fold), members in groves.items()}
+    rows: DataFrame, classes: Sequence[str], counts: dict[ForestSetting, set[int]], seed: int
+) -> dict[ForestSetting, PipelineModel]:
+    """For each shape, a forest with one grove for each step from one tree count to the next."""
+    fitting, forests = FittingRows(rows, classes), {}
+    if fitting.is_empty:
+        return {shape: fitting.combine([]) for shape in counts}
+    for max_bins in {shape.max_bins for shape in counts}:
+        with binned(fitting.scaled, fitting.n_classes, max_bins) as bins:
+            grown = defaultdict(dict)
+            for shape in sorted(shape for shape in counts if shape.max_bins == max_bins):
+                shallower = grown[shape.feature_subset]
+                sizes = enumerate(pairwise([0, *sorted(counts[shape])]))
+                steps = [(more - fewer, number) for number, (fewer, more) in sizes]
+                fits = [partial(_grove(shape, *step, seed, shallower.get(step)).fit, bins) for step in steps]
+                groves = run_together(rows.sparkSession, fits)
+                shallower.update(zip(steps, groves))
+                forests[shape] = fitting.combine(groves)
+    return forests
 
 
 def _accuracies(forest: PipelineModel, held_out: DataFrame, tree_counts: list[int]) -> dict[int, float]:
@@ -112,7 +109,7 @@ def tune_forest(
 ) -> Tuned[ForestSetting]:
     """Cross-validate a grid by accuracy on training rows that have a ``fold``, and refit the winner on all of them.
 
-    A fold is scaled once, and its forests of one shape share their trees. So the 40 scores of the default grid take
+    A fold is scaled and binned once, and its forests share their trees. So the 40 scores of the default grid take
     20 fits, and the winner one more. Folds without rows, or without other rows to learn from, have no score.
     """
     fold_rows = dict(rows.groupBy("fold").count().collect())
@@ -122,14 +119,13 @@ def tune_forest(
     usable_folds = sorted(fold_rows) if len(fold_rows) > 1 else []
     # Trials run side by side, so each needs fewer partitions than a forest on its own.
     with held_for_fitting(rows) as held:
-        spark, at_once = rows.sparkSession, concurrent_fits(held)
-        others = (partial(FittingRows, held.where(f"fold != {fold}"), classes) for fold in usable_folds)
-        forests = _grow_forests(dict(zip(usable_folds, run_together(spark, others))), counts, seed, spark, at_once)
-        trials = (
-            partial(_accuracies, forest, held.where(f"fold = {fold}"), sorted(counts[shape]))
-            for (shape, fold), forest in forests.items()
-        )
-        results = dict(zip(forests, run_together(spark, trials, at_once)))
+        growths = (partial(_grow_forests, held.where(f"fold != {n}"), classes, counts, seed) for n in usable_folds)
+        trials = {
+            (shape, fold): partial(_accuracies, forest, held.where(f"fold = {fold}"), sorted(counts[shape]))
+            for fold, forests in zip(usable_folds, run_together(rows.sparkSession, growths))
+            for shape, forest in forests.items()
+        }
+        results = dict(zip(trials, run_together(rows.sparkSession, trials.values())))
 
     scores = {
         setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)]

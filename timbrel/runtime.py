@@ -17,7 +17,7 @@ CONCURRENT_JOBS = 10
 PREVIEW_ROWS = 20
 # The part of a monotonically increasing id that counts the rows of a partition.
 ROW_NUMBER_BITS = 2**33 - 1
-# Each partition shuffles a histogram for every node of a forest. Java serialisation spends a third of a fit on that.
+# MLlib shuffles and checkpoints JVM objects, which Java serialisation is slow to write.
 SESSION_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "512m",
