@@ -76,3 +76,13 @@ def test_bootstrap_samples_follow_the_poisson_distribution():
 
 def test_subset_sizes():
     assert [subset_size(name, 27) for name in ("sqrt", "log2", "onethird", "all", "4", "0.5")] == [6, 5, 9, 27, 4, 14]
+
+
+def test_a_grid_grows_each_level_once_and_scores_like_separate_fits(rows, monkeypatch):
+    depths, grow = [], grove._grow_level
+    monkeypatch.setattr(grove, "_grow_level", lambda *args: depths.append(args[1].depth) or grow(*args))
+    tuned = tune_forest(rows, CLASSES, forest_grid((5,), (1, 3), feature_subset=("sqrt",)), folds=2)
+    assert Counter(depths) == {0: 3, 1: 3, 2: 3}
+    alone = fit_forest(rows.where("fold = 0"), CLASSES, ForestSetting(5, 3)).transform(rows.where("fold = 1"))
+    reported = tuned.validation.where("max_depth = 3 AND fold = 1").first().accuracy
+    assert reported == alone.selectExpr("avg(int(prediction = label))").first()[0]
