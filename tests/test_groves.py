@@ -86,3 +86,10 @@ def test_a_grid_grows_each_level_once_and_scores_like_separate_fits(rows, monkey
     alone = fit_forest(rows.where("fold = 0"), CLASSES, ForestSetting(5, 3)).transform(rows.where("fold = 1"))
     reported = tuned.validation.where("max_depth = 3 AND fold = 1").first().accuracy
     assert reported == alone.selectExpr("avg(int(prediction = label))").first()[0]
+
+
+def test_dividing_rows_and_trees_among_tasks_changes_no_tree(rows, monkeypatch):
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 400)
+    together = fit_forest(rows, CLASSES, ForestSetting(5, 3))
+    monkeypatch.setattr(binning, "SHARD_ROWS", 500)
+    np.testing.assert_equal(trees_of(fit_forest(rows, CLASSES, ForestSetting(5, 3))), trees_of(together))
