@@ -93,3 +93,11 @@ def test_dividing_rows_and_trees_among_tasks_changes_no_tree(rows, monkeypatch):
     together = fit_forest(rows, CLASSES, ForestSetting(5, 3))
     monkeypatch.setattr(binning, "SHARD_ROWS", 500)
     np.testing.assert_equal(trees_of(fit_forest(rows, CLASSES, ForestSetting(5, 3))), trees_of(together))
+
+
+def test_a_forest_is_saved_as_one_row_per_tree(spark, rows, tmp_path):
+    forest = fit_forest(rows, CLASSES, ForestSetting(11, 2))
+    publish_classifier(spark, forest, str(tmp_path))
+    (stored,) = tmp_path.rglob("trees")
+    assert spark.read.parquet(str(stored)).count() == 11
+    np.testing.assert_equal(trees_of(load_classifier(spark, str(tmp_path))), trees_of(forest))
