@@ -101,3 +101,8 @@ def test_a_forest_is_saved_as_one_row_per_tree(spark, rows, tmp_path):
     (stored,) = tmp_path.rglob("trees")
     assert spark.read.parquet(str(stored)).count() == 11
     np.testing.assert_equal(trees_of(load_classifier(spark, str(tmp_path))), trees_of(forest))
+
+
+def test_importance_equals_mllibs_for_the_same_sample(twins):
+    _, own, expected = twins
+    np.testing.assert_allclose(own.featureImportances.toArray(), expected.featureImportances.toArray())
