@@ -8,12 +8,15 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
+from tests.helpers import feature_row, frame_of
 from timbrel.functions.gini import Block, bootstrap
 from timbrel.models import binning, grove
+from timbrel.models.boosting import BoostingSetting
 from timbrel.models.classifier import load_classifier, members_of, publish_classifier
-from timbrel.models.dataset import held_for_fitting
+from timbrel.models.dataset import Dataset, held_for_fitting
 from timbrel.models.forest import ForestSetting, fit_forest, forest_grid, tune_forest
 from timbrel.models.grove import GroveClassifier, subset_size
+from timbrel.plans.detection import detect_weakest_genre
 
 CLASSES = [f"genre{number}" for number in range(12)]
 
@@ -106,3 +109,13 @@ def test_a_forest_is_saved_as_one_row_per_tree(spark, rows, tmp_path):
 def test_importance_equals_mllibs_for_the_same_sample(twins):
     _, own, expected = twins
     np.testing.assert_allclose(own.featureImportances.toArray(), expected.featureImportances.toArray())
+
+
+def test_the_search_for_the_weakest_genre_makes_one_pass_per_level(spark, monkeypatch):
+    clips = [feature_row(n, "rock" if n % 10 else "jazz") for n in range(300)]
+    depths, grow = [], grove._grow_level
+    monkeypatch.setattr(grove, "_grow_level", lambda *args: depths.append(args[1].depth) or grow(*args))
+    dataset = Dataset(frame_of(spark, "clip_features", clips))
+    verdicts = detect_weakest_genre(dataset, ForestSetting(100, 2), BoostingSetting(1))
+    assert [row.target_genre for row in verdicts.collect()] == ["jazz"] * len(clips)
+    assert depths == [0, 1]
