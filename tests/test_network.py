@@ -206,3 +206,24 @@ def test_training_copes_with_too_few_rows(spark, pairs):
     trained, rows = fit_network(pairs.orderBy("row_id").limit(1), replace(SMALL, epochs=3))
     assert [row.split for row in trained.score_pairs(rows).collect()] == ["test"]
     assert {score[2:] for score in trained.scores} == {(0, None, None)}
+
+
+@pytest.mark.parametrize("n_rows", [5, 64 * 32, 64 * 32 + 70])
+def test_an_epoch_scales_batches_together_and_equals_single_steps(n_rows, monkeypatch):
+    random, shapes = np.random.default_rng(2), dense.tensor_shapes([4, *SMALL.hidden, 3])
+    inputs, labels = random.normal(2, 3, (n_rows, 4)).astype(np.float32), random.integers(3, size=n_rows)
+    start = dense.fresh_state(dense.initial_weights(shapes, 2))
+    state, random, kept = start.astype(np.float32), np.random.default_rng(3), np.float32(0.7)
+    gradient = np.zeros_like(dense.weights_of(state))
+    named, slopes = dense.tensors(dense.weights_of(state), shapes), dense.tensors(gradient, shapes)
+    for step, batch in enumerate(np.split(random.permutation(n_rows), range(32, n_rows, 32)), 1):
+        masks = [(random.random((len(batch), width), np.float32) < kept) / kept for width in SMALL.hidden]
+        dense.backpropagate(named, slopes, inputs[batch], labels[batch], masks)
+        dense._adam_step(state, gradient, step, SMALL.learning_rate)
+        state[-1] = step
+
+    calls, standardize = [], dense._standardize
+    monkeypatch.setattr(dense, "_standardize", lambda *args: calls.append(1) or standardize(*args))
+    trained = dense.train_epoch(start, shapes, inputs, labels, SMALL, np.random.default_rng(3))
+    np.testing.assert_array_equal(trained, state)
+    assert len(calls) <= 3

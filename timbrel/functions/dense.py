@@ -4,7 +4,7 @@ All weights live in one flat vector, which is what Spark averages; `tensors` giv
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -94,30 +94,68 @@ def predict(named: Tensors, inputs: np.ndarray) -> np.ndarray:
     return _softmax(signal @ last_matrix + last_bias)
 
 
+def _standardize(named: Tensors, batches: np.ndarray) -> np.ndarray:
+    """Equally large batches, each scaled by its own moments. The stored moments move towards each in turn."""
+    means = batches.mean(axis=1, keepdims=True)
+    centred = batches - means
+    variances = (centred * centred).mean(axis=1, keepdims=True)
+    moving = np.stack([named["moving_mean"], named["moving_variance"]])
+    for moments in np.concatenate([means, variances], axis=1):
+        moving += (1 - NORM_MOMENTUM) * (moments - moving)
+    named["moving_mean"][:], named["moving_variance"][:] = moving
+    return centred / np.sqrt(variances + NORM_EPSILON)
+
+
+def _gradient_filler(named: Tensors, slopes: Tensors) -> Callable[[np.ndarray, np.ndarray, list[np.ndarray]], None]:
+    """A function that fills ``slopes`` from a standardized batch, its labels and its dropout masks."""
+    layers, layer_slopes = _layers(named), _layers(slopes)
+
+    def fill(standard: np.ndarray, labels: np.ndarray, masks: list[np.ndarray]) -> None:
+        signals, gates = [standard * named["gamma"] + named["beta"]], []
+        for (matrix, bias), mask in zip(layers, masks):
+            signal = signals[-1] @ matrix
+            signal += bias
+            # One factor stands for the ReLU and the dropout, on the way back too.
+            gate = (signal > 0).astype(signal.dtype)
+            gate *= mask
+            signal *= gate
+            signals.append(signal)
+            gates.append(gate)
+        error = _softmax(signals[-1] @ layers[-1][0] + layers[-1][1])
+        error[error < NEGLIGIBLE] = 0
+        error[np.arange(len(labels)), labels] -= 1
+        error /= len(labels)
+        for layer in reversed(range(len(layers))):
+            matrix_slope, bias_slope = layer_slopes[layer]
+            np.matmul(signals[layer].T, error, out=matrix_slope)
+            np.add.reduce(error, out=bias_slope)
+            error = error @ layers[layer][0].T
+            if layer:
+                error *= gates[layer - 1]
+        np.add.reduce(error * standard, out=slopes["gamma"])
+        np.add.reduce(error, out=slopes["beta"])
+
+    return fill
+
+
 def backpropagate(
     named: Tensors, slopes: Tensors, inputs: np.ndarray, labels: np.ndarray, masks: list[np.ndarray]
 ) -> None:
     """Fill ``slopes`` with the gradient of a batch's mean cross-entropy, and move the stored moments towards it."""
-    centred = inputs - (mean := inputs.mean(axis=0))
-    variance = (centred * centred).mean(axis=0)
-    named["moving_mean"] += (1 - NORM_MOMENTUM) * (mean - named["moving_mean"])
-    named["moving_variance"] += (1 - NORM_MOMENTUM) * (variance - named["moving_variance"])
-    standard = centred / np.sqrt(variance + NORM_EPSILON)
-
-    layers, signals = _layers(named), [standard * named["gamma"] + named["beta"]]
-    for (matrix, bias), mask in zip(layers, masks):
-        signals.append(np.maximum(signals[-1] @ matrix + bias, 0) * mask)
-    error = _softmax(signals[-1] @ layers[-1][0] + layers[-1][1])
-    error[error < NEGLIGIBLE] = 0
-    error[np.arange(len(labels)), labels] -= 1
-    error /= len(labels)
-    for layer, (matrix_slope, bias_slope) in reversed(list(enumerate(_layers(slopes)))):
-        np.matmul(signals[layer].T, error, out=matrix_slope)
-        error.sum(axis=0, out=bias_slope)
-        error = error @ layers[layer][0].T
-        if layer:
-            error *= (signals[layer] > 0) * masks[layer - 1]
-    slopes["gamma"][:], slopes["beta"][:] = (error * standard).sum(axis=0), error.sum(axis=0)
+    _gradient_filler(named, slopes)(_standardize(named, inputs[np.newaxis])[0], labels, masks)
+
+
+def _standard_batches(named: Tensors, inputs: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The rows as standardized batches, of which the last may be smaller."""
+    whole = len(inputs) - len(inputs) % size
+    yield from _standardize(named, inputs[:whole].reshape(-1, size, inputs.shape[1]))
+    if whole < len(inputs):
+        yield from _standardize(named, inputs[np.newaxis, whole:])
+
+
+def _dropout_mask(random: np.random.Generator, shape: tuple[int, int], kept: np.float32) -> np.ndarray:
+    mask = (random.random(shape, np.float32) < kept).astype(np.float32)
+    return np.multiply(mask, 1 / kept, out=mask)
 
 
 def fresh_state(weights: np.ndarray) -> np.ndarray:
@@ -157,15 +195,15 @@ def train_epoch(
     named, slopes = tensors(weights_of(state), shapes), tensors(gradient, shapes)
     inputs = _guarded(inputs).astype(np.float32)
     widths, kept = [len(bias) for _, bias in _layers(named)[:-1]], np.float32(1 - settings.dropout)
-    order = random.permutation(len(labels))
-    for batch_no, start in enumerate(range(0, len(order), settings.batch_size)):
-        if batch_no % STEPS_PER_FLUSH == 0:
-            # Moments of idle units decay into subnormal numbers, on which processors are very slow.
-            state[np.abs(state) < NEGLIGIBLE] = 0
-        batch = order[start : start + settings.batch_size]
-        masks = [(random.random((len(batch), width), np.float32) < kept) / kept for width in widths]
-        backpropagate(named, slopes, inputs[batch], labels[batch], masks)
-        step += 1
-        _adam_step(state, gradient, step, settings.learning_rate)
+    order, size, fill_gradient = random.permutation(len(labels)), settings.batch_size, _gradient_filler(named, slopes)
+    for start in range(0, len(order), size * STEPS_PER_FLUSH):
+        # Moments of idle units decay into subnormal numbers, on which processors are very slow.
+        state[np.abs(state) < NEGLIGIBLE] = 0
+        rows = order[start : start + size * STEPS_PER_FLUSH]
+        for number, standard in enumerate(_standard_batches(named, inputs[rows], size)):
+            masks = [_dropout_mask(random, (len(standard), width), kept) for width in widths]
+            fill_gradient(standard, labels[rows[number * size : (number + 1) * size]], masks)
+            step += 1
+            _adam_step(state, gradient, step, settings.learning_rate)
     state[-1] = step
     return state
