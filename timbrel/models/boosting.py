@@ -14,7 +14,7 @@ from timbrel.models.ensembles import BoostedClassifier
 from timbrel.models.tuning import Tuned, best_setting, concurrent_fits, mean_score
 from timbrel.operators.labels import detector_classes, one_vs_rest
 from timbrel.operators.metrics import detection_aggregates
-from timbrel.runtime import run_together, small_table
+from timbrel.runtime import cached, run_together, small_table
 from timbrel.settings import FOLDS, SEED
 
 VALIDATION_SCHEMA = (
@@ -35,14 +35,28 @@ class BoostingSetting:
 DEFAULT_BOOSTING = BoostingSetting()
 
 
+def _booster(setting: BoostingSetting, seed: int) -> BoostedClassifier:
+    return BoostedClassifier(
+        maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed
+    )
+
+
 def fit_detector(
     rows: DataFrame, target: str, setting: BoostingSetting = DEFAULT_BOOSTING, seed: int = SEED
 ) -> PipelineModel:
     """Fit a detector on rows with ``inputs`` and ``genre``; class 1 is the target."""
-    estimator = BoostedClassifier(
-        maxIter=setting.num_trees, maxDepth=setting.max_depth, stepSize=setting.step_size, seed=seed
-    )
-    return FittingRows(one_vs_rest(rows, target), detector_classes(target)).fit(estimator)
+    return FittingRows(one_vs_rest(rows, target), detector_classes(target)).fit(_booster(setting, seed))
+
+
+def fit_detectors(
+    rows: DataFrame, targets: Sequence[str], setting: BoostingSetting = DEFAULT_BOOSTING, seed: int = SEED
+) -> dict[str, PipelineModel]:
+    """The model of `fit_detector` for each of several different targets, from rows that are scaled once for all."""
+    label = F.array_position(F.lit(list(targets)).cast("array<string>"), F.col("genre")) - 1
+    fitting = FittingRows(rows.withColumn("label", label), targets)
+    with cached(fitting.scaled) as scaled:
+        fits = (partial(fitting.one_vs_rest(index).fit, _booster(setting, seed)) for index in range(len(targets)))
+        return dict(zip(targets, run_together(rows.sparkSession, fits, concurrent_fits(scaled))))
 
 
 def validate_detector(

@@ -5,6 +5,7 @@ combine their votes. It saves and loads as one unit, scaling and label dictionar
 """
 
 from collections.abc import Sequence
+from copy import copy
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
@@ -14,12 +15,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.expressions import array_sum, bind, index_of_max
 from timbrel.models.grove import GroveModel
 from timbrel.operators.inputs import assemble, fit_scaler
+from timbrel.operators.labels import detector_classes
 from timbrel.runtime import run_together
 from timbrel.sources.storage import checkpoint_folder, current, publishing
 
@@ -72,17 +74,26 @@ class Vote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         )
 
 
+def _class_label(value: str, n_classes: int) -> Column:
+    """Declaring the classes keeps the width of the votes when a rare one has no row here."""
+    return F.expr(f"double({value})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+
+
 class FittingRows:
     """Rows with ``inputs`` and ``label``, standardized by their own moments once for all models fitted on them."""
 
     def __init__(self, rows: DataFrame, classes: Sequence[str]):
         guarded = ModelInputs().transform(rows)
         self.classes, self.scaler, self.is_empty = classes, fit_scaler(guarded), rows.isEmpty()
-        # Declaring the classes keeps the width of the votes when a rare one has no row here.
         self.n_classes = max(2, len(classes))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.n_classes}}
-        label = F.expr("double(label)").alias("label", metadata=nominal)
-        self.scaled = self.scaler.transform(guarded).select("features", label)
+        self.scaled = self.scaler.transform(guarded).select("features", _class_label("label", self.n_classes))
+
+    def one_vs_rest(self, label: int) -> "FittingRows":
+        """The same scaled rows, with one class as class 1 and all others as class 0."""
+        binary = copy(self)
+        binary.classes, binary.n_classes = detector_classes(self.classes[label]), 2
+        binary.scaled = self.scaled.select("features", _class_label(f"label = {label}", binary.n_classes))
+        return binary
 
     def fit_member(self, estimator: ProbabilisticClassifier) -> ClassificationModel:
         """Fit an MLlib model that votes with its probabilities."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from timbrel.runtime import CONCURRENT_JOBS
 
-LIGHT_ROWS_PER_CORE = 100_000
+HELD_ROWS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,8 @@ class Tuned[Setting]:
 
 def concurrent_fits(rows: DataFrame) -> int:
     """How many models to fit at once, which changes none of them. Each keeps its own binned copy of the rows."""
-    is_light = rows.count() <= LIGHT_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return CONCURRENT_JOBS if is_light else 2
+    budget = HELD_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(CONCURRENT_JOBS, budget // max(1, rows.count())))
 
 
 def mean_score(scores: Iterable[float | None]) -> float | None:

@@ -1,17 +1,14 @@
 """Jobs that choose or compare the targets of one-versus-rest detectors."""
 
-from functools import partial
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timbrel.models.boosting import DEFAULT_BOOSTING, BoostingSetting, fit_detector
+from timbrel.models.boosting import DEFAULT_BOOSTING, BoostingSetting, fit_detector, fit_detectors
 from timbrel.models.dataset import FOREST_BALANCE, Dataset, held_for_fitting
 from timbrel.models.forest import DEFAULT_FOREST, ForestSetting, fit_forest
-from timbrel.models.tuning import concurrent_fits
 from timbrel.operators.metrics import detection_aggregates, roc_auc
-from timbrel.runtime import run_together, small_table
+from timbrel.runtime import small_table
 from timbrel.settings import MAIN_GENRES
 from timbrel.sources.storage import materialize
 
@@ -64,8 +61,7 @@ def compare_detectors(dataset: Dataset, setting: BoostingSetting = DEFAULT_BOOST
     """Fit a detector for each main genre on one shared split, and report how each does on the test rows."""
     targets = dataset.main_genres
     with held_for_fitting(dataset.rows.where("split = 'train'")) as rows:
-        fits = (partial(fit_detector, rows, target, setting, dataset.seed) for target in targets)
-        detectors = dict(zip(targets, run_together(dataset.spark, fits, concurrent_fits(rows))))
+        detectors = fit_detectors(rows, targets, setting, dataset.seed)
     outcomes = _score_with_each(dataset.rows.where("split = 'test'"), detectors)
     sizes = dataset.rows.groupBy(F.expr("genre AS target_genre")).agg(F.expr("count(*) AS n_positive"))
     return (
