@@ -5,17 +5,19 @@ same shape, and a deeper one by adding levels to a shallower one. The winner is
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from timbrel.functions.vectors import elements
 from timbrel.models.binning import binned
-from timbrel.models.classifier import FittingRows, Vote, members_of
+from timbrel.models.classifier import FittingRows, ModelInputs, members_of, scaler_of
 from timbrel.models.dataset import held_for_fitting
 from timbrel.models.grove import GroveClassifier, GroveModel
 from timbrel.models.tuning import Tuned, best_setting, mean_score
@@ -92,12 +94,33 @@ def _grow_forests(
     return forests
 
 
-def _accuracies(forest: PipelineModel, held_out: DataFrame, tree_counts: list[int]) -> dict[int, float]:
-    """Accuracy on held-out rows after each grove, by the number of trees so far."""
-    scored = forest.transform(held_out)
-    for groves, trees in enumerate(tree_counts, 1):
-        scored = Vote(groves).transform(scored).selectExpr("*", f"int(prediction = label) AS hit{trees}")
-    return dict(zip(tree_counts, scored.selectExpr(*(f"avg(hit{trees})" for trees in tree_counts)).first()))
+def _count_hits(batches: Iterable[pa.RecordBatch], forests: list[list[Callable]]) -> Iterator[pa.RecordBatch]:
+    """How many rows of each batch are predicted correctly after each grove of each forest, numbered in that order."""
+    for batch in batches:
+        hits = []
+        for voters in forests:
+            for votes in accumulate(vote(batch["features"]) for vote in voters):
+                # Shares are rounded as in `Vote`, so that ties fall the same way.
+                totals = votes.cumsum(axis=1)[:, -1:]
+                predictions = (votes / np.where(totals > 0, totals, 1)).argmax(axis=1)
+                hits.append(np.count_nonzero(predictions == batch["label"].to_numpy()))
+        yield pa.record_batch({"trial": np.arange(len(hits)), "hits": hits, "n_rows": [len(batch)] * len(hits)})
+
+
+def _accuracies(
+    forests: dict[ForestSetting, PipelineModel], held_out: DataFrame, counts: dict[ForestSetting, set[int]]
+) -> dict[tuple[ForestSetting, int], float]:
+    """Accuracy by shape and number of trees, in one pass over held-out rows, for forests that share their scaler."""
+    scaled = scaler_of(next(iter(forests.values()))).transform(ModelInputs().transform(held_out))
+    voters = [[grove.voter() for grove in members_of(forest)] for forest in forests.values()]
+    totals = (
+        scaled.select(elements("features").alias("features"), "label")
+        .mapInArrow(partial(_count_hits, forests=voters), "trial bigint, hits bigint, n_rows bigint")
+        .groupBy("trial")
+        .sum("hits", "n_rows")
+    )
+    trials = [(shape, trees) for shape in forests for trees in sorted(counts[shape])]
+    return {trials[trial]: hits / n_rows for trial, hits, n_rows in totals.collect()}
 
 
 def tune_forest(
@@ -109,8 +132,8 @@ def tune_forest(
 ) -> Tuned[ForestSetting]:
     """Cross-validate a grid by accuracy on training rows that have a ``fold``, and refit the winner on all of them.
 
-    A fold is scaled and binned once, and its forests share their trees. So the 40 scores of the default grid take
-    20 fits, and the winner one more. Folds without rows, or without other rows to learn from, have no score.
+    A fold is scaled, binned and scored once, and its forests share their trees. So the 40 scores of the default grid
+    take 20 fits, and the winner one more. Folds without rows, or without other rows to learn from, have no score.
     """
     fold_rows = dict(rows.groupBy("fold").count().collect())
     counts = defaultdict(set)
@@ -119,16 +142,15 @@ def tune_forest(
     usable_folds = sorted(fold_rows) if len(fold_rows) > 1 else []
     # Trials run side by side, so each needs fewer partitions than a forest on its own.
     with held_for_fitting(rows) as held:
-        growths = (partial(_grow_forests, held.where(f"fold != {n}"), classes, counts, seed) for n in usable_folds)
-        trials = {
-            (shape, fold): partial(_accuracies, forest, held.where(f"fold = {fold}"), sorted(counts[shape]))
-            for fold, forests in zip(usable_folds, run_together(rows.sparkSession, growths))
-            for shape, forest in forests.items()
-        }
-        results = dict(zip(trials, run_together(rows.sparkSession, trials.values())))
+
+        def trial(fold: int) -> dict[tuple[ForestSetting, int], float]:
+            forests = _grow_forests(held.where(f"fold != {fold}"), classes, counts, seed)
+            return _accuracies(forests, held.where(f"fold = {fold}"), counts)
+
+        results = dict(zip(usable_folds, run_together(rows.sparkSession, (partial(trial, n) for n in usable_folds))))
 
     scores = {
-        setting: [results.get((setting.shape, fold), {}).get(setting.num_trees) for fold in range(folds)]
+        setting: [results.get(fold, {}).get((setting.shape, setting.num_trees)) for fold in range(folds)]
         for setting in grid
     }
     means = {setting: mean_score(by_fold) for setting, by_fold in scores.items()}

@@ -6,7 +6,7 @@ block, so neither the number of tasks nor a retry changes a tree.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -109,16 +109,25 @@ class GroveModel(Model, MLReadable, MLWritable):
         shares = [gain / gain.sum() for gain in gains if gain.any()]
         return DenseVector(np.mean(shares, axis=0) if shares else np.zeros(len(self.edges)))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def voter(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function for tasks, which gives the trees' summed class shares for each of some scaled vectors."""
         trees, edges, n_classes = [tree.pruned(self.n_classes) for tree in self.trees], self.edges, self.n_classes
 
-        @F.arrow_udf("array<double>")
-        def votes(vectors: pa.Array) -> pa.Array:
+        def vote(vectors: pa.Array) -> np.ndarray:
             bins = to_bins(vectors, edges)
             total = np.zeros((len(bins), n_classes))
             for tree in trees:
                 total += tree.votes(bins, n_classes)
-            return as_lists(total, like=vectors)
+            return total
+
+        return vote
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        vote = self.voter()
+
+        @F.arrow_udf("array<double>")
+        def votes(vectors: pa.Array) -> pa.Array:
+            return as_lists(vote(vectors), like=vectors)
 
         return dataset.withColumn(self.vote, array_to_vector(votes(vector_to_array("features"))))
 
