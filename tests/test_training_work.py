@@ -39,3 +39,12 @@ def test_a_fold_is_scored_once_for_the_whole_grid(rows, monkeypatch):
         scored = grown[shapes[row.max_depth]].transform(rows.where("fold = 1"))
         voted = classifier.Vote({2: 1, 5: 2}[row.num_trees]).transform(scored)
         assert row.accuracy == voted.selectExpr("avg(int(prediction = label))").first()[0]
+
+
+def test_the_guard_rebuilds_only_vectors_beyond_the_limit(spark):
+    limit, ordinary = classifier.INPUT_LIMIT, [Vectors.dense(1, -2), Vectors.sparse(2, {1: 3})]
+    extreme = [Vectors.dense(1e200, 1), Vectors.dense(1, -np.inf), Vectors.dense(np.nan, 1)]
+    given = spark.createDataFrame([(vector,) for vector in ordinary + extreme], ["inputs"])
+    guarded = [row.inputs for row in classifier.ModelInputs().transform(given).collect()]
+    assert list(map(repr, guarded[:2])) == list(map(repr, ordinary))
+    assert list(map(list, guarded[2:])) == [[limit, 1], [1, -limit], [limit, 1]]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timbrel.functions.expressions import array_sum, bind, index_of_max
+from timbrel.functions.vectors import elements
 from timbrel.models.grove import GroveModel
 from timbrel.operators.inputs import assemble, fit_scaler
 from timbrel.operators.labels import detector_classes
@@ -39,9 +40,10 @@ class ModelInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         assembled = dataset if "inputs" in dataset.columns else assemble(dataset)
-        limit = F.lit(INPUT_LIMIT)
-        guarded = F.transform(vector_to_array("inputs"), lambda x: F.greatest(-limit, F.least(x, limit)))
-        return assembled.withColumn("inputs", array_to_vector(guarded))
+        limit, values = F.lit(INPUT_LIMIT), elements("inputs")
+        is_within = (F.array_min(values) >= -limit) & (F.array_max(values) <= limit)
+        saturated = array_to_vector(F.transform(values, lambda x: F.greatest(-limit, F.least(x, limit))))
+        return assembled.withColumn("inputs", F.when(is_within, F.col("inputs")).otherwise(saturated))
 
 
 class Vote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
