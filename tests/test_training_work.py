@@ -48,3 +48,11 @@ def test_the_guard_rebuilds_only_vectors_beyond_the_limit(spark):
     guarded = [row.inputs for row in classifier.ModelInputs().transform(given).collect()]
     assert list(map(repr, guarded[:2])) == list(map(repr, ordinary))
     assert list(map(list, guarded[2:])) == [[limit, 1], [1, -limit], [limit, 1]]
+
+
+def test_votes_are_added_without_a_struct_for_each_class(spark):
+    votes = [[(1, 0), (0, 2), (1, 4)], [(0, 0)] * 3]
+    given = spark.createDataFrame([tuple(map(Vectors.dense, row)) for row in votes], ["vote0", "vote1", "vote2"])
+    voted = classifier.Vote(3, CLASSES[:2]).transform(given).select("probability", "predicted_genre")
+    assert list(map(tuple, voted.collect())) == [([0.25, 0.75], "jazz"), ([0.5, 0.5], "rock")]
+    assert "arrays_zip" not in plan_of(voted)

@@ -6,12 +6,12 @@ combine their votes. It saves and loads as one unit, scaling and label dictionar
 
 from collections.abc import Sequence
 from copy import copy
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import ClassificationModel, ProbabilisticClassifier
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
@@ -63,10 +63,10 @@ class Vote(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         votes = [f"vote{member}" for member in range(self.getOrDefault(self.members))]
         shares = "CAST(NULL AS array<double>)"
         if votes:
-            dataset = dataset.withColumn("votes", F.arrays_zip(*(vector_to_array(name).alias(name) for name in votes)))
-            sums = f"transform(votes, by -> {' + '.join(f'by.{name}' for name in votes)})"
-            share = "IF(total > 0, part / total, 1 / size(parts))"
-            shares = bind("parts", sums, bind("total", array_sum("parts"), f"transform(parts, part -> {share})"))
+            sums = reduce(lambda done, vote: F.zip_with(done, vote, lambda x, y: x + y), map(elements, votes))
+            dataset = dataset.withColumn("votes", sums)
+            share = "IF(total > 0, part / total, 1 / size(votes))"
+            shares = bind("total", array_sum("votes"), f"transform(votes, part -> {share})")
         names = F.lit(self.getOrDefault(self.classes)).cast("array<string>")
         return (
             dataset.withColumn("probability", F.expr(shares))
