@@ -56,3 +56,15 @@ def test_votes_are_added_without_a_struct_for_each_class(spark):
     voted = classifier.Vote(3, CLASSES[:2]).transform(given).select("probability", "predicted_genre")
     assert list(map(tuple, voted.collect())) == [([0.25, 0.75], "jazz"), ([0.5, 0.5], "rock")]
     assert "arrays_zip" not in plan_of(voted)
+
+
+def test_a_forest_fits_and_scores_without_converting_dense_vectors(rows, monkeypatch):
+    def confidences() -> list:
+        scored = forest.fit_forest(rows, CLASSES, forest.ForestSetting(2, 2)).transform(rows)
+        return sorted(scored.select("filename", "confidence").collect())
+
+    expected, names = confidences(), []
+    refusal = F.raise_error(F.lit("converted")).cast("array<double>")
+    monkeypatch.setattr(vectors, "vector_to_array", lambda name: names.append(name) or refusal)
+    assert confidences() == expected
+    assert names.count("features") == 2

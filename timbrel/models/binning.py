@@ -9,12 +9,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timbrel.functions.arrays import as_matrix
 from timbrel.functions.gini import Block
+from timbrel.functions.vectors import elements
 from timbrel.runtime import cached
 
 # A partition describes an input by this many quantiles for each bin.
@@ -102,7 +102,7 @@ def binned(scaled: DataFrame, n_classes: int, max_bins: int) -> Iterator[BinnedR
     """Bin one or more rows with ``features`` and ``label`` by the quantiles of all of them, and cache the result."""
     if max_bins < 2:
         raise ValueError("max_bins must be at least 2")
-    rows = scaled.select(vector_to_array("features").alias("features"), F.expr("int(label) AS label"))
+    rows = scaled.select(elements("features").alias("features"), F.expr("int(label) AS label"))
     summaries = rows.mapInArrow(partial(_summarize, count=max_bins * QUANTILES_PER_BIN), SUMMARY_SCHEMA)
     inputs = summaries.groupBy("slot").applyInArrow(lambda own: _find_edges(own, max_bins), EDGE_SCHEMA).collect()
     edges, n_rows = [np.array(row.edges, float) for row in sorted(inputs)], inputs[0].n_rows

@@ -14,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from timbrel.functions.arrays import as_lists
 from timbrel.functions.gini import Level, Tree
+from timbrel.functions.vectors import elements
 from timbrel.models.binning import BinnedRows, bin_count, to_bins, unpack_block
 
 # About how many open cells are worth a task of their own when trees are split.
@@ -129,7 +130,7 @@ class GroveModel(Model, MLReadable, MLWritable):
         def votes(vectors: pa.Array) -> pa.Array:
             return as_lists(vote(vectors), like=vectors)
 
-        return dataset.withColumn(self.vote, array_to_vector(votes(vector_to_array("features"))))
+        return dataset.withColumn(self.vote, array_to_vector(votes(elements("features"))))
 
     def write(self) -> MLWriter:
         return _GroveWriter(self)
