@@ -68,3 +68,12 @@ def test_a_forest_fits_and_scores_without_converting_dense_vectors(rows, monkeyp
     monkeypatch.setattr(vectors, "vector_to_array", lambda name: names.append(name) or refusal)
     assert confidences() == expected
     assert names.count("features") == 2
+
+
+@pytest.mark.parametrize("cores", [1, 8, 12])
+def test_the_tasks_of_a_level_fill_whole_waves(cores):
+    for full_shards in range(1, 40):
+        shards, lanes = binning.task_layout(full_shards * binning.SHARD_ROWS, cores)
+        assert shards * lanes % cores == 0
+        assert full_shards / 2 < shards < full_shards * 2
+    assert binning.task_layout(10, cores) == (1, 1)

@@ -97,6 +97,17 @@ def _pack_blocks(batches: Iterable[pa.RecordBatch], edges: list[np.ndarray]) ->
         yield pa.RecordBatch.from_pylist([{**key, "bins": bins[rows].tobytes(), "labels": labels[rows].tobytes()}])
 
 
+def task_layout(n_rows: int, cores: int) -> tuple[int, int]:
+    """The numbers of shards and lanes. A level waits for its last task, so the tasks fill whole waves of the cores."""
+    shards = math.ceil(n_rows / SHARD_ROWS)
+    if shards == 1:
+        return 1, min(cores, math.ceil(n_rows / BLOCK_ROWS))
+    if shards >= cores:
+        return shards // cores * cores, 1
+    lanes = cores // shards
+    return cores // lanes, lanes
+
+
 @contextmanager
 def binned(scaled: DataFrame, n_classes: int, max_bins: int) -> Iterator[BinnedRows]:
     """Bin one or more rows with ``features`` and ``label`` by the quantiles of all of them, and cache the result."""
@@ -107,8 +118,7 @@ def binned(scaled: DataFrame, n_classes: int, max_bins: int) -> Iterator[BinnedR
     inputs = summaries.groupBy("slot").applyInArrow(lambda own: _find_edges(own, max_bins), EDGE_SCHEMA).collect()
     edges, n_rows = [np.array(row.edges, float) for row in sorted(inputs)], inputs[0].n_rows
 
-    shards, cores = math.ceil(n_rows / SHARD_ROWS), scaled.sparkSession.sparkContext.defaultParallelism
-    lanes = max(1, min(cores // shards, math.ceil(n_rows / BLOCK_ROWS)))
+    shards, lanes = task_layout(n_rows, scaled.sparkSession.sparkContext.defaultParallelism)
     blocks = (
         rows.mapInArrow(partial(_pack_blocks, edges=edges), BLOCK_SCHEMA)
         .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
