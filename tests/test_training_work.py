@@ -77,3 +77,18 @@ def test_the_tasks_of_a_level_fill_whole_waves(cores):
         assert shards * lanes % cores == 0
         assert full_shards / 2 < shards < full_shards * 2
     assert binning.task_layout(10, cores) == (1, 1)
+
+
+def test_an_epoch_reads_packed_shards_in_one_task_per_core(spark, monkeypatch):
+    split = "IF(id % 4 = 0, 'validation', 'fit') AS split"
+    pairs = spark.range(400).selectExpr("id AS row_id", "id % 3 AS label", "array(sin(id), id % 3) AS features", split)
+    layouts, run = [], network_training._run_and_average
+
+    def record(job, shards, count):
+        layouts.append((count, shards.count(), shards.rdd.getNumPartitions()))
+        return run(job, shards, count)
+
+    monkeypatch.setattr(network_training, "_run_and_average", record)
+    with core_count(spark, 2):
+        network_training.NetworkClassifier(dense.NetworkSettings((4,), epochs=1, shard_balance=3)).fit(pairs)
+    assert layouts == [(10, 20, 2)] * 2

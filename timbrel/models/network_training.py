@@ -1,6 +1,6 @@
 """Data-parallel training of the dense network by local mini-batch passes and parameter averaging.
 
-Rows are hashed into shards that stay cached on the executors. Each epoch is one Spark job: every shard
+Rows are hashed into shards, packed once and cached on the executors. Each epoch is one Spark job: every shard
 trains from the shared state on its own rows, and the shards' states are averaged by row count (McDonald, Hall
 and Mann, 2010). The same job scores the epoch before, so the learning curve costs no extra scan.
 A shard's work depends only on its rows, the seed and the epoch, so a retried task gives the same result.
@@ -8,7 +8,7 @@ A shard's work depends only on its rows, the seed and the epoch, so a retried ta
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -20,7 +20,6 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbrel.functions.arrays import as_matrix
 from timbrel.functions.dense import (
     NetworkSettings,
     fresh_state,
@@ -41,7 +40,10 @@ TRACKED_SPLITS = ("fit", "validation")
 
 # No task, and no final result, takes in the vectors of more shards than this.
 FAN_IN = 16
+# A task works through up to this many shards in turn, which changes no result.
+SHARDS_PER_TASK = 16
 
+SHARD_SCHEMA = "shard bigint, split string, inputs binary, labels binary"
 REPORT_SCHEMA = "topic string, shard bigint, n_rows bigint, mean binary"
 HISTORY_SCHEMA = "epoch int, split string, n_rows bigint, loss double, accuracy double"
 PROGRESS_SCHEMA = (
@@ -98,31 +100,53 @@ class ShardJob:
     epoch: int
     state: np.ndarray
 
-    def _score(self, inputs: np.ndarray, labels: np.ndarray) -> list[float]:
+    def _score(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         given = probabilities(tensors(weights_of(self.state), tensor_shapes(self.sizes)), inputs)
         own = np.maximum(given[np.arange(len(labels)), labels], PROBABILITY_FLOOR)
-        return [-np.log(own).mean(), (given.argmax(axis=1) == labels).mean()]
+        return np.array([-np.log(own).mean(), (given.argmax(axis=1) == labels).mean()])
 
     def _train(self, shard: int, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         random = np.random.default_rng([self.settings.seed, self.epoch + 1, shard])
         return train_epoch(self.state, tensor_shapes(self.sizes), inputs, labels, self.settings, random)
 
-    def run(self, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard's reports: per topic, a vector to be averaged and the number of rows behind it."""
-        for split in TRACKED_SPLITS if batches else ():
-            rows = pa.concat_batches([batch.filter(pc.equal(batch["split"], split)) for batch in batches])
-            if not len(rows):
-                continue
-            shard = rows["shard"][0].as_py()
-            data = as_matrix(rows["features"], self.sizes[0]), rows["label"].to_numpy()
-            means = {split: self._score(*data)}
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each packed shard's reports: per topic, a vector to be averaged and the number of rows behind it."""
+        for packed in (row for batch in batches for row in batch.to_pylist()):
+            shard, split, labels = packed["shard"], packed["split"], np.frombuffer(packed["labels"], np.int32)
+            inputs = np.frombuffer(packed["inputs"]).reshape(-1, self.sizes[0])
+            means = {split: self._score(inputs, labels)}
             if split == "fit" and self.epoch < self.settings.epochs:
-                means["state"] = self._train(shard, *data)
+                means["state"] = self._train(shard, inputs, labels)
             for topic, mean in means.items():
-                report = {"topic": topic, "shard": shard, "n_rows": len(rows)}
+                report = {"topic": topic, "shard": shard, "n_rows": len(labels)}
                 yield pa.RecordBatch.from_pylist([{**report, "mean": np.asarray(mean, float).tobytes()}])
 
 
+def _pack_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard as one row for each split, so that no epoch has to convert its rows again."""
+    batches = list(batches)
+    for split in TRACKED_SPLITS if batches else ():
+        rows = pa.concat_batches([batch.filter(pc.equal(batch["split"], split)) for batch in batches])
+        if len(rows):
+            inputs, labels = np.asarray(rows["features"].flatten().to_numpy(), float), rows["label"].to_numpy()
+            key = {"shard": rows["shard"][0].as_py(), "split": split}
+            yield pa.RecordBatch.from_pylist([{**key, "inputs": inputs.tobytes(), "labels": labels.tobytes()}])
+
+
+def _packed_shards(dataset: DataFrame, shards: int) -> DataFrame:
+    """The tracked rows as packed shards, dealt evenly to tasks that fill whole waves of the cores."""
+    cores = dataset.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / (cores * SHARDS_PER_TASK)))
+    return (
+        dataset.where(F.col("split").isin(*TRACKED_SPLITS))
+        .repartition(shards, "row_id")
+        .sortWithinPartitions("row_id")
+        .selectExpr("spark_partition_id() AS shard", "split", "int(label) AS label", "features")
+        .mapInArrow(_pack_shard, SHARD_SCHEMA)
+        .repartitionById(tasks, F.expr("int(shard)"))
+    )
+
+
 def _mean_of_shards(reports: pa.Table) -> pa.Table:
     """Row-weighted mean per topic, added up in shard order so that it is reproducible."""
     groups = defaultdict(list)
@@ -141,7 +165,7 @@ def _run_and_average(job: ShardJob, rows: DataFrame, shards: int) -> Averages:
     # A broadcast on its own would pickle the job's class by name, which executors cannot import.
     shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(job))
     try:
-        reports = rows.mapInArrow(lambda batches: cloudpickle.loads(shared.value).run(list(batches)), REPORT_SCHEMA)
+        reports = rows.mapInArrow(lambda batches: cloudpickle.loads(shared.value).run(batches), REPORT_SCHEMA)
         while shards > FAN_IN:
             neighbours = reports.groupBy("topic", F.expr(f"shard DIV {FAN_IN}"))
             reports, shards = neighbours.applyInArrow(_mean_of_shards, REPORT_SCHEMA), math.ceil(shards / FAN_IN)
@@ -223,13 +247,7 @@ class NetworkClassifier(Estimator[TrainedNetwork]):
             "coalesce(int(max(label)), 0) + 1",
         ).first()
         progress = self._begin(dataset.sparkSession, n_fit, width, n_classes)
-        rows = (
-            dataset.where(F.col("split").isin(*TRACKED_SPLITS))
-            .repartition(progress.shards, "row_id")
-            .sortWithinPartitions("row_id")
-            .selectExpr("spark_partition_id() AS shard", "split", "int(label) AS label", "features")
-        )
-        with cached(rows) as shards:
+        with cached(_packed_shards(dataset, progress.shards)) as shards:
             self._train(shards, progress)
         kept = weights_of(progress.state) if self.settings.patience is None else progress.best_weights
         return TrainedNetwork(progress, kept, self.settings.max_parameters)
