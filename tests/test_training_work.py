@@ -92,3 +92,15 @@ def test_an_epoch_reads_packed_shards_in_one_task_per_core(spark, monkeypatch):
     with core_count(spark, 2):
         network_training.NetworkClassifier(dense.NetworkSettings((4,), epochs=1, shard_balance=3)).fit(pairs)
     assert layouts == [(10, 20, 2)] * 2
+
+
+def test_a_shard_sends_its_state_in_single_precision_without_loss():
+    settings, shapes = dense.NetworkSettings((4,)), dense.tensor_shapes([2, 4, 3])
+    start = dense.fresh_state(dense.initial_weights(shapes, 0))
+    inputs, labels = np.random.default_rng(0).normal(size=(40, 2)), np.arange(40, dtype=np.int32) % 3
+    shard = {"shard": [7], "split": ["fit"], "inputs": [inputs.tobytes()], "labels": [labels.tobytes()]}
+    _, report = network_training.ShardJob(settings, [2, 4, 3], 0, start).run([pa.record_batch(shard)])
+    assert len(report["mean"][0].as_py()) == 4 * len(start)
+    (merged,) = network_training._mean_of_shards(pa.table(report)).to_pylist()
+    expected = dense.train_epoch(start, shapes, inputs, labels, settings, np.random.default_rng([settings.seed, 1, 7]))
+    np.testing.assert_array_equal(np.frombuffer(merged["mean"]), expected)

@@ -44,7 +44,7 @@ FAN_IN = 16
 SHARDS_PER_TASK = 16
 
 SHARD_SCHEMA = "shard bigint, split string, inputs binary, labels binary"
-REPORT_SCHEMA = "topic string, shard bigint, n_rows bigint, mean binary"
+REPORT_SCHEMA = "topic string, shard bigint, n_rows bigint, mean binary, mean_type string"
 HISTORY_SCHEMA = "epoch int, split string, n_rows bigint, loss double, accuracy double"
 PROGRESS_SCHEMA = (
     "sizes array<int>, shards int, epoch int, state binary, best_epoch int, best_loss double, best_weights binary, "
@@ -91,6 +91,15 @@ class Progress:
         return cls(*values, [Score(*score) for score in history])
 
 
+def _stored(mean: np.ndarray) -> dict:
+    """The fields of a report for a vector. A shard's state is in single precision, and is shuffled that way."""
+    return {"mean": mean.tobytes(), "mean_type": mean.dtype.str}
+
+
+def _mean_in(report: dict) -> np.ndarray:
+    return np.frombuffer(report["mean"], report["mean_type"]).astype(float)
+
+
 @dataclass(frozen=True)
 class ShardJob:
     """What every shard does in one Spark job: score the ``state`` after ``epoch``, then train the next epoch."""
@@ -119,7 +128,7 @@ class ShardJob:
                 means["state"] = self._train(shard, inputs, labels)
             for topic, mean in means.items():
                 report = {"topic": topic, "shard": shard, "n_rows": len(labels)}
-                yield pa.RecordBatch.from_pylist([{**report, "mean": np.asarray(mean, float).tobytes()}])
+                yield pa.RecordBatch.from_pylist([{**report, **_stored(mean)}])
 
 
 def _pack_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +164,8 @@ def _mean_of_shards(reports: pa.Table) -> pa.Table:
     merged = []
     for group in groups.values():
         counts = [report["n_rows"] for report in group]
-        mean = np.average([np.frombuffer(report["mean"]) for report in group], axis=0, weights=counts)
-        merged.append({**group[0], "shard": group[0]["shard"] // FAN_IN, "n_rows": sum(counts), "mean": mean.tobytes()})
+        mean = np.average([_mean_in(report) for report in group], axis=0, weights=counts)
+        merged.append({**group[0], "shard": group[0]["shard"] // FAN_IN, "n_rows": sum(counts), **_stored(mean)})
     return pa.Table.from_pylist(merged, reports.schema)
 
 
@@ -172,7 +181,7 @@ def _run_and_average(job: ShardJob, rows: DataFrame, shards: int) -> Averages:
         merged = _mean_of_shards(reports.toArrow()).to_pylist()
     finally:
         shared.destroy()
-    return {report["topic"]: (report["n_rows"], np.frombuffer(report["mean"])) for report in merged}
+    return {report["topic"]: (report["n_rows"], _mean_in(report)) for report in merged}
 
 
 class TrainedNetwork(NetworkModel):
