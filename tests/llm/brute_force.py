@@ -86,6 +86,19 @@ def repeated_spans(texts: dict, length: int, keep_first: bool) -> dict:
     return spans
 
 
+def repeated_words(texts: dict, length: int, keep_first: bool) -> dict:
+    """For each id, the places of the words in a passage of the length that also starts elsewhere, or earlier."""
+    starts, covered = {}, {node: set() for node in texts}
+    for node in sorted(texts):
+        found = (texts[node] or "").encode().split()
+        for at in range(len(found) - length + 1):
+            starts.setdefault(tuple(found[at : at + length]), []).append((node, at))
+    for places in (places for places in starts.values() if len(places) > 1):
+        for node, at in places[1:] if keep_first else places:
+            covered[node].update(range(at, at + length))
+    return {node: sorted(places) for node, places in covered.items()}
+
+
 def without_spans(data: bytes, spans) -> bytes:
     edges = [0, *(edge for span in spans for edge in span), len(data)]
     return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))

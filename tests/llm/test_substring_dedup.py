@@ -57,14 +57,37 @@ def test_a_cut_inside_a_character_leaves_readable_text(spark):
 
 def test_report_matches_brute_force(spark, tiny_data):
     texts = {row["doc_id"]: row["text"] for row in read_rows(tiny_data, "documents")}
-    expected = {}
+    expected, repeated = {}, brute_force.repeated_words(texts, 51, keep_first=False)
     for node, spans in brute_force.repeated_spans(texts, 400, keep_first=False).items():
         data = texts[node].encode()
         kept = brute_force.without_spans(data, spans)
         expected[node] = len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()
+        expected[node] += len(repeated[node]), bool(repeated[node])
     assert {row[0]: row[1:] for row in queries.repeated_substrings(spark, tiny_data).collect()} == expected
 
 
+def test_a_passage_of_over_fifty_words_is_reported_though_too_short_to_cut(spark, tmp_path):
+    longer, shorter = prose(1, 51), prose(2, 50)
+    texts = [f"a {longer} b", f"c {longer} d", f"e {shorter} f", f"g {shorter} h", prose(3, 300)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_substrings(spark, str(tmp_path))
+    found = values(report, "doc_id", "n_removed", "n_repeated_words", "has_repeated_passage")
+    assert found == [(0, 0, 51, True), (1, 0, 51, True), (2, 0, 0, False), (3, 0, 0, False), (4, 0, 0, False)]
+
+
+@pytest.mark.parametrize("length, keep_first, max_pieces", [(51, False, 2), (12, True, 256)])
+def test_passages_match_brute_force(spark, length, keep_first, max_pieces):
+    passage = words(1, 60)
+    texts = [f"{prose(100 + n, n)} {' '.join(passage)} {prose(200 + n, 70)}" for n in range(30)]
+    texts += [edited(words(3, 400), n % 4, n) for n in range(12)]
+    texts += [" \t\n".join(["", *passage, ""]), " ".join(passage[:30]), " ".join(passage[30:]), None, "", " "]
+    texts += ["echo " * 300, f"{prose(7, 30)} " * 9, f"{prose(8, 70_000)} {prose(8, 500)}"]
+    texts = dict(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
+    rows = remove_repeated_substrings(documents(spark, texts), 400, keep_first, max_pieces, length).collect()
+    found = {row.doc_id: [place for run in row.repeated_passages for place in range(*run)] for row in rows}
+    assert found == brute_force.repeated_words(texts, length, keep_first)
+
+
 def test_odd_rows(spark):
     cleaned = remove_repeated_substrings(odd_documents(spark).selectExpr("*", "0 AS removed_spans"))
     cut = values(cleaned.where("size(removed_spans) > 0"), "doc_id", "text", "removed_spans.end")

@@ -79,16 +79,22 @@ def copied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every occurrence of a repeated 400-byte string is cut, the first included."""
+    """What each document loses when every occurrence of a repeated 400-byte string is cut, the first included.
+
+    Repeated passages of over 50 words are reported as well, also where they have too few bytes to be cut.
+    """
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = substring_dedup.remove_repeated_substrings(documents, min_bytes=400, keep_first=False)
-    removed = "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)"
+    cleaned = substring_dedup.remove_repeated_substrings(documents, min_bytes=400, keep_first=False, passage_words=51)
+    covered = "aggregate({}, 0L, (total, span) -> total + span.end - span.start)"
+    removed, repeated = map(covered.format, ("removed_spans", "repeated_passages"))
     return cleaned.selectExpr(
         "doc_id",
         f"length(kept_bytes) + {removed} AS n_bytes",
         f"{removed} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        f"{repeated} AS n_repeated_words",
+        "size(repeated_passages) > 0 AS has_repeated_passage",
     )
 
 

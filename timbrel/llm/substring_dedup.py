@@ -1,9 +1,10 @@
 """Removal of repeated byte strings with suffix arrays and longest previous factors.
 
-A suffix whose longest previous factor reaches ``min_bytes`` starts a later copy, and the factor's source starts an
-earlier one. No machine could sort all suffixes of a corpus, so they are divided first:
+A text is searched as a row of *symbols*: its bytes or, to find repeated passages, its words. A suffix whose longest
+previous factor reaches ``length`` starts a later copy, and the factor's source starts an earlier one. No machine
+could sort all suffixes of a corpus, so they are divided first:
 
-1. A suffix's *window* is its first ``min_bytes`` bytes, and its *anchor* is the substring of the window with the
+1. A suffix's *window* is its first ``length`` symbols, and its *anchor* is the substring of the window with the
    least hash. Equal windows have equal anchors, so each anchor's suffixes can be sorted on their own. Neighbouring
    suffixes mostly share their anchor and travel as one *piece*.
 2. An anchor that occurs once cannot be part of a repeat. That rules out most text before any of it is shuffled.
@@ -23,10 +24,19 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timbrel.llm.batches import even_slices, flat_bytes, offsets_of, run_bounds, spread, whole_groups
+from timbrel.llm.batches import (
+    even_slices,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    run_bounds,
+    spread,
+    text_blocks,
+    whole_groups,
+)
 from timbrel.llm.documents import KEY_TYPE, attach_notes, document_key, fetch_texts, unpack, whole_text
 from timbrel.llm.suffixes import longest_previous_factors
-from timbrel.llm.words import scramble
+from timbrel.llm.words import scramble, split_words
 from timbrel.llm.workspace import Workspace
 from timbrel.runtime import cpu_partitions
 from timbrel.sources.storage import materialize
@@ -43,9 +53,9 @@ SPAN_SCHEMA = f"doc {KEY_TYPE}, start long, end long, later boolean"
 class _AnchorFinder:
     """Finds the anchor of every window in up to ``SCAN_STEP`` consecutive ones."""
 
-    def __init__(self, min_bytes: int, choices: int):
-        self.choices, self.anchor_bytes = choices, min_bytes - choices + 1
-        self.places = np.arange(SCAN_STEP + min_bytes)
+    def __init__(self, length: int, choices: int):
+        self.choices, self.anchor_length = choices, length - choices + 1
+        self.places = np.arange(SCAN_STEP + length)
         self.place_mask = (1 << len(self.places).bit_length()) - 1
         self.powers, self.inverses = (
             np.cumprod(np.full(len(self.places), base, np.uint64)) for base in (HASH_BASE, pow(HASH_BASE, -1, 2**64))
@@ -55,8 +65,8 @@ class _AnchorFinder:
         """The hash of the substring at each place, and each window's place of the least hash, the first on a tie."""
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self.powers[: len(data)], out=sums[1:])
-        count = len(data) - self.anchor_bytes + 1
-        hashes = scramble((sums[self.anchor_bytes :] - sums[:count]) * self.inverses[:count])
+        count = len(data) - self.anchor_length + 1
+        hashes = scramble((sums[self.anchor_length :] - sums[:count]) * self.inverses[:count])
         least, covered = hashes & ~self.place_mask | self.places[:count], 1
         while covered < self.choices:
             step = min(covered, self.choices - covered)
@@ -64,22 +74,32 @@ class _AnchorFinder:
         return hashes, least & self.place_mask
 
 
-def _cut_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int, choices: int) -> Iterator[pa.RecordBatch]:
+def _symbols(texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes or hashed words of some texts, end to end, and the offsets of the texts among them."""
+    if not by_words:
+        return flat_bytes(texts)
+    words = split_words(texts, lower=False)
+    return words.hashes.view(np.uint64), words.bounds
+
+
+def _cut_pieces(
+    batches: Iterable[pa.RecordBatch], length: int, by_words: bool, choices: int
+) -> Iterator[pa.RecordBatch]:
     """Describe texts as pieces. Identical pieces in a row, as periodic text has them, become one with ``repeats``."""
-    find_anchors = _AnchorFinder(min_bytes, choices)
-    for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
+    find_anchors = _AnchorFinder(length, choices)
+    for batch in text_blocks(batches):
+        data, offsets = _symbols(batch["text"], by_words)
         found = []
-        for origin in range(0, len(data) - min_bytes + 1, SCAN_STEP):
-            part = data[origin : origin + SCAN_STEP + min_bytes - 1]
+        for origin in range(0, len(data) - length + 1, SCAN_STEP):
+            part = data[origin : origin + SCAN_STEP + length - 1]
             hashes, places = find_anchors(part)
             bounds = run_bounds(places)
             places = places[bounds[:-1]]
             rows = np.searchsorted(offsets, origin + places, "right") - 1
             starts = np.maximum(bounds[:-1], offsets[rows] - origin)
-            ends = np.minimum(bounds[1:] + min_bytes - 1, offsets[rows + 1] - origin)
-            rows, starts, ends, places = np.stack([rows, starts, ends, places])[:, ends - starts >= min_bytes]
-            text = part.tobytes()
+            ends = np.minimum(bounds[1:] + length - 1, offsets[rows + 1] - origin)
+            rows, starts, ends, places = np.stack([rows, starts, ends, places])[:, ends - starts >= length]
+            text = memoryview(part)
             digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
             contents = np.array(digests, np.uint64).view(np.int64)
             alike = run_bounds(rows, contents)
@@ -91,7 +111,7 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int, choices: int)
                 {
                     "doc": batch["doc"].take(rows),
                     "start": batch["start"].to_numpy()[rows] + starts,
-                    "suffixes": sizes - min_bytes + 1,
+                    "suffixes": sizes - length + 1,
                     "repeats": repeats,
                     "anchor": anchors,
                     "content": contents,
@@ -99,16 +119,16 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], min_bytes: int, choices: int)
             )
 
 
-def _match_suffixes(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _match_suffixes(batches: Iterable[pa.RecordBatch], length: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     """The repeated spans of pieces that arrive in order of anchor and then of their place in the corpus."""
     for pieces, bounds in whole_groups(batches, "anchor"):
-        data, offsets = flat_bytes(pieces["text"])
-        counts, origins = np.diff(offsets) - min_bytes + 1, pieces["start"].to_numpy() - offsets[:-1]
-        for part in even_slices(np.diff(offsets_of(counts)[bounds]) * min_bytes, SORT_STEP_BYTES):
+        data, offsets = _symbols(pieces["text"], by_words)
+        counts, origins = np.diff(offsets) - length + 1, pieces["start"].to_numpy() - offsets[:-1]
+        for part in even_slices(np.diff(offsets_of(counts)[bounds]) * length * data.itemsize, SORT_STEP_BYTES):
             chosen = np.arange(bounds[part.start], bounds[part.stop])
             starts, rows = spread(offsets[chosen], counts[chosen]), np.repeat(chosen, counts[chosen])
-            lengths, sources = longest_previous_factors(data, starts, min_bytes)
-            later = lengths == min_bytes
+            lengths, sources = longest_previous_factors(data, starts, length)
+            later = lengths == length
             repeated = later.copy()
             repeated[sources[later]] = True
             runs = run_bounds(rows, repeated, later)
@@ -117,13 +137,13 @@ def _match_suffixes(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterat
                 {
                     "doc": pieces["doc"].take(rows[first]),
                     "start": origins[rows[first]] + starts[first],
-                    "end": origins[rows[first]] + starts[last] + min_bytes,
+                    "end": origins[rows[first]] + starts[last] + length,
                     "later": later[first],
                 }
             )
 
 
-def _fold_pieces(pieces: DataFrame, min_bytes: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+def _fold_pieces(pieces: DataFrame, length: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Fold identical pieces. Returns their spans, and the first of each kind whose anchor has other kinds too."""
     recurring = pieces.groupBy("anchor").agg(F.sum("repeats").alias("copies")).where("copies > 1").select("anchor")
     shared = work.store(work.lookup(pieces, recurring, "anchor", "semi"))
@@ -134,37 +154,52 @@ def _fold_pieces(pieces: DataFrame, min_bytes: int, work: Workspace) -> tuple[Da
     )
     copied = kinds.where("copies > 1")
     firsts = copied.select("first.*").selectExpr(
-        "doc", "start", f"start + suffixes + {min_bytes - 1} AS end", "false AS later"
+        "doc", "start", f"start + suffixes + {length - 1} AS end", "false AS later"
     )
     laters = shared.join(copied, ["anchor", "content"]).selectExpr(
         "doc",
         "if(doc = first.doc AND start = first.start, start + suffixes, start) AS start",
-        f"start + repeats * suffixes + {min_bytes - 1} AS end",
+        f"start + repeats * suffixes + {length - 1} AS end",
         "true AS later",
     )
     rivals = kinds.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     contested = work.lookup(kinds.select("anchor", "first.*"), rivals, "anchor")
-    return firsts.union(laters.where(f"end - start >= {min_bytes}")), contested
+    return firsts.union(laters.where(f"end - start >= {length}")), contested
+
 
+def _add_word_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the byte at which each word of a text starts, followed by where the text ends."""
+    for block in text_blocks(batches):
+        words, (_, offsets) = split_words(block["text"], lower=False), flat_bytes(block["text"])
+        places = np.insert(words.starts, words.bounds[1:], np.diff(offsets))
+        yield block.append_column("places", list_column(places, words.bounds + np.arange(len(offsets))))
 
-def _with_bytes(pieces: DataFrame, documents: DataFrame, min_bytes: int, work: Workspace) -> DataFrame:
+
+def _with_bytes(pieces: DataFrame, documents: DataFrame, length: int, by_words: bool, work: Workspace) -> DataFrame:
     wanted = pieces.groupBy("doc").agg(F.collect_list(F.struct("anchor", "rivals", "start", "suffixes")).alias("all"))
     texts = fetch_texts(documents, work.store(wanted)).withColumn("text", F.col("text").cast("binary"))
-    cut = f"substring(text, int(p.start + 1), int(p.suffixes + {min_bytes - 1})) AS text"
+    start, end = "p.start", f"p.start + p.suffixes + {length - 1}"
+    if by_words:
+        texts = texts.mapInArrow(_add_word_places, f"{texts.schema.toDDL()}, places array<long>")
+        start, end = f"places[int({start})]", f"places[int({end})]"
+    cut = f"substring(text, int({start} + 1), int({end} - {start})) AS text"
     return work.store(texts.selectExpr("doc", f"inline(transform(all, p -> (p.anchor, p.rivals, p.start, {cut})))"))
 
 
-def _repeated_spans(documents: DataFrame, min_bytes: int, max_pieces: int, work: Workspace) -> Iterator[DataFrame]:
+def _repeated_spans(
+    documents: DataFrame, length: int, by_words: bool, max_pieces: int, work: Workspace
+) -> Iterator[DataFrame]:
     """Spans that cover every repeated window, from each step of the division."""
     texts = documents.select(document_key(), F.lit(0).cast("long").alias("start"), whole_text())
-    for choices in sorted({max(1, min(most, 2 * min_bytes // 3)) for most in ANCHOR_CHOICES}, reverse=True):
-        pieces = work.store(texts.mapInArrow(partial(_cut_pieces, min_bytes=min_bytes, choices=choices), PIECE_SCHEMA))
-        folded, contested = _fold_pieces(pieces, min_bytes, work)
-        contested = _with_bytes(contested, documents, min_bytes, work)
+    cut, match = (partial(step, length=length, by_words=by_words) for step in (_cut_pieces, _match_suffixes))
+    for choices in sorted({max(1, min(most, 2 * length // 3)) for most in ANCHOR_CHOICES}, reverse=True):
+        pieces = work.store(texts.mapInArrow(partial(cut, choices=choices), PIECE_SCHEMA))
+        folded, contested = _fold_pieces(pieces, length, work)
+        contested = _with_bytes(contested, documents, length, by_words, work)
         crowded = (F.col("rivals") > max_pieces) & F.lit(choices > 1)
         by_anchor = contested.where(~crowded).repartition(cpu_partitions(documents.sparkSession), "anchor")
         ordered = by_anchor.sortWithinPartitions("anchor", "doc", "start")
-        yield folded.union(ordered.mapInArrow(partial(_match_suffixes, min_bytes=min_bytes), SPAN_SCHEMA))
+        yield folded.union(ordered.mapInArrow(match, SPAN_SCHEMA))
         texts = contested.where(crowded).select("doc", "start", "text")
         if texts.isEmpty():
             return
@@ -180,8 +215,20 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return merged.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _repeated_runs(documents: DataFrame, length: int, keep_first: bool, max_pieces: int, by_words: bool) -> DataFrame:
+    """The stored ``spans`` of each document that has repeats, counted in symbols."""
+    with Workspace(documents.sparkSession, "substrings") as work:
+        steps = _repeated_spans(documents, length, by_words, max_pieces, work)
+        spans = reduce(lambda left, right: left.union(right), steps)
+        return materialize(_merge_spans(spans.where("later") if keep_first else spans), "repeated-spans")
+
+
 def remove_repeated_substrings(
-    documents: DataFrame, min_bytes: int = 400, keep_first: bool = True, max_pieces: int = 256
+    documents: DataFrame,
+    min_bytes: int = 400,
+    keep_first: bool = True,
+    max_pieces: int = 256,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts at an earlier place.
 
@@ -192,16 +239,24 @@ def remove_repeated_substrings(
     Returns each input row with ``removed_spans`` (maximal runs as byte offsets, end exclusive), ``kept_bytes``
     and, as ``text``, those bytes without the remains of characters that a cut divided.
 
+    A passage of many short words can stay below ``min_bytes``. With ``passage_words``, a second search reports the
+    repeats of so many words, whatever white space divides them, as ``repeated_passages`` (maximal runs as word
+    offsets into the input text, end exclusive). It follows ``keep_first`` too, and changes nothing that is cut.
+
     A null text stays null and has no bytes; texts of any length are searched whole. Null ids come last, and equal
     ids are ordered by a hash of their texts. Repeated rows repeat each other, but none of them is the later one.
     No rows give no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    with Workspace(documents.sparkSession, "substrings") as work:
-        spans = reduce(lambda left, right: left.union(right), _repeated_spans(documents, min_bytes, max_pieces, work))
-        cuts = materialize(_merge_spans(spans.where("later") if keep_first else spans), "repeated-spans")
-    noted = attach_notes(documents, cuts).withColumn("bytes", F.expr("binary(coalesce(string(row.text), ''))"))
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
+    notes, reports = _repeated_runs(documents, min_bytes, keep_first, max_pieces, by_words=False), {}
+    if passage_words:
+        passages = _repeated_runs(documents, passage_words, keep_first, max_pieces, by_words=True)
+        notes = materialize(notes.join(passages.withColumnRenamed("spans", "passages"), "doc", "full"), "repeats")
+        reports["repeated_passages"] = F.coalesce("passages", F.array())
+    noted = attach_notes(documents, notes).withColumn("bytes", F.expr("binary(coalesce(string(row.text), ''))"))
     gaps = """zip_with(
         array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(bytes))),
         (start, end) -> string(substring(bytes, int(start + 1), int(end - start))))"""
@@ -211,4 +266,5 @@ def remove_repeated_substrings(
         text=F.expr(f"coalesce(array_join({readable}, ''), string(row.text))"),
         kept_bytes=F.expr("coalesce(binary(array_join(gaps, '')), bytes)"),
         removed_spans=F.coalesce("spans", F.array()),
+        **reports,
     )

@@ -18,12 +18,12 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
 def longest_previous_factors(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For the suffixes at ``starts``: the longest prefix shared with one listed earlier, and that one's index.
 
-    Suffixes are compared to ``depth`` bytes, which each must have. Among all earlier suffixes, the longest match
+    Suffixes are compared to ``depth`` symbols, which each must have. Among all earlier suffixes, the longest match
     is with one of the two nearest in suffix order: the previous and the next smaller entry of the suffix array
     (Crochemore and Ilie, 2008). Without a match the length is 0 and the index -1.
     """
     prefixes = sliding_window_view(data, depth)[starts]
-    suffix_array = np.argsort(prefixes.view(f"S{depth}").ravel())
+    suffix_array = np.argsort(prefixes.view(f"S{depth * data.itemsize}").ravel())
     lengths, sources = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
     for order in (suffix_array, suffix_array[::-1]):
         neighbours = np.empty_like(order)
